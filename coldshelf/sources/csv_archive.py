@@ -14,6 +14,7 @@ from coldshelf.operators.records import Records
 from coldshelf.operators.windows import SLAB, with_row_number
 from coldshelf.session import scoped_setting
 from coldshelf.sources.folders import Folder, RunFolder
+from coldshelf.sources.scratch import summary_frame
 
 RECORDS_PER_FILE = 1_000_000
 FILE = "file_path"
@@ -97,7 +98,7 @@ class CsvArchive:
         """The records of a verified archive, each with the path of its file; none if there is no archive."""
         receipt = self.folder.read_note(_RECEIPT)
         if receipt is None:
-            return Records([], self.folder.spark.range(0).select(F.lit("").alias(FILE)))
+            return Records([], summary_frame(self.folder.spark, [], f"{FILE} STRING"))
         header = receipt["header"]
         positions = Records.positions(header)
         names = positions if _differ_only_in_case(header) else header
