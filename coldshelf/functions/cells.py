@@ -55,6 +55,8 @@ def cell_text(value: Column, data_type: T.DataType) -> Column:
         return value.cast("variant").cast("string")
     if isinstance(data_type, T.FractionalType):
         return float_text(value)
+    if isinstance(data_type, T.VariantType):
+        return F.nullif(F.to_json(value, JSON_OPTIONS), F.lit("null"))
     if isinstance(data_type, NESTED_TYPES):
         return F.to_json(value, JSON_OPTIONS)
     # Times, binary values and intervals are spelled as in a payload.

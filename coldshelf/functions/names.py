@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coldshelf.functions.dates import iso_string, iso_text, to_micros
+from coldshelf.functions.dates import iso_string, month_label, to_micros
 
 # The format of a name, and the patterns of its four pieces.
 _FORMAT = "%s_archive_until_%s_%s_%s.csv"
@@ -21,7 +21,7 @@ def archive_name_of(table: str, cutoff: datetime, as_of: datetime, run_id: str)
 
 def archive_name(table: Column, cutoff: Column, as_of: Column, run_id: Column) -> Column:
     """:func:`archive_name_of` for a table of runs."""
-    return F.format_string(_FORMAT, table, F.substring(iso_text(cutoff), 1, 7), F.unix_millis(as_of), run_id)
+    return F.format_string(_FORMAT, table, month_label(cutoff, "UTC"), F.unix_millis(as_of), run_id)
 
 
 def archive_name_pieces(name: Column) -> Column:

@@ -34,12 +34,8 @@ def payload_row(payload: Column, schema: T.StructType) -> Column:
 def export_schema(schema: T.StructType) -> T.StructType:
     """The schema to read payloads with for export: what is already spelled as its cell stays text."""
     respelled = (T.FractionalType, *NESTED_TYPES)
-    return T.StructType(
-        [
-            T.StructField(field.name, field.dataType if isinstance(field.dataType, respelled) else T.StringType())
-            for field in schema
-        ]
-    )
+    types = (_with_text_keys(f.dataType) if isinstance(f.dataType, respelled) else T.StringType() for f in schema)
+    return T.StructType(list(map(T.StructField, schema.names, types)))
 
 
 def payload_key(payload: Column, field: str = KEY_FIELD) -> Column:
@@ -80,5 +76,16 @@ def json_type(value: Column) -> Column:
     return named.otherwise("number")
 
 
+def _with_text_keys(data_type: T.DataType) -> T.DataType:
+    """The same type with the keys of all its maps as text, which is all that JSON has."""
+    if isinstance(data_type, T.MapType):
+        return T.MapType(T.StringType(), _with_text_keys(data_type.valueType))
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_text_keys(data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(field.name, _with_text_keys(field.dataType)) for field in data_type])
+    return data_type
+
+
 def _key_text(payload: Column, field: str) -> Column:
     return F.get_json_object(payload, f"$['{field}']")

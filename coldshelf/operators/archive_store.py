@@ -1,7 +1,7 @@
 """Reading a store of uploaded CSV archives, in which every file has a header of its own.
 
 A store is a table of ``file_id, folder, file_name, uploaded_at, csv_text``. Files are parsed where they are
-read; the text is never shuffled, and nothing is taken from a file that is not sound.
+read, before any grouping, and nothing is taken from a file that is not sound.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from coldshelf.functions.csv_text import SOUND, file_verdict, header_names, reco
 from coldshelf.functions.payloads import KEY_FIELD
 from coldshelf.operators.staged import SOURCE_KEY
 from coldshelf.operators.windows import latest_per_key
+from coldshelf.session import spread
 
 # Among several records of one row, the last in this order counts.
 RECORD_AGE = ("uploaded_at", "file_id", "record_no")
@@ -29,7 +30,7 @@ def is_sound() -> Column:
 def judged_files(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` and ``verdict``."""
     text = F.col("csv_text")
-    with_header = files.withColumn("header", once(header_names(text)))
+    with_header = spread(files).withColumn("header", once(header_names(text)))
     return with_header.withColumn("verdict", once(file_verdict(text, F.col("header"))))
 
 
@@ -104,6 +105,6 @@ def file_checks(files: DataFrame) -> DataFrame:
 
 
 def record_counts(files: DataFrame) -> DataFrame:
-    """Each file's number of ``records``, null unless it is sound. No record is split into cells."""
-    records = F.when(is_sound(), F.size(record_lines(F.col("csv_text")))).cast("long")
-    return judged_files(files).select("file_id", records.alias("records"))
+    """The ``records`` of each ``file_id``, over all its parts; null unless they are sound. No cell is parsed."""
+    records = F.sum(F.when(is_sound(), F.size(record_lines(F.col("csv_text")))))
+    return judged_files(files).groupBy("file_id").agg(F.when(F.bool_and(is_sound()), records).alias("records"))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldshelf.functions.columns import is_set
 from coldshelf.functions.dates import interval_start
 from coldshelf.functions.names import UUID
 from coldshelf.operators.outcomes import table_outcomes
@@ -61,7 +62,8 @@ def streaks(results: DataFrame) -> DataFrame:
 
 def error_pattern(error: Column, table: Column) -> Column:
     """An error message with its table, ids, paths, names and numbers masked."""
-    pattern = F.replace(error, F.coalesce(table, F.lit("")), F.lit("<table>"))
+    table_as_word = F.format_string(r"(?<!\w)%s(?!\w)", F.regexp_replace(table, r"\W", r"\\$0"))
+    pattern = F.when(is_set(table), F.regexp_replace(error, table_as_word, F.lit("<table>"))).otherwise(error)
     for part, mask in _VARYING_PARTS:
         pattern = F.regexp_replace(pattern, part, mask)
     return F.coalesce(F.nullif(F.lower(F.trim(pattern)), F.lit("")), F.lit("(no message)"))

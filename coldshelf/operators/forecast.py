@@ -24,23 +24,29 @@ def volume_forecast(
 
     The model is a least-squares line through the rows per day of the last ``training_months``. Daily rates
     take out the length of the month, and the short memory lets the line follow growth that speeds up.
+    ``actual_rows`` is what has been counted in each forecast month so far; the model never sees it.
     """
     last = F.lit(trained_through.replace(day=1).isoformat()).cast("date")
     month = F.col("data_month")
     step = (F.year(month) - trained_through.year) * 12 + F.month(month) - trained_through.month
-    observed = counts.select(step.alias("step"), (F.col("rows") / _days_in(month)).alias("rate"))
+    rate = F.when(step.between(1 - training_months, 0), F.col("rows") / _days_in(month))
+    held_out = F.when(step.between(1, horizon), F.struct(month, "rows"))
 
     # The steps are known in advance, so months without rows count as 0 without having to be filled in.
     middle = (1 - training_months) / 2
     spread = training_months * (training_months**2 - 1) / 12
-    line = observed.where(F.col("step").between(1 - training_months, 0)).agg(
-        (_exact_sum(F.col("rate")) / training_months).alias("level"),
-        (_exact_sum(F.col("rate") * (F.col("step") - middle)) / spread).alias("slope"),
+    line = counts.agg(
+        (_exact_sum(rate) / training_months).alias("level"),
+        (_exact_sum(rate * (step - middle)) / spread).alias("slope"),
+        F.map_from_entries(F.collect_list(held_out)).alias("observed"),
     )
     ahead = line.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    rate = F.greatest(F.col("level") + F.col("slope") * (F.col("step") - middle), F.lit(0.0))
-    dated = ahead.withColumn("data_month", F.add_months(last, "step"))
-    return dated.select(month, (rate * _days_in(month)).alias("predicted_rows"))
+    predicted_rate = F.greatest(F.col("level") + F.col("slope") * (F.col("step") - middle), F.lit(0.0))
+    return ahead.withColumn("data_month", F.add_months(last, "step")).select(
+        month,
+        (predicted_rate * _days_in(month)).alias("predicted_rows"),
+        F.coalesce(F.try_element_at("observed", month), F.lit(0)).alias("actual_rows"),
+    )
 
 
 def _days_in(month: Column) -> Column:

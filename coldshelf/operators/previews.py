@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import chunk_number, column, money_total, total
+from coldshelf.functions.columns import chunk_number, column, money_total, once, total
 from coldshelf.functions.dates import day_start, instant, local_date, local_month
 from coldshelf.functions.periods import DEFAULT_CALENDAR, Boundary, Calendar
 from coldshelf.operators.expiry import BATCH_SIZE, Expiry, check_batch_size
@@ -38,31 +38,34 @@ def period_choices(
     batch_size: int = BATCH_SIZE,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """What keeping each of several numbers of months would remove, from a single pass over the table."""
+    """What keeping each of several numbers of months would remove, at the cost of working out one of them.
+
+    Rows are tallied by the cutoffs that they are before, and accounts by those that their oldest row is before.
+    """
     check_batch_size(batch_size)
-    time = column(time_col)
     cutoffs = {months: calendar.months_cutoff(instant(as_of), F.lit(months)) for months in choices}
-    per_account = rows.groupBy(column(account).alias("account")).agg(
-        F.count(time).alias("dated"),
-        F.count_if(time.isNull()).alias("undated"),
-        *(F.count_if(time < cutoff).alias(f"rows_{months}") for months, cutoff in cutoffs.items()),
-        *(F.sum(F.when(time < cutoff, column(amount))).alias(f"sum_{months}") for months, cutoff in cutoffs.items()),
-    )
+    flags = [(column(time_col) < cutoff).alias(f"expired_{months}") for months, cutoff in cutoffs.items()]
+    row_tallies = rows.groupBy(*flags).agg(F.count("*").alias("rows"), F.sum(column(amount)).alias("amount"))
+    owned = rows.where(column(account).isNotNull())
+    oldest = owned.groupBy(column(account)).agg(F.min(column(time_col)).alias(time_col))
+    account_tallies = oldest.groupBy(*flags).agg(F.count("*").alias("accounts"))
 
     def outlook(months: int) -> Column:
-        expired = total(f"rows_{months}")
+        expired = F.col(f"expired_{months}")
+        expired_rows = total(F.when(expired, F.col("rows")))
         return F.struct(
             F.lit(months).alias("keep_months"),
             cutoffs[months].alias("cutoff"),
-            expired.alias("expired_rows"),
-            (total("dated") - expired).alias("kept_rows"),
-            total("undated").alias("undated_rows"),
-            money_total(F.col(f"sum_{months}")).alias("expired_amount"),
-            F.count(F.when(F.col(f"rows_{months}") > 0, F.col("account"))).alias("expired_accounts"),
-            chunk_number(expired, batch_size).alias("batches"),
+            expired_rows.alias("expired_rows"),
+            total(F.when(~expired, F.col("rows"))).alias("kept_rows"),
+            total(F.when(expired.isNull(), F.col("rows"))).alias("undated_rows"),
+            money_total(F.when(expired, F.col("amount"))).alias("expired_amount"),
+            total(F.when(expired, F.col("accounts"))).alias("expired_accounts"),
+            chunk_number(expired_rows, batch_size).alias("batches"),
         )
 
-    return per_account.agg(F.array(*map(outlook, cutoffs)).alias("outlooks")).select(F.inline("outlooks"))
+    tallies = row_tallies.unionByName(account_tallies, allowMissingColumns=True)
+    return tallies.agg(F.array(*map(outlook, cutoffs)).alias("outlooks")).select(F.inline("outlooks"))
 
 
 def with_rows_before_cutoff(
@@ -75,7 +78,7 @@ def with_rows_before_cutoff(
     """
     day_end = day_start(F.date_add("day", 1), calendar.zone).alias("cutoff")
     daily = rows.groupBy(local_date(column(time_col), calendar.zone).alias("day")).count().select(day_end, "count")
-    midnights = daily.union(triggers.select("cutoff", F.lit(0))).where(F.col("cutoff").isNotNull())
+    midnights = daily.union(triggers.select(once(F.col("cutoff")), F.lit(0))).where(F.col("cutoff").isNotNull())
     so_far = F.sum(F.sum("count")).over(Window.orderBy("cutoff")).alias("would_move")
     return triggers.join(midnights.groupBy("cutoff").agg(so_far), "cutoff", "left").fillna({"would_move": 0})
 

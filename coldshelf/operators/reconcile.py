@@ -1,16 +1,19 @@
 """Comparing staged rows with the live rows that a delete would take."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coldshelf.functions.cells import cell_text
-from coldshelf.functions.columns import column, once, total
-from coldshelf.functions.payloads import payload_cells, payload_row, row_payload
-from coldshelf.operators.expiry import Expiry
-from coldshelf.operators.staged import SOURCE_KEY, run_keys
+from coldshelf.functions.columns import column, is_true, once, total
+from coldshelf.functions.fingerprints import row_hash
+from coldshelf.functions.payloads import export_schema, payload_cells, payload_row
+from coldshelf.operators.expiry import Expiry, labelled_union
+from coldshelf.operators.staged import ROW_HASH, SOURCE_KEY, run_keys
 from coldshelf.operators.windows import latest_per_key
+from coldshelf.sources.scratch import materialize
 
 
 def with_membership(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
@@ -22,8 +25,8 @@ def with_membership(rows: DataFrame, name: str, members: DataFrame) -> DataFrame
 def delete_counts(staged: DataFrame, live: DataFrame, expiry: Expiry) -> DataFrame:
     """One row with the counts that must agree before one run's rows are deleted.
 
-    ``unchanged`` counts the keys whose live row still encodes to the staged payload, and ``late_rows`` the
-    expired rows that the run has not staged.
+    ``unchanged`` counts the keys whose live row is still as it was staged, and ``late_rows`` the expired rows
+    that the run has not staged.
     """
     is_staged = (F.col("staged") > 0) & F.col(SOURCE_KEY).isNotNull()
     return _fingerprints_by_key(staged, live, expiry).agg(
@@ -37,11 +40,21 @@ def delete_counts(staged: DataFrame, live: DataFrame, expiry: Expiry) -> DataFra
 
 
 def conflicts(staged: DataFrame, live: DataFrame, expiry: Expiry) -> DataFrame:
-    """The staged rows that have since been ``deleted`` or ``changed``, with the columns that differ."""
-    copies = staged.select(SOURCE_KEY, once(payload_row(F.col("payload"), live.schema)).alias("then"))
-    current = live.select(expiry.key_value().alias(SOURCE_KEY), F.struct(*map(column, live.columns)).alias("now"))
+    """The staged rows that have since been ``deleted`` or ``changed``, with the columns that differ.
+
+    The hashes single out the few keys in question, and only their rows are parsed and compared by column.
+    """
+    differs = (F.col("staged") > 0) & ~is_true(F.col("staged_hash") == F.col("live_hash"))
+    suspects = materialize(_fingerprints_by_key(staged, live, expiry).where(differs).select(SOURCE_KEY), "suspects")
+    fields = export_schema(live.schema)
+    row = once(payload_row(F.col("payload"), fields))
+    parsed = staged.join(suspects, SOURCE_KEY, "left_semi").withColumn("row", row)
+    copies = parsed.select(SOURCE_KEY, _cell_array(fields, lambda name: F.col("row")[name]).alias("then"))
+    current = expiry.with_keys_in(live, suspects).select(
+        expiry.key_value().alias(SOURCE_KEY), _cell_array(live.schema, column).alias("now")
+    )
     then, now = F.col("then"), F.col("now")
-    differing = F.array(*(F.when(~then[name].eqNullSafe(now[name]), name) for name in sorted(live.columns)))
+    differing = F.filter(F.lit(sorted(live.columns)), lambda _, at: ~then[at].eqNullSafe(now[at]))
     return (
         copies.join(current, SOURCE_KEY, "left")
         .where(~then.eqNullSafe(now))
@@ -75,10 +88,10 @@ def field_drift(staged: DataFrame, live: DataFrame, key: str, names: Sequence[st
     A field that the payload does not have is not compared: the table may not have had it yet.
     """
     copies = latest_per_key(staged.select("run_id", SOURCE_KEY, "id", "payload"), ["run_id", SOURCE_KEY], ["id"])
-    texts = (cell_text(column(name), live.schema[name].dataType) for name in names)
-    current = live.select(column(key).alias(SOURCE_KEY), F.array(*texts).alias("texts"))
+    current = live.select(column(key).alias(SOURCE_KEY), F.struct(*map(column, names)).alias("now"))
+    texts = F.array(*(cell_text(F.col("now")[name], live.schema[name].dataType) for name in names))
     paired = copies.join(current, SOURCE_KEY).withColumn("cells", once(payload_cells(F.col("payload"))))
-    live_fields = F.explode(F.map_from_arrays(F.lit(list(names)), "texts")).alias("column_name", "live_value")
+    live_fields = F.explode(F.map_from_arrays(F.lit(list(names)), texts)).alias("column_name", "live_value")
     fields = paired.select("run_id", SOURCE_KEY, "cells", live_fields)
     staged_value = F.try_element_at("cells", "column_name")
     return fields.where(
@@ -86,21 +99,19 @@ def field_drift(staged: DataFrame, live: DataFrame, key: str, names: Sequence[st
     ).select("run_id", SOURCE_KEY, "column_name", staged_value.alias("staged_value"), "live_value")
 
 
-def _fingerprints_by_key(staged: DataFrame, live: DataFrame, expiry: Expiry) -> DataFrame:
-    """Both sides reduced to a key and a hash, so that only a few bytes per row are shuffled."""
+def _cell_array(schema: StructType, value: Callable[[str], Column]) -> Column:
+    return F.array(*(cell_text(value(name), schema[name].dataType) for name in sorted(schema.names)))
 
-    def side(rows: DataFrame, key: Column, is_live: bool, fingerprint: Column) -> DataFrame:
-        return rows.select(key.alias(SOURCE_KEY), F.lit(is_live).alias("is_live"), fingerprint.alias("hash"))
 
-    live_hash = F.when(expiry.is_expired(live), F.xxhash64(row_payload(live.schema)))
-    both = side(staged, F.col(SOURCE_KEY), False, F.xxhash64("payload")).union(
-        side(live, expiry.key_value(), True, live_hash)
-    )
-    is_live = F.col("is_live")
-    return both.groupBy(SOURCE_KEY).agg(
-        F.count_if(~is_live).alias("staged"),
-        F.count_if(is_live).alias("live"),
-        F.count(F.when(is_live, F.col("hash"))).alias("expired"),
-        F.max(F.when(~is_live, F.col("hash"))).alias("staged_hash"),
-        F.max(F.when(is_live, F.col("hash"))).alias("live_hash"),
-    )
+def _fingerprints_by_key(staged: DataFrame, live: DataFrame, expiry: Expiry) -> DataFrame:
+    """Both sides reduced to a key and a hash. Of the rows that have not expired, only the key is read."""
+    key = expiry.key_value().alias(SOURCE_KEY)
+    sides = {
+        "staged": staged.select(SOURCE_KEY, F.col(ROW_HASH).alias("staged_hash")),
+        "expired": expiry.expired(live).select(key, row_hash(live.schema).alias("live_hash")),
+        "kept": expiry.kept(live).select(key),
+    }
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+    hashes = (F.max(name).alias(name) for name in ("staged_hash", "live_hash"))
+    per_key = labelled_union(sides, "side").groupBy(SOURCE_KEY).agg(*counts, *hashes)
+    return per_key.withColumn("live", F.col("expired") + F.col("kept"))

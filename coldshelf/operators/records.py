@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from coldshelf.functions.cells import NESTED_TYPES, cell_text
 from coldshelf.functions.columns import column, once
 from coldshelf.functions.csv_text import join_cells
+from coldshelf.functions.fingerprints import cells_hash
 from coldshelf.functions.payloads import (
     export_schema,
     json_type,
@@ -19,13 +20,14 @@ from coldshelf.functions.payloads import (
     payload_values,
 )
 from coldshelf.operators.windows import SLAB, with_row_number, with_slabs
-from coldshelf.session import parallelism
+from coldshelf.session import parallelism, spread
 
 # The widest header that Spark's CSV format takes by default.
 MAX_COLUMNS = 20_480
 
 # Spark numbers part files with five digits, so names only sort in record order up to this many.
 _MAX_PARTS = 99_999
+_MIN_RECORDS_PER_PART = 5_000
 
 
 @dataclass(frozen=True)
@@ -54,19 +56,20 @@ class Records:
         """The cells in header order."""
         return [F.col(name) for name in self.positions(self.header)]
 
+    def hashes(self) -> DataFrame:
+        """The hash of each record, which is what an archive is verified against."""
+        return self.rows.select(cells_hash(self.cells()))
+
     def cell(self, name: str) -> Column:
         """The cell under exactly this name; null if the header lacks it."""
         position = dict(zip(self.header, self.positions(self.header), strict=True)).get(name)
         return F.col(position) if position else F.lit(None).cast("string")
 
 
-def in_export_order(rows: DataFrame, key: str, single_file: bool = False) -> DataFrame:
-    """Rows sorted across partitions, so that the files written from them keep key order by name."""
-    if single_file:
-        return rows.repartition(1).sortWithinPartitions(key)
-    if parallelism(rows.sparkSession) > _MAX_PARTS:
-        return rows.repartitionByRange(_MAX_PARTS, key).sortWithinPartitions(key)
-    return rows.orderBy(key)
+def in_export_order(rows: DataFrame, key: str, size: int, single_file: bool = False) -> DataFrame:
+    """About ``size`` rows sorted across partitions, so that the files written from them keep key order by name."""
+    parts = min(size // _MIN_RECORDS_PER_PART + 1, parallelism(rows.sparkSession), _MAX_PARTS)
+    return rows.repartitionByRange(1 if single_file else parts, key).sortWithinPartitions(key)
 
 
 def row_records(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Records:
@@ -107,7 +110,7 @@ def header_columns(staged: DataFrame) -> DataFrame:
 
 def payload_fields(staged: DataFrame) -> DataFrame:
     """One row per payload and top-level key, with the JSON type of its value and the text of its cell."""
-    fields = staged.select("id", F.explode(payload_values(F.col("payload"))).alias("column_name", "value"))
+    fields = spread(staged).select("id", F.explode(payload_values(F.col("payload"))).alias("column_name", "value"))
     return fields.select(
         F.col("id").alias("staging_id"),
         "column_name",

@@ -7,24 +7,33 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import once
 from coldshelf.functions.dates import instant, local_month
+from coldshelf.functions.fingerprints import record_hash, row_hash
 from coldshelf.functions.payloads import KEY_FIELD, payload_field_names, payload_key, row_payload
 from coldshelf.operators.windows import latest_per_key
 
 STAGING_SCHEMA = "id BIGINT, run_id STRING, payload STRING, created_at TIMESTAMP"
 SOURCE_KEY = "source_id"
+ROW_HASH = "row_hash"
+RECORD_HASH = "record_hash"
 
 # Quantiles are off by at most 1/accuracy of the rows in rank.
 _QUANTILE_ACCURACY = 2_000
 
 
 def envelopes(rows: DataFrame, key: Column, run_id: str, staged_at: datetime, first_id: int = 1) -> DataFrame:
-    """Source rows as staging rows. Their ids are unique and at least ``first_id``, with gaps."""
+    """Source rows as staging rows. Their ids are unique and at least ``first_id``, with gaps.
+
+    Beside the payload go the row's key and two hashes, all taken from the typed row. Later checks then need
+    not read the payloads, and a value that the way through JSON and CSV altered would be noticed.
+    """
     return rows.select(
         (F.monotonically_increasing_id() + first_id).alias("id"),
         F.lit(run_id).alias("run_id"),
         row_payload(rows.schema).alias("payload"),
         instant(staged_at).alias("created_at"),
         key.alias(SOURCE_KEY),
+        row_hash(rows.schema).alias(ROW_HASH),
+        record_hash(rows.schema).alias(RECORD_HASH),
     )
 
 

@@ -62,10 +62,11 @@ def with_period(triggers: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> D
         .otherwise("built_in")
     )
     chosen = F.when(in_days, F.col("test_days")).otherwise(F.coalesce("table_months", "default_months"))
-    resolved = triggers.withColumns(
-        {"origin": origin, "unit": period_unit(in_days), "applied": applied_period(typed_period(chosen), in_days)}
+    return (
+        triggers.withColumns({"origin": origin, "unit": period_unit(in_days), "applied": typed_period(chosen)})
+        .withColumn("applied", applied_period(F.col("applied"), in_days))
+        .withColumn("cutoff", calendar.cutoff(F.col("as_of"), in_days, F.col("applied")))
     )
-    return resolved.withColumn("cutoff", calendar.cutoff(F.col("as_of"), in_days, F.col("applied")))
 
 
 def typed_settings(triggers: DataFrame) -> DataFrame:

@@ -19,23 +19,35 @@ _SLABS_PER_TASK = 4
 _MAX_SLABS = 65_536
 
 
+def slab_count(rows: DataFrame) -> int:
+    """How many pieces to cut rows into so that every task gets a few."""
+    return min(_SLABS_PER_TASK * parallelism(rows.sparkSession), _MAX_SLABS)
+
+
 def slab_of(rows: DataFrame, value: Column) -> Column:
     """A number that never falls as the numeric ``value`` rises, and cuts ``rows`` into even slabs.
 
     The cuts are quantiles, so gaps and outliers in the values do not matter. They are fixed before the rows
     are shuffled, so a task that is retried puts every row in the same slab again.
     """
-    slabs = min(_SLABS_PER_TASK * parallelism(rows.sparkSession), _MAX_SLABS)
+    slabs = slab_count(rows)
     position = value.cast("double")
     shares = [cut / slabs for cut in range(1, slabs)]
     cuts = sorted(set(rows.select(position.alias("position")).approxQuantile("position", shares, 0.25 / slabs)))
-    ascending = F.expr(f"CAST(array({', '.join(f'{cut!r}D' for cut in cuts)}) AS ARRAY<DOUBLE>)")
-    strides = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
+    return cuts_passed(position, [f"{cut!r}D" for cut in cuts])
+
+
+def cuts_passed(value: Column, cuts: Sequence[str]) -> Column:
+    """How many of the ascending ``cuts``, given as SQL literals, are at most ``value``, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    ascending = F.expr(f"array({', '.join(cuts)})")
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, passed + stride) <= position, passed + stride).otherwise(passed)
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(ascending, passed + stride) <= value, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), bisect)
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def with_slabs(rows: DataFrame, value: Column | str) -> DataFrame:

@@ -19,8 +19,14 @@ from coldshelf.functions.names import archive_name_of
 from coldshelf.operators import reconcile
 from coldshelf.operators.expiry import Expiry
 from coldshelf.operators.records import in_export_order, typed_records
-from coldshelf.operators.staged import SOURCE_KEY
-from coldshelf.plans.staging_jobs import delete_unchanged, require_safe_key, require_unchanged, stage_expired
+from coldshelf.operators.staged import RECORD_HASH, SOURCE_KEY
+from coldshelf.plans.staging_jobs import (
+    DELETED_BY,
+    delete_unchanged,
+    require_safe_key,
+    require_unchanged,
+    stage_expired,
+)
 from coldshelf.sources.csv_archive import RECORDS_PER_FILE, CsvArchive
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.policies import PROBLEMS
@@ -86,7 +92,11 @@ class Outcome:
 
 @dataclass
 class ArchiveRun:
-    """The archive of one table at one time. ``single_file`` writes through one task, so is for small runs."""
+    """The archive of one table at one time.
+
+    ``single_file`` writes the archive through one task, so is for small runs. ``by_month`` stores the remaining
+    rows by month, so that later runs rewrite only the month that their cutoff falls in.
+    """
 
     table_name: str
     source: StoredTable
@@ -96,6 +106,7 @@ class ArchiveRun:
     as_of: datetime
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     single_file: bool = False
+    by_month: bool = False
 
     @classmethod
     def in_warehouse(
@@ -146,52 +157,51 @@ class ArchiveRun:
 
     def stage(self) -> bool:
         """Copy the expired rows into staging; False if there are none. The source is not changed."""
-        if self.staging.is_sealed(self.run_id):
+        if self.staging.sealed_rows(self.run_id):
             return True
         live = self.source.read()
         expired_rows = require_safe_key(live, self.expiry)
         if expired_rows:
             stage_expired(live, self.staging, self.expiry, self.run_id, self.as_of)
-            self.staging.seal(self.run_id)
+            self.staging.seal(self.run_id, expired_rows)
         log.info("%s: run %s has %d rows to archive", self.table_name, self.run_id, expired_rows)
         return expired_rows > 0
 
     def export(self) -> None:
         """Write the staged rows as CSV in key order, unless an earlier start has done so."""
         if not self.archive.is_written():
-            ordered = in_export_order(self.staged(), SOURCE_KEY, self.single_file)
+            size = self.staging.sealed_rows(self.run_id)
+            ordered = in_export_order(self.staged(), SOURCE_KEY, size, self.single_file)
             records = typed_records(ordered, self.source.read().schema)
             self.archive.write(records, None if self.single_file else RECORDS_PER_FILE)
 
     def verify(self) -> None:
         """Read the archive back and compare it with staging. A bad one is discarded, for a restart to redo."""
-        records = self.archive.verify(typed_records(self.staged(), self.source.read().schema))
+        records = self.archive.verify(sorted(self.source.read().columns), self.staged().select(RECORD_HASH))
         log.info("%s: verified %d records in %s", self.table_name, records, self.archive.path)
 
     def delete(self) -> None:
         """Delete the staged rows from the source. Rows that arrived after staging stay, however old."""
         base = self.source.current()
         counts = self.agreed_counts(self.source.read(base))
-        note = {"run_id": self.run_id, "moved": counts.to_delete}
-        delete_unchanged(self.source, base, self.staged(), self.expiry, counts, note)
+        note = {DELETED_BY: self.run_id, "archived": counts.to_delete}
+        delete_unchanged(self.source, base, self.staged(), self.expiry, counts, note, self.by_month)
         log.info("%s: deleted %d rows", self.table_name, counts.to_delete)
 
     def abandon(self) -> None:
         """Give up a run that has deleted nothing, so that a later run does not archive its rows twice."""
-        if self.moved() is not None:
-            raise ConflictError(f"run {self.run_id} has deleted rows, so its archive is their only copy")
+        if self._deletion():
+            raise ConflictError(f"run {self.run_id} has deleted rows, so it holds their only copy")
         self.archive.discard()
-        if self.staging.is_sealed(self.run_id):
-            self.staging.clear(self.run_id)
+        self.staging.withdraw(self.run_id)
 
     def staged(self) -> DataFrame:
         """The run's rows in staging."""
         return self.staging.read_run(self.run_id)
 
     def moved(self) -> int | None:
-        """The number of rows that the run has deleted; None if it has not got that far."""
-        notes = (version.note for version in self.source.history())
-        return next((note["moved"] for note in notes if note.get("run_id") == self.run_id), None)
+        """The number of rows that the run has archived and deleted; None if it has not got that far."""
+        return self._deletion().get("archived")
 
     def conflicts(self) -> DataFrame:
         """The staged rows that have since been changed or removed, and so keep the run from deleting."""
@@ -210,6 +220,11 @@ class ArchiveRun:
             )
         return counts
 
+    def _deletion(self) -> dict:
+        """The note of the last delete under this run id, be it by this job, a move or a finalize."""
+        notes = (version.note for version in self.source.history())
+        return next((note for note in notes if note.get(DELETED_BY) == self.run_id), {})
+
     def _required_destination(self) -> Folder:
         if self.destination is None:
             raise PolicyError(PROBLEMS["no_destination"])

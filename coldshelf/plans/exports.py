@@ -1,5 +1,6 @@
 """Exports that delete nothing: one staged run of any shape, or a table's backlog in files of bounded size."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from coldshelf.functions.cells import read_key
 from coldshelf.functions.columns import chunk_number
 from coldshelf.functions.dates import local_month
+from coldshelf.functions.fingerprints import record_hash
 from coldshelf.operators.expiry import Expiry, check_batch_size
 from coldshelf.operators.records import Records, in_export_order, payload_header, ragged_records, row_records
-from coldshelf.operators.windows import numbered
+from coldshelf.operators.windows import cuts_passed, numbered, slab_count
 from coldshelf.sources.csv_archive import FILE, RECORDS_PER_FILE, CsvArchive
 from coldshelf.sources.folders import RunFolder
 from coldshelf.sources.scratch import store
-from coldshelf.sources.table import MONTH
+from coldshelf.sources.table import MONTH, month_of_folder
 
 
 def export_payloads(
@@ -26,9 +28,9 @@ def export_payloads(
     """
     archive, header = CsvArchive(folder), payload_header(staged)
     if header:
-        ordered = in_export_order(staged, "id", single_file)
+        ordered = in_export_order(staged, "id", staged.count(), single_file)
         archive.write(ragged_records(ordered, header), None if single_file else records_per_file)
-        archive.verify(ragged_records(staged, header))
+        archive.verify(header, ragged_records(staged, header).hashes())
     return archive
 
 
@@ -47,22 +49,29 @@ def export_by_month(
     check_batch_size(records_per_file)
     folder.reset()
     archive, expired = CsvArchive(RunFolder(folder, "files", folder.run_id)), expiry.expired(rows)
-    if not expired.isEmpty():
-        dated = expired.withColumns({MONTH: local_month(expiry.time(rows)), "_key": expiry.key_value()})
-        # Tasks get whole files. Only a month's last is short, so the writer's own splits fall between files.
-        placed = (
-            numbered(dated, "_position", "_key", within=[MONTH])
-            .repartition(MONTH, chunk_number(F.col("_position"), records_per_file))
-            .sortWithinPartitions(MONTH, "_position")
-        )
+    if size := expired.count():
+        dated = expired.withColumns({MONTH: local_month(expiry.time(rows)), "_key": expiry.key_value().cast("long")})
+        placed = _in_whole_files(dated, size, records_per_file)
         archive.write(row_records(placed, rows.schema, keep=[MONTH]), records_per_file, folders_by=MONTH)
-        archive.verify(row_records(expired, rows.schema))
+        archive.verify(sorted(rows.columns), expired.select(record_hash(rows.schema)))
 
     records = archive.read_records()
     key = read_key(records.cell(expiry.key))
-    per_file = records.rows.groupBy(FILE).agg(
-        F.count("*").alias("records"), F.min(key).alias("first_id"), F.max(key).alias("last_id"), *control_totals(records)
-    )
-    month = F.regexp_extract(FILE, f"/{MONTH}=([^/]+)/[^/]+$", 1).cast("date")
+    contents = (F.count("*").alias("records"), F.min(key).alias("first_id"), F.max(key).alias("last_id"))
+    per_file = records.rows.groupBy(FILE).agg(*contents, *control_totals(records))
+    month = month_of_folder(F.col(FILE)).cast("date")
     file_no = F.row_number().over(Window.partitionBy(month).orderBy("first_id"))
     return store(per_file.select(month.alias(MONTH), file_no.alias("file_no"), "*"), folder / "manifest")
+
+
+def _in_whole_files(dated: DataFrame, size: int, records_per_file: int) -> DataFrame:
+    """The rows in month and key order, dealt to tasks in stretches of whole files.
+
+    Only a month's last stretch is short, so the writer's own splits fall between files. The stretches are
+    found from the keys alone, and their number is bounded, so whole rows are shuffled just once.
+    """
+    stretch = records_per_file * math.ceil(size / records_per_file / slab_count(dated))
+    keys = numbered(dated.select(MONTH, "_key"), "position", "_key", within=[MONTH])
+    starts = keys.groupBy(MONTH, chunk_number(F.col("position"), stretch)).agg(F.min("_key")).collect()
+    cuts = [f"named_struct('{MONTH}', DATE '{month}', '_key', {key}L)" for month, _, key in sorted(starts)]
+    return dated.repartition(cuts_passed(F.struct(MONTH, "_key"), cuts)).sortWithinPartitions(MONTH, "_key")

@@ -87,8 +87,9 @@ class RetentionJob:
     warehouse: Warehouse
     policies: Sequence[Policy]
     calendar: Calendar = DEFAULT_CALENDAR
-    site_id: int | None = None
+    site_id: int = 0
     single_file: bool = False
+    by_month: bool = False
 
     def run(self, trigger: Trigger) -> RunResult:
         """Handle one trigger. One table's failure is recorded and does not affect the others.
@@ -159,6 +160,7 @@ class RetentionJob:
             policy.staging,
             run_id=str(uuid.uuid5(trigger.id, repr((self.site_id, policy.table_name, iso_string(cutoff))))),
             single_file=self.single_file,
+            by_month=self.by_month,
         )
 
 

@@ -11,6 +11,7 @@ from coldshelf.operators.expiry import (
     BATCH_SIZE,
     Expiry,
     check_batch_size,
+    first_batch_keys,
     first_batch_rows,
     key_safety,
     with_batches,
@@ -21,6 +22,9 @@ from coldshelf.sources.scratch import materialize, summary_frame
 from coldshelf.sources.staging import StagingTable
 from coldshelf.sources.table import StoredTable, Version, expect_rows
 
+# Every delete names its run in the note of the version that it publishes.
+DELETED_BY = "deleted_by"
+
 _CALL_SCHEMA = "call_no BIGINT, moved BIGINT, first_id BIGINT, last_id BIGINT, remaining BIGINT"
 
 
@@ -49,7 +53,11 @@ def stage_expired(
     """
     pending = expiry.expired(rows)
     if staging.may_hold(run_id):
-        pending = expiry.with_keys_not_in(pending, staging.read_run(run_id))
+        # Keys are matched first, so that whole rows only enter a join if some are staged already.
+        staged = staging.read_run(run_id).select(SOURCE_KEY).distinct()
+        already = staged.join(expiry.keys(pending), SOURCE_KEY, "left_semi")
+        if not already.isEmpty():
+            pending = expiry.with_keys_not_in(pending, materialize(already, "staged-keys"))
     if batch_size is not None:
         pending = first_batch_rows(pending, expiry, batch_size)
     return staging.append(pending, expiry, run_id, staged_at)
@@ -64,7 +72,13 @@ def require_unchanged(staged: DataFrame, live: DataFrame, expiry: Expiry) -> Row
 
 
 def delete_unchanged(
-    source: StoredTable, base: Version, staged: DataFrame, expiry: Expiry, counts: Row, note: dict | None = None
+    source: StoredTable,
+    base: Version,
+    staged: DataFrame,
+    expiry: Expiry,
+    counts: Row,
+    note: dict,
+    by_month: bool = False,
 ) -> None:
     """Delete the staged keys from the version of the source that :func:`require_unchanged` has passed.
 
@@ -76,9 +90,14 @@ def delete_unchanged(
         kept = expiry.kept(rows)
         return kept.union(expiry.with_keys_not_in(expiry.expired(rows), staged)) if counts.late_rows else kept
 
-    check = expect_rows(counts.live_rows - counts.to_delete)
-    touching = expiry.is_expired(source.read(base))
-    source.rewrite(without_staged_keys, touching=touching, base=base, check=check, note=note)
+    source.rewrite(
+        without_staged_keys,
+        touching=expiry.is_expired(source.read(base)),
+        by_month_of=expiry.time_col if by_month else None,
+        base=base,
+        check=expect_rows(counts.live_rows - counts.to_delete),
+        note=note,
+    )
 
 
 def finalize(source: StoredTable, staging: StagingTable, expiry: Expiry, run_id: str) -> DataFrame:
@@ -94,8 +113,8 @@ def finalize(source: StoredTable, staging: StagingTable, expiry: Expiry, run_id:
     live = source.read(base)
     deleted = expiry.with_keys_in(live, keys)
     if count := deleted.count():
-        check = expect_rows(live.count() - count)
-        source.rewrite(lambda rows: expiry.with_keys_not_in(rows, keys), base=base, check=check)
+        check, note = expect_rows(live.count() - count), {DELETED_BY: run_id}
+        source.replace(expiry.with_keys_not_in(live, keys), base=base, check=check, note=note)
     return deleted
 
 
@@ -112,8 +131,23 @@ def move_batch(
     The batch is staged first. After a stop between the two writes, the next call finds the same batch
     already staged and only deletes it.
     """
-    check_batch_size(batch_size)
-    return _move(source, staging, expiry, run_id, staged_at, batch_size).to_delete
+    base = source.current()
+    live = source.read(base)
+    sharing_a_key = expiry.with_keys_in(live, first_batch_keys(live, expiry, batch_size))
+    keyless = expiry.expired(live).where(expiry.key_value().isNull())
+    batch = materialize(sharing_a_key.union(keyless), "batch")
+    if not require_safe_key(batch, expiry):
+        return 0
+    stage_expired(batch, staging, expiry, run_id, staged_at)
+    moved = require_unchanged(staging.read_run(run_id), batch, expiry).to_delete
+    source.rewrite(
+        lambda rows: expiry.with_keys_not_in(rows, expiry.keys(batch)),
+        touching=expiry.is_expired(live),
+        base=base,
+        check=expect_rows(live.count() - moved),
+        note={DELETED_BY: run_id},
+    )
+    return moved
 
 
 def move_all(
@@ -130,9 +164,17 @@ def move_all(
     Making the calls one by one would rewrite the table once per batch.
     """
     check_batch_size(batch_size)
-    counts = _move(source, staging, expiry, run_id, staged_at, batch_size=None)
+    base = source.current()
+    live = source.read(base)
+    if require_safe_key(live, expiry):
+        stage_expired(live, staging, expiry, run_id, staged_at)
+    staged = staging.read_run(run_id)
+    counts = require_unchanged(staged, live, expiry)
+    if counts.to_delete:
+        delete_unchanged(source, base, staged, expiry, counts, {DELETED_BY: run_id})
+
     left = counts.live_rows - counts.to_delete
-    batches = with_batches(staging.read_run(run_id).select(SOURCE_KEY), SOURCE_KEY, batch_size)
+    batches = with_batches(staged.select(SOURCE_KEY), SOURCE_KEY, batch_size)
     calls = batches.groupBy(F.col("batch_no").alias("call_no")).agg(
         F.count("*").alias("moved"),
         F.min(SOURCE_KEY).alias("first_id"),
@@ -160,23 +202,3 @@ def drop_repeats(staging: StoredTable, key_field: str = KEY_FIELD) -> None:
             raise VerificationError("the reduced staging table does not hold each key of each run once")
 
     staging.replace(without_repeats(before), base=base, check=keeps_every_key)
-
-
-def _move(
-    source: StoredTable,
-    staging: StagingTable,
-    expiry: Expiry,
-    run_id: str,
-    staged_at: datetime,
-    batch_size: int | None,
-) -> Row:
-    base = source.current()
-    live = source.read(base)
-    require_safe_key(live, expiry)
-    batch = first_batch_rows(live, expiry, batch_size) if batch_size else live
-    stage_expired(batch, staging, expiry, run_id, staged_at)
-    staged = staging.read_run(run_id)
-    counts = require_unchanged(staged, live, expiry)
-    if counts.to_delete:
-        delete_unchanged(source, base, staged, expiry, counts)
-    return counts

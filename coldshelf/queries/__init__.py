@@ -4,3 +4,16 @@
 in the session's scratch space. Beside each module, a ``_sql`` module states its results in plain SQL, which
 the tests run on DuckDB as an independent check.
 """
+
+AREAS = (
+    "archiving",
+    "staging",
+    "exports",
+    "selection",
+    "payloads",
+    "triggers",
+    "previews",
+    "recovery",
+    "archive_store",
+    "ledger",
+)

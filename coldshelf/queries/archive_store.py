@@ -10,18 +10,18 @@ from coldshelf.queries.dataset import (
     EXPIRY,
     TRANSACTIONS,
     fields_of,
+    kept_as_table,
     load,
     load_files_of,
     load_keys,
     working_copy,
 )
-from coldshelf.sources.scratch import materialize
 from coldshelf.sources.table import MONTH
 
 
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a catalogue of the files, from their names alone."""
-    return materialize(archive_audits.catalogue(load(spark, data_dir, ARCHIVE_FILES)), "archive-catalogue")
+    return kept_as_table(archive_audits.catalogue(load(spark, data_dir, ARCHIVE_FILES)), "archive_catalogue")
 
 
 def archive_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def account_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return, for every account, the files that hold each stretch of its archived history."""
     time_columns = [expiry.time_col for expiry in EXPIRY.values()]
     index = archive_audits.owner_index(load(spark, data_dir, ARCHIVE_FILES), "account_id", time_columns)
-    return materialize(index.withColumnRenamed("owner_records", "account_records"), "account-history")
+    return kept_as_table(index.withColumnRenamed("owner_records", "account_records"), "account_history")
 
 
 def full_history_totals(spark: SparkSession, data_dir: str) -> DataFrame:

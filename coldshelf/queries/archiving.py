@@ -89,7 +89,8 @@ def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make up six missed monthly runs in order, and describe the archive of each."""
     warehouse = working_copy(spark, data_dir, TRANSACTIONS)
     months = month_starts(date(2025, 5, 1), date(2025, 10, 1))
-    results = RetentionJob(warehouse, [default_policy(TRANSACTIONS)]).run_each(list(map(Trigger.scheduled, months)))
+    job = RetentionJob(warehouse, [default_policy(TRANSACTIONS)], by_month=True)
+    results = job.run_each([Trigger.scheduled(month) for month in months])
     summaries = []
     for month, result in zip(months, results, strict=True):
         (outcome,), (run,) = result.require_ok().outcomes, result.runs

@@ -113,6 +113,13 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     return Warehouse(scratch_folder(spark, "warehouse"), {name: table_path(data_dir, name) for name in tables})
 
 
+def kept_as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Store a result as a table of a new warehouse, and return it as stored."""
+    table = Warehouse(scratch_folder(rows.sparkSession, "warehouse")).table(name)
+    table.replace(rows)
+    return table.read()
+
+
 def monthly_run(warehouse: Warehouse, table: str, kind: type[ArchiveRun] = ArchiveRun, **options) -> ArchiveRun:
     """The run's archive of one source table of a warehouse, not yet started."""
     return kind.in_warehouse(warehouse, table, EXPIRY[table], RUN_TIME, destination_of(table), **options)

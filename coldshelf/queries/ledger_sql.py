@@ -133,7 +133,8 @@ SELECT site_id, table_name, streak_no, count(*) AS failures, min(recorded_at) AS
     max(recorded_at) AS last_failed_at, last(error ORDER BY position) AS last_error,
     last(next_at ORDER BY position) AS recovered_at
 FROM (
-    SELECT *, CAST(sum(CAST(opens AS INT)) OVER (PARTITION BY site_id, table_name ORDER BY position) AS INT) AS streak_no
+    SELECT *,
+        CAST(sum(CAST(opens AS INT)) OVER (PARTITION BY site_id, table_name ORDER BY position) AS INT) AS streak_no
     FROM ordered
 ) WHERE kind = 'failed' GROUP BY site_id, table_name, streak_no
 """

@@ -22,13 +22,14 @@ from coldshelf.queries.dataset import (
     load_all_staging,
     load_expired,
 )
+from coldshelf.session import spread
 
 
 def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charge request as a payload, with the values that are easiest to lose read back out of it."""
     requests, payload = load(spark, data_dir, REQUESTS), F.col("payload")
     fields = fields_of(REQUESTS, "id", "requested_at", "value_date", "amount", "fx_rate", "note")
-    encoded = requests.select(payloads.row_payload(requests.schema).alias("payload"))
+    encoded = spread(requests).select(payloads.row_payload(requests.schema).alias("payload"))
     return encoded.withColumn("row", payloads.payload_row(payload, payloads.export_schema(fields))).select(
         F.col("row.id").cast("long").alias("id"),
         payload,

@@ -20,12 +20,13 @@ from coldshelf.queries.dataset import (
     RUN_TIME,
     SOURCE_TABLES,
     TRANSACTIONS,
+    kept_as_table,
     load,
     load_expired,
     policies,
     working_copy,
 )
-from coldshelf.sources.scratch import materialize, summary_frame
+from coldshelf.sources.scratch import summary_frame
 
 _CANDIDATE_KEYS = {
     "orders": Expiry("o_orderkey", "o_orderdate", datetime(1998, 1, 1, 17, 30, tzinfo=UTC)),
@@ -103,7 +104,7 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_forward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each account's control totals of what the run removes and keeps."""
     totals = previews.control_totals(load(spark, data_dir, TRANSACTIONS), EXPIRY[TRANSACTIONS])
-    return materialize(totals, "carry-forward-totals")
+    return kept_as_table(totals, "carry_forward_totals")
 
 
 def approx_expiring_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +126,12 @@ def archive_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expiry_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each table is expected to gain per month, beside the count where the month is complete."""
-    actual = F.when(F.col("data_month") <= F.lit(_LAST_COMPLETE_MONTH), F.coalesce("rows", F.lit(0)))
     forecasts = {}
     for name, expiry in EXPIRY.items():
         counts = forecast.monthly_counts(load(spark, data_dir, name), expiry.time_col)
-        predicted = forecast.volume_forecast(counts, _LAST_TRAINING_MONTH, _FORECAST_MONTHS)
-        forecasts[name] = predicted.join(counts, "data_month", "left").withColumn("actual_rows", actual).drop("rows")
-    return labelled_union(forecasts, "table_name")
+        forecasts[name] = forecast.volume_forecast(counts, _LAST_TRAINING_MONTH, _FORECAST_MONTHS)
+    if_complete = F.when(F.col("data_month") <= F.lit(_LAST_COMPLETE_MONTH), F.col("actual_rows"))
+    return labelled_union(forecasts, "table_name").withColumn("actual_rows", if_complete)
 
 
 def _dated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from coldshelf.queries.dataset_sql import (
     whole_period,
 )
 
+_ORDERS_CUTOFF = "TIMESTAMP '1998-01-01 17:30:00'"
+
 
 def _profile(table: str, key: str, time: str) -> str:
     return f"""
@@ -42,7 +44,8 @@ WITH profiles AS (
     UNION ALL {_profile("transaction_changes", "change_id", "changed_at")}
 ),
 checked AS (
-    SELECT table_name, CASE WHEN coalesce(destination, '') = '' THEN 'no_destination' WHEN columns IS NULL THEN 'no_table'
+    SELECT table_name,
+        CASE WHEN coalesce(destination, '') = '' THEN 'no_destination' WHEN columns IS NULL THEN 'no_table'
         WHEN columns <> key_col || ' ' || time_col THEN 'bad_column' ELSE 'ok' END AS status
     FROM retention_policies LEFT JOIN profiles USING (table_name)
 )
@@ -52,8 +55,8 @@ FROM checked c LEFT JOIN profiles p ON p.table_name = c.table_name AND status =
 
 SOURCE_KEY_GUARD = f"""
 SELECT *, null_key_rows + repeated_keys + collateral_rows = 0 AS safe FROM (
-    {_key_check("orders", "o_orderkey", "o_orderdate < TIMESTAMP '1998-01-01 17:30:00'")}
-    UNION ALL {_key_check("lineitem", "l_orderkey || ' ' || l_linenumber", "l_shipdate < TIMESTAMP '1998-01-01 17:30:00'")}
+    {_key_check("orders", "o_orderkey", f"o_orderdate < {_ORDERS_CUTOFF}")}
+    UNION ALL {_key_check("lineitem", "l_orderkey || ' ' || l_linenumber", f"l_shipdate < {_ORDERS_CUTOFF}")}
     UNION ALL {_key_check("events", "event_id", "ts < TIMESTAMP '2024-01-16 17:30:00'")}
     UNION ALL {_key_check("transaction_changes", "id", f"created_at < {CUTOFF}")}
 )

@@ -7,7 +7,7 @@ also works in a session that someone else built. They only make it faster.
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,12 +15,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 carries no statistics, so a cutoff could not skip row groups of a rewritten table.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_MIN_BYTES_PER_TASK = 128 * 2**10
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Under spark-submit, leave ``master`` unset."""
@@ -35,6 +38,20 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the idle cores, ahead of costly work on each row.
+
+    A file of a few megabytes is read by one or two tasks. An input that fills the cores anyway is returned
+    as it is, so this never adds a shuffle to a large job.
+    """
+    if rows.isStreaming:
+        return rows
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
+
+
 @contextmanager
 def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block."""

@@ -1,29 +1,33 @@
 """CSV archives: a folder of UTF-8 parts that each start with the header and, in name order, keep record order."""
 
+import re
 from collections.abc import Sequence
 from contextlib import nullcontext
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from coldshelf.errors import VerificationError
 from coldshelf.functions.cells import read_cell
 from coldshelf.functions.columns import column, total
+from coldshelf.functions.fingerprints import cells_hash
 from coldshelf.operators.records import Records
 from coldshelf.operators.windows import SLAB, with_row_number
 from coldshelf.session import scoped_setting
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.scratch import summary_frame
 
-RECORDS_PER_FILE = 1_000_000
+RECORDS_PER_FILE = 250_000
 FILE = "file_path"
 
-# Spark's defaults would escape with a backslash, trim padding and write "" for empty text.
+# Spark's defaults would escape with a backslash, trim padding, write "" for empty text and drop quoted NULs.
 _DIALECT = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -33,6 +37,19 @@ _WHOLE_FILES = {"multiLine": "true", "recursiveFileLookup": "true"}
 _RECEIPT = "_VERIFIED"
 
 
+class Checksum(NamedTuple):
+    """A count of records and the sum of their hashes, which does not depend on their order."""
+
+    records: int
+    digest: int
+
+    @classmethod
+    def of(cls, hashes: DataFrame) -> "Checksum":
+        """The checksum of a DataFrame whose one column holds a hash per record."""
+        records, digest = hashes.toDF("hash").agg(F.count("*"), total(F.col("hash").cast("decimal(28,0)"))).first()
+        return cls(records, int(digest))
+
+
 class CsvArchive:
     """One run's archive. A CSV part cannot be split when it is read, so parts are kept to a bounded size."""
 
@@ -49,10 +66,13 @@ class CsvArchive:
         if len(header) == 1:
             # A lone empty cell would be a blank line, which CSV readers skip.
             cells, options["emptyValue"] = [F.coalesce(cells[0], F.lit(""))], '""'
+        if header[0].startswith("\ufeff"):
+            # Unquoted, the file's first character would be taken for a byte order mark.
+            options["quoteAll"] = "true"
         partitions = [folders_by] if folders_by else []
         case_sensitive = scoped_setting(self.folder.spark, "spark.sql.caseSensitive", "true")
         with case_sensitive if _differ_only_in_case(header) else nullcontext():
-            rows = records.rows.select(*cells, *partitions).toDF(*header, *partitions)
+            rows = records.rows.select(*cells, *partitions).toDF(*map(_verbatim, header), *partitions)
             writer = rows.write.mode("append").partitionBy(*partitions).options(**options)
             writer.option("maxRecordsPerFile", records_per_file or 0).csv(self.path, header=True)
 
@@ -60,30 +80,25 @@ class CsvArchive:
         """Whether a write has run to its end."""
         return (self.folder / "_SUCCESS").exists() or self.verified_records() is not None
 
-    def verify(self, expected: Records) -> int:
-        """Read every file back and compare it with ``expected``; return the number of records.
+    def verify(self, header: Sequence[str], record_hashes: DataFrame) -> int:
+        """Read every file back and compare it with the hashes of the records that it should hold.
 
-        Both sides are reduced to a count and a sum of record hashes, so nothing is shuffled. An archive that
-        differs is discarded, since a later reader would take it for a good one.
+        Both sides are reduced to a count and a sum, so no record is shuffled. An archive that differs is
+        discarded, since a later reader would take it for a good one. Returns the number of records.
         """
-        header = expected.header
-        lines = self._reader(len(header)).schema(_text_schema(Records.positions(header))).csv(self.path)
-        found = Records(header, lines.withColumn(FILE, F.col("_metadata.file_path")))
-        header_hash = _record_hash([F.lit(name) for name in header])
-        of_files = found.rows.agg(
-            F.count("*").alias("lines"),
-            total(_record_hash(found.cells())).alias("hashes"),
-            F.count_distinct(FILE).alias("files"),
-        ).select(F.lit(True), F.col("lines") - F.col("files"), F.col("hashes") - F.col("files") * header_hash)
-        of_expected = expected.rows.agg(F.lit(False), F.count("*"), total(_record_hash(expected.cells())))
-        (_, count, digest), (_, count_found, digest_found) = sorted(of_expected.union(of_files).collect())
-        if (count_found, digest_found) != (count, digest):
+        found, expected = self._checksum(header), Checksum.of(record_hashes)
+        if found != expected:
             self.discard()
-            problem = f"{count_found} records instead of {count}" if count_found != count else "altered records"
-            raise VerificationError(f"{self.path} reads back with {problem}")
+            problem = "altered" if found.records == expected.records else found.records
+            raise VerificationError(f"{self.path} reads back with {problem} records; {expected.records} were due")
         if self.verified_records() is None:
-            self.folder.write_note(_RECEIPT, {"records": count, "digest": str(digest), "header": list(header)})
-        return count
+            self.folder.write_note(_RECEIPT, {"header": list(header), **found._asdict()})
+        return found.records
+
+    def is_intact(self) -> bool:
+        """Whether the files still hold what they did when they were verified, however long ago that was."""
+        receipt = self.folder.read_note(_RECEIPT)
+        return bool(receipt) and self._checksum(receipt["header"]) == (receipt["records"], receipt["digest"])
 
     def verified_records(self) -> int | None:
         """The number of records at the last verification; None if the archive has not passed one."""
@@ -121,6 +136,13 @@ class CsvArchive:
         rows = records.rows.withColumns({SLAB: F.col(FILE), "read_order": F.monotonically_increasing_id()})
         return Records(records.header, with_row_number(rows, "record_no", ["read_order"]).drop("read_order", SLAB))
 
+    def _checksum(self, header: Sequence[str]) -> Checksum:
+        """Headers are read as records and then taken off, so a file with a wrong header does not add up."""
+        lines = self._reader(len(header)).schema(_text_schema(Records.positions(header))).csv(self.path)
+        files, found = len(lines.inputFiles()), Checksum.of(Records(header, lines).hashes())
+        (header_hash,) = self.folder.spark.sql("VALUES (1)").select(cells_hash(map(F.lit, header))).first()
+        return Checksum(found.records - files, found.digest - files * header_hash)
+
     def _reader(self, columns: int) -> DataFrameReader:
         return self.folder.spark.read.options(**_DIALECT, **_WHOLE_FILES, maxColumns=max(2 * columns, 512))
 
@@ -138,9 +160,10 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _differ_only_in_case(header: Sequence[str]) -> bool:
-    return len({name.lower() for name in header}) < len(header)
+def _verbatim(name: str) -> str:
+    """Spark's CSV writer takes single quotes around a header name to mean "as it is", and drops them."""
+    return f"'{name}'" if re.fullmatch(r"'.+'|[\x00- ]+", name, re.DOTALL) else name
 
 
-def _record_hash(cells: Sequence[Column]) -> Column:
-    return F.xxhash64(*(F.coalesce(cell, F.lit("")) for cell in cells)).cast("decimal(20,0)")
+def _differ_only_in_case(header: Sequence[str]) -> bool:
+    return len({name.lower() for name in header}) < len(header)

@@ -3,11 +3,13 @@
 This is the only module that removes files, and it removes only a folder that the same run created.
 """
 
+import functools
 import json
 import uuid
 from typing import Any
 from urllib.parse import quote
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from coldshelf.errors import ConflictError
@@ -66,8 +68,9 @@ class Folder:
 
     def resolve(self) -> tuple[Any, Any]:
         """The Hadoop file system and path of this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        make_path, configuration = _hadoop(self.spark.sparkContext)
+        path = make_path(self.path)
+        return path.getFileSystem(configuration), path
 
 
 class RunFolder(Folder):
@@ -80,9 +83,13 @@ class RunFolder(Folder):
     def __init__(self, parent: Folder, name: str, run_id: str):
         super().__init__(parent.spark, f"{parent.path}/{quote(name, safe='=')}")
         self.run_id = run_id
+        self._parent = parent
+        self._removal_note = f"_removing-{quote(name, safe='')}"
 
     def claim(self) -> None:
         """Create the folder for this run, unless the run already has."""
+        if self._is_being_removed():
+            self.remove()
         if not self._is_own():
             self.write_note(_OWNER_FILE, self.run_id)
 
@@ -93,14 +100,17 @@ class RunFolder(Folder):
 
     def remove(self) -> None:
         """Remove the folder if this run created it."""
-        if not self._is_own():
-            return
+        if not self._is_being_removed():
+            if not self._is_own():
+                return
+            # A removal that is cut short may have taken the claim with it, so it is repeated outside.
+            self._parent.write_note(self._removal_note, self.run_id)
         system, path = self.resolve()
-        # The claim goes last, so that a removal that was cut short can be finished.
-        for name in self.names():
-            if name != _OWNER_FILE:
-                system.delete(path.suffix(f"/{name}"), True)
         system.delete(path, True)
+        system.delete((self._parent / self._removal_note).resolve()[1], False)
+
+    def _is_being_removed(self) -> bool:
+        return self._parent.read_note(self._removal_note) == self.run_id
 
     def _is_own(self) -> bool:
         if not self.exists():
@@ -110,3 +120,8 @@ class RunFolder(Folder):
         if any(not name.startswith("_draft-") for name in self.names()):
             raise ConflictError(f"{self.path} exists and was not created by run {self.run_id}")
         return False
+
+
+@functools.lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

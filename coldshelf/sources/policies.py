@@ -1,8 +1,8 @@
 """Retention policies: which tables are archived, by which columns, and where to."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 POLICY_SCHEMA = (
@@ -43,9 +43,20 @@ class Policy:
         return None if timed and self.key_col in types else "bad_column"
 
 
+def read_policies(spark: SparkSession, path: str) -> list[Policy]:
+    """The policies in a CSV file with a header, a file of JSON lines or a Parquet table."""
+    if path.endswith(".csv"):
+        return load_policies(spark.read.csv(path, header=True))
+    if path.endswith((".json", ".jsonl")):
+        return load_policies(spark.read.json(path, POLICY_SCHEMA, mode="FAILFAST"))
+    return load_policies(spark.read.parquet(path))
+
+
 def load_policies(policies: DataFrame) -> list[Policy]:
     """The rows of a policy table in the order of work."""
-    rows = policies.select(*(field.name for field in fields(Policy))).limit(MAX_POLICIES + 1).collect()
+    given = (field for field in StructType.fromDDL(POLICY_SCHEMA) if field.name in policies.columns)
+    rows = policies.select(*(policies[field.name].cast(field.dataType) for field in given)).take(MAX_POLICIES + 1)
     if len(rows) > MAX_POLICIES:
         raise ValueError(f"a policy table has one row per table, but this one has over {MAX_POLICIES}")
-    return sorted((Policy(*row) for row in rows), key=lambda policy: (policy.run_order or 0, policy.table_name))
+    loaded = (Policy(**row.asDict()) for row in rows)
+    return sorted(loaded, key=lambda policy: (policy.run_order or 0, policy.table_name))

@@ -8,7 +8,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from coldshelf.functions.payloads import KEY_FIELD, payload_key
 from coldshelf.operators.expiry import Expiry
-from coldshelf.operators.staged import SOURCE_KEY, STAGING_SCHEMA, envelopes
+from coldshelf.operators.staged import RECORD_HASH, ROW_HASH, SOURCE_KEY, STAGING_SCHEMA, envelopes
+from coldshelf.session import spread
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.table import StoredTable
 
@@ -18,8 +19,7 @@ _SEAL = "_SEALED"
 class StagingTable:
     """Staging for one source table, created on first use.
 
-    Each run writes to a folder of its own, so reading or clearing a run never touches another. The source key
-    is stored beside the payload, so steps that only need keys do not read or parse the payloads.
+    Each run writes to a folder of its own, so reading or clearing a run never touches another.
 
     ``backlog`` names a Parquet table of rows that were staged elsewhere, for instance by runs that never
     finished. It is adopted without being copied, and its keys are read from the payloads' ``key`` field.
@@ -30,7 +30,8 @@ class StagingTable:
         self.backlog = StoredTable(root / "backlog", backlog)
         self.key = key or StructField(KEY_FIELD, LongType())
         self._runs = root / "runs"
-        self._schema = StructType.fromDDL(STAGING_SCHEMA).add(SOURCE_KEY, self.key.dataType)
+        columns = StructType.fromDDL(f"{STAGING_SCHEMA}, {ROW_HASH} BIGINT, {RECORD_HASH} BIGINT")
+        self._schema = columns.add(SOURCE_KEY, self.key.dataType)
 
     def read(self) -> DataFrame:
         """The rows of all runs."""
@@ -55,23 +56,27 @@ class StagingTable:
         first_id = self.last_id() + 1
         folder = self._folder(run_id)
         folder.claim()
-        wrapped = envelopes(rows, expiry.key_value(), run_id, staged_at, first_id)
+        wrapped = envelopes(spread(rows), expiry.key_value(), run_id, staged_at, first_id)
         wrapped.drop("run_id").write.mode("append").parquet(folder.path)
         return self._scan(folder).where(F.col("id") >= first_id)
 
-    def seal(self, run_id: str) -> None:
+    def seal(self, run_id: str, rows: int) -> None:
         """Record that a run has staged all it is going to; rows that expire later are left to the next."""
-        self._folder(run_id).write_note(_SEAL, True)
+        self._folder(run_id).write_note(_SEAL, rows)
 
-    def is_sealed(self, run_id: str) -> bool:
-        """Whether :meth:`seal` was called for a run that has not been cleared since."""
-        return bool(self._folder(run_id).read_note(_SEAL))
+    def sealed_rows(self, run_id: str) -> int | None:
+        """The number of rows that a run was sealed with; None before that, and once it has been cleared."""
+        return self._folder(run_id).read_note(_SEAL)
 
     def clear(self, run_id: str) -> None:
         """Remove one run's rows. Clearing it again, or clearing an unknown run, changes nothing."""
         of_run = F.col("run_id") == run_id
         if self.backlog.exists() and not self.backlog.read().where(of_run).isEmpty():
             self.backlog.rewrite(lambda rows: rows.where(~of_run), note={"cleared_run": run_id})
+        self.withdraw(run_id)
+
+    def withdraw(self, run_id: str) -> None:
+        """Remove what a run has staged here, leaving any rows that it has in the backlog."""
         self._folder(run_id).remove()
 
     def _folder(self, run_id: str) -> RunFolder:
@@ -86,5 +91,6 @@ class StagingTable:
     def _with_backlog(self, rows: DataFrame) -> DataFrame:
         if not self.backlog.exists():
             return rows
-        adopted = self.backlog.read().withColumn(SOURCE_KEY, payload_key(F.col("payload"), self.key.name))
-        return rows.union(adopted.select(*self._schema.names))
+        key = payload_key(F.col("payload"), self.key.name).alias(SOURCE_KEY)
+        adopted = self.backlog.read().select("id", "run_id", "payload", "created_at", key)
+        return rows.unionByName(adopted, allowMissingColumns=True)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.errors import ConflictError, PolicyError, VerificationError
 from coldshelf.functions.columns import column
-from coldshelf.functions.dates import month_label
+from coldshelf.functions.dates import as_instant, month_label
 from coldshelf.sources.folders import Folder, RunFolder
 
 MONTH = "data_month"
@@ -46,6 +46,9 @@ class StoredTable:
     def __init__(self, root: Folder, seed: str | None = None):
         self.spark = root.spark
         self.root = root
+        self._versions = root / "versions"
+        self._last_seen = 0
+        self._last_read: tuple[Version, DataFrame] | None = None
         self._seed = seed
         self._seed_version: Version | None = None
         self._writer_id = uuid.uuid4().hex
@@ -53,10 +56,8 @@ class StoredTable:
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        versions = self.root / "versions"
-        for name in reversed(versions.names()):
-            if name.endswith(".json"):
-                yield Version(**versions.read_note(name))
+        for number in range(self._newest_number(), 0, -1):
+            yield Version(**self._versions.read_note(_note_name(number)))
 
     def current(self) -> Version:
         """The newest version. Pass it to a change as ``base`` to be refused if the table has moved on."""
@@ -71,12 +72,22 @@ class StoredTable:
         version = version or self.current()
         if version.schema is None:
             raise PolicyError(f"there is no table at {self.root.path}")
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*version.folders)
+        # Listing the files of a large table is slow, and a run reads the same version in every phase.
+        if self._last_read is None or self._last_read[0] != version:
+            reader = self.spark.read.schema(StructType.fromJson(version.schema))
+            self._last_read = (version, reader.parquet(*version.folders))
+        return self._last_read[1]
+
+    def expose_as(self, view: str) -> None:
+        """Point a catalog view at the newest version, for readers that use plain SQL."""
+        folders = (folder.replace("`", "``") for folder in self.current().folders)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.read().schema)
+        selects = [f"SELECT {', '.join(nulls)} WHERE false", *(f"SELECT * FROM parquet.`{path}`" for path in folders)]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
 
     def read_with_month(self) -> DataFrame:
         """The rows of a table stored by month, each with the month of the folder that it is in."""
-        month = F.regexp_extract("_metadata.file_path", f"/{MONTH}=([^/]+)/[^/]+$", 1)
-        return self.read().withColumn(MONTH, month)
+        return self.read().withColumn(MONTH, month_of_folder(F.col("_metadata.file_path")))
 
     def replace(
         self,
@@ -103,20 +114,24 @@ class StoredTable:
         change: Callable[[DataFrame], DataFrame],
         *,
         touching: Column | None = None,
+        by_month_of: str | None = None,
         base: Version | None = None,
         check: Check | None = None,
         note: dict | None = None,
     ) -> None:
         """Apply a change that affects only rows where ``touching`` holds.
 
-        In a table stored by month, the folders without such a row are neither rewritten nor moved.
+        In a table stored by month, the folders without such a row are neither rewritten nor moved. Any other
+        table is replaced as a whole, which is the occasion to store it ``by_month_of`` a column.
         """
         base = base or self.current()
-        touched = list(base.folders)
-        if base.by_month_of and touching is not None:
-            months = self.read(base).where(touching).select(month_label(column(base.by_month_of))).distinct()
-            suffixes = tuple(f"/{MONTH}={month}" for (month,) in months.collect())
-            touched = [folder for folder in base.folders if folder.endswith(suffixes)]
+        rows = self.read(base)
+        if touching is None or base.by_month_of is None:
+            self.replace(change(rows), by_month_of=by_month_of, base=base, check=check, note=note)
+            return
+        months = rows.where(touching).select(_month(rows, base.by_month_of)).distinct()
+        suffixes = tuple(f"/{MONTH}={month}" for (month,) in months.collect())
+        touched = [folder for folder in base.folders if folder.endswith(suffixes)]
         untouched = replace(base, folders=[folder for folder in base.folders if folder not in touched])
         self._publish(change(self.read(replace(base, folders=touched))), base, untouched, check, note)
 
@@ -137,6 +152,16 @@ class StoredTable:
                 folder.remove()
                 self._written.remove(folder)
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so the newest is found in a few probes, without a listing."""
+        stride = 1
+        while stride:
+            if (self._versions / _note_name(self._last_seen + stride)).exists():
+                self._last_seen, stride = self._last_seen + stride, stride * 2
+            else:
+                stride //= 2
+        return self._last_seen
+
     def _initial(self) -> Version:
         if self._seed_version is None:
             found = self._seed and Folder(self.spark, self._seed).exists()
@@ -161,7 +186,7 @@ class StoredTable:
             target.remove()
             raise
         try:
-            (self.root / "versions").write_note(f"{number:08d}.json", asdict(version))
+            self._versions.write_note(_note_name(number), asdict(version))
         except ConflictError:
             target.remove()
             raise
@@ -169,6 +194,11 @@ class StoredTable:
         return added
 
 
+def month_of_folder(file_path: Column) -> Column:
+    """The month that a file's folder is named for."""
+    return F.regexp_extract(file_path, f"/{MONTH}=([^/]+)/[^/]+$", 1)
+
+
 def expect_rows(expected: int) -> Check:
     """A check that the changed table holds exactly this many rows."""
 
@@ -180,11 +210,19 @@ def expect_rows(expected: int) -> Check:
     return check
 
 
+def _note_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
+def _month(rows: DataFrame, time_col: str) -> Column:
+    return month_label(as_instant(column(time_col), rows.schema[time_col].dataType))
+
+
 def _write(rows: DataFrame, target: Folder, by_month_of: str | None) -> list[str]:
     if by_month_of is None:
         rows.write.mode("append").parquet(target.path)
         return [target.path]
     # Rebalancing gathers each month into few files, yet splits a large month over several tasks.
-    dated = rows.withColumn(MONTH, month_label(column(by_month_of))).hint("rebalance", MONTH)
+    dated = rows.withColumn(MONTH, _month(rows, by_month_of)).hint("rebalance", MONTH)
     dated.write.mode("append").partitionBy(MONTH).parquet(target.path)
     return [(target / name).path for name in target.names() if name.startswith(f"{MONTH}=")]

@@ -24,6 +24,12 @@ class Warehouse:
         self.outbox = StoredTable(root / "reports")
         self._tables: dict[str, StoredTable] = {}
 
+    @classmethod
+    def seeded_from(cls, root: Folder, tables: str | None) -> "Warehouse":
+        """A warehouse in which every ``<name>.parquet`` in the folder ``tables`` is the seed of that name."""
+        names = Folder(root.spark, tables).names() if tables else []
+        return cls(root, {name.removesuffix(".parquet"): f"{tables}/{name}" for name in names})
+
     def reopened(self) -> "Warehouse":
         """The same warehouse as another process finds it, knowing nothing but what is stored."""
         return Warehouse(self.root, self.seeds)
@@ -42,6 +48,6 @@ class Warehouse:
         """A policy's archive folder: a URI or absolute path as it is, anything else under ``archives``."""
         if not folder:
             return None
-        if "://" in folder or folder.startswith("/"):
+        if ":/" in folder or folder.startswith("/"):
             return Folder(self.spark, folder)
         return self.root / "archives" / folder

@@ -13,7 +13,7 @@ from tests.support import at
 
 TEXTS = [
     "plain", "", None, " padded ", "a,b", 'say "hi"', '"', '""', "l1\nl2", "a\rb", "a\r\nb", "\n", "back\\slash\\",
-    '\\"', "#first", "=1+1", "null", "\ttab", "日本語🍜", " ", "007", '{"id": 1}', "x" * 70_000,
+    '\\"', "#first", "=1+1", "null", "\ttab", "日本語🍜", "\u2028", "007", '{"id": 1}', "x" * 70_000,
 ]
 TIMES = [
     at("2025-04-01T17:29:59.999999"), at("2025-04-01T17:30:00"), None, at("2020-01-01T00:00:00"),
@@ -21,7 +21,7 @@ TIMES = [
     at("2024-11-03T09:30:00"), at("2024-03-10T02:30:00"), at("1969-12-31T23:59:59.5"), at("2026-03-01T00:00:00"),
     at("2025-06-15T12:00:00"), at("2024-12-01T17:30:00"),
 ]
-AMOUNTS = [Decimal(text) if text else None for text in ("10.50", "100.00", "", "0.00", "-0.01", "1234567890123456789.12")]
+AMOUNTS = [Decimal("10.50"), Decimal("100.00"), None, Decimal(0), Decimal("-0.01"), Decimal("1234567890123456789.12")]
 IDS = [*range(1, 61), -7, 0, 2**53, 2**53 + 1, 2**63 - 1, -(2**63)]
 PERIODS = [
     None, "", " ", "6", "2.9", " 4 ", "\t4", "4\n", "1e1", "+5", "07", "8.", ".5", "0", "-1", "abc", "3d", "3f", "0x10",
@@ -119,7 +119,7 @@ def _staging(time_col):
         *chain,
     ]
     start = at("2025-08-31T17:25:00")
-    return [(3 * n + 5, run, payload, start + timedelta(seconds=n * 75 % 1200)) for n, (run, payload) in enumerate(payloads)]
+    return [(3 * n + 5, *staged, start + timedelta(seconds=n * 75 % 1200)) for n, staged in enumerate(payloads)]
 
 
 def _archive_files():
@@ -140,8 +140,10 @@ def _archive_files():
         "2,5,,952,,2025-01-01T00:00:00+00:00,,\n2,5,,952,,2020-01-01T00:00:00+00:00,,\n"
         "2,x,x,953,,2025-01-01T00:00:00+00:00,,2024-5-2\n"
     )
-    broken = [None, "", "id", "id\n1", 'id\n"1\n', 'id\n1"\n', 'id\n"1"2\n', 'id\n "1"\n', 'id\n"1"\r\n', "id,id\n1,1\n",
-              'id,"id"\n', "id,a\n1\n", "id\n1,2\n", "id,a\n1,2\n\n"]
+    broken = [
+        None, "", "id", "id\n1", 'id\n"1\n', 'id\n1"\n', 'id\n"1"2\n', 'id\n "1"\n', 'id\n"1"\r\n', "id,id\n1,1\n",
+        'id,"id"\n', "id,a\n1\n", "id\n1,2\n", "id,a\n1,2\n\n",
+    ]
     files = [
         (wallet, named(RUNS[0]), rich), (wallet, named(RUNS[0]), rich), (requests, named(RUNS[0]), request_file),
         (wallet, f"copy of {RUNS[3]} (1).CSV", "id,ID\n20,1\n,\n"), (wallet, "a shorter one", "id\n901\n\n"),
@@ -149,8 +151,8 @@ def _archive_files():
         (wallet, "a_archive_until_\nb" + named(RUNS[1]), "id,memo\r\n902,crlf\r\n"),
         *((wallet, named(RUNS[4]), text) for text in broken),
     ]
-    uploads = [at("2025-01-31T17:30:00"), at("2025-01-31T17:30:00"), at("2025-01-31T17:29:59"), at("2025-06-01T00:00:00")]
-    return [(f"f{n}", folder, name, time, text) for n, ((folder, name, text), time) in enumerate(_cycled(files, uploads))]
+    uploads = cycle(map(at, ["2025-01-31T17:30", "2025-01-31T17:30", "2025-01-31T17:29:59", "2025-06-01T00:00"]))
+    return [(f"f{n}", folder, name, next(uploads), text) for n, (folder, name, text) in enumerate(files)]
 
 
 def _run_results():
@@ -158,7 +160,8 @@ def _run_results():
         return json.dumps({"executed": True, "results": list(results), **fields}, indent=len(results) % 2 or None)
 
     def good(table, moved, file_id):
-        return {"ok": True, "table": table, "moved": moved, "fileUrl": f"store:/cold/{file_id}", "folderUrl": "store:/cold"}
+        links = {"fileUrl": f"store:/cold/{file_id}", "folderUrl": "store:/cold"}
+        return {"ok": True, "table": table, "moved": moved, **links}
 
     bad = {"ok": False, "table": "t", "error": 'Error: t: row 12 is held by "ref_1",\nagain'}
     bodies = [
@@ -166,7 +169,8 @@ def _run_results():
         run(bad, cutoff="2024-08-02T00:00:00+06:30", cutoffMonths=0, forcedRun=True),
         run({"table": "t"}, {"ok": True}, {"ok": None, "skipped": True}, cutoff="soon", cutoffMonths=2.9),
         run({"ok": True, "table": "t", "skipped": True, "moved": 3}, bad, bad, cutoffDays=3, cutoffMonths=1, cutoff=""),
-        run(good("t", None, "f2"), good("u", 1, "lost"), good("u", 1, "f9"), cutoff="2025-01-01T00:00:00Z", cutoffDays=1e9),
+        run(good("t", None, "f2"), good("u", 1, "lost"), good("u", 1, "f9"),
+            cutoff="2025-01-01T00:00:00Z", cutoffDays=1e9),
         run(extra={"executed": False}), '{"executed": true, "results": null}', ' {"executed": true}\n', "{}",
         json.dumps({"executed": False, "reason": "not-first-day-yangon", "results": [bad]}),
         None, "", "null", "runner stopped", run(bad)[:-3], run(bad) + " x", run(bad) + "{}", f"[{run(bad)}]",
@@ -198,7 +202,10 @@ def _tables():
             {"file_id": _TEXT, "folder": _TEXT, "file_name": _TEXT, "uploaded_at": _INSTANT, "csv_text": _TEXT},
             _archive_files(),
         ),
-        "run_results": ({"invocation": _TEXT, "site_id": _LONG, "recorded_at": _INSTANT, "body": _TEXT}, _run_results()),
+        "run_results": (
+            {"invocation": _TEXT, "site_id": _LONG, "recorded_at": _INSTANT, "body": _TEXT},
+            _run_results(),
+        ),
         "run_requests": (
             {"request_id": _LONG, "as_of": _INSTANT, "default_months": _TEXT, "test_days": _TEXT, "force_run": _TEXT},
             _run_requests(),

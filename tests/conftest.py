@@ -7,12 +7,13 @@ import pytest
 
 from coldshelf.session import build_session
 from coldshelf.sources.folders import Folder
-from tests import awkward_tables
+from coldshelf.sources.warehouse import Warehouse
+from tests import awkward_tables, small_table
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, far from both UTC and the service's own."""
+    """A session in a zone with daylight saving, far from both UTC and the service's own, that retries tasks."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -49,3 +50,11 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def warehouse(spark, folder):
+    """A warehouse holding the six-row table ``things``."""
+    created = Warehouse(folder)
+    created.table("things").replace(small_table.frame(spark).coalesce(1))
+    return created.reopened()
