@@ -169,15 +169,20 @@ class ArchiveRun:
 
     def export(self) -> None:
         """Write the staged rows as CSV in key order, unless an earlier start has done so."""
+        size = self._pending_rows()
         if not self.archive.is_written():
-            size = self.staging.sealed_rows(self.run_id)
             ordered = in_export_order(self.staged(), SOURCE_KEY, size, self.single_file)
             records = typed_records(ordered, self.source.read().schema)
             self.archive.write(records, None if self.single_file else RECORDS_PER_FILE)
 
     def verify(self) -> None:
         """Read the archive back and compare it with staging. A bad one is discarded, for a restart to redo."""
-        records = self.archive.verify(sorted(self.source.read().columns), self.staged().select(RECORD_HASH))
+        self._pending_rows()
+        try:
+            records = self.archive.verify(sorted(self.source.read().columns), self.staged().select(RECORD_HASH))
+        except VerificationError:
+            self.archive.discard()
+            raise
         log.info("%s: verified %d records in %s", self.table_name, records, self.archive.path)
 
     def delete(self) -> None:
@@ -220,6 +225,13 @@ class ArchiveRun:
             )
         return counts
 
+    def _pending_rows(self) -> int:
+        """The rows staged. The archive may only be written or discarded while all of them are still live."""
+        rows = self.staging.sealed_rows(self.run_id)
+        if rows is None or self._deletion():
+            raise ConflictError(f"run {self.run_id} is not between its staging and its delete")
+        return rows
+
     def _deletion(self) -> dict:
         """The note of the last delete under this run id, be it by this job, a move or a finalize."""
         notes = (version.note for version in self.source.history())

@@ -36,12 +36,16 @@ def rescue_stranded(
 ) -> Rescue:
     """Archive the rows that are neither live nor in a sound archive, so that staging can be cleared safely.
 
-    Nothing can be said about payloads without a key, so those are copied to ``set_aside``.
+    Nothing can be said about payloads without a key, so those are added to ``set_aside``. A finished rescue is
+    never overwritten, because staging may have been cleared since; further rows need another run id.
     """
-    set_aside.replace(staged.where(F.col(SOURCE_KEY).isNull()).drop(SOURCE_KEY))
+    keyless = staged.where(F.col(SOURCE_KEY).isNull()).select("id", "run_id", "payload", "created_at")
+    set_aside.append(keyless.join(set_aside.read(), ["id", "run_id"], "left_anti") if set_aside.exists() else keyless)
     safe_keys = live_keys.union(keyed_records(files).select(SOURCE_KEY))
     chosen = materialize(last_copies_missing_from(staged, safe_keys), "stranded")
-    archive = export_payloads(chosen, folder)
+    archive = CsvArchive(folder)
+    if archive.verified_records() is None:
+        export_payloads(chosen, folder)
     archived_keys = archive.read(f"{KEY_FIELD} BIGINT").toDF(SOURCE_KEY)
     if not chosen.join(archived_keys, SOURCE_KEY, "left_anti").isEmpty():
         raise VerificationError(f"{archive.path} lacks some of the stranded keys")

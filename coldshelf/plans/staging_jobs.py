@@ -14,11 +14,12 @@ from coldshelf.operators.expiry import (
     first_batch_keys,
     first_batch_rows,
     key_safety,
+    labelled_union,
     with_batches,
 )
 from coldshelf.operators.reconcile import delete_counts
 from coldshelf.operators.staged import SOURCE_KEY, with_source_key, without_repeats
-from coldshelf.sources.scratch import materialize, summary_frame
+from coldshelf.sources.scratch import materialize, summary_frame, temporary
 from coldshelf.sources.staging import StagingTable
 from coldshelf.sources.table import StoredTable, Version, expect_rows
 
@@ -135,18 +136,18 @@ def move_batch(
     live = source.read(base)
     sharing_a_key = expiry.with_keys_in(live, first_batch_keys(live, expiry, batch_size))
     keyless = expiry.expired(live).where(expiry.key_value().isNull())
-    batch = materialize(sharing_a_key.union(keyless), "batch")
-    if not require_safe_key(batch, expiry):
-        return 0
-    stage_expired(batch, staging, expiry, run_id, staged_at)
-    moved = require_unchanged(staging.read_run(run_id), batch, expiry).to_delete
-    source.rewrite(
-        lambda rows: expiry.with_keys_not_in(rows, expiry.keys(batch)),
-        touching=expiry.is_expired(live),
-        base=base,
-        check=expect_rows(live.count() - moved),
-        note={DELETED_BY: run_id},
-    )
+    with temporary(sharing_a_key.union(keyless), "batch") as batch:
+        if not require_safe_key(batch, expiry):
+            return 0
+        stage_expired(batch, staging, expiry, run_id, staged_at)
+        moved = require_unchanged(staging.read_run(run_id), batch, expiry).to_delete
+        source.rewrite(
+            lambda rows: expiry.with_keys_not_in(rows, expiry.keys(batch)),
+            touching=expiry.is_expired(live),
+            base=base,
+            check=expect_rows(live.count() - moved),
+            note={DELETED_BY: run_id},
+        )
     return moved
 
 
@@ -193,11 +194,10 @@ def drop_repeats(staging: StoredTable, key_field: str = KEY_FIELD) -> None:
     before = with_source_key(staging.read(base).select("id", "run_id", "payload", "created_at"), key_field)
 
     def keeps_every_key(stored: DataFrame) -> None:
-        after = with_source_key(stored, key_field)
-        old, new = (rows.select("run_id", SOURCE_KEY, F.lit(rows is after).alias("kept")) for rows in (before, after))
-        had, has = F.count_if(~F.col("kept")), F.count_if("kept")
+        both = labelled_union({"before": before, "after": with_source_key(stored, key_field)}, "side")
+        had, has = (F.count_if(F.col("side") == side) for side in ("before", "after"))
         expected = F.when(F.col(SOURCE_KEY).isNull(), had).otherwise(F.least(had, F.lit(1)))
-        per_key = old.union(new).groupBy("run_id", SOURCE_KEY).agg((has != expected).alias("differs"))
+        per_key = both.groupBy("run_id", SOURCE_KEY).agg((has != expected).alias("differs"))
         if not per_key.where("differs").isEmpty():
             raise VerificationError("the reduced staging table does not hold each key of each run once")
 

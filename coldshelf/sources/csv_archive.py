@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -83,15 +84,18 @@ class CsvArchive:
     def verify(self, header: Sequence[str], record_hashes: DataFrame) -> int:
         """Read every file back and compare it with the hashes of the records that it should hold.
 
-        Both sides are reduced to a count and a sum, so no record is shuffled. An archive that differs is
-        discarded, since a later reader would take it for a good one. Returns the number of records.
+        Both sides are reduced to a count and a sum, so no record is shuffled. A new archive that differs is
+        discarded, since a later reader would take it for a good one. One that has passed before is not: it may be
+        the only copy by now. Returns the number of records.
         """
         found, expected = self._checksum(header), Checksum.of(record_hashes)
+        is_new = self.verified_records() is None
         if found != expected:
-            self.discard()
+            if is_new:
+                self.discard()
             problem = "altered" if found.records == expected.records else found.records
             raise VerificationError(f"{self.path} reads back with {problem} records; {expected.records} were due")
-        if self.verified_records() is None:
+        if is_new:
             self.folder.write_note(_RECEIPT, {"header": list(header), **found._asdict()})
         return found.records
 
@@ -147,6 +151,12 @@ class CsvArchive:
         return self.folder.spark.read.options(**_DIALECT, **_WHOLE_FILES, maxColumns=max(2 * columns, 512))
 
 
+def archives_in(destination: Folder) -> list[CsvArchive]:
+    """The archives that have passed verification in a destination, for reading only."""
+    archives = (CsvArchive(RunFolder(destination, unquote(name), run_id="")) for name in destination.names())
+    return [archive for archive in archives if archive.verified_records() is not None]
+
+
 def read_destination(destination: Folder, schema: StructType) -> DataFrame:
     """Typed columns of every CSV file under a destination. All of its archives must share one header."""
     if not destination.names():

@@ -35,6 +35,11 @@ class Folder:
         system, path = self.resolve()
         return system.exists(path)
 
+    def qualified(self) -> "Folder":
+        """The same location as a full URI, which does not depend on how its path was spelled."""
+        system, path = self.resolve()
+        return Folder(self.spark, system.makeQualified(path).toString())
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         system, path = self.resolve()

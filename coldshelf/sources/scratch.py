@@ -3,26 +3,22 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldshelf.sources.folders import Folder
+from coldshelf.sources.folders import Folder, RunFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder that every executor can reach, under the session's checkpoint folder."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_mode_root().name
-    return Folder(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
+    return _scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -36,6 +32,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table is removed when the ``with`` block ends."""
+    token = uuid.uuid4().hex
+    folder = RunFolder(_scratch_root(rows.sparkSession), f"{purpose}-{token}", token)
+    folder.claim()
+    try:
+        yield store(rows, folder / "rows")
+    finally:
+        folder.remove()
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as one per table or trigger, as a DataFrame that needs no task to read."""
     fields = StructType.fromDDL(schema)
@@ -43,6 +51,15 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _scratch_root(spark: SparkSession) -> Folder:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = _local_mode_root().name
+    return Folder(spark, root)
+
+
 @functools.cache
 def _local_mode_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="coldshelf-", ignore_cleanup_errors=True)

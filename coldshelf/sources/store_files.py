@@ -14,10 +14,8 @@ def read_store(root: Folder) -> DataFrame:
 
     ``file_id`` is the path below ``root``. The parts of one archive share its name as ``file_name``.
     """
-    system, path = root.resolve()
-    prefix = system.makeQualified(path).toString()
     reader = root.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    relative = F.substr("path", F.lit(len(prefix) + 2))
+    relative = F.substr("path", F.lit(len(root.qualified().path) + 2))
     return reader.load(root.path).select(
         relative.alias("file_id"),
         F.regexp_extract(relative, _ARCHIVE_PATH, 1).alias("folder"),

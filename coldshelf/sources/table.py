@@ -9,6 +9,7 @@ when it comes to publish.
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -30,11 +31,17 @@ class Version:
     """One published state of a table. ``note`` is whatever its writer needs to know after a restart."""
 
     number: int = 0
+    seed: str | None = None
     folders: Sequence[str] = ()
     schema: dict | None = None
     by_month_of: str | None = None
     note: dict = field(default_factory=dict)
 
+    @property
+    def locations(self) -> list[str]:
+        """Everywhere that this version has rows."""
+        return [self.seed, *self.folders] if self.seed else list(self.folders)
+
 
 class StoredTable:
     """A table under ``root``.
@@ -46,11 +53,10 @@ class StoredTable:
     def __init__(self, root: Folder, seed: str | None = None):
         self.spark = root.spark
         self.root = root
+        self._seed = seed
         self._versions = root / "versions"
-        self._last_seen = 0
+        self._newest_seen = 0
         self._last_read: tuple[Version, DataFrame] | None = None
-        self._seed = seed
-        self._seed_version: Version | None = None
         self._writer_id = uuid.uuid4().hex
         self._written: list[RunFolder] = []
 
@@ -61,7 +67,7 @@ class StoredTable:
 
     def current(self) -> Version:
         """The newest version. Pass it to a change as ``base`` to be refused if the table has moved on."""
-        return next(self.history(), None) or self._initial()
+        return next(self.history(), None) or self._initial
 
     def exists(self) -> bool:
         """Whether the table has a seed or has been written."""
@@ -74,21 +80,19 @@ class StoredTable:
             raise PolicyError(f"there is no table at {self.root.path}")
         # Listing the files of a large table is slow, and a run reads the same version in every phase.
         if self._last_read is None or self._last_read[0] != version:
-            reader = self.spark.read.schema(StructType.fromJson(version.schema))
-            self._last_read = (version, reader.parquet(*version.folders))
+            self._last_read = (version, self._scan(version))
         return self._last_read[1]
 
-    def expose_as(self, view: str) -> None:
-        """Point a catalog view at the newest version, for readers that use plain SQL."""
-        folders = (folder.replace("`", "``") for folder in self.current().folders)
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.read().schema)
-        selects = [f"SELECT {', '.join(nulls)} WHERE false", *(f"SELECT * FROM parquet.`{path}`" for path in folders)]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
-
     def read_with_month(self) -> DataFrame:
         """The rows of a table stored by month, each with the month of the folder that it is in."""
         return self.read().withColumn(MONTH, month_of_folder(F.col("_metadata.file_path")))
 
+    def expose_as(self, view: str) -> None:
+        """Point a catalog view at the newest version, for readers that use plain SQL."""
+        scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in self.current().locations]
+        no_rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.read().schema.toDDL()}>>))"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(scans) or no_rows}")
+
     def replace(
         self,
         rows: DataFrame,
@@ -100,14 +104,11 @@ class StoredTable:
     ) -> None:
         """Make ``rows`` the whole table. ``by_month_of`` names a time column to store it by from now on."""
         base = base or self.current()
-        layout = replace(base, folders=(), by_month_of=by_month_of or base.by_month_of)
-        self._publish(rows, base, layout, check, note)
+        self._publish(rows, Version(base.number, by_month_of=by_month_of or base.by_month_of), check, note)
 
     def append(self, rows: DataFrame, *, base: Version | None = None, note: dict | None = None) -> DataFrame:
         """Add rows without rewriting the others, and return them as stored."""
-        base = base or self.current()
-        added = self._publish(rows, base, base, None, note)
-        return self.read(added)
+        return self._scan(self._publish(rows, base or self.current(), None, note))
 
     def rewrite(
         self,
@@ -131,14 +132,14 @@ class StoredTable:
             return
         months = rows.where(touching).select(_month(rows, base.by_month_of)).distinct()
         suffixes = tuple(f"/{MONTH}={month}" for (month,) in months.collect())
-        touched = [folder for folder in base.folders if folder.endswith(suffixes)]
-        untouched = replace(base, folders=[folder for folder in base.folders if folder not in touched])
-        self._publish(change(self.read(replace(base, folders=touched))), base, untouched, check, note)
+        touched = replace(base, folders=[folder for folder in base.folders if folder.endswith(suffixes)])
+        untouched = replace(base, folders=[folder for folder in base.folders if not folder.endswith(suffixes)])
+        self._publish(change(self._scan(touched)), untouched, check, note)
 
     def superseded(self) -> list[str]:
         """The locations that have left the table but still hold its old rows, for their owner to retire."""
-        ever = {folder for version in (self._initial(), *self.history()) for folder in version.folders}
-        return sorted(path for path in ever - set(self.current().folders) if Folder(self.spark, path).exists())
+        ever = {path for version in (self._initial, *self.history()) for path in version.locations}
+        return sorted(path for path in ever - set(self.current().locations) if Folder(self.spark, path).exists())
 
     def prune(self) -> None:
         """Remove what this very object has written and has since replaced twice.
@@ -152,34 +153,42 @@ class StoredTable:
                 folder.remove()
                 self._written.remove(folder)
 
+    @cached_property
+    def _initial(self) -> Version:
+        seed = self._seed and Folder(self.spark, self._seed).qualified()
+        if not (seed and seed.exists()):
+            return Version()
+        # The schema of a single file could lack a column that was added later, and a rewrite would lose it.
+        return Version(seed=seed.path, schema=self.spark.read.parquet(seed.path, mergeSchema=True).schema.jsonValue())
+
     def _newest_number(self) -> int:
         """Versions are numbered without gaps, so the newest is found in a few probes, without a listing."""
         stride = 1
         while stride:
-            if (self._versions / _note_name(self._last_seen + stride)).exists():
-                self._last_seen, stride = self._last_seen + stride, stride * 2
+            if (self._versions / _note_name(self._newest_seen + stride)).exists():
+                self._newest_seen, stride = self._newest_seen + stride, stride * 2
             else:
                 stride //= 2
-        return self._last_seen
-
-    def _initial(self) -> Version:
-        if self._seed_version is None:
-            found = self._seed and Folder(self.spark, self._seed).exists()
-            schema = self.spark.read.parquet(self._seed).schema.jsonValue() if found else None
-            self._seed_version = Version(folders=[self._seed] if found else [], schema=schema)
-        return self._seed_version
-
-    def _publish(
-        self, rows: DataFrame, base: Version, kept: Version, check: Check | None, note: dict | None
-    ) -> Version:
-        """Publish the folders of ``kept`` plus ``rows`` as the successor of ``base``; return the new part."""
-        number = base.number + 1
-        target = RunFolder(self.root / "data", f"{number:08d}-{uuid.uuid4().hex}", self._writer_id)
+        return self._newest_seen
+
+    def _scan(self, version: Version) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        if version.seed and version.folders:
+            # The seed may have partition folders of its own, so it cannot share a scan with ours.
+            return reader.parquet(version.seed).unionByName(reader.parquet(*version.folders))
+        return reader.parquet(*version.locations)
+
+    def _publish(self, rows: DataFrame, kept: Version, check: Check | None, note: dict | None) -> Version:
+        """Publish the locations of ``kept`` plus ``rows`` under the next number, and return the new part."""
+        if kept.schema and rows.schema.simpleString() != StructType.fromJson(kept.schema).simpleString():
+            raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.root.path}")
+        number = kept.number + 1
+        target = RunFolder(self.root.qualified() / "data", f"{number:08d}-{uuid.uuid4().hex}", self._writer_id)
         target.claim()
         try:
             folders = _write(rows, target, kept.by_month_of)
-            added = Version(number, folders, rows.schema.jsonValue(), kept.by_month_of, note or {})
-            version = replace(added, folders=[*kept.folders, *folders])
+            added = Version(number, None, folders, rows.schema.jsonValue(), kept.by_month_of, note or {})
+            version = replace(added, seed=kept.seed, folders=[*kept.folders, *folders])
             if check:
                 check(self.read(version))
         except Exception:
@@ -222,6 +231,8 @@ def _write(rows: DataFrame, target: Folder, by_month_of: str | None) -> list[str
     if by_month_of is None:
         rows.write.mode("append").parquet(target.path)
         return [target.path]
+    if MONTH in map(str.lower, rows.columns):
+        raise ValueError(f"a table with a column {MONTH} of its own cannot be stored by month")
     # Rebalancing gathers each month into few files, yet splits a large month over several tasks.
     dated = rows.withColumn(MONTH, _month(rows, by_month_of)).hint("rebalance", MONTH)
     dated.write.mode("append").partitionBy(MONTH).parquet(target.path)

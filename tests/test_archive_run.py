@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import ConflictError, VerificationError
 from coldshelf.operators.expiry import Expiry
-from coldshelf.plans.archive_run import Phase
+from coldshelf.plans.archive_run import ArchiveRun, Phase
 from coldshelf.plans.staging_jobs import move_batch
 from coldshelf.sources.folders import Folder
 from tests.small_table import ALL_KEYS, EXPIRED_KEYS, EXPIRY, KEPT_KEYS, OLD, ROWS, frame, new_run
@@ -145,10 +145,19 @@ def test_row_changed_after_staging_stops_the_delete(spark, warehouse, row, confl
     assert not csv_parts(run.destination.path)
 
 
-def test_finished_run_cannot_be_abandoned(warehouse):
+def test_archive_damaged_between_verification_and_restart_is_redone(warehouse):
+    run = new_run(warehouse)
+    run.advance(until=Phase.EXPORT)
+    csv_parts(run.archive.path)[0].unlink()
+    assert [new_run(warehouse).execute().kind for _ in range(2)] == ["failed", "archived"]
+    assert values(run.archive.read("id BIGINT")) == EXPIRED_KEYS
+
+
+@pytest.mark.parametrize("step", [ArchiveRun.export, ArchiveRun.verify, ArchiveRun.delete, ArchiveRun.abandon])
+def test_no_step_can_harm_the_archive_of_a_finished_run(warehouse, step):
     new_run(warehouse).advance()
     with pytest.raises(ConflictError):
-        new_run(warehouse).abandon()
+        step(new_run(warehouse))
     assert new_run(warehouse).archive.is_intact()
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from coldshelf.errors import ConflictError, UnsafeKeyError
+from coldshelf.errors import ConflictError, UnsafeKeyError, VerificationError
 from coldshelf.operators.staged import STAGING_SCHEMA
 from coldshelf.plans.recovery import rescue_stranded, restore, roll_back
 from coldshelf.plans.staging_jobs import drop_repeats, finalize, move_all, move_batch, stage_expired
@@ -154,6 +154,11 @@ def test_rescue_archives_every_field_of_stranded_rows_and_sets_keyless_ones_asid
 
     rescue = rescue_stranded(staging.read(), EXPIRY.keys(table.read()), files, RunFolder(folder, "r.csv", "r"), keyless)
     assert [csv_rows(part) for part in csv_parts(rescue.archive.path)] == [[["X", "id", "x"], ["[1]", "7", "new"]]]
+
+    later = adopted(folder / "later", ("b", '{"id": 8}')).read()
+    with pytest.raises(VerificationError):
+        rescue_stranded(later, EXPIRY.keys(table.read()), files, rescue.archive.folder, keyless)
+    assert values(rescue.archive.read("id BIGINT")) == [7]
     assert values(keyless.read(), "payload") == ['{"no": "key"}']
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coldshelf.errors import ConflictError, PolicyError, VerificationError
 from coldshelf.sources.folders import RunFolder
 from coldshelf.sources.ledger import Ledger
-from coldshelf.sources.scratch import materialize, scratch_folder, summary_frame
+from coldshelf.sources.scratch import materialize, scratch_folder, summary_frame, temporary
 from coldshelf.sources.store_files import read_store
 from coldshelf.sources.table import StoredTable, expect_rows
 from tests.small_table import frame
@@ -84,10 +84,36 @@ def test_pruning_spares_the_seed_other_writers_and_the_previous_version(spark, f
 
     history = list(StoredTable(folder / "table", seed).history())
     assert [version.number for version in history] == [5, 4, 3, 2, 1]
-    assert table.superseded() == [seed, *history[4].folders, *history[1].folders]
+    assert table.superseded() == [f"file:{seed}", *history[4].folders, *history[1].folders]
     assert table.read(history[1]).count() == 5
 
 
+def test_seed_with_partitions_and_a_late_column_loses_nothing(spark, folder):
+    seed = (folder / "seed").path
+    spark.sql("SELECT 1L AS id").write.parquet(f"{seed}/site=1")
+    spark.sql("SELECT 2L AS id, 'x' AS added").write.parquet(f"{seed}/site=2")
+    table = StoredTable(folder / "table", seed)
+    table.append(spark.sql("SELECT 3L AS id, 'y' AS added, 3 AS site"))
+    assert StoredTable(folder / "table", f"{folder.path}//seed/").superseded() == []
+    table.rewrite(lambda rows: rows.where("id > 1"))
+    assert tuples(table.read()) == [(2, "x", 2), (3, "y", 3)]
+
+
+def test_rows_that_would_cost_the_table_a_column_are_refused(spark, folder):
+    table = StoredTable(folder)
+    table.replace(frame(spark))
+    with pytest.raises(ValueError, match="do not fit"):
+        table.append(frame(spark).drop("memo"))
+    with pytest.raises(ValueError, match="by month"):
+        table.replace(frame(spark).withColumnRenamed("memo", "data_month"), by_month_of="created_at")
+
+
+def test_temporary_table_is_gone_after_its_block(spark):
+    with temporary(spark.range(2), "short-lived") as rows:
+        assert values(rows) == [0, 1]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*short-lived*"))
+
+
 def test_view_shows_the_version_that_it_was_last_pointed_at(spark, folder):
     table = StoredTable(folder)
     table.replace(frame(spark), by_month_of="created_at")
