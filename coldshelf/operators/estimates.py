@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import column, total
 from coldshelf.functions.dates import month_label
-from coldshelf.session import parallelism
+from coldshelf.session import in_few_tasks
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -28,8 +28,7 @@ def heavy_values(rows: DataFrame, value: str, share: float = 0.01) -> DataFrame:
     """The values that hold at least ``share`` of the rows with one, and none that holds under half of that."""
     tracked = int(_TRACKED_PER_HEAVY_VALUE / share)
     sketch = F.call_function("approx_top_k", column(value), F.lit(int(2 / share)), F.lit(tracked))
-    # One task merges the sketches of all others, so their number must not grow with the table.
-    known = rows.where(column(value).isNotNull()).select(column(value)).coalesce(parallelism(rows.sparkSession))
+    known = in_few_tasks(rows.where(column(value).isNotNull()).select(column(value)))
     top = known.agg(sketch.alias("top"), F.count("*").alias("total_rows"))
     listed = top.select(F.inline("top").alias(value, "approx_rows"), "total_rows")
     return listed.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

@@ -14,7 +14,7 @@ from coldshelf.functions.columns import chunk_number, column, is_true, total
 from coldshelf.functions.dates import as_instant, instant
 from coldshelf.operators.staged import SOURCE_KEY
 from coldshelf.operators.windows import numbered
-from coldshelf.session import parallelism
+from coldshelf.session import in_few_tasks
 
 BATCH_SIZE = 10_000
 
@@ -92,8 +92,7 @@ def lowest(rows: DataFrame, key: str, count: int, position: str) -> DataFrame:
     """The ``count`` rows with the lowest ``key``, numbered from 1. Very large counts need a numeric key."""
     if count > _MAX_TOP_K:
         return numbered(rows, position, key).where(F.col(position) <= count)
-    # One task merges the heaps of all others, so their number must not grow with the table.
-    top = rows.coalesce(parallelism(rows.sparkSession)).orderBy(key).limit(count)
+    top = in_few_tasks(rows).orderBy(key).limit(count)
     return top.withColumn(position, F.row_number().over(Window.orderBy(key)).cast("long"))
 
 

@@ -12,11 +12,14 @@ PAGE_SIZE = 10_000
 
 
 def page(rows: DataFrame, key: str, page_no: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of rows in the order of a numeric key. Pages and ``row_no`` count from 0."""
+    """One page of rows in the order of a unique numeric key. Pages and ``row_no`` count from 0.
+
+    The page is picked from the keys alone, so only its own rows are fetched whole.
+    """
     check_batch_size(page_size)
     first = page_no * page_size
-    up_to_page = lowest(rows, key, first + page_size, position="row_no").withColumn("row_no", F.col("row_no") - 1)
-    return up_to_page.where(F.col("row_no") >= first).select(
+    keys = lowest(rows.select(key), key, first + page_size, "row_no").withColumn("row_no", F.col("row_no") - 1)
+    return rows.join(keys.where(F.col("row_no") >= first), key).select(
         F.lit(page_size).alias("page_size"), F.lit(page_no).alias("page_no"), "row_no", *rows.columns
     )
 

@@ -11,7 +11,7 @@ from coldshelf.functions.columns import chunk_number, column, money_total, once,
 from coldshelf.functions.dates import day_start, instant, local_date, local_month
 from coldshelf.functions.periods import DEFAULT_CALENDAR, Boundary, Calendar
 from coldshelf.operators.expiry import BATCH_SIZE, Expiry, check_batch_size
-from coldshelf.operators.staged import SOURCE_KEY
+from coldshelf.operators.windows import SALT, with_salt
 
 
 def table_profile(rows: DataFrame, expiry: Expiry) -> DataFrame:
@@ -122,18 +122,24 @@ def orphans(
 ) -> DataFrame:
     """Surviving rows whose parent is ``already_missing`` or ``expires_now``, with the ``parent_time``.
 
-    Both sides go into the join straight from their scans, which lets adaptive execution split the task of a
-    parent that very many rows point to.
+    Parents are looked up once per salt of their children, so one that most rows point to is no bottleneck.
     """
     fates = parents.select(
-        parent_expiry.key_value().alias(SOURCE_KEY),
+        parent_expiry.key_value().alias(foreign_key),
         column(parent_expiry.time_col).alias("parent_time"),
         parent_expiry.is_expired(parents).alias("parent_expires"),
     )
-    pointing = child_expiry.kept(children).where(column(foreign_key).isNotNull())
-    problem = F.when(F.col(SOURCE_KEY).isNull(), "already_missing").when(F.col("parent_expires"), "expires_now")
-    judged = pointing.join(fates, column(foreign_key) == F.col(SOURCE_KEY), "left").withColumn("problem", problem)
-    return judged.where(F.col("problem").isNotNull()).drop(SOURCE_KEY, "parent_expires")
+    surviving = child_expiry.kept(children).where(column(foreign_key).isNotNull())
+    pointing = with_salt(surviving, child_expiry.key_value())
+    expires = F.col("parent_expires")
+    problems = (
+        pointing.select(column(foreign_key), SALT)
+        .distinct()
+        .join(fates, foreign_key, "left")
+        .where(expires.isNull() | expires)
+        .withColumn("problem", F.when(expires, "expires_now").otherwise("already_missing"))
+    )
+    return pointing.join(problems, [foreign_key, SALT]).drop(SALT, "parent_expires")
 
 
 def control_totals(rows: DataFrame, expiry: Expiry, account: str = "account_id", amount: str = "amount") -> DataFrame:

@@ -14,6 +14,7 @@ from coldshelf.functions.columns import column
 from coldshelf.session import parallelism
 
 SLAB = "_slab"
+SALT = "_salt"
 
 _SLABS_PER_TASK = 4
 _MAX_SLABS = 65_536
@@ -84,6 +85,11 @@ def numbered(rows: DataFrame, name: str, key: str, within: Sequence[str] = ()) -
     return with_row_number(with_slabs(rows, key), name, [key], within).drop(SLAB)
 
 
+def with_salt(rows: DataFrame, spread_by: Column) -> DataFrame:
+    """Add the ``SALT`` column, which deals a large group out over all tasks, the same way on every retry."""
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
+
+
 def with_group_value(
     rows: DataFrame,
     name: str,
@@ -96,14 +102,13 @@ def with_group_value(
 
     A large group is salted by the hash of ``spread_by``, a column that varies within it.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
-    piece = [*within, "_salt"]
+    salted, piece = with_salt(rows, F.col(spread_by)), [*within, SALT]
     totals = (
         salted.groupBy(*piece)
         .agg(combine(value).alias(name))
         .withColumn(name, combine(F.col(name)).over(Window.partitionBy(*within)))
     )
-    return salted.join(totals, piece, "left").drop("_salt")
+    return salted.join(totals, piece, "left").drop(SALT)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *extras: Column) -> DataFrame:

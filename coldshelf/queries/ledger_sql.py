@@ -11,7 +11,7 @@ from coldshelf.queries.dataset_sql import (
     whole_sum,
 )
 
-_PERIOD = f"""{plain("CAST(coalesce(cutoff_days, cutoff_months, 6) AS VARCHAR)")}
+_PERIOD = f"""{plain("coalesce(doc ->> 'cutoffDays', doc ->> 'cutoffMonths', '6')")}
     || if(cutoff_days IS NULL, ' months', ' days')"""
 
 RUN_RESULT_READ = f"""

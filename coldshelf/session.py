@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MAX_MERGED_TASKS = 2_048
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _MIN_BYTES_PER_TASK = 128 * 2**10
 
@@ -38,6 +39,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of tasks, without a shuffle.
+
+    For a top-k or a sketch, where one task merges the partial results of all the others.
+    """
+    return rows.coalesce(min(parallelism(rows.sparkSession), _MAX_MERGED_TASKS))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over the idle cores, ahead of costly work on each row.
 
