@@ -59,14 +59,14 @@ def typed_cells(fields: Sequence[StructField]) -> list[Column]:
     return [read_cell(cell(field.name), field.dataType).alias(field.name) for field in fields]
 
 
-def record_key() -> Column:
-    """The source key of a record; null unless its ``id`` cell is an integer."""
-    return read_key(cell(KEY_FIELD))
+def record_key(key: str = KEY_FIELD) -> Column:
+    """The source key of a record; null unless its ``key`` cell is an integer."""
+    return read_key(cell(key))
 
 
-def keyed_records(files: DataFrame) -> DataFrame:
+def keyed_records(files: DataFrame, key: str = KEY_FIELD) -> DataFrame:
     """The records that have a key, with that key as ``SOURCE_KEY``."""
-    return file_records(files).withColumn(SOURCE_KEY, once(record_key())).where(F.col(SOURCE_KEY).isNotNull())
+    return file_records(files).withColumn(SOURCE_KEY, once(record_key(key))).where(F.col(SOURCE_KEY).isNotNull())
 
 
 def newest_records(files: DataFrame) -> DataFrame:
@@ -75,16 +75,16 @@ def newest_records(files: DataFrame) -> DataFrame:
     return latest_per_key(records, [SOURCE_KEY], RECORD_AGE)
 
 
-def newest_rows(files: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+def newest_rows(files: DataFrame, fields: Sequence[StructField], key: str = KEY_FIELD) -> DataFrame:
     """The newest record of each key as typed columns, which are all that is shuffled."""
     row = F.struct(*typed_cells(fields)).alias("row")
-    records = keyed_records(files).select(SOURCE_KEY, *RECORD_AGE, row)
+    records = keyed_records(files, key).select(SOURCE_KEY, *RECORD_AGE, row)
     return latest_per_key(records, [SOURCE_KEY], RECORD_AGE).select(SOURCE_KEY, "row.*")
 
 
-def rejects(files: DataFrame) -> DataFrame:
+def rejects(files: DataFrame, key: str = KEY_FIELD) -> DataFrame:
     """What readers of the store pass over: unsound files by their verdict, and ``keyless`` records whole."""
-    keyless = F.col("record_no").isNotNull() & record_key().isNull()
+    keyless = F.col("record_no").isNotNull() & record_key(key).isNull()
     problem = F.when(is_sound(), "keyless").otherwise(F.col("verdict")).alias("problem")
     header = F.when(is_sound(), F.col("header")).alias("header")
     rejected = file_records(files).where(~is_sound() | keyless)

@@ -99,6 +99,22 @@ def field_drift(staged: DataFrame, live: DataFrame, key: str, names: Sequence[st
     ).select("run_id", SOURCE_KEY, "column_name", staged_value.alias("staged_value"), "live_value")
 
 
+def column_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Per column of two states of a table, the rows that differ in it. A row that either lacks differs in all."""
+    whole_row = F.struct(*map(column, before.columns))
+    then, now = F.col("then"), F.col("now")
+    paired = before.select(column(key), whole_row.alias("then")).join(
+        after.select(column(key), whole_row.alias("now")), key, "full"
+    )
+
+    def tally(name: str) -> Column:
+        differs = then.isNull() | now.isNull() | ~then[name].eqNullSafe(now[name])
+        return F.struct(F.lit(name), F.count("*"), F.count_if(differs))
+
+    tallies = paired.agg(F.array(*map(tally, before.columns)).alias("tallies"))
+    return tallies.select(F.inline("tallies").alias("column_name", "compared_rows", "differing_rows"))
+
+
 def _cell_array(schema: StructType, value: Callable[[str], Column]) -> Column:
     return F.array(*(cell_text(value(name), schema[name].dataType) for name in sorted(schema.names)))
 

@@ -30,6 +30,7 @@ from coldshelf.plans.staging_jobs import (
 from coldshelf.sources.csv_archive import RECORDS_PER_FILE, CsvArchive
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.policies import PROBLEMS
+from coldshelf.sources.scratch import materialize
 from coldshelf.sources.staging import StagingTable
 from coldshelf.sources.table import StoredTable
 from coldshelf.sources.warehouse import Warehouse
@@ -95,7 +96,8 @@ class ArchiveRun:
     """The archive of one table at one time.
 
     ``single_file`` writes the archive through one task, so is for small runs. ``by_month`` stores the remaining
-    rows by month, so that later runs rewrite only the month that their cutoff falls in.
+    rows by month, so that later runs rewrite only the month that their cutoff falls in. Rows whose key is in the one
+    column of ``held_keys`` stay in the table, however old they are.
     """
 
     table_name: str
@@ -107,6 +109,7 @@ class ArchiveRun:
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     single_file: bool = False
     by_month: bool = False
+    held_keys: DataFrame | None = None
 
     @classmethod
     def in_warehouse(
@@ -160,6 +163,8 @@ class ArchiveRun:
         if self.staging.sealed_rows(self.run_id):
             return True
         live = self.source.read()
+        if self.held_keys is not None:
+            live = self.expiry.with_keys_not_in(live, materialize(self.held_keys.toDF(SOURCE_KEY).distinct(), "holds"))
         expired_rows = require_safe_key(live, self.expiry)
         if expired_rows:
             stage_expired(live, self.staging, self.expiry, self.run_id, self.as_of)

@@ -66,15 +66,16 @@ def roll_back(source: StoredTable, staged: DataFrame, key: str) -> DataFrame:
 
 
 def restore(
-    source: StoredTable, files: DataFrame, key: str, time_col: str, since: datetime, set_aside: StoredTable
+    source: StoredTable, files: DataFrame, key: str, time_col: str, since: datetime | None, set_aside: StoredTable
 ) -> DataFrame:
-    """Insert the archived rows dated at or after ``since`` that the source lacks, and return them."""
-    set_aside.replace(rejects(files))
+    """Insert the archived rows that the source lacks, all or those dated from ``since`` on, and return them."""
+    set_aside.replace(rejects(files, key))
     base = source.current()
     live = source.read(base)
-    archived = newest_rows(files, [field for field in live.schema if field.name != key])
-    recent = archived.where(column(time_col) >= instant(since, like=live.schema[time_col].dataType))
-    missing = recent.join(live.select(column(key).alias(SOURCE_KEY)), SOURCE_KEY, "left_anti")
+    archived = newest_rows(files, [field for field in live.schema if field.name != key], key)
+    if since:
+        archived = archived.where(column(time_col) >= instant(since, like=live.schema[time_col].dataType))
+    missing = archived.join(live.select(column(key).alias(SOURCE_KEY)), SOURCE_KEY, "left_anti")
     return source.append(_as_source_rows(missing, live.schema, key, lambda field: column(field.name)), base=base)
 
 

@@ -16,6 +16,7 @@ from coldshelf.plans.notifications import publish_reports
 from coldshelf.plans.retention_job import RetentionJob, Trigger, month_starts
 from coldshelf.queries.dataset import (
     CHANGES,
+    EXPIRY,
     REQUESTS,
     RUN_ID,
     RUN_TIME,
@@ -69,6 +70,18 @@ def archive_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read(table.read().schema)
 
 
+def archive_unreferenced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive charge requests but hold back those that a surviving transaction names; show where each ends up."""
+    surviving = EXPIRY[TRANSACTIONS].kept(load(spark, data_dir, TRANSACTIONS))
+    warehouse = working_copy(spark, data_dir, REQUESTS)
+    run = monthly_run(warehouse, REQUESTS, held_keys=surviving.select("charge_request_id"))
+    run.advance()
+    fields = fields_of(REQUESTS, "id", "requested_at", "amount")
+    left = run.source.read().select(*fields.names)
+    places = {"archive": run.archive.read(fields), "held": run.expiry.expired(left), "live": run.expiry.kept(left)}
+    return labelled_union(places, "place")
+
+
 def archive_daily_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigger the job on 33 days in a row. It archives charge requests on the two 1sts and skips the rest."""
     warehouse = working_copy(spark, data_dir, REQUESTS)

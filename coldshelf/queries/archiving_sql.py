@@ -56,6 +56,15 @@ SELECT * REPLACE (nullif(o_orderstatus, '') AS o_orderstatus, nullif(o_orderprio
 FROM orders WHERE o_orderdate < TIMESTAMP '1998-01-01 17:30:00'
 """
 
+ARCHIVE_UNREFERENCED = f"""
+SELECT
+    CASE WHEN (requested_at < {CUTOFF}) IS NOT TRUE THEN 'live'
+        WHEN id IN (SELECT charge_request_id FROM wallet_transactions WHERE (created_at < {CUTOFF}) IS NOT TRUE)
+        THEN 'held' ELSE 'archive' END AS place,
+    id, requested_at, amount
+FROM charge_requests
+"""
+
 ARCHIVE_DAILY_SCHEDULE = f"""
 WITH days AS (
     SELECT make_timestamptz(epoch_us(TIMESTAMP '2025-08-30 17:35:00' + to_days(CAST(range AS INT)))) AS as_of,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.names import archive_name_of
 from coldshelf.operators.leftovers import run_groups, triage
+from coldshelf.operators.reconcile import column_differences
 from coldshelf.operators.staged import SOURCE_KEY, with_source_key
 from coldshelf.plans.recovery import rescue_stranded, restore, roll_back
 from coldshelf.queries.dataset import (
@@ -23,9 +24,11 @@ from coldshelf.queries.dataset import (
     load_all_staging,
     load_files_of,
     load_keys,
+    monthly_run,
     working_copy,
 )
 from coldshelf.sources.folders import RunFolder
+from coldshelf.sources.store_files import read_store
 
 # The run's cutoff once the period is lengthened to 18 months.
 _LENGTHENED_CUTOFF = datetime(2024, 4, 1, 17, 30, tzinfo=UTC)
@@ -74,6 +77,19 @@ def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_restored(before, inserted).drop("fee_rate", "fx_rate")
 
 
+def restore_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the transactions, restore them from the files alone, and count per column what came back different.
+
+    Only empty text should, since CSV holds it like null.
+    """
+    warehouse = working_copy(spark, data_dir, TRANSACTIONS)
+    run = monthly_run(warehouse, TRANSACTIONS)
+    before = run.source.read()
+    run.advance()
+    restore(run.source, read_store(run.destination), "id", "created_at", None, warehouse.table("rejects"))
+    return column_differences(before, run.source.read(), "id")
+
+
 def _with_restored(before: DataFrame, inserted: DataFrame) -> DataFrame:
     table = before.withColumn("restored", F.lit(False)).union(inserted.withColumn("restored", F.lit(True)))
     return table.select("id", "restored", *before.drop("id").columns)

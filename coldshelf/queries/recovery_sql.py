@@ -3,6 +3,7 @@
 from coldshelf.queries.dataset_sql import (
     ALL_STAGING,
     ARCHIVE_CONTENTS,
+    CUTOFF,
     as_date,
     as_key,
     as_number,
@@ -85,3 +86,11 @@ FROM newest
 WHERE folder = 'cold/charge_requests' AND requested_at >= TIMESTAMPTZ '2024-04-01 17:30:00+00'
     AND id NOT IN (SELECT id FROM charge_requests)
 """
+
+RESTORE_DRILL = f"""
+SELECT column_name, count(id) AS compared_rows,
+    count(*) FILTER (
+        WHERE created_at < {CUTOFF} AND CASE column_name WHEN 'kind' THEN kind WHEN 'memo' THEN memo END = ''
+    ) AS differing_rows
+FROM (SELECT column_name FROM (DESCRIBE wallet_transactions)) LEFT JOIN wallet_transactions ON true GROUP BY column_name
+"""

@@ -16,7 +16,7 @@ def read_store(root: Folder) -> DataFrame:
     """
     reader = root.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     relative = F.substr("path", F.lit(len(root.qualified().path) + 2))
-    return reader.load(root.path).select(
+    return reader.load([root.path] if root.exists() else []).select(
         relative.alias("file_id"),
         F.regexp_extract(relative, _ARCHIVE_PATH, 1).alias("folder"),
         F.regexp_extract(relative, _ARCHIVE_PATH, 2).alias("file_name"),
