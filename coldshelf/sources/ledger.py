@@ -1,6 +1,7 @@
 """The ledger: one JSON result document per start of the job, in a folder that is only ever added to."""
 
 import itertools
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ class Ledger:
         self.folder = folder
 
     def append(self, documents: DataFrame) -> None:
-        """Add one document per row."""
-        documents.write.mode("append").json(self.folder.path, ignoreNullFields=True)
+        """Add one document per row, in a folder of their own so that writers cannot disturb each other."""
+        documents.write.json((self.folder / f"batch-{uuid.uuid4().hex}").path, ignoreNullFields=True)
 
     def record(self, trigger_id: str, document: dict) -> dict:
         """Add the document of a trigger's next attempt, and return it with its ``invocation``."""
@@ -34,8 +35,9 @@ class Ledger:
         """All documents as ``invocation, site_id, recorded_at, body``, the form that the reports take."""
         paths = [self.folder.path] if self.folder.exists() else []
         envelope = F.from_json("value", "invocation STRING, siteId BIGINT, recordedAt TIMESTAMP")
-        lines = self.folder.spark.read.text(paths, lineSep="\n").withColumn("envelope", envelope)
-        return lines.select("envelope.*", "value").toDF("invocation", "site_id", "recorded_at", "body")
+        lines = self.folder.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        documents = lines.withColumn("envelope", envelope).select("envelope.*", "value")
+        return documents.toDF("invocation", "site_id", "recorded_at", "body")
 
 
 def _without_nulls(value):

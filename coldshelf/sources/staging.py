@@ -1,5 +1,6 @@
 """The staging table: copies of source rows, as JSON, under the id of the run that is archiving them."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -57,8 +58,10 @@ class StagingTable:
         folder = self._folder(run_id)
         folder.claim()
         wrapped = envelopes(spread(rows), expiry.key_value(), run_id, staged_at, first_id)
-        wrapped.drop("run_id").write.mode("append").parquet(folder.path)
-        return self._scan(folder).where(F.col("id") >= first_id)
+        # In a shared folder, this write would also commit the finished tasks of one that was killed.
+        target = folder / f"write=w{uuid.uuid4().hex}"
+        wrapped.drop("run_id").write.parquet(target.path)
+        return self._scan(target)
 
     def seal(self, run_id: str, rows: int) -> None:
         """Record that a run has staged all it is going to; rows that expire later are left to the next."""

@@ -137,9 +137,14 @@ class StoredTable:
         self._publish(change(self._scan(touched)), untouched, check, note)
 
     def superseded(self) -> list[str]:
-        """The locations that have left the table but still hold its old rows, for their owner to retire."""
-        ever = {path for version in (self._initial, *self.history()) for path in version.locations}
-        return sorted(path for path in ever - set(self.current().locations) if Folder(self.spark, path).exists())
+        """What the table no longer needs, for its owner to retire: old versions, and writes that were killed."""
+        current, data = self.current(), self.root.qualified() / "data"
+        earlier = (version for version in (self._initial, *self.history()) if version.number <= current.number)
+        ever = {path for version in earlier for path in version.locations}
+        # A write under a number that is taken can never be published, so it cannot be one still in progress.
+        writes = ((data / name).path for name in data.names() if name[:8] <= f"{current.number:08d}")
+        killed = {write for write in writes if not any(path.startswith(write) for path in ever)}
+        return sorted(path for path in (ever | killed) - set(current.locations) if Folder(self.spark, path).exists())
 
     def prune(self) -> None:
         """Remove what this very object has written and has since replaced twice.

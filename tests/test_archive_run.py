@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coldshelf.errors import ConflictError, VerificationError
 from coldshelf.operators.expiry import Expiry
 from coldshelf.plans.archive_run import ArchiveRun, Phase
-from coldshelf.plans.staging_jobs import move_batch
+from coldshelf.plans.staging_jobs import move_batch, stage_expired
 from coldshelf.sources.folders import Folder
 from tests.small_table import ALL_KEYS, EXPIRED_KEYS, EXPIRY, KEPT_KEYS, OLD, ROWS, frame, new_run
 from tests.support import at, csv_parts, csv_rows, tuples, values
@@ -72,6 +72,18 @@ def test_restart_after_a_stop_inside_a_phase(warehouse, monkeypatch, note):
     assert values(run.archive.read("id BIGINT")) == EXPIRED_KEYS
 
 
+def test_restart_ignores_the_finished_tasks_of_a_killed_staging_write(warehouse):
+    run = new_run(warehouse)
+    stage_expired(run.source.read(), run.staging, EXPIRY, run.run_id, run.as_of)
+    # Where Spark leaves the output of a finished task until the whole write is committed.
+    (part,) = Path(warehouse.root.path, "staging").rglob("part-*.parquet")
+    pending = part.parent / "_temporary" / "0" / "task_202501010000_0001_m_000007"
+    pending.mkdir(parents=True)
+    part.rename(pending / part.name)
+
+    assert new_run(warehouse).execute().moved == 3
+
+
 def test_missing_destination_fails_before_staging(warehouse):
     run = replace(new_run(warehouse), destination=None)
     assert "destination" in run.execute().error

@@ -88,6 +88,14 @@ def test_pruning_spares_the_seed_other_writers_and_the_previous_version(spark, f
     assert table.read(history[1]).count() == 5
 
 
+def test_killed_write_is_listed_only_once_it_can_no_longer_be_published(spark, folder):
+    table, unpublished = StoredTable(folder), folder.qualified() / "data" / "00000001-killed"
+    spark.range(1).write.parquet(unpublished.path)
+    assert table.superseded() == []
+    table.replace(frame(spark), by_month_of="created_at")
+    assert table.superseded() == [unpublished.path]
+
+
 def test_seed_with_partitions_and_a_late_column_loses_nothing(spark, folder):
     seed = (folder / "seed").path
     spark.sql("SELECT 1L AS id").write.parquet(f"{seed}/site=1")
