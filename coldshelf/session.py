@@ -4,6 +4,7 @@ Results never depend on these settings, nor on the time zone of the session or t
 also works in a session that someone else built. They only make it faster.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTING_LOCK = threading.RLock()
 _MAX_MERGED_TASKS = 2_048
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _MIN_BYTES_PER_TASK = 128 * 2**10
@@ -63,10 +65,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    """Change one session setting for the length of a ``with`` block, one thread at a time."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

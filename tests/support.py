@@ -59,12 +59,12 @@ def run_sql(sql: str, data_dir: str):
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(rows, sql: str, data_dir: str, all_columns: bool = True) -> int:
-    """Compare a DataFrame with the result of SQL: columns, and rows as a multiset. Returns the row count."""
+def assert_matches_sql(result, sql: str, data_dir: str, all_columns: bool = True) -> int:
+    """Compare an Arrow table with the result of SQL: columns, and rows as a multiset. Returns the row count."""
     expected = run_sql(sql, data_dir)
     if all_columns:
-        assert rows.columns == expected.column_names
-    found = Counter(_arrow_rows(rows.toArrow().select(expected.column_names)))
+        assert result.column_names == expected.column_names
+    found = Counter(_arrow_rows(result.select(expected.column_names)))
     wanted = Counter(_arrow_rows(expected))
     assert found == wanted, f"unexpected: {list(found - wanted)[:5]}\nmissing: {list(wanted - found)[:5]}"
     return expected.num_rows
