@@ -1,5 +1,7 @@
 """Small helpers that the other expressions share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def is_true(condition: Column) -> Column:
     """``condition`` with null read as false."""
     return condition.eqNullSafe(True)

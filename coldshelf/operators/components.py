@@ -4,24 +4,30 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 the logarithm of a chain's length, and the number of links never grows.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.operators.windows import with_group_value
-from coldshelf.sources.scratch import materialize
+from coldshelf.sources.scratch import materialize, temporary
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+def smallest_connected(links: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """For each ``node`` that is linked, however indirectly, to a smaller one: the smallest, as ``root``.
 
     ``links`` has two columns of one orderable type. A node that is missing from the result is its own root.
+    The result is stored by ``keep``, or else materialized. The tables of earlier steps are removed on the way.
     """
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "links")
-    while not _is_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "links")), "links")
-    return edges
+    with ExitStack() as latest:
+        edges = latest.enter_context(temporary(edges.where(F.col("node") != F.col("root")).distinct(), "links"))
+        while not _is_stars(edges):
+            with latest.pop_all(), temporary(_large_star(edges), "links") as halfway:
+                edges = latest.enter_context(temporary(_small_star(halfway), "links"))
+        return keep(edges) if keep else materialize(edges, "components")
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from coldshelf.sources.folders import Folder, RunFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder that every executor can reach, under the session's checkpoint folder."""
@@ -28,10 +31,23 @@ def store(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of ``rows`` with a written table, which outlives any executor."""
+    """Cut the lineage of ``rows`` with a written table, which outlives any executor.
+
+    The table lasts until the enclosing :func:`scratch_scope` ends, or for good if there is none.
+    """
+    if tables := _scope.get():
+        return tables.enter_context(temporary(rows, purpose))
     return store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables materialized in a ``with`` block when it ends. Write out results inside the block."""
+    with ExitStack() as tables:
+        tables.callback(_scope.reset, _scope.set(tables))
+        yield
+
+
 @contextmanager
 def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table is removed when the ``with`` block ends."""
