@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MONEY = "decimal(38,2)"
 
@@ -13,6 +14,19 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_literal(value: Column, data_type: T.DataType) -> Column:
+    """The SQL text of a key's value, so that it can go back into a plan without passing through a Python type."""
+    name = data_type.simpleString()
+    if isinstance(data_type, T.StructType):
+        fields = F.concat_ws(", ", *(sql_literal(value[field.name], field.dataType) for field in data_type))
+        name, text = f"STRUCT<{data_type.toNullable().toDDL()}>", F.format_string("struct(%s)", fields)
+    elif isinstance(data_type, T.TimestampType):
+        text = F.format_string("timestamp_micros(%s)", F.unix_micros(value))
+    else:
+        text = F.format_string("CAST(X'%s' AS STRING)", F.hex(value.cast("string")))
+    return F.concat(F.lit("CAST("), F.when(value.isNull(), "NULL").otherwise(text), F.lit(f" AS {name})"))
+
+
 def once(value: Column) -> Column:
     """``value``, computed once per row.
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import column, total
 from coldshelf.functions.dates import month_label
-from coldshelf.session import in_few_tasks
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -14,6 +13,9 @@ _HLL_BITS = 14
 # per possible heavy value keeps the error below a tenth of the threshold.
 _TRACKED_PER_HEAVY_VALUE = 40
 
+# The sketches of the scan's tasks are merged in this many groups first, so that no task gets them all.
+_MERGE_GROUPS = 1_024
+
 
 def distinct_per_month(rows: DataFrame, time_col: str, value: str) -> DataFrame:
     """The exact ``rows`` and the estimated ``distinct_values`` per month, and for ``all`` months together."""
@@ -27,9 +29,13 @@ def distinct_per_month(rows: DataFrame, time_col: str, value: str) -> DataFrame:
 def heavy_values(rows: DataFrame, value: str, share: float = 0.01) -> DataFrame:
     """The values that hold at least ``share`` of the rows with one, and none that holds under half of that."""
     tracked = int(_TRACKED_PER_HEAVY_VALUE / share)
-    sketch = F.call_function("approx_top_k", column(value), F.lit(int(2 / share)), F.lit(tracked))
-    known = in_few_tasks(rows.where(column(value).isNotNull()).select(column(value)))
-    top = known.agg(sketch.alias("top"), F.count("*").alias("total_rows"))
+    sketch = F.call_function("approx_top_k_accumulate", column(value), F.lit(tracked))
+    known = rows.where(column(value).isNotNull()).groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = known.agg(sketch.alias("sketch"), F.count("*").alias("rows")).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share))).alias("top"),
+        F.sum("rows").alias("total_rows"),
+    )
     listed = top.select(F.inline("top").alias(value, "approx_rows"), "total_rows")
     return listed.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
 

@@ -6,21 +6,17 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from coldshelf.functions.columns import chunk_number, column, is_true, total
 from coldshelf.functions.dates import as_instant, instant
 from coldshelf.operators.staged import SOURCE_KEY
-from coldshelf.operators.windows import numbered
-from coldshelf.session import in_few_tasks
+from coldshelf.operators.windows import Ranking, numbered
 
 BATCH_SIZE = 10_000
 
-# Up to this many keys, the lowest are found with a heap per task; beyond it, by numbering all of them.
-_MAX_TOP_K = 100_000
-
 
 @dataclass(frozen=True)
 class Expiry:
@@ -88,18 +84,11 @@ def check_batch_size(batch_size: int) -> None:
         raise ValueError(f"the batch size must be at least 1, not {batch_size}")
 
 
-def lowest(rows: DataFrame, key: str, count: int, position: str) -> DataFrame:
-    """The ``count`` rows with the lowest ``key``, numbered from 1. Very large counts need a numeric key."""
-    if count > _MAX_TOP_K:
-        return numbered(rows, position, key).where(F.col(position) <= count)
-    top = in_few_tasks(rows).orderBy(key).limit(count)
-    return top.withColumn(position, F.row_number().over(Window.orderBy(key)).cast("long"))
-
-
 def first_batch_keys(rows: DataFrame, expiry: Expiry, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The lowest keys among the expired rows. Only the key and time columns are read."""
     check_batch_size(batch_size)
-    return lowest(expiry.keys(expiry.expired(rows)), SOURCE_KEY, batch_size, "position").drop("position")
+    keys = expiry.keys(expiry.expired(rows))
+    return Ranking(keys, F.col(SOURCE_KEY)).numbered("position", batch_size).drop("position")
 
 
 def first_batch_rows(rows: DataFrame, expiry: Expiry, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -5,30 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.operators.expiry import check_batch_size, labelled_union, lowest
-from coldshelf.operators.windows import numbered
+from coldshelf.operators.expiry import check_batch_size, labelled_union
+from coldshelf.operators.windows import Ranking
 
 PAGE_SIZE = 10_000
 
 
 def page(rows: DataFrame, key: str, page_no: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of rows in the order of a unique numeric key. Pages and ``row_no`` count from 0.
+    """One page of rows in the order of a unique key. Pages and ``row_no`` count from 0.
 
     The page is picked from the keys alone, so only its own rows are fetched whole.
     """
     check_batch_size(page_size)
     first = page_no * page_size
-    keys = lowest(rows.select(key), key, first + page_size, "row_no").withColumn("row_no", F.col("row_no") - 1)
+    lowest = Ranking(rows.select(key), F.col(key)).numbered("row_no", first + page_size)
+    keys = lowest.withColumn("row_no", F.col("row_no") - 1)
     return rows.join(keys.where(F.col("row_no") >= first), key).select(
         F.lit(page_size).alias("page_size"), F.lit(page_no).alias("page_no"), "row_no", *rows.columns
     )
 
 
 def concatenated(tables: Mapping[str, DataFrame], label: str, key: str) -> DataFrame:
-    """Tables one after the other, each in the order of a numeric key, with a ``row_no`` from 1 over all."""
+    """Tables one after the other, each in the order of a key, with a ``row_no`` from 1 over all."""
     parts, before = {}, 0
     for name, rows in tables.items():
-        parts[name] = numbered(rows, "row_no", key).withColumn("row_no", F.col("row_no") + before)
-        before += rows.count()
+        ranking = Ranking(rows, F.col(key))
+        parts[name] = ranking.numbered("row_no").withColumn("row_no", F.col("row_no") + before)
+        before += ranking.size
     listing = labelled_union(parts, label)
     return listing.select("row_no", *(name for name in listing.columns if name != "row_no"))

@@ -1,5 +1,6 @@
 """Rows and payloads laid out as archive records: text cells under a sorted header."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,9 @@ from coldshelf.functions.payloads import (
     payload_values,
 )
 from coldshelf.operators.windows import SLAB, with_row_number, with_slabs
-from coldshelf.session import parallelism, spread
+from coldshelf.session import parallelism
+
+RECORDS_PER_FILE = 250_000
 
 # The widest header that Spark's CSV format takes by default.
 MAX_COLUMNS = 20_480
@@ -66,10 +69,15 @@ class Records:
         return F.col(position) if position else F.lit(None).cast("string")
 
 
-def in_export_order(rows: DataFrame, key: str, size: int, single_file: bool = False) -> DataFrame:
-    """About ``size`` rows sorted across partitions, so that the files written from them keep key order by name."""
-    parts = min(size // _MIN_RECORDS_PER_PART + 1, parallelism(rows.sparkSession), _MAX_PARTS)
-    return rows.repartitionByRange(1 if single_file else parts, key).sortWithinPartitions(key)
+def in_export_order(rows: DataFrame, key: str, size: int, records_per_file: int | None = RECORDS_PER_FILE) -> DataFrame:
+    """About ``size`` rows sorted across partitions, so that the files written from them keep key order by name.
+
+    There is a task for about every file, since Spark counts the files of one task with three digits only. Without
+    ``records_per_file``, one task writes one file.
+    """
+    busy_cores = min(size // _MIN_RECORDS_PER_PART + 1, parallelism(rows.sparkSession))
+    parts = min(max(math.ceil(size / records_per_file), busy_cores), _MAX_PARTS) if records_per_file else 1
+    return rows.repartitionByRange(parts, key).sortWithinPartitions(key)
 
 
 def row_records(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Records:
@@ -110,7 +118,7 @@ def header_columns(staged: DataFrame) -> DataFrame:
 
 def payload_fields(staged: DataFrame) -> DataFrame:
     """One row per payload and top-level key, with the JSON type of its value and the text of its cell."""
-    fields = spread(staged).select("id", F.explode(payload_values(F.col("payload"))).alias("column_name", "value"))
+    fields = staged.select("id", F.explode(payload_values(F.col("payload"))).alias("column_name", "value"))
     return fields.select(
         F.col("id").alias("staging_id"),
         "column_name",

@@ -9,7 +9,7 @@ from coldshelf.functions.columns import once
 from coldshelf.functions.dates import instant, local_month
 from coldshelf.functions.fingerprints import record_hash, row_hash
 from coldshelf.functions.payloads import KEY_FIELD, payload_field_names, payload_key, row_payload
-from coldshelf.operators.windows import latest_per_key
+from coldshelf.operators.windows import Ranking, latest_per_key
 
 STAGING_SCHEMA = "id BIGINT, run_id STRING, payload STRING, created_at TIMESTAMP"
 SOURCE_KEY = "source_id"
@@ -20,20 +20,27 @@ RECORD_HASH = "record_hash"
 _QUANTILE_ACCURACY = 2_000
 
 
-def envelopes(rows: DataFrame, key: Column, run_id: str, staged_at: datetime, first_id: int = 1) -> DataFrame:
-    """Source rows as staging rows. Their ids are unique and at least ``first_id``, with gaps.
+def in_staging_order(rows: DataFrame, key: Column) -> Ranking:
+    """Source rows in the order in which they are staged: that of their keys, however the source is laid out."""
+    return Ranking(rows.select(key.alias(SOURCE_KEY), F.struct("*").alias("row")), F.col(SOURCE_KEY))
+
+
+def envelopes(ordered: Ranking, run_id: str, staged_at: datetime, first_id: int = 1) -> DataFrame:
+    """Rows :func:`in_staging_order` as staging rows, with consecutive ids from ``first_id``.
 
     Beside the payload go the row's key and two hashes, all taken from the typed row. Later checks then need
     not read the payloads, and a value that the way through JSON and CSV altered would be noticed.
     """
-    return rows.select(
-        (F.monotonically_increasing_id() + first_id).alias("id"),
+    numbered = ordered.numbered("position")
+    schema = numbered.schema["row"].dataType
+    return numbered.select(F.struct("position", SOURCE_KEY).alias("_place"), "row.*").select(
+        (F.col("_place.position") + (first_id - 1)).alias("id"),
         F.lit(run_id).alias("run_id"),
-        row_payload(rows.schema).alias("payload"),
+        row_payload(schema).alias("payload"),
         instant(staged_at).alias("created_at"),
-        key.alias(SOURCE_KEY),
-        row_hash(rows.schema).alias(ROW_HASH),
-        record_hash(rows.schema).alias(RECORD_HASH),
+        f"_place.{SOURCE_KEY}",
+        row_hash(schema).alias(ROW_HASH),
+        record_hash(schema).alias(RECORD_HASH),
     )
 
 

@@ -5,12 +5,14 @@ aggregated, and only those small aggregates pass through a window over the group
 once for the aggregates, which need few columns. Grouping columns must not be null.
 """
 
+import bisect
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import column
+from coldshelf.functions.columns import column, sql_literal
 from coldshelf.session import parallelism
 
 SLAB = "_slab"
@@ -18,6 +20,7 @@ SALT = "_salt"
 
 _SLABS_PER_TASK = 4
 _MAX_SLABS = 65_536
+_SAMPLES_PER_SLAB = 32
 
 
 def slab_count(rows: DataFrame) -> int:
@@ -26,16 +29,17 @@ def slab_count(rows: DataFrame) -> int:
 
 
 def slab_of(rows: DataFrame, value: Column) -> Column:
-    """A number that never falls as the numeric ``value`` rises, and cuts ``rows`` into even slabs.
+    """A number that never falls as ``value`` rises, and cuts ``rows`` into even slabs.
 
-    The cuts are quantiles, so gaps and outliers in the values do not matter. They are fixed before the rows
-    are shuffled, so a task that is retried puts every row in the same slab again.
+    The cuts are quantiles of a sample, in the value's own type, so gaps and outliers do not matter and texts and
+    structs work like numbers. They are fixed before the rows are shuffled, so a task that is retried puts every
+    row in the same slab again.
     """
-    slabs = slab_count(rows)
-    position = value.cast("double")
-    shares = [cut / slabs for cut in range(1, slabs)]
-    cuts = sorted(set(rows.select(position.alias("position")).approxQuantile("position", shares, 0.25 / slabs)))
-    return cuts_passed(position, [f"{cut!r}D" for cut in cuts])
+    values, sampled = rows.select(value.alias("value")), F.col("value")
+    share = min(1.0, slab_count(rows) * _SAMPLES_PER_SLAB / max(1, values.count()))
+    entry = F.struct(sampled, sql_literal(sampled, values.schema["value"].dataType).alias("literal"))
+    (ascending,) = values.sample(share, seed=0).agg(F.sort_array(F.collect_list(entry))["literal"]).first()
+    return cuts_passed(value, list(dict.fromkeys(ascending[_SAMPLES_PER_SLAB::_SAMPLES_PER_SLAB])))
 
 
 def cuts_passed(value: Column, cuts: Sequence[str]) -> Column:
@@ -51,6 +55,30 @@ def cuts_passed(value: Column, cuts: Sequence[str]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def constants(numbers: Sequence[int]) -> Column:
+    """A constant array of BIGINT, built in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")
+
+
+class Ranking:
+    """The order of all ``rows`` by a ``key`` of any type. Building it reads only the keys."""
+
+    def __init__(self, rows: DataFrame, key: Column):
+        self._rows, self._key = rows.withColumn(SLAB, slab_of(rows, key)), key
+        sizes = dict(self._rows.groupBy(SLAB).count().collect())
+        in_order = (sizes.get(slab, 0) for slab in range(max(sizes, default=0) + 1))
+        *self._rows_before, self.size = itertools.accumulate(in_order, initial=0)
+
+    def numbered(self, name: str, limit: int | None = None) -> DataFrame:
+        """The rows, or the first ``limit`` of them, with their position from 1. Later slabs are not shuffled."""
+        in_slab = F.row_number().over(Window.partitionBy(SLAB).orderBy(self._key))
+        position = constants(self._rows_before)[F.col(SLAB)] + in_slab
+        if limit is None:
+            return self._rows.withColumn(name, position).drop(SLAB)
+        needed = self._rows.where(F.col(SLAB) < bisect.bisect_left(self._rows_before, limit))
+        return needed.withColumn(name, position).where(F.col(name) <= limit).drop(SLAB)
+
+
 def with_slabs(rows: DataFrame, value: Column | str) -> DataFrame:
     """Add the ``SLAB`` column for an ordering that starts with ``value``."""
     return rows.withColumn(SLAB, slab_of(rows, F.col(value) if isinstance(value, str) else value))
@@ -81,7 +109,7 @@ def with_row_number(slabbed: DataFrame, name: str, order_by: Sequence[str], with
 
 
 def numbered(rows: DataFrame, name: str, key: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add each row's position in its group, from 1, in the order of a numeric ``key``."""
+    """Add each row's position in its group, from 1, in the order of ``key``."""
     return with_row_number(with_slabs(rows, key), name, [key], within).drop(SLAB)
 
 

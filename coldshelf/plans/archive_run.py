@@ -18,7 +18,7 @@ from coldshelf.functions.dates import iso_string
 from coldshelf.functions.names import archive_name_of
 from coldshelf.operators import reconcile
 from coldshelf.operators.expiry import Expiry
-from coldshelf.operators.records import in_export_order, typed_records
+from coldshelf.operators.records import RECORDS_PER_FILE, in_export_order, typed_records
 from coldshelf.operators.staged import RECORD_HASH, SOURCE_KEY
 from coldshelf.plans.staging_jobs import (
     DELETED_BY,
@@ -27,7 +27,7 @@ from coldshelf.plans.staging_jobs import (
     require_unchanged,
     stage_expired,
 )
-from coldshelf.sources.csv_archive import RECORDS_PER_FILE, CsvArchive
+from coldshelf.sources.csv_archive import CsvArchive
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.policies import PROBLEMS
 from coldshelf.sources.scratch import materialize
@@ -176,9 +176,9 @@ class ArchiveRun:
         """Write the staged rows as CSV in key order, unless an earlier start has done so."""
         size = self._pending_rows()
         if not self.archive.is_written():
-            ordered = in_export_order(self.staged(), SOURCE_KEY, size, self.single_file)
-            records = typed_records(ordered, self.source.read().schema)
-            self.archive.write(records, None if self.single_file else RECORDS_PER_FILE)
+            limit = None if self.single_file else RECORDS_PER_FILE
+            ordered = in_export_order(self.staged(), SOURCE_KEY, size, limit)
+            self.archive.write(typed_records(ordered, self.source.read().schema), limit)
 
     def verify(self) -> None:
         """Read the archive back and compare it with staging. A bad one is discarded, for a restart to redo."""

@@ -11,9 +11,16 @@ from coldshelf.functions.columns import chunk_number
 from coldshelf.functions.dates import local_month
 from coldshelf.functions.fingerprints import record_hash
 from coldshelf.operators.expiry import Expiry, check_batch_size
-from coldshelf.operators.records import Records, in_export_order, payload_header, ragged_records, row_records
+from coldshelf.operators.records import (
+    RECORDS_PER_FILE,
+    Records,
+    in_export_order,
+    payload_header,
+    ragged_records,
+    row_records,
+)
 from coldshelf.operators.windows import cuts_passed, numbered, slab_count
-from coldshelf.sources.csv_archive import FILE, RECORDS_PER_FILE, CsvArchive
+from coldshelf.sources.csv_archive import FILE, CsvArchive
 from coldshelf.sources.folders import RunFolder
 from coldshelf.sources.scratch import store
 from coldshelf.sources.table import MONTH, month_of_folder
@@ -28,8 +35,8 @@ def export_payloads(
     """
     archive, header = CsvArchive(folder), payload_header(staged)
     if header:
-        ordered = in_export_order(staged, "id", staged.count(), single_file)
-        archive.write(ragged_records(ordered, header), None if single_file else records_per_file)
+        limit = None if single_file else records_per_file
+        archive.write(ragged_records(in_export_order(staged, "id", staged.count(), limit), header), limit)
         archive.verify(header, ragged_records(staged, header).hashes())
     return archive
 

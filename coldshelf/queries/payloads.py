@@ -7,7 +7,7 @@ from coldshelf.functions import payloads
 from coldshelf.functions.csv_text import escape_cell, needs_quotes
 from coldshelf.operators.expiry import labelled_union
 from coldshelf.operators.records import header_columns, payload_fields, run_lines
-from coldshelf.operators.staged import SOURCE_KEY, envelopes, payload_shapes
+from coldshelf.operators.staged import SOURCE_KEY, envelopes, in_staging_order, payload_shapes
 from coldshelf.queries.dataset import (
     EXPIRY,
     REQUESTS,
@@ -22,14 +22,13 @@ from coldshelf.queries.dataset import (
     load_all_staging,
     load_expired,
 )
-from coldshelf.session import spread
 
 
 def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each charge request as a payload, with the values that are easiest to lose read back out of it."""
     requests, payload = load(spark, data_dir, REQUESTS), F.col("payload")
     fields = fields_of(REQUESTS, "id", "requested_at", "value_date", "amount", "fx_rate", "note")
-    encoded = spread(requests).select(payloads.row_payload(requests.schema).alias("payload"))
+    encoded = requests.select(payloads.row_payload(requests.schema).alias("payload"))
     return encoded.withColumn("row", payloads.payload_row(payload, payloads.export_schema(fields))).select(
         F.col("row.id").cast("long").alias("id"),
         payload,
@@ -44,8 +43,9 @@ def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expired charge requests as the staging rows that a run would write."""
-    wrapped = envelopes(load_expired(spark, data_dir, REQUESTS), EXPIRY[REQUESTS].key_value(), RUN_ID, RUN_TIME)
-    return wrapped.select(SOURCE_KEY, "run_id", F.col("created_at").alias("staged_at"), "payload")
+    expired, key = load_expired(spark, data_dir, REQUESTS), EXPIRY[REQUESTS].key_value()
+    wrapped = envelopes(in_staging_order(expired, key), RUN_ID, RUN_TIME)
+    return wrapped.select("id", SOURCE_KEY, "run_id", F.col("created_at").alias("staged_at"), "payload")
 
 
 def payload_key(spark: SparkSession, data_dir: str) -> DataFrame:

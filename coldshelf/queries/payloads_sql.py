@@ -16,9 +16,9 @@ FROM charge_requests
 """
 
 STAGING_ENVELOPE_FIELDS = f"""
-SELECT id AS source_id, '00000000-0000-4000-8000-000000000001' AS run_id,
+SELECT row_number() OVER (ORDER BY r.id) AS id, r.id AS source_id, '00000000-0000-4000-8000-000000000001' AS run_id,
     TIMESTAMPTZ '2025-09-30 17:35:00+00' AS staged_at
-FROM charge_requests WHERE requested_at < {CUTOFF}
+FROM charge_requests r WHERE requested_at < {CUTOFF}
 """
 
 PAYLOAD_KEY = f"""

@@ -14,13 +14,12 @@ from coldshelf.errors import VerificationError
 from coldshelf.functions.cells import read_cell
 from coldshelf.functions.columns import column, total
 from coldshelf.functions.fingerprints import cells_hash
-from coldshelf.operators.records import Records
+from coldshelf.operators.records import RECORDS_PER_FILE, Records
 from coldshelf.operators.windows import SLAB, with_row_number
 from coldshelf.session import scoped_setting
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.scratch import summary_frame
 
-RECORDS_PER_FILE = 250_000
 FILE = "file_path"
 
 # Spark's defaults would escape with a backslash, trim padding, write "" for empty text and drop quoted NULs.
@@ -36,6 +35,7 @@ _DIALECT = {
 }
 _WHOLE_FILES = {"multiLine": "true", "recursiveFileLookup": "true"}
 _RECEIPT = "_VERIFIED"
+_PART_NAME = re.compile(r"part-(\d+)-.*c(\d+)\.csv")
 
 
 class Checksum(NamedTuple):
@@ -76,6 +76,7 @@ class CsvArchive:
             rows = records.rows.select(*cells, *partitions).toDF(*map(_verbatim, header), *partitions)
             writer = rows.write.mode("append").partitionBy(*partitions).options(**options)
             writer.option("maxRecordsPerFile", records_per_file or 0).csv(self.path, header=True)
+        self._require_name_order()
 
     def is_written(self) -> bool:
         """Whether a write has run to its end."""
@@ -140,6 +141,14 @@ class CsvArchive:
         rows = records.rows.withColumns({SLAB: F.col(FILE), "read_order": F.monotonically_increasing_id()})
         return Records(records.header, with_row_number(rows, "record_no", ["read_order"]).drop("read_order", SLAB))
 
+    def _require_name_order(self) -> None:
+        """Parts are written in the order of their task and file numbers, which a number that is too long upsets."""
+        parts = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
+        numbers = [tuple(map(int, part.groups())) for part in parts]
+        if numbers != sorted(numbers):
+            self.discard()
+            raise VerificationError(f"the parts of {self.path} do not keep record order by name")
+
     def _checksum(self, header: Sequence[str]) -> Checksum:
         """Headers are read as records and then taken off, so a file with a wrong header does not add up."""
         lines = self._reader(len(header)).schema(_text_schema(Records.positions(header))).csv(self.path)

@@ -6,6 +6,7 @@ This is the only module that removes files, and it removes only a folder that th
 import functools
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 from urllib.parse import quote
 
@@ -78,6 +79,37 @@ class Folder:
         return path.getFileSystem(configuration), path
 
 
+class NoteSeries:
+    """Notes numbered from 1 without gaps. They never change, so each is read from storage once."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._newest_seen = 0
+        self._read = functools.cache(lambda number: folder.read_note(self._name(number)))
+
+    def newest_first(self) -> Iterator[Any]:
+        """The values of the notes, each read only when it is asked for."""
+        return map(self._read, range(self.newest_number(), 0, -1))
+
+    def newest_number(self) -> int:
+        """The number of notes, found in a few probes and without a listing."""
+        stride = 1
+        while stride:
+            if (self._folder / self._name(self._newest_seen + stride)).exists():
+                self._newest_seen, stride = self._newest_seen + stride, stride * 2
+            else:
+                stride //= 2
+        return self._newest_seen
+
+    def write(self, number: int, value: Any) -> None:
+        """Add a note, or be refused if another job has taken its number."""
+        self._folder.write_note(self._name(number), value)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:08d}.json"
+
+
 class RunFolder(Folder):
     """A folder that a run creates for its own output, and that only this run may empty or remove.
 

@@ -9,9 +9,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from coldshelf.functions.payloads import KEY_FIELD, payload_key
 from coldshelf.operators.expiry import Expiry
-from coldshelf.operators.staged import RECORD_HASH, ROW_HASH, SOURCE_KEY, STAGING_SCHEMA, envelopes
-from coldshelf.session import spread
-from coldshelf.sources.folders import Folder, RunFolder
+from coldshelf.operators.staged import RECORD_HASH, ROW_HASH, SOURCE_KEY, STAGING_SCHEMA, envelopes, in_staging_order
+from coldshelf.sources.folders import Folder, NoteSeries, RunFolder
 from coldshelf.sources.table import StoredTable
 
 _SEAL = "_SEALED"
@@ -31,6 +30,7 @@ class StagingTable:
         self.backlog = StoredTable(root / "backlog", backlog)
         self.key = key or StructField(KEY_FIELD, LongType())
         self._runs = root / "runs"
+        self._last_ids = NoteSeries(root / "last_ids")
         columns = StructType.fromDDL(f"{STAGING_SCHEMA}, {ROW_HASH} BIGINT, {RECORD_HASH} BIGINT")
         self._schema = columns.add(SOURCE_KEY, self.key.dataType)
 
@@ -47,17 +47,21 @@ class StagingTable:
         return self._folder(run_id).exists() or self.backlog.exists()
 
     def last_id(self) -> int:
-        """The highest staging id in use, 0 if there are no rows."""
+        """The highest staging id handed out, 0 if none. Only adopted rows have to be read for it, and just once."""
+        if (noted := next(self._last_ids.newest_first(), None)) is not None:
+            return noted
         if not (self._runs.names() or self.backlog.exists()):
             return 0
         return self.read().agg(F.max("id")).first()[0] or 0
 
     def append(self, rows: DataFrame, expiry: Expiry, run_id: str, staged_at: datetime) -> DataFrame:
-        """Stage source rows under a run, after all rows staged so far, and return them as stored."""
-        first_id = self.last_id() + 1
+        """Stage source rows under a run, in key order after all rows staged so far, and return them as stored."""
+        ordered = in_staging_order(rows, expiry.key_value())
+        notes, last_id = self._last_ids.newest_number(), self.last_id()
+        self._last_ids.write(notes + 1, last_id + ordered.size)
         folder = self._folder(run_id)
         folder.claim()
-        wrapped = envelopes(spread(rows), expiry.key_value(), run_id, staged_at, first_id)
+        wrapped = envelopes(ordered, run_id, staged_at, last_id + 1)
         # In a shared folder, this write would also commit the finished tasks of one that was killed.
         target = folder / f"write=w{uuid.uuid4().hex}"
         wrapped.drop("run_id").write.parquet(target.path)

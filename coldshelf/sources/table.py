@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from coldshelf.errors import ConflictError, PolicyError, VerificationError
 from coldshelf.functions.columns import column
 from coldshelf.functions.dates import as_instant, month_label
-from coldshelf.sources.folders import Folder, RunFolder
+from coldshelf.sources.folders import Folder, NoteSeries, RunFolder
 
 MONTH = "data_month"
 
@@ -54,16 +54,14 @@ class StoredTable:
         self.spark = root.spark
         self.root = root
         self._seed = seed
-        self._versions = root / "versions"
-        self._newest_seen = 0
+        self._versions = NoteSeries(root / "versions")
         self._last_read: tuple[Version, DataFrame] | None = None
         self._writer_id = uuid.uuid4().hex
         self._written: list[RunFolder] = []
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for number in range(self._newest_number(), 0, -1):
-            yield Version(**self._versions.read_note(_note_name(number)))
+        return (Version(**note) for note in self._versions.newest_first())
 
     def current(self) -> Version:
         """The newest version. Pass it to a change as ``base`` to be refused if the table has moved on."""
@@ -166,16 +164,6 @@ class StoredTable:
         # The schema of a single file could lack a column that was added later, and a rewrite would lose it.
         return Version(seed=seed.path, schema=self.spark.read.parquet(seed.path, mergeSchema=True).schema.jsonValue())
 
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so the newest is found in a few probes, without a listing."""
-        stride = 1
-        while stride:
-            if (self._versions / _note_name(self._newest_seen + stride)).exists():
-                self._newest_seen, stride = self._newest_seen + stride, stride * 2
-            else:
-                stride //= 2
-        return self._newest_seen
-
     def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         if version.seed and version.folders:
@@ -200,7 +188,7 @@ class StoredTable:
             target.remove()
             raise
         try:
-            self._versions.write_note(_note_name(number), asdict(version))
+            self._versions.write(number, asdict(version))
         except ConflictError:
             target.remove()
             raise
@@ -224,10 +212,6 @@ def expect_rows(expected: int) -> Check:
     return check
 
 
-def _note_name(number: int) -> str:
-    return f"{number:08d}.json"
-
-
 def _month(rows: DataFrame, time_col: str) -> Column:
     return month_label(as_instant(column(time_col), rows.schema[time_col].dataType))
 

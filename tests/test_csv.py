@@ -116,6 +116,12 @@ def test_parts_in_name_order_keep_record_order_and_a_retry_replaces_them(spark,
     assert not archive.is_intact()
 
 
+def test_over_a_thousand_parts_keep_record_order_by_name(spark, folder):
+    rows = staged(spark, [{"n": n} for n in range(1_010)])
+    archive = export_payloads(rows, RunFolder(folder, "out", "run"), records_per_file=1)
+    assert [int(n) for part in csv_parts(archive.path) for (n,) in csv_rows(part)[1:]] == list(range(1_010))
+
+
 def test_empty_run_writes_no_file(spark, folder):
     archive = export_payloads(staged(spark, []), RunFolder(folder, "out", "run"))
     assert folder.names() == []

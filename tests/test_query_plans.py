@@ -11,7 +11,6 @@ from coldshelf.operators.reconcile import delete_counts
 from coldshelf.plans.archive_run import Phase
 from coldshelf.queries import archive_store, ledger, payloads, previews, selection, staging, triggers
 from coldshelf.queries.dataset import ARCHIVE_FILES, EXPIRY, RUN_RESULTS, TRANSACTIONS, load
-from coldshelf.session import spread
 from coldshelf.sources import table as table_module
 from tests.small_table import new_run
 from tests.support import physical_plan
@@ -21,7 +20,7 @@ def test_cutoff_and_projection_reach_the_scan(spark, sample_dir):
     plan = physical_plan(selection.first_batch(spark, sample_dir))
     assert "LessThan(created_at" in plan
     assert "ReadSchema: struct<id:bigint,created_at:timestamp>" in plan
-    assert "TakeOrderedAndProject" in plan
+    assert "SinglePartition" not in plan and "Coalesce" not in plan
 
 
 def test_key_check_reads_only_key_and_time(spark, sample_dir):
@@ -57,9 +56,9 @@ def test_documents_payloads_and_files_are_parsed_once(spark, sample_dir):
     assert records.count("regexp_extract_all(csv_text") == 1
 
 
-def test_large_input_is_not_reshuffled(spark):
-    large = spark.range(10**12)
-    assert spread(large) is large
+@pytest.mark.parametrize("query", [payloads.row_to_json, payloads.cell_text])
+def test_work_on_single_rows_needs_no_shuffle(spark, sample_dir, query):
+    assert "Exchange" not in physical_plan(query(spark, sample_dir.replace("sf0.01", "sf0.1")))
 
 
 @pytest.mark.parametrize(

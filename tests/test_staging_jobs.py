@@ -39,6 +39,13 @@ def test_each_bounded_call_stages_the_lowest_keys_not_yet_staged(table, staging)
     assert values(table.read()) == ALL_KEYS
 
 
+@pytest.mark.parametrize(("size", "partitions"), [(2_000, 7), (200_000, 1)])
+def test_staging_order_is_key_order_at_any_size(spark, staging, size, partitions):
+    rows = spark.range(size, 0, -1, partitions).select((F.col("id") * 3).alias("id"), F.lit(OLD).alias("created_at"))
+    staged = stage_expired(rows, staging, EXPIRY, "a", RUN_TIME)
+    assert staged.where(F.col("source_id") == F.col("id") * 3).count() == size == staging.last_id()
+
+
 def test_resuming_adds_only_what_this_run_lacks_under_new_ids(table, folder):
     staging = adopted(folder, ("a", '{"id": "1"}'), ("a", '{"id": 1}'), ("b", '{"id": 4}'))
     assert values(stage_expired(table.read(), staging, EXPIRY, "a", RUN_TIME), "source_id") == [4, LARGE_KEY]

@@ -11,7 +11,8 @@ from coldshelf.operators.components import smallest_connected
 from coldshelf.operators.listings import page
 from coldshelf.operators.windows import SLAB, latest_per_key, numbered, with_group_value, with_slabs
 from coldshelf.sources.scratch import summary_frame
-from tests.support import tuples
+from tests.small_table import OLD, RUN_TIME
+from tests.support import tuples, values
 
 # Half of the rows are in one group, and the keys are dense, sparse and extreme at once.
 KEYS = [*range(3_000), *(n**5 for n in range(10, 1_000)), *range(2**53, 2**53 + 9), 2**63 - 1, -(2**63)]
@@ -50,14 +51,26 @@ def test_latest_per_key(skewed):
     assert tuples(latest_per_key(skewed, ["grp"], ["key"])) == list(dict(sorted(SKEWED)).items())
 
 
-@pytest.mark.parametrize("heap_limit", [10, 100_000])
 @pytest.mark.parametrize("page_no", [0, 13, 14])
-def test_page_is_the_same_by_heap_and_by_numbering(skewed, monkeypatch, heap_limit, page_no):
-    monkeypatch.setattr(expiry, "_MAX_TOP_K", heap_limit)
+def test_page(skewed, page_no):
     expected = list(enumerate(sorted(KEYS)))[page_no * 300 : (page_no + 1) * 300]
     assert tuples(page(skewed, "key", page_no, 300).select("row_no", "key")) == expected
 
 
+@pytest.mark.parametrize(
+    ("key", "of_number"),
+    [("id", int), ("digits", str), (("kind", "id"), lambda n: ("é'\\"[: n % 4], n))],
+    ids=["integer", "text", "composite"],
+)
+def test_batches_of_any_size_hold_the_lowest_keys_of_any_type(spark, key, of_number):
+    kind = F.substring(F.lit("é'\\"), 1, (F.col("id") % 4).cast("int"))
+    rows = spark.range(150_000).withColumns({"digits": F.col("id").cast("string"), "kind": kind, "at": F.lit(OLD)})
+    ascending = sorted(range(150_000), key=of_number)
+    for size in (100_000, 100_001):
+        batch = expiry.first_batch_rows(rows, expiry.Expiry(key, "at", RUN_TIME), size)
+        assert values(batch) == sorted(ascending[:size])
+
+
 def test_batches_are_full_but_for_the_last(skewed):
     sizes = tuples(expiry.with_batches(skewed, "key", 1_500).groupBy("batch_no").count())
     assert sizes == [(1, 1_500), (2, 1_500), (3, len(KEYS) - 3_000)]
