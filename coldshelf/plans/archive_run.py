@@ -108,7 +108,7 @@ class ArchiveRun:
     as_of: datetime
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     single_file: bool = False
-    by_month: bool = False
+    by_month: bool = True
     held_keys: DataFrame | None = None
 
     @classmethod
@@ -162,13 +162,13 @@ class ArchiveRun:
         """Copy the expired rows into staging; False if there are none. The source is not changed."""
         if self.staging.sealed_rows(self.run_id):
             return True
-        live = self.source.read()
+        version, live = self._source_version(), self.source.read()
         if self.held_keys is not None:
             live = self.expiry.with_keys_not_in(live, materialize(self.held_keys.toDF(SOURCE_KEY).distinct(), "holds"))
         expired_rows = require_safe_key(live, self.expiry)
         if expired_rows:
             stage_expired(live, self.staging, self.expiry, self.run_id, self.as_of)
-            self.staging.seal(self.run_id, expired_rows)
+            self.staging.seal(self.run_id, expired_rows, version)
         log.info("%s: run %s has %d rows to archive", self.table_name, self.run_id, expired_rows)
         return expired_rows > 0
 
@@ -193,7 +193,10 @@ class ArchiveRun:
     def delete(self) -> None:
         """Delete the staged rows from the source. Rows that arrived after staging stay, however old."""
         base = self.source.current()
-        counts = self.agreed_counts(self.source.read(base))
+        live = self.source.read(base)
+        # In the version that was staged, no unexpired row was found to share a key with an expired one.
+        as_staged = base.number == self.staging.sealed_version(self.run_id)
+        counts = self.agreed_counts(self.expiry.expired(live) if as_staged else live)
         note = {DELETED_BY: self.run_id, "archived": counts.to_delete}
         delete_unchanged(self.source, base, self.staged(), self.expiry, counts, note, self.by_month)
         log.info("%s: deleted %d rows", self.table_name, counts.to_delete)
@@ -237,6 +240,9 @@ class ArchiveRun:
             raise ConflictError(f"run {self.run_id} is not between its staging and its delete")
         return rows
 
+    def _source_version(self) -> int | None:
+        return self.source.current().number
+
     def _deletion(self) -> dict:
         """The note of the last delete under this run id, be it by this job, a move or a finalize."""
         notes = (version.note for version in self.source.history())

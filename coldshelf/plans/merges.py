@@ -5,18 +5,40 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldshelf.functions.columns import column
 from coldshelf.functions.dates import from_micros, instant, to_micros
-from coldshelf.operators.changes import merge_changes
+from coldshelf.operators.changes import LAST_CHANGE, merge_changes
 from coldshelf.sources.table import StoredTable
 
 
-def merge_into(table: StoredTable, changes: DataFrame, key: str, track: bool = False, note: dict | None = None) -> None:
-    """Merge changes into a table. Merging the same changes again leaves the same rows."""
-    base = table.current()
-    table.replace(merge_changes(table.read(base), changes, key, track), base=base, note=note)
-
+def merge_into(
+    table: StoredTable,
+    changes: DataFrame,
+    key: str,
+    track: bool = False,
+    by_month_of: str | None = None,
+    note: dict | None = None,
+) -> None:
+    """Merge changes into a table. Merging the same changes again leaves the same rows.
 
-def merge_due(table: StoredTable, changes: DataFrame, key: str, until: datetime) -> None:
+    Of a table stored by month, only the months that hold a changed row are rewritten. Any other table, and one
+    that gains its tracking column, is rewritten whole, and from then on stored ``by_month_of`` a column if given.
+    """
+    base = table.current()
+    live = table.read(base)
+    changed = live.join(changes.select(column(key)).distinct(), key, "left_semi")
+    table.rewrite(
+        lambda rows: merge_changes(rows, changes, key, track),
+        touching=None if track and LAST_CHANGE not in live.columns else changed,
+        by_month_of=by_month_of,
+        base=base,
+        note=note,
+    )
+
+
+def merge_due(
+    table: StoredTable, changes: DataFrame, key: str, until: datetime, by_month_of: str | None = None
+) -> None:
     """Merge the changes committed up to ``until`` that the table has not seen.
 
     How far it has seen is published together with the rows. So a change is never applied twice, which would
@@ -29,5 +51,5 @@ def merge_due(table: StoredTable, changes: DataFrame, key: str, until: datetime)
         if seen >= to_micros(until):
             return
         due = due.where(F.col("changed_at") > instant(from_micros(seen)))
-    merge_into(table, due, key, note={"changes_until": to_micros(until)})
+    merge_into(table, due, key, by_month_of=by_month_of, note={"changes_until": to_micros(until)})
     table.prune()

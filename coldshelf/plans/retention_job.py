@@ -89,7 +89,7 @@ class RetentionJob:
     calendar: Calendar = DEFAULT_CALENDAR
     site_id: int = 0
     single_file: bool = False
-    by_month: bool = False
+    by_month: bool = True
 
     def run(self, trigger: Trigger) -> RunResult:
         """Handle one trigger. One table's failure is recorded and does not affect the others.

@@ -79,24 +79,25 @@ def delete_unchanged(
     expiry: Expiry,
     counts: Row,
     note: dict,
-    by_month: bool = False,
+    by_month: bool = True,
 ) -> None:
     """Delete the staged keys from the version of the source that :func:`require_unchanged` has passed.
 
     That check has shown that no unexpired row has a staged key, so those rows bypass the join. Expired rows
-    only enter it if some of them are not staged. Usually, then, the table is rewritten without a shuffle.
+    only enter it if some of them are not staged. Usually, then, the delete is a filter on the expired months.
     """
 
     def without_staged_keys(rows: DataFrame) -> DataFrame:
         kept = expiry.kept(rows)
         return kept.union(expiry.with_keys_not_in(expiry.expired(rows), staged)) if counts.late_rows else kept
 
+    live = source.read(base)
     source.rewrite(
         without_staged_keys,
-        touching=expiry.is_expired(source.read(base)),
+        touching=expiry.expired(live),
         by_month_of=expiry.time_col if by_month else None,
         base=base,
-        check=expect_rows(counts.live_rows - counts.to_delete),
+        check=expect_rows(live.count() - counts.to_delete),
         note=note,
     )
 
@@ -104,18 +105,17 @@ def delete_unchanged(
 def finalize(source: StoredTable, staging: StagingTable, expiry: Expiry, run_id: str) -> DataFrame:
     """Delete every row whose key a run has staged, whatever its time or content, and return those rows.
 
-    A payload whose key is not an integer refuses the whole run. Staging is left as it is.
+    A payload whose key is not an integer refuses the whole run. Staging is left as it is. The table is left stored by
+    month, and if it was already, only the months of those rows are rewritten.
     """
     invalid = F.col(SOURCE_KEY).isNull() & (payload_key_state(F.col("payload"), staging.key.name) == "invalid")
     keys = materialize(staging.read_run(run_id).select(SOURCE_KEY, invalid.alias("invalid")).distinct(), "keys")
     if not keys.where("invalid").isEmpty():
         raise UnsafeKeyError(f"run {run_id} has staged a payload whose {staging.key.name} is not an integer")
     base = source.current()
-    live = source.read(base)
-    deleted = expiry.with_keys_in(live, keys)
+    deleted = materialize(expiry.with_keys_in(source.read(base), keys), "deleted")
     if count := deleted.count():
-        check, note = expect_rows(live.count() - count), {DELETED_BY: run_id}
-        source.replace(expiry.with_keys_not_in(live, keys), base=base, check=check, note=note)
+        _delete_rows(source, base, deleted, count, expiry, run_id)
     return deleted
 
 
@@ -130,7 +130,7 @@ def move_batch(
     """Move the expired rows with the lowest keys from the source into staging, and return their number.
 
     The batch is staged first. After a stop between the two writes, the next call finds the same batch
-    already staged and only deletes it.
+    already staged and only deletes it. Of a table stored by month, only the batch's months are rewritten.
     """
     base = source.current()
     live = source.read(base)
@@ -141,13 +141,7 @@ def move_batch(
             return 0
         stage_expired(batch, staging, expiry, run_id, staged_at)
         moved = require_unchanged(staging.read_run(run_id), batch, expiry).to_delete
-        source.rewrite(
-            lambda rows: expiry.with_keys_not_in(rows, expiry.keys(batch)),
-            touching=expiry.is_expired(live),
-            base=base,
-            check=expect_rows(live.count() - moved),
-            note={DELETED_BY: run_id},
-        )
+        _delete_rows(source, base, batch, moved, expiry, run_id)
     return moved
 
 
@@ -162,7 +156,7 @@ def move_all(
     """Do what calling :func:`move_batch` until it comes back short does, and describe each of those calls.
 
     The batches follow from the key order alone, so they are all staged in one pass and deleted in another.
-    Making the calls one by one would rewrite the table once per batch.
+    Making the calls one by one would rewrite the same months again and again.
     """
     check_batch_size(batch_size)
     base = source.current()
@@ -202,3 +196,14 @@ def drop_repeats(staging: StoredTable, key_field: str = KEY_FIELD) -> None:
             raise VerificationError("the reduced staging table does not hold each key of each run once")
 
     staging.replace(without_repeats(before), base=base, check=keeps_every_key)
+
+
+def _delete_rows(source: StoredTable, base: Version, rows: DataFrame, count: int, expiry: Expiry, run_id: str) -> None:
+    source.rewrite(
+        lambda touched: expiry.with_keys_not_in(touched, expiry.keys(rows)),
+        touching=rows,
+        by_month_of=expiry.time_col,
+        base=base,
+        check=expect_rows(source.read(base).count() - count),
+        note={DELETED_BY: run_id},
+    )

@@ -102,7 +102,7 @@ def monthly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make up six missed monthly runs in order, and describe the archive of each."""
     warehouse = working_copy(spark, data_dir, TRANSACTIONS)
     months = month_starts(date(2025, 5, 1), date(2025, 10, 1))
-    job = RetentionJob(warehouse, [default_policy(TRANSACTIONS)], by_month=True)
+    job = RetentionJob(warehouse, [default_policy(TRANSACTIONS)])
     results = job.run_each([Trigger.scheduled(month) for month in months])
     summaries = []
     for month, result in zip(months, results, strict=True):
@@ -126,7 +126,7 @@ def monthly_runs_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = []
     for month in month_starts(date(2025, 10, 1), date(2026, 2, 1)):
         trigger = Trigger.scheduled(month)
-        merge_due(warehouse.table(TRANSACTIONS), changes, "id", until=trigger.as_of)
+        merge_due(warehouse.table(TRANSACTIONS), changes, "id", until=trigger.as_of, by_month_of="created_at")
         (run,) = job.run(trigger).require_ok().runs
         rows = run.archive.read(fields_of(TRANSACTIONS, "id", "created_at", "amount"))
         archived.append(rows.select(F.lit(month).alias("run_month"), "*"))
@@ -136,7 +136,7 @@ def monthly_runs_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log into the transactions, and return them with the change that set each."""
     table = working_copy(spark, data_dir, TRANSACTIONS).table(TRANSACTIONS)
-    merge_into(table, load(spark, data_dir, CHANGES), "id", track=True)
+    merge_into(table, load(spark, data_dir, CHANGES), "id", track=True, by_month_of="created_at")
     shown = ["id", "created_at", "account_id", "kind", "amount", "settled", "memo", "last_change_id"]
     return table.read().select(*shown)
 

@@ -14,6 +14,7 @@ from coldshelf.sources.folders import Folder, NoteSeries, RunFolder
 from coldshelf.sources.table import StoredTable
 
 _SEAL = "_SEALED"
+_SOURCE_VERSION = "_SOURCE_VERSION"
 
 
 class StagingTable:
@@ -67,19 +68,28 @@ class StagingTable:
         wrapped.drop("run_id").write.parquet(target.path)
         return self._scan(target)
 
-    def seal(self, run_id: str, rows: int) -> None:
+    def seal(self, run_id: str, rows: int, source_version: int | None = None) -> None:
         """Record that a run has staged all it is going to; rows that expire later are left to the next."""
         self._folder(run_id).write_note(_SEAL, rows)
+        self._folder(run_id).write_note(_SOURCE_VERSION, source_version)
 
     def sealed_rows(self, run_id: str) -> int | None:
         """The number of rows that a run was sealed with; None before that, and once it has been cleared."""
         return self._folder(run_id).read_note(_SEAL)
 
+    def sealed_version(self, run_id: str) -> int | None:
+        """The version of the source whose key was found safe when the run was sealed, if that is known."""
+        return self._folder(run_id).read_note(_SOURCE_VERSION)
+
     def clear(self, run_id: str) -> None:
-        """Remove one run's rows. Clearing it again, or clearing an unknown run, changes nothing."""
+        """Remove one run's rows. Clearing it again, or clearing an unknown run, changes nothing.
+
+        The first run to leave the backlog has it stored by run, so that later ones rewrite a single folder.
+        """
         of_run = F.col("run_id") == run_id
-        if self.backlog.exists() and not self.backlog.read().where(of_run).isEmpty():
-            self.backlog.rewrite(lambda rows: rows.where(~of_run), note={"cleared_run": run_id})
+        if self.backlog.exists() and not (adopted := self.backlog.read().where(of_run)).isEmpty():
+            note = {"cleared_run": run_id}
+            self.backlog.rewrite(lambda rows: rows.where(~of_run), touching=adopted, by_hash_of="run_id", note=note)
         self.withdraw(run_id)
 
     def withdraw(self, run_id: str) -> None:

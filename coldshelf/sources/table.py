@@ -22,13 +22,18 @@ from coldshelf.functions.dates import as_instant, month_label
 from coldshelf.sources.folders import Folder, NoteSeries, RunFolder
 
 MONTH = "data_month"
+BUCKET = "data_bucket"
+BUCKETS = 32
 
 Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``note`` is whatever its writer needs to know after a restart."""
+    """One published state of a table. ``note`` is whatever its writer needs to know after a restart.
+
+    Its rows may be kept in folders by the month of a time column, or by a hash of any column.
+    """
 
     number: int = 0
     seed: str | None = None
@@ -36,12 +41,19 @@ class Version:
     schema: dict | None = None
     by_month_of: str | None = None
     note: dict = field(default_factory=dict)
+    by_hash_of: str | None = None
 
     @property
     def locations(self) -> list[str]:
         """Everywhere that this version has rows."""
         return [self.seed, *self.folders] if self.seed else list(self.folders)
 
+    def folder_of(self, rows: DataFrame) -> tuple[str, Column] | None:
+        """The name and value of the column that puts rows into their folders; None if they all share one."""
+        if self.by_month_of:
+            return MONTH, month_label(as_instant(column(self.by_month_of), rows.schema[self.by_month_of].dataType))
+        return self.by_hash_of and (BUCKET, F.pmod(F.xxhash64(column(self.by_hash_of)), F.lit(BUCKETS)))
+
 
 class StoredTable:
     """A table under ``root``.
@@ -96,13 +108,16 @@ class StoredTable:
         rows: DataFrame,
         *,
         by_month_of: str | None = None,
+        by_hash_of: str | None = None,
         base: Version | None = None,
         check: Check | None = None,
         note: dict | None = None,
     ) -> None:
-        """Make ``rows`` the whole table. ``by_month_of`` names a time column to store it by from now on."""
+        """Make ``rows`` the whole table, stored from now on ``by_month_of`` or ``by_hash_of`` a column if given."""
         base = base or self.current()
-        self._publish(rows, Version(base.number, by_month_of=by_month_of or base.by_month_of), check, note)
+        if not (by_month_of or by_hash_of):
+            by_month_of, by_hash_of = base.by_month_of, base.by_hash_of
+        self._publish(rows, Version(base.number, by_month_of=by_month_of, by_hash_of=by_hash_of), check, note)
 
     def append(self, rows: DataFrame, *, base: Version | None = None, note: dict | None = None) -> DataFrame:
         """Add rows without rewriting the others, and return them as stored."""
@@ -112,24 +127,27 @@ class StoredTable:
         self,
         change: Callable[[DataFrame], DataFrame],
         *,
-        touching: Column | None = None,
+        touching: DataFrame | None = None,
         by_month_of: str | None = None,
+        by_hash_of: str | None = None,
         base: Version | None = None,
         check: Check | None = None,
         note: dict | None = None,
     ) -> None:
-        """Apply a change that affects only rows where ``touching`` holds.
+        """Apply a change that alters or removes none of the table's rows but those in ``touching``.
 
-        In a table stored by month, the folders without such a row are neither rewritten nor moved. Any other
-        table is replaced as a whole, which is the occasion to store it ``by_month_of`` a column.
+        The folders without such a row are neither rewritten nor moved. A table that has no folders yet is replaced
+        as a whole, which is the occasion to store it ``by_month_of`` or ``by_hash_of`` a column, if it can be.
         """
         base = base or self.current()
-        rows = self.read(base)
-        if touching is None or base.by_month_of is None:
-            self.replace(change(rows), by_month_of=by_month_of, base=base, check=check, note=note)
+        layout = touching is not None and base.folder_of(touching)
+        if not layout:
+            rows = change(self.read(base))
+            by_month_of = None if MONTH in map(str.lower, rows.columns) else by_month_of
+            self.replace(rows, by_month_of=by_month_of, by_hash_of=by_hash_of, base=base, check=check, note=note)
             return
-        months = rows.where(touching).select(_month(rows, base.by_month_of)).distinct()
-        suffixes = tuple(f"/{MONTH}={month}" for (month,) in months.collect())
+        name, value = layout
+        suffixes = tuple(f"/{name}={found}" for (found,) in touching.select(value).distinct().collect())
         touched = replace(base, folders=[folder for folder in base.folders if folder.endswith(suffixes)])
         untouched = replace(base, folders=[folder for folder in base.folders if not folder.endswith(suffixes)])
         self._publish(change(self._scan(touched)), untouched, check, note)
@@ -179,8 +197,8 @@ class StoredTable:
         target = RunFolder(self.root.qualified() / "data", f"{number:08d}-{uuid.uuid4().hex}", self._writer_id)
         target.claim()
         try:
-            folders = _write(rows, target, kept.by_month_of)
-            added = Version(number, None, folders, rows.schema.jsonValue(), kept.by_month_of, note or {})
+            folders, schema = _write(rows, target, kept), rows.schema.jsonValue()
+            added = replace(kept, number=number, seed=None, folders=folders, schema=schema, note=note or {})
             version = replace(added, seed=kept.seed, folders=[*kept.folders, *folders])
             if check:
                 check(self.read(version))
@@ -212,17 +230,13 @@ def expect_rows(expected: int) -> Check:
     return check
 
 
-def _month(rows: DataFrame, time_col: str) -> Column:
-    return month_label(as_instant(column(time_col), rows.schema[time_col].dataType))
-
-
-def _write(rows: DataFrame, target: Folder, by_month_of: str | None) -> list[str]:
-    if by_month_of is None:
+def _write(rows: DataFrame, target: Folder, version: Version) -> list[str]:
+    if not (layout := version.folder_of(rows)):
         rows.write.mode("append").parquet(target.path)
         return [target.path]
-    if MONTH in map(str.lower, rows.columns):
-        raise ValueError(f"a table with a column {MONTH} of its own cannot be stored by month")
-    # Rebalancing gathers each month into few files, yet splits a large month over several tasks.
-    dated = rows.withColumn(MONTH, _month(rows, by_month_of)).hint("rebalance", MONTH)
-    dated.write.mode("append").partitionBy(MONTH).parquet(target.path)
-    return [(target / name).path for name in target.names() if name.startswith(f"{MONTH}=")]
+    name, value = layout
+    if name in map(str.lower, rows.columns):
+        raise ValueError(f"a table with a column {name} of its own cannot be stored by {name.removeprefix('data_')}")
+    # Rebalancing gathers each folder's rows into few files, yet splits a large folder over several tasks.
+    rows.withColumn(name, value).hint("rebalance", name).write.mode("append").partitionBy(name).parquet(target.path)
+    return [(target / entry).path for entry in target.names() if entry.startswith(f"{name}=")]
