@@ -15,12 +15,13 @@ JSON_OPTIONS = {
 }
 
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
 
 # The spellings accepted when a cell is read. Casts alone would also take "12.5" as 12 or "2024" as a time.
 INTEGER = r"[+-]?\d++"
 NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DATE = r"\d{4}-\d\d-\d\d"
-_WALL_TIME = _DATE + r"T\d\d:\d\d:\d\d(?:\.\d++)?"
+_WALL_TIME = _DATE + r"T\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
 _SPELLINGS = (
     (T.IntegralType, INTEGER),
     (T.DecimalType, NUMBER),
@@ -71,6 +72,9 @@ def read_value(text: Column, data_type: T.DataType) -> Column:
         return F.when(F.try_parse_json(text).isNotNull(), F.from_json(text, data_type, JSON_OPTIONS))
     if isinstance(data_type, T.BinaryType):
         return F.try_to_binary(text, F.lit("base64"))
+    if isinstance(data_type, _TIME_TYPES):
+        # A cast takes an offset only after the seconds.
+        text = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
     for kind, spelling in _SPELLINGS:
         if isinstance(data_type, kind):
             return F.regexp_substr(text, F.lit(whole(spelling))).try_cast(data_type)
@@ -84,6 +88,14 @@ def read_cell(cell: Column, data_type: T.DataType) -> Column:
     return read_value(cell, data_type)
 
 
+def is_rounded(text: Column, value: Column, data_type: T.DataType) -> Column:
+    """Whether a text has digits that the value read from it lacks."""
+    if isinstance(data_type, T.FractionalType):
+        written, read = (F.regexp_replace(number, r"[eE].*|\D", "") for number in (text, value.cast("string")))
+        return F.btrim(written, F.lit("0")) != F.btrim(read, F.lit("0"))
+    return text.rlike(r"\.\d{6}0*[1-9]") if isinstance(data_type, _TIME_TYPES) else F.lit(False)
+
+
 def read_key(text: Column) -> Column:
     """Text as a key: an optional sign and ASCII digits within BIGINT, else null."""
     return F.regexp_extract(text, whole(INTEGER), 0).try_cast("long")

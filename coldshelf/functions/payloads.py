@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coldshelf.functions.cells import JSON_OPTIONS, NESTED_TYPES, read_key
+from coldshelf.functions.cells import JSON_OPTIONS, NESTED_TYPES, float_text, read_key
 from coldshelf.functions.columns import column
 
 KEY_FIELD = "id"
@@ -59,7 +59,14 @@ def payload_cells(payload: Column) -> Column:
 
     Going through a variant keeps up to 38 digits of a number, where ``from_json`` keeps those of a double.
     """
-    return F.try_parse_json(payload).try_cast("map<string,string>")
+    return F.transform_values(payload_values(payload), lambda _, value: value_text(value))
+
+
+def value_text(value: Column) -> Column:
+    """The cell text of a variant. A number of over 38 digits is held as a double, and still gets no exponent."""
+    text = value.cast("string")
+    has_exponent = text.contains("E") & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(has_exponent, float_text(value.try_cast("double"))).otherwise(text)
 
 
 def payload_values(payload: Column) -> Column:

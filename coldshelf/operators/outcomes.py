@@ -3,6 +3,8 @@
 Results may be delivered more than once. Rows of one invocation are copies, and each is used once.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,15 @@ def with_document(results: DataFrame) -> DataFrame:
     """Add ``document``, the body read by its schema; null unless the body is one complete JSON object.
 
     Spark's parser stops after the first value and would accept anything behind it, so the body is read
-    inside a wrapper whose last field is only reached if all before it was well-formed.
+    as the first element of an array. The second is a mark that no body can guess, and is only reached if all
+    before it was well-formed.
     """
-    wrapped = F.concat(F.lit('{"documents":['), F.col("body"), F.lit('],"complete":true}'))
-    schema = f"documents ARRAY<STRUCT<{DOCUMENT_SCHEMA}>>, complete BOOLEAN"
+    mark = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"reason":"{mark}"}}]'))
+    schema = f"ARRAY<STRUCT<{DOCUMENT_SCHEMA}>>"
     parsed = results.withColumn("document", once(F.from_json(wrapped, schema, _STRICT_JSON)))
-    single = F.col("document.complete") & (F.size("document.documents") == 1)
-    return parsed.withColumn("document", once(F.when(single, F.get("document.documents", 0))))
+    single = F.get("document", 1)["reason"] == mark
+    return parsed.withColumn("document", once(F.when(single, F.get("document", 0))))
 
 
 def was_executed() -> Column:
@@ -40,8 +44,8 @@ def was_executed() -> Column:
 
 
 def documents(results: DataFrame) -> DataFrame:
-    """One row per invocation, with its ``document``."""
-    return with_document(results.distinct())
+    """One row per invocation, with its ``document`` in place of the body, which is not shuffled."""
+    return with_document(results).drop("body").dropDuplicates(["invocation"])
 
 
 def executed_documents(results: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from coldshelf.functions.payloads import (
     payload_field_names,
     payload_row,
     payload_values,
+    value_text,
 )
 from coldshelf.operators.windows import SLAB, with_row_number, with_slabs
 from coldshelf.session import parallelism
@@ -123,7 +124,7 @@ def payload_fields(staged: DataFrame) -> DataFrame:
         F.col("id").alias("staging_id"),
         "column_name",
         json_type(F.col("value")).alias("json_type"),
-        F.coalesce(F.col("value").cast("string"), F.lit("")).alias("cell"),
+        F.coalesce(value_text(F.col("value")), F.lit("")).alias("cell"),
     )
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from coldshelf.functions.cells import is_rounded
 from coldshelf.functions.columns import column
 from coldshelf.functions.payloads import KEY_FIELD
 from coldshelf.operators.archive_store import file_checks, is_sound, newest_records, rejects, typed_cells
@@ -24,17 +25,22 @@ def compact(
 ) -> None:
     """Rewrite one table's archives as a history table stored by month, with the newest record of each key.
 
-    ``fields`` become typed columns. Every other cell, and every cell that does not fit its column's type, is
-    kept as text in ``other_cells``, so the table holds everything that the chosen records did.
+    ``fields`` become typed columns. Every other cell, and every cell that its column's type cannot hold
+    exactly, is kept as text in ``other_cells``, so the table holds everything that the chosen records did.
     """
     set_aside.replace(rejects(files))
     cells = F.map_from_arrays("header", "cells").alias("other_cells")
     rows = newest_records(files).select(F.col(SOURCE_KEY).alias(KEY_FIELD), *typed_cells(fields), "file_id", cells)
     typed_names = [KEY_FIELD, *(field.name for field in fields)]
-    null_names = F.array_compact(F.array(*(F.when(column(name).isNull(), name) for name in typed_names)))
+
+    def if_inexact(field: StructField) -> Column:
+        text, value = F.try_element_at("other_cells", F.lit(field.name)), column(field.name)
+        return F.when(value.isNull() | is_rounded(text, value, field.dataType), field.name)
+
+    inexact = F.array_compact(F.array(*map(if_inexact, fields)))
     uncovered = F.map_filter(
         "other_cells",
-        lambda name, text: ~name.isin(typed_names) | ((text != "") & F.array_contains("null_names", name)),
+        lambda name, text: ~name.isin(typed_names) | ((text != "") & F.array_contains("inexact", name)),
     )
-    compacted = rows.withColumn("null_names", null_names).withColumn("other_cells", uncovered).drop("null_names")
+    compacted = rows.withColumn("inexact", inexact).withColumn("other_cells", uncovered).drop("inexact")
     history.replace(compacted, by_month_of=time_col)

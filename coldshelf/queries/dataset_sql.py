@@ -74,7 +74,8 @@ def as_key(text: str) -> str:
 
 def as_time(text: str) -> str:
     """ISO 8601 text with an offset as an instant."""
-    return parsed(text, _ISO_TIME, "TIMESTAMPTZ")
+    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, left({text}, 16) || ':00' || substr({text}, 17))"
+    return parsed(with_seconds, _ISO_TIME, "TIMESTAMPTZ")
 
 
 def as_date(text: str) -> str:

@@ -37,6 +37,13 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The sample with nulls, repeated rows and repeated keys, where the test data has it."""
+    path = Path(os.environ["TEST_DATA_DIR"]) / "odd"
+    return str(path) if path.exists() else pytest.skip("there is no folder of odd tables")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
@@ -47,7 +54,7 @@ def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False)
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="session", params=["sample", "odd", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
