@@ -7,7 +7,7 @@ from coldshelf.operators.archive_store import keyed_records
 from coldshelf.operators.components import smallest_connected
 from coldshelf.operators.reconcile import with_membership
 from coldshelf.operators.staged import SOURCE_KEY, run_keys
-from coldshelf.operators.windows import latest_per_key, with_group_value
+from coldshelf.operators.windows import latest_per_key, salted_join, with_group_value
 from coldshelf.sources.scratch import materialize
 
 
@@ -26,9 +26,8 @@ def files_of_runs(staged: DataFrame, files: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) - length + 1)))
         .select(name.substr(F.col("start"), length).alias("run_id"), "file_id")
     )
-    # Pieces such as a table's name are in every file name. Against a stored side, the join is either
-    # broadcast by its known size or split by adaptive execution where it is skewed.
-    return pieces.join(materialize(runs, "runs"), "run_id", "left_semi").distinct()
+    # Pieces such as a table's name are in every file name.
+    return salted_join(pieces, runs, ["run_id"], F.col("file_id")).distinct()
 
 
 def triage(staged: DataFrame, live_keys: DataFrame, files: DataFrame) -> DataFrame:

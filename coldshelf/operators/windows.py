@@ -6,7 +6,9 @@ once for the aggregates, which need few columns. Grouping columns must not be nu
 """
 
 import bisect
+import functools
 import itertools
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,6 +57,14 @@ def cuts_passed(value: Column, cuts: Sequence[str]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def in_range_of(rows: DataFrame, *names: str) -> Column:
+    """Whether each named column lies between its extremes in ``rows``, as constants that a scan can skip files by."""
+    types = [rows.schema[name].dataType for name in names]
+    extremes = (sql_literal(end(name), kind) for name, kind in zip(names, types, strict=True) for end in (F.min, F.max))
+    bounds = zip(names, itertools.batched(map(F.expr, rows.agg(*extremes).first()), 2), strict=True)
+    return functools.reduce(operator.and_, (F.col(name).between(*ends) for name, ends in bounds))
+
+
 def constants(numbers: Sequence[int]) -> Column:
     """A constant array of BIGINT, built in one call however long it is."""
     return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")

@@ -19,6 +19,7 @@ from coldshelf.operators.expiry import (
 )
 from coldshelf.operators.reconcile import delete_counts
 from coldshelf.operators.staged import SOURCE_KEY, with_source_key, without_repeats
+from coldshelf.operators.windows import in_range_of
 from coldshelf.sources.scratch import materialize, summary_frame, temporary
 from coldshelf.sources.staging import StagingTable
 from coldshelf.sources.table import StoredTable, Version, expect_rows
@@ -55,7 +56,8 @@ def stage_expired(
     pending = expiry.expired(rows)
     if staging.may_hold(run_id):
         # Keys are matched first, so that whole rows only enter a join if some are staged already.
-        staged = staging.read_run(run_id).select(SOURCE_KEY).distinct()
+        nearby = in_range_of(expiry.keys(pending), SOURCE_KEY)
+        staged = staging.read_run(run_id).where(nearby).select(SOURCE_KEY).distinct()
         already = staged.join(expiry.keys(pending), SOURCE_KEY, "left_semi")
         if not already.isEmpty():
             pending = expiry.with_keys_not_in(pending, materialize(already, "staged-keys"))

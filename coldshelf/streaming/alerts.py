@@ -16,8 +16,8 @@ _NOTICE_SCHEMA = (
 class FailureAlerts(StreamJob):
     """Appends alerts, and in a folder beside them the unreadable bodies, through an exactly-once file sink.
 
-    Copies of a document may arrive any time apart, so what has been raised is remembered for good. Only
-    failures reach that state, not the far more numerous successes.
+    Copies of a document may arrive any time apart, so what has been raised is remembered for good, in
+    RocksDB. Only failures reach that state, not the far more numerous successes.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

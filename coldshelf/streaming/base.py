@@ -1,17 +1,22 @@
 """What the streaming jobs share: their source, how they are started, and their stored state."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from coldshelf.session import scoped_setting
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.table import StoredTable
 
 MAX_UNMERGED_DELIVERIES = 16
 
+# Spark's own state would otherwise live on the executors' heaps, and some of it is kept for good.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_inbox(inbox: Folder, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream with a declared schema."""
@@ -41,7 +46,8 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         checkpoint = self.root / "checkpoint"
-        return self.writer(stream).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+        with scoped_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
+            return self.writer(stream).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
 class UpsertTable:
@@ -49,15 +55,21 @@ class UpsertTable:
 
     ``merge`` reduces any rows to one per key, and must not care in which order or groups it gets them. That
     lets an upsert write just the keys it touches, to be merged with their earlier rows on reading. The whole
-    state is only rewritten once ``max_unmerged`` upserts have piled up.
+    state is only rewritten once ``max_unmerged`` upserts have piled up, and is then ``sorted_by`` the given columns
+    so that a lookup can skip most of it.
     """
 
     def __init__(
-        self, root: Folder, merge: Callable[[DataFrame], DataFrame], max_unmerged: int = MAX_UNMERGED_DELIVERIES
+        self,
+        root: Folder,
+        merge: Callable[[DataFrame], DataFrame],
+        max_unmerged: int = MAX_UNMERGED_DELIVERIES,
+        sorted_by: Sequence[str] = (),
     ):
         self.table = StoredTable(root)
         self.merge = merge
         self.max_unmerged = max_unmerged
+        self.sorted_by = sorted_by
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether a micro-batch is part of the state, as it may be when Spark replays it after a stop."""
@@ -71,7 +83,8 @@ class UpsertTable:
         if len(base.folders) < self.max_unmerged:
             self.table.append(self.merge(rows), base=base, note=note)
         else:
-            self.table.replace(self.merge(rows.unionByName(self.table.read(base))), base=base, note=note)
+            merged = self.merge(rows.unionByName(self.table.read(base)))
+            self.table.replace(merged.orderBy(*self.sorted_by) if self.sorted_by else merged, base=base, note=note)
             self.table.prune()
 
     def read(self) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coldshelf.functions.dates import interval_start
+from coldshelf.functions.fingerprints import row_hash
 from coldshelf.operators.expiry import Expiry
 from coldshelf.operators.staged import SOURCE_KEY, with_source_key
+from coldshelf.operators.windows import in_range_of, latest_per_key
 from coldshelf.plans.staging_jobs import stage_expired
 from coldshelf.sources.folders import Folder
+from coldshelf.sources.scratch import temporary
 from coldshelf.sources.staging import StagingTable
 from coldshelf.streaming.base import StreamJob, UpsertTable
 
@@ -34,8 +37,15 @@ class ContinuousStaging(StreamJob):
         return self.expiry.expired(stream).writeStream.foreachBatch(self.process)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        """Stage one micro-batch. A replay finds its keys staged, so needs no record of ``batch_id``."""
-        stage_expired(rows, self.staging, self.expiry, self.run_id, self.staged_at)
+        """Stage one micro-batch. A replay finds its keys staged, so needs no record of ``batch_id``.
+
+        Of rows that share a key, one is staged. Rows without a key are only merged if they are alike throughout.
+        """
+        key, content = self.expiry.key_value(), row_hash(rows.schema)
+        marked = rows.withColumns({"_key": key, "_content": content, "_keyless": F.when(key.isNull(), content)})
+        with temporary(latest_per_key(marked, ["_key", "_keyless"], ["_content"]), "delivery") as distinct:
+            delivered = distinct.drop("_key", "_content", "_keyless")
+            stage_expired(delivered, self.staging, self.expiry, self.run_id, self.staged_at)
 
 
 class RunawayWatch(StreamJob):
@@ -44,7 +54,7 @@ class RunawayWatch(StreamJob):
     def __init__(self, root: Folder, interval_seconds: int = INTERVAL_SECONDS):
         super().__init__(root)
         self.interval_seconds = interval_seconds
-        self.first_seen = UpsertTable(root / "first_seen", _earliest_interval)
+        self.first_seen = UpsertTable(root / "first_seen", _earliest_interval, sorted_by=_RUN_KEY)
         self.counts = UpsertTable(root / "counts", _summed_counts)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -75,7 +85,8 @@ class RunawayWatch(StreamJob):
         """+1 for the interval in which a key is now known to have come first, -1 for the one it leaves."""
         if not self.first_seen.table.exists():
             return earliest.select(*_RUN_INTERVAL, F.lit(1).alias("new_keys"))
-        known = _earliest_interval(self.first_seen.table.read().join(earliest, _RUN_KEY, "left_semi"))
+        nearby = self.first_seen.table.read().where(in_range_of(earliest, *_RUN_KEY))
+        known = _earliest_interval(nearby.join(earliest, _RUN_KEY, "left_semi"))
         before = F.col("known_start")
         improved = earliest.join(known.withColumnRenamed("interval_start", "known_start"), _RUN_KEY, "left").where(
             before.isNull() | (F.col("interval_start") < before)

@@ -6,11 +6,14 @@ import pytest
 
 from coldshelf.operators.archive_store import keyed_records
 from coldshelf.operators.expiry import key_safety
+from coldshelf.operators.leftovers import files_of_runs
 from coldshelf.operators.outcomes import table_outcomes
 from coldshelf.operators.reconcile import delete_counts
+from coldshelf.operators.windows import in_range_of
 from coldshelf.plans.archive_run import Phase
 from coldshelf.queries import archive_store, ledger, payloads, previews, selection, staging, triggers
-from coldshelf.queries.dataset import ARCHIVE_FILES, EXPIRY, RUN_RESULTS, TRANSACTIONS, load
+from coldshelf.queries.dataset import ARCHIVE_FILES, EXPIRY, RUN_RESULTS, TRANSACTIONS, TRANSACTIONS_STAGING, load
+from coldshelf.session import scoped_setting
 from coldshelf.sources import table as table_module
 from tests.small_table import new_run
 from tests.support import physical_plan
@@ -49,6 +52,20 @@ def test_delete_does_not_shuffle_the_table(warehouse, monkeypatch):
     assert "Exchange" not in plans[0]
 
 
+def test_lookup_among_staged_keys_skips_files_outside_its_range(warehouse):
+    run = new_run(warehouse)
+    run.advance(until=Phase.STAGE)
+    nearby = in_range_of(warehouse.spark.range(3, 8).toDF("source_id"), "source_id")
+    with scoped_setting(warehouse.spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = physical_plan(run.staged().where(nearby))
+    assert "GreaterThanOrEqual(source_id,3), LessThanOrEqual(source_id,7)" in plan
+
+
+def test_pieces_of_file_names_are_joined_under_a_salt(spark, sample_dir):
+    staged, files = (load(spark, sample_dir, name) for name in (TRANSACTIONS_STAGING, ARCHIVE_FILES))
+    assert re.search(r"Join \[run_id#\d+, _salt#", physical_plan(files_of_runs(staged, files)))
+
+
 def test_documents_payloads_and_files_are_parsed_once(spark, sample_dir):
     assert physical_plan(table_outcomes(load(spark, sample_dir, RUN_RESULTS))).count("from_json(") == 1
     assert physical_plan(selection.anti_join_survivors(spark, sample_dir)).count("get_json_object(") == 1

@@ -1,6 +1,7 @@
 """The streaming jobs under late, repeated and replayed deliveries."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -47,6 +48,12 @@ def test_each_expired_row_is_staged_once(folder, monkeypatch):
     assert values(staging.read(), "source_id") == EXPIRED_KEYS
 
 
+def test_rows_repeated_within_a_delivery_are_staged_once(folder):
+    staging, keyless = StagingTable(folder / "staging"), [(None, OLD, "one"), (None, OLD, "another")]
+    deliver(ContinuousStaging(folder, staging, EXPIRY, "run", RUN_TIME), SCHEMA, [*ROWS, *keyless] * 2 + [(4, OLD, "")])
+    assert values(staging.read(), "source_id") == [None, None, *EXPIRED_KEYS]
+
+
 def test_late_change_neither_overwrites_nor_revives(folder, monkeypatch):
     schema = f"change_id BIGINT, changed_at TIMESTAMP, op STRING, {SCHEMA}"
     job = ChangeTracker(folder, EXPIRY)
@@ -83,6 +90,7 @@ def test_document_delivered_twice_alerts_once(folder):
     deliver(job, SCHEMAS[RUN_RESULTS], [*first, ("c", 2, OLD, failed)])
     assert tuples(job.alerts()) == [("a", 2, 1, RUN_TIME, "t", "no room"), ("c", 2, 2, OLD, "t", "no room")]
     assert values(job.unreadable(), "invocation") == ["b"]
+    assert "RocksDB" in Path(folder.path, "checkpoint", "offsets", "0").read_text()
 
 
 def test_upserts_are_merged_once_they_pile_up(spark, folder):
