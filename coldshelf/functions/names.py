@@ -1,5 +1,6 @@
 """Archive names: ``<table>_archive_until_<cutoff month>_<run time in ms>_<run id>.csv``."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -12,6 +13,7 @@ _FORMAT = "%s_archive_until_%s_%s_%s.csv"
 UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 _PIECES = ("(.+)", r"(\d{4}-(?:0[1-9]|1[0-2]))", r"(\d{13})", f"({UUID})")
 _PATTERN = r"(?s)\A" + _FORMAT.replace(".", r"\.") % _PIECES + r"\z"
+_NAME = _FORMAT.replace(".", r"\.") % (*_PIECES[:-1], ".+")
 
 
 def archive_name_of(table: str, cutoff: datetime, as_of: datetime, run_id: str) -> str:
@@ -19,6 +21,12 @@ def archive_name_of(table: str, cutoff: datetime, as_of: datetime, run_id: str)
     return _FORMAT % (table, iso_string(cutoff)[:7], to_micros(as_of) // 1000, run_id)
 
 
+def table_named_in(name: str) -> str | None:
+    """The table that an archive's name says it is of; None if it was named in any other way."""
+    pieces = re.fullmatch(_NAME, name, re.DOTALL | re.ASCII)
+    return pieces and pieces[1]
+
+
 def archive_name(table: Column, cutoff: Column, as_of: Column, run_id: Column) -> Column:
     """:func:`archive_name_of` for a table of runs."""
     return F.format_string(_FORMAT, table, month_label(cutoff, "UTC"), F.unix_millis(as_of), run_id)

@@ -74,11 +74,14 @@ def newest_records(files: DataFrame) -> DataFrame:
     return latest_per_key(records, [SOURCE_KEY], RECORD_AGE)
 
 
+def typed_copies(files: DataFrame, fields: Sequence[StructField], key: str = KEY_FIELD) -> DataFrame:
+    """Each record that has a key, with its age and its typed ``row``."""
+    return keyed_records(files, key).select(SOURCE_KEY, *RECORD_AGE, F.struct(*typed_cells(fields)).alias("row"))
+
+
 def newest_rows(files: DataFrame, fields: Sequence[StructField], key: str = KEY_FIELD) -> DataFrame:
     """The newest record of each key as typed columns, which are all that is shuffled."""
-    row = F.struct(*typed_cells(fields)).alias("row")
-    records = keyed_records(files, key).select(SOURCE_KEY, *RECORD_AGE, row)
-    return latest_per_key(records, [SOURCE_KEY], RECORD_AGE).select(SOURCE_KEY, "row.*")
+    return latest_per_key(typed_copies(files, fields, key), [SOURCE_KEY], RECORD_AGE).select(SOURCE_KEY, "row.*")
 
 
 def rejects(files: DataFrame, key: str = KEY_FIELD) -> DataFrame:

@@ -84,14 +84,22 @@ def cutoff_audit(results: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> D
     return compared.withColumn("cutoff_ok", is_true(F.col("recorded_cutoff") == F.col("expected_cutoff")))
 
 
-def file_findings(results: DataFrame, files: DataFrame) -> DataFrame:
-    """Each file that a run claims to have written or that the store holds, and whether the two agree."""
-    claims = (
+def claimed_files(results: DataFrame) -> DataFrame:
+    """A row for each time that a run claims to have written an archive: its ``file_id``, ``folder`` and ``moved``."""
+    return (
         with_outcomes(executed_documents(results))
         .where(F.col("outcome.ok") & F.col("outcome.fileUrl").isNotNull())
-        .groupBy(F.substring_index("outcome.fileUrl", "/", -1).alias("file_id"))
-        .agg(F.count("*").alias("claims"), total("outcome.moved").alias("moved"))
+        .select(
+            F.substring_index("outcome.fileUrl", "/", -1).alias("file_id"),
+            F.col("outcome.folderUrl").alias("folder"),
+            "outcome.moved",
+        )
     )
+
+
+def file_findings(results: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file that a run claims to have written or that the store holds, and whether the two agree."""
+    claims = claimed_files(results).groupBy("file_id").agg(F.count("*").alias("claims"), total("moved").alias("moved"))
     stored = record_counts(files).withColumn("stored", F.lit(True))
     records, moved = F.col("records"), F.col("moved")
     finding = (

@@ -1,6 +1,6 @@
 """Getting rows back: out of staging into an archive or the source, and out of archives into the source."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,17 +10,23 @@ from pyspark.sql.types import StructField, StructType
 
 from coldshelf.errors import VerificationError
 from coldshelf.functions.cells import read_value
-from coldshelf.functions.columns import column
+from coldshelf.functions.columns import column, is_true
 from coldshelf.functions.dates import instant
+from coldshelf.functions.names import archive_name_pieces, table_named_in
 from coldshelf.functions.payloads import KEY_FIELD, payload_cells
-from coldshelf.operators.archive_store import keyed_records, newest_rows, rejects
+from coldshelf.operators.archive_store import RECORD_AGE, keyed_records, rejects, typed_copies
+from coldshelf.operators.ledger_audits import claimed_files
 from coldshelf.operators.leftovers import last_copies_missing_from
 from coldshelf.operators.staged import SOURCE_KEY
+from coldshelf.operators.windows import latest_per_key
 from coldshelf.plans.exports import export_payloads
-from coldshelf.sources.csv_archive import CsvArchive
-from coldshelf.sources.folders import RunFolder
+from coldshelf.sources.csv_archive import CsvArchive, archives_in, checksums, read_archives
+from coldshelf.sources.folders import Folder, RunFolder
+from coldshelf.sources.policies import Policy
 from coldshelf.sources.scratch import materialize
+from coldshelf.sources.store_files import read_store
 from coldshelf.sources.table import StoredTable
+from coldshelf.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -66,17 +72,56 @@ def roll_back(source: StoredTable, staged: DataFrame, key: str) -> DataFrame:
 
 
 def restore(
-    source: StoredTable, files: DataFrame, key: str, time_col: str, since: datetime | None, set_aside: StoredTable
+    source: StoredTable,
+    files: DataFrame,
+    key: str,
+    time_col: str,
+    since: datetime | None,
+    set_aside: StoredTable,
+    archives: Sequence[CsvArchive] = (),
 ) -> DataFrame:
-    """Insert the archived rows that the source lacks, all or those dated from ``since`` on, and return them."""
+    """Insert the archived rows that the source lacks, all or those dated from ``since`` on, and return them.
+
+    The rows come from uploaded ``files`` and from the job's own ``archives``, and the newest copy of each counts.
+    If any of those archives does not match its stored checksum, nothing is inserted.
+    """
+    compared = checksums(source.spark, archives)
+    if archives and (failed := compared.where(~is_true(F.col("stored") == F.col("actual"))).collect()):
+        problems = (f"{row.file_id} is {'damaged' if row.stored else 'unverified'}" for row in failed)
+        raise VerificationError("; ".join(sorted(problems)))
     set_aside.replace(rejects(files, key))
     base = source.current()
     live = source.read(base)
-    archived = newest_rows(files, [field for field in live.schema if field.name != key], key)
+    run_time = archive_name_pieces(F.col("file_id"))["named_at"]
+    own = read_archives(source.spark, archives, live.schema).withColumn("uploaded_at", run_time)
+    copies = typed_copies(files, live.schema, key).unionByName(own, allowMissingColumns=True)
+    keyed = copies.withColumn(SOURCE_KEY, F.col("row")[key]).where(F.col(SOURCE_KEY).isNotNull())
+    newest = latest_per_key(keyed, [SOURCE_KEY], RECORD_AGE)
     if since:
-        archived = archived.where(column(time_col) >= instant(since, like=live.schema[time_col].dataType))
-    missing = archived.join(live.select(column(key).alias(SOURCE_KEY)), SOURCE_KEY, "left_anti")
-    return source.append(_as_source_rows(missing, live.schema, key, lambda field: column(field.name)), base=base)
+        newest = newest.where(F.col("row")[time_col] >= instant(since, like=live.schema[time_col].dataType))
+    missing = newest.join(live.select(column(key).alias(SOURCE_KEY)), SOURCE_KEY, "left_anti")
+    return source.append(missing.select("row.*"), base=base)
+
+
+def restore_table(
+    warehouse: Warehouse, policy: Policy, since: datetime | None = None, destination: Folder | None = None
+) -> DataFrame:
+    """:func:`restore` a table from the archives named for it, in its destination or in a copy of that.
+
+    It is also refused if the ledger claims an archive of the table that is not there. What cannot be read of
+    uploaded files is set aside in the table ``<name>_rejects``.
+    """
+    name, home = policy.table_name, warehouse.destination(policy.destination)
+    destination = destination or home
+    archives = [archive for archive in archives_in(destination) if table_named_in(archive.name) == name]
+    claims = claimed_files(warehouse.ledger.read()).where(F.col("folder") == home.path)
+    of_table = claims.where(archive_name_pieces(F.col("file_id"))["table_name"] == name)
+    if lost := of_table.where(~F.col("file_id").isin([archive.name for archive in archives])).first():
+        raise VerificationError(f"{lost.file_id} is missing")
+    uploads = read_store(destination, with_parts=False)
+    uploads = uploads.where(archive_name_pieces(uploads.file_name)["table_name"] == name)
+    set_aside = warehouse.table(f"{name}_rejects")
+    return restore(warehouse.table(name), uploads, policy.key_col, policy.time_col, since, set_aside, archives)
 
 
 def _as_source_rows(

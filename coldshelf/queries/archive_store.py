@@ -1,13 +1,19 @@
 """The CSV files that past runs uploaded: catalogue, checks, audits and compaction."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.operators import archive_audits
+from coldshelf.operators.integrity import is_lost, upload_verdicts
+from coldshelf.operators.ledger_audits import claimed_files
 from coldshelf.operators.staged import SOURCE_KEY
 from coldshelf.plans.store_upkeep import compact, validate
 from coldshelf.queries.dataset import (
+    ARCHIVE_CHECKSUMS,
     ARCHIVE_FILES,
     EXPIRY,
+    RUN_RESULTS,
     TRANSACTIONS,
     fields_of,
     kept_as_table,
@@ -18,6 +24,8 @@ from coldshelf.queries.dataset import (
 )
 from coldshelf.sources.table import MONTH
 
+log = logging.getLogger(__name__)
+
 
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a catalogue of the files, from their names alone."""
@@ -32,6 +40,15 @@ def archive_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.read()
 
 
+def archive_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash every file again, and store and return whether it is intact, damaged, unverified or missing."""
+    results, noted, files = (load(spark, data_dir, name) for name in (RUN_RESULTS, ARCHIVE_CHECKSUMS, ARCHIVE_FILES))
+    verdicts = kept_as_table(upload_verdicts(claimed_files(results), noted, files), "archive_verdicts")
+    if lost := verdicts.where(is_lost()).count():
+        log.error("the recheck FAILED: %d archives are missing or damaged", lost)
+    return verdicts.withColumnsRenamed({"stored": "stored_sha256", "actual": "actual_sha256"})
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the transactions' archives as one typed, duplicate-free table stored by month, and return it."""
     warehouse = working_copy(spark, data_dir)

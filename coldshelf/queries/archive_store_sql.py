@@ -2,6 +2,7 @@
 
 from coldshelf.queries.dataset_sql import (
     ARCHIVE_CONTENTS,
+    LEDGER_CONTENTS,
     as_key,
     as_number,
     as_time,
@@ -111,3 +112,21 @@ SELECT {month_label("created_at")} AS data_month, count(*) FILTER (WHERE live) A
     count(*) FILTER (WHERE NOT live) AS archived_rows, {money("amount")} AS total_amount
 FROM history GROUP BY data_month
 """
+
+ARCHIVE_RECHECK = f"""
+WITH {LEDGER_CONTENTS},
+claims AS (
+    SELECT DISTINCT string_split(file_url, '/')[-1] AS file_id, true AS is_claimed
+    FROM outcomes WHERE executed AND ok AND file_url IS NOT NULL
+),
+noted AS (
+    SELECT file_id, lower(sha256) AS stored_sha256 FROM archive_checksums
+    WHERE regexp_full_match(sha256, '[0-9a-fA-F]{{64}}')
+    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY recorded_at DESC, checksum_id DESC) = 1
+)
+SELECT file_id,
+    CASE WHEN folder IS NULL THEN 'missing' WHEN stored_sha256 IS NULL THEN 'unverified'
+        WHEN stored_sha256 = sha256(csv_text) THEN 'intact' ELSE 'damaged' END AS verdict,
+    coalesce(is_claimed, false) AS claimed, stored_sha256, sha256(csv_text) AS actual_sha256
+FROM archive_files FULL JOIN noted USING (file_id) FULL JOIN claims USING (file_id)
+"""

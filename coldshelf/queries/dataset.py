@@ -23,6 +23,8 @@ ARCHIVE_FILES = "archive_files"
 RUN_RESULTS = "run_results"
 RUN_REQUESTS = "run_requests"
 POLICIES = "retention_policies"
+LEGAL_HOLDS = "legal_holds"
+ARCHIVE_CHECKSUMS = "archive_checksums"
 
 SOURCE_TABLES = (TRANSACTIONS, REQUESTS, CHANGES)
 STAGING_OF = {TRANSACTIONS: TRANSACTIONS_STAGING, REQUESTS: REQUESTS_STAGING}
@@ -45,6 +47,8 @@ SCHEMAS = {
     RUN_RESULTS: "invocation STRING, site_id BIGINT, recorded_at TIMESTAMP, body STRING",
     RUN_REQUESTS: "request_id BIGINT, as_of TIMESTAMP, default_months STRING, test_days STRING, force_run STRING",
     POLICIES: POLICY_SCHEMA,
+    LEGAL_HOLDS: "hold_id BIGINT, account_id BIGINT, held_from TIMESTAMP, held_until TIMESTAMP, reason STRING",
+    ARCHIVE_CHECKSUMS: "checksum_id BIGINT, file_id STRING, recorded_at TIMESTAMP, sha256 STRING",
 }
 
 # The run of 1 October 2025, local time, and the cutoff that keeping six months gives it.

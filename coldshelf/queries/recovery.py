@@ -9,7 +9,7 @@ from coldshelf.functions.names import archive_name_of
 from coldshelf.operators.leftovers import run_groups, triage
 from coldshelf.operators.reconcile import column_differences
 from coldshelf.operators.staged import SOURCE_KEY, with_source_key
-from coldshelf.plans.recovery import rescue_stranded, restore, roll_back
+from coldshelf.plans.recovery import rescue_stranded, restore, restore_table, roll_back
 from coldshelf.queries.dataset import (
     CUTOFF,
     REQUESTS,
@@ -18,6 +18,7 @@ from coldshelf.queries.dataset import (
     RUN_TIME,
     TRANSACTIONS,
     TRANSACTIONS_STAGING,
+    default_policy,
     destination_of,
     fields_of,
     load,
@@ -28,7 +29,6 @@ from coldshelf.queries.dataset import (
     working_copy,
 )
 from coldshelf.sources.folders import RunFolder
-from coldshelf.sources.store_files import read_store
 
 # The run's cutoff once the period is lengthened to 18 months.
 _LENGTHENED_CUTOFF = datetime(2024, 4, 1, 17, 30, tzinfo=UTC)
@@ -86,7 +86,7 @@ def restore_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     run = monthly_run(warehouse, TRANSACTIONS)
     before = run.source.read()
     run.advance()
-    restore(run.source, read_store(run.destination), "id", "created_at", None, warehouse.table("rejects"))
+    restore_table(warehouse, default_policy(TRANSACTIONS))
     return column_differences(before, run.source.read(), "id")
 
 

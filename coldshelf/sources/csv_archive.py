@@ -1,12 +1,14 @@
 """CSV archives: a folder of UTF-8 parts that each start with the header and, in name order, keep record order."""
 
+import functools
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,6 +23,7 @@ from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.scratch import summary_frame
 
 FILE = "file_path"
+ARCHIVE = "file_id"
 
 # Spark's defaults would escape with a backslash, trim padding, write "" for empty text and drop quoted NULs.
 _DIALECT = {
@@ -57,6 +60,7 @@ class CsvArchive:
     def __init__(self, folder: RunFolder):
         self.folder = folder
         self.path = folder.path
+        self.name = folder.path.rpartition("/")[2]
 
     def write(
         self, records: Records, records_per_file: int | None = RECORDS_PER_FILE, folders_by: str | None = None
@@ -122,7 +126,7 @@ class CsvArchive:
         header = receipt["header"]
         positions = Records.positions(header)
         names = positions if _differ_only_in_case(header) else header
-        rows = self._reader(len(header)).schema(_text_schema(names)).csv(self.path, header=True)
+        rows = _reader(self.folder.spark, names).csv(self.path, header=True)
         file_path = rows.metadataColumn("_metadata")["file_path"]
         return Records(header, rows.select(*map(column, names), file_path).toDF(*positions, FILE))
 
@@ -151,19 +155,49 @@ class CsvArchive:
 
     def _checksum(self, header: Sequence[str]) -> Checksum:
         """Headers are read as records and then taken off, so a file with a wrong header does not add up."""
-        lines = self._reader(len(header)).schema(_text_schema(Records.positions(header))).csv(self.path)
+        lines = _reader(self.folder.spark, Records.positions(header)).csv(self.path)
         files, found = len(lines.inputFiles()), Checksum.of(Records(header, lines).hashes())
         (header_hash,) = self.folder.spark.sql("VALUES (1)").select(cells_hash(map(F.lit, header))).first()
         return Checksum(found.records - files, found.digest - files * header_hash)
 
-    def _reader(self, columns: int) -> DataFrameReader:
-        return self.folder.spark.read.options(**_DIALECT, **_WHOLE_FILES, maxColumns=max(2 * columns, 512))
-
 
 def archives_in(destination: Folder) -> list[CsvArchive]:
-    """The archives that have passed verification in a destination, for reading only."""
-    archives = (CsvArchive(RunFolder(destination, unquote(name), run_id="")) for name in destination.names())
-    return [archive for archive in archives if archive.verified_records() is not None]
+    """The folders of parts in a destination, verified or not, for reading only."""
+    folders = (RunFolder(destination, unquote(name), run_id="") for name in destination.names())
+    return [CsvArchive(folder) for folder in folders if folder.path.endswith(".csv") and folder.is_folder()]
+
+
+def checksums(spark: SparkSession, archives: Sequence[CsvArchive]) -> DataFrame:
+    """For each archive's name, its ``stored`` checksum and the ``actual`` one; both null if it was never verified.
+
+    All archives are read in one job, record by record. A file that cannot be read counts as lacking its records.
+    """
+    receipts = {archive: archive.folder.read_note(_RECEIPT) for archive in archives}
+    noted = [(archive.name, note and f"{note['records']}:{note['digest']}") for archive, note in receipts.items()]
+    terms = [summary_frame(spark, [], f"{ARCHIVE} STRING, weight BIGINT, hash BIGINT")]
+    for header, alike in _by_header(archives).items():
+        reader = _reader(spark, Records.positions(header)).options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        lines = Records(header, reader.csv([archive.path for archive in alike]))
+        files = summary_frame(spark, [(path,) for path in lines.rows.inputFiles()], f"{FILE} STRING")
+        terms += [
+            lines.rows.select(_archive_of(F.col(f"_metadata.{FILE}")), F.lit(1), cells_hash(lines.cells())),
+            files.select(_archive_of(F.col(FILE)), F.lit(-1), cells_hash(map(F.lit, header))),
+        ]
+    digest = F.sum(F.col("weight").cast("decimal(1,0)") * F.col("hash").cast("decimal(19,0)"))
+    actual = F.concat_ws(":", F.sum("weight"), digest).alias("actual")
+    found = functools.reduce(DataFrame.union, terms).groupBy(ARCHIVE).agg(actual)
+    return summary_frame(spark, noted, f"{ARCHIVE} STRING, stored STRING").join(found, ARCHIVE, "left")
+
+
+def read_archives(spark: SparkSession, archives: Sequence[CsvArchive], schema: StructType) -> DataFrame:
+    """Each record of the verified archives as a typed ``row`` beside its archive's name. Headers may differ."""
+    parts = [spark.range(0).select(F.lit("").alias(ARCHIVE), F.lit(None).cast(schema.toNullable()).alias("row"))]
+    for header, alike in _by_header(archives).items():
+        lines = _reader(spark, Records.positions(header)).csv([archive.path for archive in alike], header=True)
+        cells = (read_cell(Records(header, lines).cell(field.name), field.dataType) for field in schema)
+        row = F.struct(*(cell.alias(name) for cell, name in zip(cells, schema.names, strict=True)))
+        parts.append(lines.select(_archive_of(F.col(f"_metadata.{FILE}")), row))
+    return functools.reduce(DataFrame.union, parts)
 
 
 def read_destination(destination: Folder, schema: StructType) -> DataFrame:
@@ -175,8 +209,22 @@ def read_destination(destination: Folder, schema: StructType) -> DataFrame:
     return cells.select(*(read_cell(column(field.name), field.dataType).alias(field.name) for field in schema))
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _by_header(archives: Sequence[CsvArchive]) -> dict[tuple[str, ...], list[CsvArchive]]:
+    groups = defaultdict(list)
+    for archive in archives:
+        if receipt := archive.folder.read_note(_RECEIPT):
+            groups[tuple(receipt["header"])].append(archive)
+    return groups
+
+
+def _archive_of(file_uri: Column) -> Column:
+    """The name of the innermost ``.csv`` folder above a file."""
+    return F.url_decode(F.replace(F.regexp_extract(file_uri, r".*/([^/]+\.csv)/", 1), F.lit("+"), F.lit("%2B")))
+
+
+def _reader(spark: SparkSession, names: Sequence[str]) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT, **_WHOLE_FILES, maxColumns=max(2 * len(names), 512))
+    return reader.schema(StructType([StructField(name, StringType()) for name in names]))
 
 
 def _verbatim(name: str) -> str:

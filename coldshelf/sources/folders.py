@@ -36,6 +36,11 @@ class Folder:
         system, path = self.resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether a folder, and not a file, is stored at this location."""
+        system, path = self.resolve()
+        return system.isDirectory(path)
+
     def qualified(self) -> "Folder":
         """The same location as a full URI, which does not depend on how its path was spelled."""
         system, path = self.resolve()

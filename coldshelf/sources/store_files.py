@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldshelf.functions.names import archive_name_pieces
 from coldshelf.sources.folders import Folder
 
 # A relative path as its folder and archive name. An archive is one CSV file, or a folder of part files.
 _ARCHIVE_PATH = r"(?s)\A(?:(.*?)/)??([^/]++)(?:/part-[^/]*\.csv)?\z"
 
 
-def read_store(root: Folder) -> DataFrame:
+def read_store(root: Folder, with_parts: bool = True) -> DataFrame:
     """One row per CSV file under ``root``, whoever wrote it. Each file is held whole by the task that reads it.
 
-    ``file_id`` is the path below ``root``. The parts of one archive share its name as ``file_name``.
+    A single file's ``file_id`` is its path below ``root``. The parts of an archive share its name, which is how the
+    ledger knows it; without ``with_parts`` they are not opened. ``uploaded_at`` is the run time in the name where
+    there is one, since copying a file changes its modification time.
     """
     reader = root.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    files = reader.load([root.path] if root.exists() else [])
     relative = F.substr("path", F.lit(len(root.qualified().path) + 2))
-    return reader.load([root.path] if root.exists() else []).select(
-        relative.alias("file_id"),
-        F.regexp_extract(relative, _ARCHIVE_PATH, 1).alias("folder"),
-        F.regexp_extract(relative, _ARCHIVE_PATH, 2).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
+    folder, name = (F.regexp_extract(relative, _ARCHIVE_PATH, group) for group in (1, 2))
+    is_part = F.col("_metadata.file_name").like("part-%.csv")
+    return (files if with_parts else files.where(~is_part)).select(
+        F.when(is_part, name).otherwise(relative).alias("file_id"),
+        folder.alias("folder"),
+        name.alias("file_name"),
+        F.coalesce(archive_name_pieces(name)["named_at"], "modificationTime").alias("uploaded_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

@@ -5,7 +5,6 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from coldshelf.errors import RetentionError
 from coldshelf.functions.periods import Boundary, Calendar
@@ -71,7 +70,7 @@ def test_restart_finishes_the_failed_table_and_counts_no_row_twice(spark, wareho
     assert RetentionJob(warehouse.reopened(), policies).run(Trigger(RUN_TIME)).ok
 
     assert tuples(run_statuses(warehouse.ledger.read()).select("status", "moved")) == [("FAILED", 3), ("SUCCESS", 3)]
-    archives = read_store(warehouse.root / "archives").withColumn("file_id", F.col("file_name"))
+    archives = read_store(warehouse.root / "archives")
     assert values(file_findings(warehouse.ledger.read(), archives), "finding") == ["match", "match"]
     assert values(cutoff_audit(warehouse.ledger.read()), "cutoff_ok") == [True, True]
 

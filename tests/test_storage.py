@@ -162,6 +162,6 @@ def test_store_is_read_from_single_files_and_from_folders_of_parts(folder):
         Path(folder.path, name).write_bytes("id\né\r\n".encode())
     assert tuples(read_store(folder).drop("uploaded_at")) == [
         ("cold/t/old rows.CSV", "cold/t", "old rows.CSV", "id\né\r\n"),
-        ("cold/t/run.csv/part-00000-x.csv", "cold/t", "run.csv", "id\né\r\n"),
+        ("run.csv", "cold/t", "run.csv", "id\né\r\n"),
         ("top.csv", "", "top.csv", "id\né\r\n"),
     ]
