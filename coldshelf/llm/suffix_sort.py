@@ -73,7 +73,8 @@ def _merge_sort(suffixes: HashedSuffixes, opens: np.ndarray) -> np.ndarray:
             low[searching[passed]] = middle[passed] + 1
             high[searching[~passed]] = middle[~passed]
         merged = np.full(len(order), -1)
-        merged[left + low - right_run[left]] = order[left]
+        # After a collision the places need not rise, and two entries would claim the same slot.
+        merged[left + np.maximum.accumulate(low) - right_run[left]] = order[left]
         merged[merged < 0] = np.delete(order, left)
         order, run = merged, 2 * run
     return order
