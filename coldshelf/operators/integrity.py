@@ -32,8 +32,8 @@ def verdicts(claims: DataFrame, noted: DataFrame, found: DataFrame) -> DataFrame
 
 def upload_verdicts(claims: DataFrame, checksums: DataFrame, files: DataFrame) -> DataFrame:
     """The :func:`verdicts` on a store of uploaded files, against the newest well-formed SHA-256 noted for each."""
-    newest = F.lower(F.max_by("sha256", F.struct("recorded_at", "checksum_id"))).alias("stored")
-    noted = checksums.where(matches(F.col("sha256"), "[0-9a-fA-F]{64}")).groupBy("file_id").agg(newest)
+    age = F.when(matches(F.col("sha256"), "[0-9a-fA-F]{64}"), F.struct("recorded_at", "checksum_id"))
+    noted = checksums.groupBy("file_id").agg(F.lower(F.max_by("sha256", age)).alias("stored"))
     return verdicts(claims, noted, files.withColumn("actual", F.sha2("csv_text", 256)))
 
 

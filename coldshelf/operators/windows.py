@@ -149,14 +149,16 @@ def with_group_value(
     return salted.join(totals, piece, "left").drop(SALT)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
-    """The inner join of ``rows``, where one key may be very frequent, with a ``table`` of few rows per key.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """The inner or left join of ``rows``, where one key may be very frequent, with a ``table`` of few rows per key.
 
     A row of the table is copied only to the salts that ask for it, so rare keys cost no replication.
     """
     salted, piece = with_salt(rows, spread_by), [*keys, SALT]
     wanted = salted.select(*piece).distinct().join(table, list(keys))
-    return salted.join(wanted, piece).drop(SALT)
+    return salted.join(wanted, piece, how).drop(SALT)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *extras: Column) -> DataFrame:

@@ -97,7 +97,7 @@ class ArchiveRun:
 
     ``single_file`` writes the archive through one task, so is for small runs. ``by_month`` stores the remaining
     rows by month, so that later runs rewrite only the month that their cutoff falls in. Rows whose key is in the one
-    column of ``held_keys`` stay in the table, however old they are.
+    column of ``held_keys`` stay in the table, however old they are, even if they were staged before their hold.
     """
 
     table_name: str
@@ -159,9 +159,14 @@ class ArchiveRun:
             self.staging.clear(self.run_id)
 
     def stage(self) -> bool:
-        """Copy the expired rows into staging; False if there are none. The source is not changed."""
+        """Copy the expired rows into staging; False if there are none. The source is not changed.
+
+        A restart that finds some of its staged rows held by now starts over without them.
+        """
         if self.staging.sealed_rows(self.run_id):
-            return True
+            if not self._has_staged_held_rows():
+                return True
+            self.abandon()
         version, live = self._source_version(), self.source.read()
         if self.held_keys is not None:
             live = self.expiry.with_keys_not_in(live, materialize(self.held_keys.toDF(SOURCE_KEY).distinct(), "holds"))
@@ -225,6 +230,8 @@ class ArchiveRun:
         exported = self.archive.verified_records()
         if exported is None:
             raise VerificationError(f"{self.archive.path} has not been verified")
+        if self._has_staged_held_rows():
+            raise ConflictError("rows have been put on hold since they were staged; restart the run to leave them out")
         counts = require_unchanged(self.staged(), live, self.expiry)
         if not counts.staged_rows == counts.distinct_keys == exported == counts.to_delete:
             raise ConflictError(
@@ -240,6 +247,11 @@ class ArchiveRun:
             raise ConflictError(f"run {self.run_id} is not between its staging and its delete")
         return rows
 
+    def _has_staged_held_rows(self) -> bool:
+        if self.held_keys is None:
+            return False
+        return not self.staged().join(self.held_keys.toDF(SOURCE_KEY).distinct(), SOURCE_KEY, "left_semi").isEmpty()
+
     def _source_version(self) -> int | None:
         return self.source.current().number
 

@@ -1,21 +1,26 @@
 """The job that a scheduler triggers: decide whether to run, archive each table by its policy, record the result."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coldshelf.errors import PolicyError, RetentionError
 from coldshelf.functions.dates import as_utc, from_micros, iso_string, to_micros
 from coldshelf.functions.periods import DEFAULT_CALENDAR, Calendar
 from coldshelf.operators.expiry import Expiry
+from coldshelf.operators.holds import ACCOUNT, keys_under_hold
 from coldshelf.operators.triggers import with_gate, with_period
 from coldshelf.plans.archive_run import ArchiveRun, Outcome
+from coldshelf.plans.database_run import DatabaseRun
+from coldshelf.sources.database import CatalogTable
 from coldshelf.sources.policies import PROBLEMS, Policy
 from coldshelf.sources.scratch import summary_frame
+from coldshelf.sources.table import StoredTable
 from coldshelf.sources.warehouse import Warehouse
 
 # The daily trigger: five minutes after local midnight.
@@ -82,7 +87,11 @@ class RunResult:
 
 @dataclass
 class RetentionJob:
-    """Retention for the tables of one warehouse, in the order of ``policies``."""
+    """Retention for the tables of one warehouse, in the order of ``policies``.
+
+    ``holds`` are legal holds, which keep the rows of their accounts in every table that has an ``account_id``.
+    ``held_keys`` keeps further rows, by table name.
+    """
 
     warehouse: Warehouse
     policies: Sequence[Policy]
@@ -90,6 +99,8 @@ class RetentionJob:
     site_id: int = 0
     single_file: bool = False
     by_month: bool = True
+    holds: DataFrame | None = None
+    held_keys: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def run(self, trigger: Trigger) -> RunResult:
         """Handle one trigger. One table's failure is recorded and does not affect the others.
@@ -151,22 +162,33 @@ class RetentionJob:
     def _prepare(self, policy: Policy, trigger: Trigger, cutoff: datetime | None) -> ArchiveRun:
         if problem := policy_problem(self.warehouse, policy):
             raise PolicyError(PROBLEMS[problem])
-        return ArchiveRun.in_warehouse(
-            self.warehouse,
-            policy.table_name,
-            Expiry(policy.key_col, policy.time_col, cutoff),
+        name, source = policy.table_name, _source(self.warehouse, policy)
+        expiry, rows = Expiry(policy.key_col, policy.time_col, cutoff), source.read()
+        run = partial(DatabaseRun, handover=self.warehouse.handover(name)) if policy.catalog_table else ArchiveRun
+        return run(
+            name,
+            source,
+            self.warehouse.staging(policy.staging or f"{name}_staging", expiry.key_field(rows)),
+            self.warehouse.destination(policy.destination),
+            expiry,
             trigger.as_of,
-            policy.destination,
-            policy.staging,
-            run_id=str(uuid.uuid5(trigger.id, repr((self.site_id, policy.table_name, iso_string(cutoff))))),
+            run_id=str(uuid.uuid5(trigger.id, repr((self.site_id, name, iso_string(cutoff))))),
             single_file=self.single_file,
             by_month=self.by_month,
+            held_keys=self._held(name, rows, expiry, trigger.as_of),
         )
 
+    def _held(self, name: str, rows: DataFrame, expiry: Expiry, as_of: datetime) -> DataFrame | None:
+        listed = self.held_keys.get(name)
+        if self.holds is None or ACCOUNT not in map(str.lower, rows.columns):
+            return listed
+        covered = keys_under_hold(rows, expiry, self.holds, as_of)
+        return covered if listed is None else covered.union(listed)
+
 
 def policy_problem(warehouse: Warehouse, policy: Policy) -> str | None:
     """What keeps a policy from being applied to its table in this warehouse, if anything."""
-    table = warehouse.table(policy.table_name)
+    table = _source(warehouse, policy)
     return policy.problem(table.read().schema if policy.destination and table.exists() else None)
 
 
@@ -174,3 +196,9 @@ def month_starts(first: date, last: date) -> list[date]:
     """The 1st of every month from that of ``first`` to that of ``last``."""
     months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     return [date(month // 12, month % 12 + 1, 1) for month in months]
+
+
+def _source(warehouse: Warehouse, policy: Policy) -> StoredTable | CatalogTable:
+    if policy.catalog_table:
+        return CatalogTable(warehouse.spark, policy.catalog_table)
+    return warehouse.table(policy.table_name)

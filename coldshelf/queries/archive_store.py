@@ -1,6 +1,7 @@
-"""The CSV files that past runs uploaded: catalogue, checks, audits and compaction."""
+"""The CSV files that past runs uploaded: catalogue, checks, audits, compaction and disposal."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,12 +9,15 @@ from coldshelf.operators import archive_audits
 from coldshelf.operators.integrity import is_lost, upload_verdicts
 from coldshelf.operators.ledger_audits import claimed_files
 from coldshelf.operators.staged import SOURCE_KEY
+from coldshelf.plans.disposal import dispose
 from coldshelf.plans.store_upkeep import compact, validate
 from coldshelf.queries.dataset import (
     ARCHIVE_CHECKSUMS,
     ARCHIVE_FILES,
     EXPIRY,
+    LEGAL_HOLDS,
     RUN_RESULTS,
+    RUN_TIME,
     TRANSACTIONS,
     fields_of,
     kept_as_table,
@@ -26,6 +30,10 @@ from coldshelf.sources.table import MONTH
 
 log = logging.getLogger(__name__)
 
+# The run's cutoff for the archives themselves, which are kept for 18 months.
+_DISPOSAL_CUTOFF = datetime(2024, 4, 1, 17, 30, tzinfo=UTC)
+_TIME_COLUMNS = [expiry.time_col for expiry in EXPIRY.values()]
+
 
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a catalogue of the files, from their names alone."""
@@ -58,6 +66,13 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_with_month().select("id", MONTH, *fields.names, "file_id")
 
 
+def archive_disposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispose of the files whose records are all over 18 months old and free of holds; show what became of each."""
+    warehouse, holds = working_copy(spark, data_dir, ARCHIVE_FILES), load(spark, data_dir, LEGAL_HOLDS)
+    store, disposed = warehouse.table(ARCHIVE_FILES), warehouse.table("disposed_files")
+    return dispose(store, disposed, _TIME_COLUMNS, _DISPOSAL_CUTOFF, holds, RUN_TIME)
+
+
 def archive_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were archived more than once or never deleted, and whether their copies agree."""
     files, compared = load_files_of(spark, data_dir, TRANSACTIONS), ["created_at", "kind", "amount", "memo"]
@@ -77,8 +92,7 @@ def archive_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return, for every account, the files that hold each stretch of its archived history."""
-    time_columns = [expiry.time_col for expiry in EXPIRY.values()]
-    index = archive_audits.owner_index(load(spark, data_dir, ARCHIVE_FILES), "account_id", time_columns)
+    index = archive_audits.owner_index(load(spark, data_dir, ARCHIVE_FILES), "account_id", _TIME_COLUMNS)
     return kept_as_table(index.withColumnRenamed("owner_records", "account_records"), "account_history")
 
 

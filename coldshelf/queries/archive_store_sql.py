@@ -2,6 +2,7 @@
 
 from coldshelf.queries.dataset_sql import (
     ARCHIVE_CONTENTS,
+    HOLDS_IN_FORCE,
     LEDGER_CONTENTS,
     as_key,
     as_number,
@@ -128,5 +129,24 @@ SELECT file_id,
     CASE WHEN folder IS NULL THEN 'missing' WHEN stored_sha256 IS NULL THEN 'unverified'
         WHEN stored_sha256 = sha256(csv_text) THEN 'intact' ELSE 'damaged' END AS verdict,
     coalesce(is_claimed, false) AS claimed, stored_sha256, sha256(csv_text) AS actual_sha256
-FROM archive_files FULL JOIN noted USING (file_id) FULL JOIN claims USING (file_id)
+FROM (SELECT file_id FROM archive_files UNION SELECT file_id FROM archive_checksums UNION SELECT file_id FROM claims)
+LEFT JOIN archive_files USING (file_id) LEFT JOIN noted USING (file_id) LEFT JOIN claims USING (file_id)
+"""
+
+ARCHIVE_DISPOSAL = f"""
+WITH {ARCHIVE_CONTENTS},
+judged AS (
+    SELECT file_id, {as_time("cells[if(map_contains(cells, 'created_at'), 'created_at', 'requested_at')]")} AS dated,
+        {as_key("cells['account_id']")} IN (SELECT account_id FROM {HOLDS_IN_FORCE}) AS held
+    FROM records
+),
+summed AS (
+    SELECT file_id, count(*) FILTER (WHERE held) AS held, bool_and(dated IS NOT NULL) AS known, max(dated) AS latest
+    FROM judged GROUP BY file_id
+)
+SELECT file_id,
+    CASE WHEN known IS NOT TRUE THEN 'unknown_age' WHEN latest >= TIMESTAMPTZ '2024-04-01 17:30:00+00' THEN 'not_due'
+        WHEN held > 0 THEN 'held' ELSE 'disposed' END AS action,
+    v.records, if(verdict = 'sound', coalesce(held, 0), NULL) AS held_records, latest AS newest
+FROM verdicts v LEFT JOIN summed USING (file_id)
 """

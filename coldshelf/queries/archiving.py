@@ -1,22 +1,27 @@
 """Whole archive runs, alone and in series, on working copies of the source tables."""
 
+import uuid
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import money_total
+from coldshelf.functions.columns import money_total, total
 from coldshelf.functions.dates import month_label
 from coldshelf.operators.expiry import labelled_union
+from coldshelf.operators.holds import with_holds
 from coldshelf.operators.records import with_nested_as_json
-from coldshelf.plans.archive_run import Phase
+from coldshelf.plans.archive_run import ArchiveRun, Phase
+from coldshelf.plans.database_run import DatabaseRun
 from coldshelf.plans.merges import merge_due, merge_into
 from coldshelf.plans.notifications import publish_reports
 from coldshelf.plans.retention_job import RetentionJob, Trigger, month_starts
 from coldshelf.queries.dataset import (
     CHANGES,
     EXPIRY,
+    LEGAL_HOLDS,
     REQUESTS,
     RUN_ID,
     RUN_TIME,
@@ -82,6 +87,73 @@ def archive_unreferenced(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union(places, "place")
 
 
+def legal_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive both source tables except for the accounts under legal hold, and show where each expired row is."""
+    warehouse, holds = working_copy(spark, data_dir, *EXPIRY), load(spark, data_dir, LEGAL_HOLDS)
+    job = RetentionJob(warehouse, [default_policy(table) for table in EXPIRY], holds=holds)
+    tables, shown = {}, ["id", "row_time", "account_id", "amount"]
+    for run in job.run(Trigger(RUN_TIME)).require_ok().runs:
+        fields = fields_of(run.table_name, "id", run.expiry.time_col, "account_id", "amount")
+        held = run.expiry.expired(run.source.read()).select(*fields.names)
+        places = {"archive": run.archive.read(fields).toDF(*shown), "held": held.toDF(*shown)}
+        tables[run.table_name] = labelled_union(places, "place")
+    placed = with_holds(labelled_union(tables, "table_name"), holds, RUN_TIME, F.col("id"))
+    return placed.select("table_name", "id", "place", *shown[1:], "holds", "hold_id")
+
+
+def archive_mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly job over a catalog table, a catalog table that does not exist, and a table that it manages."""
+    warehouse, view = working_copy(spark, data_dir, REQUESTS), f"{TRANSACTIONS}_{uuid.uuid4().hex}"
+    mixed = [
+        replace(default_policy(TRANSACTIONS), catalog_table=view),
+        Policy("bonus_grants", "id", "created_at", destination_of("bonus_grants"), catalog_table="bonus_grants"),
+        replace(default_policy(REQUESTS), table_months="3"),
+    ]
+    load(spark, data_dir, TRANSACTIONS).createTempView(view)
+    try:
+        result = RetentionJob(warehouse, mixed).run(Trigger(RUN_TIME))
+        effects = {run.table_name: _effects(run) for run in result.runs}
+    finally:
+        spark.catalog.dropTempView(view)
+    publish_reports(warehouse.ledger.read(), warehouse.outbox)
+
+    rows = []
+    for item in warehouse.ledger.attempts(str(result.trigger.id))[-1]["results"]:
+        if item["ok"]:
+            kind, cutoff = "skipped" if item.get("skipped") else "archived", datetime.fromisoformat(item["cutoff"])
+            rows.append((item["table"], kind, cutoff, item["moved"], *effects[item["table"]]))
+        else:
+            rows.append((item["table"], "failed", None, None, None, None, None))
+    schema = (
+        "table_name STRING, outcome STRING, cutoff TIMESTAMP, archived_rows BIGINT, archived_amount DECIMAL(38,2), "
+        "handed_keys BIGINT, source_rows BIGINT"
+    )
+    return summary_frame(spark, rows, schema)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make two monthly runs on copies of both source tables, free what they superseded, and measure the storage."""
+    warehouse = working_copy(spark, data_dir)
+    for name, expiry in EXPIRY.items():
+        warehouse.table(name).replace(load(spark, data_dir, name), by_month_of=expiry.time_col)
+    triggers = [Trigger.scheduled(month) for month in month_starts(date(2025, 9, 1), date(2025, 10, 1))]
+    results = RetentionJob(warehouse, [default_policy(table) for table in EXPIRY]).run_each(triggers)
+    runs, rows = [run for result in results for run in result.require_ok().runs], []
+    for name in EXPIRY:
+        table = warehouse.table(name)
+        (before,) = table.data_files().agg(total("length")).first()
+        table.reclaim()
+        (after,) = table.data_files().agg(total("length")).first()
+        live = table.read().agg(F.count("*"), money_total(F.col("amount"))).first()
+        archived = sum(run.archive.read_records().rows.count() for run in runs if run.table_name == name)
+        rows.append((name, before, after, *live, table.stored_rows(), archived))
+    schema = (
+        "table_name STRING, bytes_before BIGINT, bytes_after BIGINT, live_rows BIGINT, live_amount DECIMAL(38,2), "
+        "stored_rows BIGINT, archived_rows BIGINT"
+    )
+    return summary_frame(spark, rows, schema)
+
+
 def archive_daily_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigger the job on 33 days in a row. It archives charge requests on the two 1sts and skips the rest."""
     warehouse = working_copy(spark, data_dir, REQUESTS)
@@ -192,3 +264,9 @@ def _archive_one(
     warehouse = working_copy(spark, data_dir, policy.table_name)
     (run,) = RetentionJob(warehouse, [policy]).run(trigger).require_ok().runs
     return run.source, run.archive
+
+
+def _effects(run: ArchiveRun) -> tuple:
+    """The amount in a run's archive, the keys that it has handed over, and the rows that its source has left."""
+    (amount,) = run.archive.read(fields_of(run.table_name, "amount")).agg(money_total(F.col("amount"))).first()
+    return amount, run.keys_to_delete().count() if isinstance(run, DatabaseRun) else 0, run.source.read().count()

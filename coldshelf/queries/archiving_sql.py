@@ -2,6 +2,8 @@
 
 from coldshelf.queries.dataset_sql import (
     CUTOFF,
+    DATED_AMOUNTS,
+    HOLDS_IN_FORCE,
     LAST_CHANGES,
     cutoff_of,
     cutoff_on,
@@ -146,3 +148,33 @@ SELECT stopped_after, if(stopped_after = 'delete', total - expired, total) AS li
     CAST(0 AS BIGINT) AS staged_rows
 FROM counts, (VALUES ('stage'), ('export'), ('delete')) AS trials(stopped_after)
 """
+
+LEGAL_HOLD = f"""
+SELECT table_name, id, if(count(hold_id) > 0, 'held', 'archive') AS place, row_time, account_id, amount,
+    count(hold_id) AS holds, min(hold_id) AS hold_id
+FROM {DATED_AMOUNTS} LEFT JOIN {HOLDS_IN_FORCE} USING (account_id)
+WHERE row_time < {CUTOFF} GROUP BY table_name, id, row_time, account_id, amount
+"""
+
+ARCHIVE_MIXED_SOURCES = f"""
+WITH planned(table_name, cutoff, in_catalog) AS (
+    VALUES ('wallet_transactions', {CUTOFF}, true), ('charge_requests', TIMESTAMPTZ '2025-07-01 17:30:00+00', false)
+),
+counted AS (
+    SELECT table_name, cutoff, in_catalog, count(id) AS total, count(*) FILTER (WHERE row_time < cutoff) AS expired,
+        {money("amount", "row_time < cutoff")} AS archived_amount
+    FROM planned LEFT JOIN {DATED_AMOUNTS} USING (table_name) GROUP BY ALL
+)
+SELECT table_name, if(expired > 0, 'archived', 'skipped') AS outcome, cutoff, expired AS archived_rows, archived_amount,
+    if(in_catalog, expired, 0) AS handed_keys, if(in_catalog, total, total - expired) AS source_rows
+FROM counted
+UNION ALL SELECT 'bonus_grants', 'failed', NULL, NULL, NULL, NULL, NULL
+"""
+
+RECLAIM_STORAGE_FIELDS = f"""
+SELECT table_name, count(id) FILTER (WHERE (row_time < {CUTOFF}) IS NOT TRUE) AS live_rows,
+    {money("amount", f"(row_time < {CUTOFF}) IS NOT TRUE")} AS live_amount, live_rows AS stored_rows,
+    count(id) - live_rows AS archived_rows
+FROM (VALUES ('wallet_transactions'), ('charge_requests')) AS tables(table_name)
+LEFT JOIN {DATED_AMOUNTS} USING (table_name) GROUP BY table_name
+"""

@@ -137,6 +137,11 @@ DATED_AMOUNTS = """(
     UNION ALL SELECT 'charge_requests', id, requested_at, account_id, amount FROM charge_requests
 )"""
 
+HOLDS_IN_FORCE = """(
+    SELECT * FROM legal_holds WHERE held_from <= TIMESTAMPTZ '2025-09-30 17:35:00+00'
+        AND coalesce(held_until > TIMESTAMPTZ '2025-09-30 17:35:00+00', true)
+)"""
+
 LAST_CHANGES = """(
     SELECT * FROM transaction_changes QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_id DESC) = 1
 )"""

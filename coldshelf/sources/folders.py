@@ -151,6 +151,12 @@ class RunFolder(Folder):
         system.delete(path, True)
         system.delete((self._parent / self._removal_note).resolve()[1], False)
 
+    def remove_entry(self, name: str) -> None:
+        """Remove one entry of the folder, if this run created the folder."""
+        if self._is_own():
+            system, path = (self / name).resolve()
+            system.delete(path, True)
+
     def _is_being_removed(self) -> bool:
         return self._parent.read_note(self._removal_note) == self.run_id
 

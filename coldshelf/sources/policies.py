@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 POLICY_SCHEMA = (
     "table_name STRING, run_order INT, key_col STRING, time_col STRING, staging STRING, "
-    "destination STRING, table_months STRING"
+    "destination STRING, table_months STRING, catalog_table STRING"
 )
 
 # Policies are configuration, one row per table. More rows than this means the wrong table was given.
@@ -22,7 +22,11 @@ PROBLEMS = {
 
 @dataclass(frozen=True)
 class Policy:
-    """How one table is archived. ``table_months`` overrides the default period and is validated on use."""
+    """How one table is archived. ``table_months`` overrides the default period and is validated on use.
+
+    With ``catalog_table``, the rows are read from the table or view of that name in Spark's catalog. It is left as it
+    is, and the keys of its archived rows are stored for its owner to delete.
+    """
 
     table_name: str
     key_col: str
@@ -31,6 +35,7 @@ class Policy:
     staging: str | None = None
     table_months: str | None = None
     run_order: int | None = None
+    catalog_table: str | None = None
 
     def problem(self, schema: StructType | None) -> str | None:
         """The first of ``PROBLEMS`` that makes the policy unusable for a table of this schema, if any."""

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,7 +69,7 @@ class StoredTable:
         self._versions = NoteSeries(root / "versions")
         self._last_read: tuple[Version, DataFrame] | None = None
         self._writer_id = uuid.uuid4().hex
-        self._written: list[RunFolder] = []
+        self._written: dict[RunFolder, set[str]] = {}
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
@@ -168,11 +168,41 @@ class StoredTable:
         That keeps a long series of changes from piling up copies, while a reader of the previous version
         can still finish. Data that was there before is never removed.
         """
-        still_read = [path for version in islice(self.history(), 2) for path in version.folders]
-        for folder in list(self._written):
-            if not any(path.startswith(folder.path) for path in still_read):
-                folder.remove()
-                self._written.remove(folder)
+        self._remove_own_writes(versions_kept=2)
+
+    def reclaim(self) -> list[str]:
+        """Free all that this very object has written and the current version does not need; return the folders.
+
+        Readers of earlier versions will fail, so this is only done on request. A stop midway leaves the table whole.
+        The seed and what other sessions wrote are never removed: :meth:`superseded` lists those for their owner.
+        """
+        return self._remove_own_writes(versions_kept=1)
+
+    def data_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each data file under the table, needed or not. The seed is not among them."""
+        return self._read_all_files(self.spark.read.format("binaryFile")).select("path", "length")
+
+    def stored_rows(self) -> int:
+        """The number of rows in all :meth:`data_files`."""
+        return self._read_all_files(self.spark.read.format("parquet").schema(self.read().schema)).count()
+
+    def _read_all_files(self, reader: DataFrameReader) -> DataFrame:
+        data = self.root / "data"
+        return reader.load([data.path] if data.exists() else [], recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+    def _remove_own_writes(self, versions_kept: int) -> list[str]:
+        needed = {path for version in islice(self.history(), versions_kept) for path in version.folders}
+        removed = []
+        for write, folders in list(self._written.items()):
+            removed += folders - needed
+            if folders.isdisjoint(needed):
+                write.remove()
+                del self._written[write]
+                continue
+            for path in folders - needed:
+                write.remove_entry(path.rpartition("/")[2])
+                folders.remove(path)
+        return sorted(removed)
 
     @cached_property
     def _initial(self) -> Version:
@@ -210,7 +240,7 @@ class StoredTable:
         except ConflictError:
             target.remove()
             raise
-        self._written.append(target)
+        self._written[target] = set(folders)
         return added
 
 

@@ -44,6 +44,10 @@ class Warehouse:
         """The staging table of this name, for a source whose key is ``key``, by default a BIGINT ``id``."""
         return StagingTable(self.root / "staging" / name, self.seeds.get(name), key)
 
+    def handover(self, name: str) -> Folder:
+        """Where the archived keys of a table that someone else owns are stored, a folder for each run."""
+        return self.root / "keys_to_delete" / name
+
     def destination(self, folder: str | None) -> Folder | None:
         """A policy's archive folder: a URI or absolute path as it is, anything else under ``archives``."""
         if not folder:

@@ -1,5 +1,6 @@
 """A small copy of the wallet dataset made of edge cases. All of it, broken text included, is made up for the tests."""
 
+import hashlib
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -150,6 +151,7 @@ def _archive_files():
         (wallet, named(RUNS[0]) + "\n", "only,a,header\n"), (wallet, named(RUNS[1]).replace("-03", "-13"), "\n"),
         (wallet, "a_archive_until_\nb" + named(RUNS[1]), "id,memo\r\n902,crlf\r\n"),
         *((wallet, named(RUNS[4]), text) for text in broken),
+        *((requests, "aged", f"account_id,requested_at\n{account},2024-04-01T17:29Z\n") for account in ("+1", 2, "")),
     ]
     uploads = cycle(map(at, ["2025-01-31T17:30", "2025-01-31T17:30", "2025-01-31T17:29:59", "2025-06-01T00:00"]))
     return [(f"f{n}", folder, name, next(uploads), text) for n, (folder, name, text) in enumerate(files)]
@@ -189,6 +191,23 @@ def _run_requests():
     return [(n, time, *pair, force) for n, (pair, time, force) in enumerate(_cycled(pairs * 2, times, forces))]
 
 
+def _legal_holds():
+    now, tick, old = at("2025-09-30T17:35:00"), timedelta(microseconds=1), at("2023-01-01T00:00:00")
+    holds = [(1, now, None), (1, old, now + tick), (2, old, now), (3, now + tick, None), (None, old, None)]
+    return [(50 - n, *hold, "audit") for n, hold in enumerate(holds)]
+
+
+def _archive_checksums():
+    digest = {row[0]: hashlib.sha256((row[-1] or "").encode()).hexdigest() for row in _archive_files()}
+    early, late, wrong = at("2025-01-01T00:00:00"), at("2025-02-01T00:00:00"), "0" * 64
+    entries = [
+        ("f0", late, digest["f0"].upper()), ("f0", early, wrong), ("f1", late, digest["f1"]), ("f1", late, wrong),
+        ("f2", early, digest["f2"]), ("f2", late, wrong + "\n"), ("f3", late, None), ("f8", late, digest["f8"]),
+        ("f9", late, digest["f9"]), ("gone", late, wrong), ("gone unnoted", late, "x"),
+    ]
+    return [(n, *entry) for n, entry in enumerate(entries)]
+
+
 def _tables():
     wall = [datetime(1998, 1, 1, 17, 29, 59, 999999), datetime(1998, 1, 1, 17, 30), None, datetime(1997, 4, 6, 2, 30)]
     zoneless = pa.timestamp("us")
@@ -221,6 +240,14 @@ def _tables():
                 ("transaction_changes", 4, "change_id", "changed_at", "changes_staging", "cold/changes", " 1 "),
             ],
         ),
+        "legal_holds": (
+            {"hold_id": _LONG, "account_id": _LONG, "held_from": _INSTANT, "held_until": _INSTANT, "reason": _TEXT},
+            _legal_holds(),
+        ),
+        "archive_checksums": (
+            {"checksum_id": _LONG, "file_id": _TEXT, "recorded_at": _INSTANT, "sha256": _TEXT},
+            _archive_checksums(),
+        ),
         "orders": (
             {"o_orderkey": _LONG, "o_custkey": _LONG, "o_orderstatus": _TEXT, "o_totalprice": pa.float64(),
              "o_orderdate": zoneless, "o_orderpriority": _TEXT},

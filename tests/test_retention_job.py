@@ -16,7 +16,7 @@ from coldshelf.plans.retention_job import RetentionJob, Trigger, month_starts
 from coldshelf.sources.policies import Policy
 from coldshelf.sources.scratch import summary_frame
 from coldshelf.sources.store_files import read_store
-from tests.small_table import ALL_KEYS, KEPT_KEYS, OLD, RUN_TIME, SCHEMA, frame
+from tests.small_table import ALL_KEYS, EXPIRED_KEYS, KEPT_KEYS, OLD, RUN_TIME, SCHEMA, frame
 from tests.support import at, csv_parts, tuples, values
 
 THINGS = Policy("things", "id", "created_at", "cold/things")
@@ -75,6 +75,18 @@ def test_restart_finishes_the_failed_table_and_counts_no_row_twice(spark, wareho
     assert values(cutoff_audit(warehouse.ledger.read()), "cutoff_ok") == [True, True]
 
 
+def test_catalog_table_shares_the_gate_ledger_and_report_and_stays_unchanged(spark, warehouse):
+    frame(spark).createOrReplaceTempView("their_things")
+    job = RetentionJob(warehouse, [replace(THINGS, table_name="theirs", catalog_table="their_things"), THINGS])
+    assert not job.run(Trigger(at("2025-10-02T00:00:00"))).runs
+    theirs, ours = job.run(Trigger(RUN_TIME)).require_ok().runs
+
+    assert (values(theirs.source.read()), values(ours.source.read())) == (ALL_KEYS, KEPT_KEYS)
+    assert values(spark.read.parquet(warehouse.handover("theirs").path)) == EXPIRED_KEYS
+    (report,) = values(publish_reports(warehouse.ledger.read(), warehouse.outbox), "report")
+    assert "[theirs] moved=3" in report and "[things] moved=3" in report
+
+
 def test_catch_up_skips_the_months_already_done(warehouse):
     triggers = [Trigger.scheduled(month) for month in month_starts(date(2025, 8, 1), date(2025, 10, 1))]
     next(RetentionJob(warehouse, [THINGS]).run_each(triggers))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coldshelf.errors import ConflictError, PolicyError, VerificationError
 from coldshelf.sources.folders import RunFolder
 from coldshelf.sources.ledger import Ledger
-from coldshelf.sources.scratch import materialize, scratch_folder, summary_frame, temporary
+from coldshelf.sources.scratch import materialize, scratch_folder, scratch_scope, summary_frame, temporary
 from coldshelf.sources.store_files import read_store
 from coldshelf.sources.table import StoredTable, expect_rows
 from tests.small_table import frame
@@ -88,6 +88,23 @@ def test_pruning_spares_the_seed_other_writers_and_the_previous_version(spark, f
     assert table.read(history[1]).count() == 5
 
 
+def test_reclaiming_frees_own_superseded_months_and_nothing_foreign(spark, folder):
+    seed, foreign = (folder / "seed").path, folder / "table" / "data" / "notes"
+    frame(spark).write.parquet(seed)
+    foreign.write_note("precious", 1)
+    StoredTable(folder / "table", seed).replace(frame(spark))
+    table = StoredTable(folder / "table", seed)
+    table.replace(frame(spark), by_month_of="created_at")
+    table.rewrite(lambda rows: rows.where("id NOT IN (1, 4)"), touching=table.read().where("id IN (1, 4)"))
+    (earlier_session,) = list(table.history())[-1].folders
+
+    assert [path.rsplit("=", 1)[1] for path in table.reclaim()] == ["2025-03", "2025-04"]
+    assert table.reclaim() == []
+    assert (table.read().count(), table.stored_rows()) == (4, 4 + 6)
+    assert table.superseded() == [f"file:{seed}", earlier_session]
+    assert foreign.read_note("precious") == 1
+
+
 def test_killed_write_is_listed_only_once_it_can_no_longer_be_published(spark, folder):
     table, unpublished = StoredTable(folder), folder.qualified() / "data" / "00000001-killed"
     spark.range(1).write.parquet(unpublished.path)
@@ -122,6 +139,12 @@ def test_temporary_table_is_gone_after_its_block(spark):
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*short-lived*"))
 
 
+def test_materialized_tables_last_until_their_scope_ends(spark):
+    with scratch_scope():
+        assert values(materialize(spark.range(2), "scoped")) == [0, 1]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*scoped*"))
+
+
 def test_view_shows_the_version_that_it_was_last_pointed_at(spark, folder):
     table = StoredTable(folder)
     table.replace(frame(spark), by_month_of="created_at")
