@@ -76,29 +76,36 @@ def _repeated_spans(texts: DataFrame, window: int, pieces_per_task: int, keep: K
     reach = 2 ** ((2 * window // 3).bit_length() - 1) - 1
     anchored = texts.join(_shared_anchors(texts, window, reach), "owner").select("rank", "owner", "text", "anchors")
     first_cut = keep(map_batches(anchored, functools.partial(_pieces, window=window, reach=reach), _PIECE))
-    spans, pieces = [first_cut.where(F.col("lead").isNull())], first_cut.where(F.col("lead").isNotNull())
+    sortable, copies = _uncrowded(first_cut.where(F.col("lead").isNotNull()), window, reach, pieces_per_task, keep)
+    by_core = functools.reduce(DataFrame.unionByName, sortable).repartition("core").sortWithinPartitions("core")
+    later = map_batches(by_core, functools.partial(_later_windows, window=window, reach=reach), _SPAN)
+    spans = [first_cut.where(F.col("lead").isNull()), *copies, later]
+    return functools.reduce(DataFrame.union, (found.select("rank", "owner", "start", "end") for found in spans))
+
 
+def _uncrowded(
+    pieces: DataFrame, window: int, reach: int, pieces_per_task: int, keep: Keep
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Pieces whose ``core`` is shared by few enough for one task, and pieces that turned out to be whole copies."""
     count = pieces.count()
-    tasks = max(parallelism(texts.sparkSession), math.ceil(count / pieces_per_task))
+    tasks = max(parallelism(pieces.sparkSession), math.ceil(count / pieces_per_task))
     crowd = min(pieces_per_task, max(_SMALLEST_CROWD, count // tasks))
+    sortable, copies, place = [], [], F.struct("rank", "owner", "start")
     while True:
         cored = pieces.withColumn("core", F.xxhash64(F.col("bytes").substr(F.col("lead") + 1, F.lit(window - reach))))
         # Each of these has a task's share of the pieces, so there are about as few as there are tasks.
         crowded = cored.groupBy("core").count().where(F.col("count") > crowd).select("core").collect()
-        cores = F.broadcast(summary_frame(texts.sparkSession, crowded, "core BIGINT"))
-        sortable = cored.join(cores, "core", "left_anti").repartition("core").sortWithinPartitions("core")
-        spans.append(map_batches(sortable, functools.partial(_later_windows, window=window, reach=reach), _SPAN))
+        cores = F.broadcast(summary_frame(pieces.sparkSession, crowded, "core BIGINT"))
+        sortable.append(cored.join(cores, "core", "left_anti"))
         if not crowded:
-            break
-        place = F.struct("rank", "owner", "start")
+            return sortable, copies
         dated = with_group_value(cored.join(cores, "core"), "first", place, F.min, ["lead", "bytes"], "owner")
         judged = keep(dated.withColumn("is_copy", place != F.col("first")).drop("first", "core"))
-        spans.append(judged.where("is_copy"))
+        copies.append(judged.where("is_copy"))
         if not reach:
-            break
+            return sortable, copies
         reach //= 2
         pieces = _halved(judged.where(~F.col("is_copy")), window, reach)
-    return functools.reduce(DataFrame.union, (found.select("rank", "owner", "start", "end") for found in spans))
 
 
 def _shared_anchors(texts: DataFrame, window: int, reach: int) -> DataFrame:
@@ -195,7 +202,7 @@ def _later_windows(batches: Batches, window: int, reach: int):
         forwards = sort_suffixes(symbols[:, reach + 1 :].copy(), core)
         backwards = sort_suffixes(symbols[:, reach::-1].copy(), core)
 
-        by_age = _distinct_in_order(rank, owner, anchor)
+        by_age = _distinct_in_order(core, rank, owner, anchor)
         nearest, furthest = np.full(len(anchor), reach), np.full(len(anchor), -1)
         for offset in range(reach + 1):
             whole = by_age[((lead >= offset) & (end - anchor >= window - offset))[by_age]]
