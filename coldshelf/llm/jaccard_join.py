@@ -31,6 +31,8 @@ from coldshelf.sources.scratch import materialize
 
 TILE_SIDE = 512
 
+_FILTER_WORDS = 2**20
+
 
 def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_side: int = TILE_SIDE) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
@@ -82,7 +84,9 @@ class _Join:
         sets = self.profiles.select("doc_id", "digest")
         firsts = with_group_value(sets, "first", doc_id, F.min, ["digest"], "doc_id")
         copies = self.keep(firsts.where(doc_id != F.col("first")))
-        postings = self.keep(self._postings(self.profiles.join(copies, ["doc_id", "digest"], "left_anti")))
+        suspects, others = (_by_bloom_filter(self.profiles, copies, how) for how in ("left_semi", "left_anti"))
+        distinct = others.unionByName(suspects.join(copies, ["doc_id", "digest"], "left_anti"))
+        postings = self.keep(self._postings(distinct))
         roots = smallest_connected(self._verified(self._pivot_pairs(postings)), self.keep)
         late_links = self._verified(self._crossing_pairs(_with_component(postings, roots)))
         return smallest_connected(roots.union(late_links).union(copies.select("doc_id", "first")), self.keep)
@@ -102,20 +106,24 @@ class _Join:
         """The pairs that share a bucket but no ``component`` and could still be similar.
 
         At least one of the two lies outside the bucket's largest component, so only those form the rows of its tiles.
+        A document that has too little left from this shingle on even for the bucket's smallest set stays out.
         """
         largest, members = F.max(F.struct("count", "component")), F.sum("count")
         buckets = (
-            postings.groupBy("token", "component")
-            .count()
+            postings.join(self.profiles.groupBy("doc_id").agg(F.min("size").alias("size")), "doc_id")
+            .groupBy("token", "component")
+            .agg(F.count("*").alias("count"), F.min("size").alias("size"))
             .groupBy("token")
             .agg(
                 largest["component"].alias("main"),
+                F.min("size").alias("smallest"),
                 chunk_number(members - largest["count"], self.tile_side).alias("rows"),
                 chunk_number(members, self.tile_side).alias("columns"),
             )
         )
         mixed = salted_join(postings, buckets.where(F.col("rows") > 0), ["token"], F.col("doc_id"))
-        entries = self.keep(mixed.join(self.profiles.select("doc_id", "size", "parity"), "doc_id"))
+        hopeful = self._is_enough(F.col("size") - F.col("position"), F.col("size") + F.col("smallest"))
+        entries = self.keep(mixed.join(self.profiles.select("doc_id", "size", "parity"), "doc_id").where(hopeful))
 
         def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
             placed = rows.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own)))
@@ -132,18 +140,29 @@ class _Join:
         rest = F.least(F.col("one.size") - F.col("one.position"), F.col("other.size") - F.col("other.position"))
         words = range(PARITY_WORDS)
         flips = (F.bit_count(F.col("one.parity")[word].bitwiseXOR(F.col("other.parity")[word])) for word in words)
+        return self._is_enough(rest, sizes) & self._is_close(functools.reduce(operator.add, flips), sizes)
+
+    def _pass_other_orders(self) -> Column:
+        """Whether ``one`` and ``other`` share a prefix shingle under every further order, and enough fine parity."""
+        shared = F.zip_with("one.other_prefixes", "other.other_prefixes", F.arrays_overlap)
+        flips = _differing_bits(F.col("one.fine_parity"), F.col("other.fine_parity"))
+        return F.array_min(shared) & self._is_close(flips, F.col("one.size") + F.col("other.size"))
+
+    def _is_close(self, differing: Column, sizes: Column) -> Column:
+        return self._is_enough(F.floor((sizes - differing) / 2), sizes)
+
+    def _is_enough(self, shared: Column, sizes: Column) -> Column:
+        """Whether two sets with ``sizes`` shingles between them are similar if they have ``shared`` in common."""
         part, whole = self.threshold.as_integer_ratio()
-        enough_left = rest * (whole + part) >= sizes * part
-        return enough_left & (functools.reduce(operator.add, flips) * (whole + part) <= sizes * (whole - part))
+        return shared * (whole + part) >= sizes * part
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that pass the filters of the other orders too, and whose texts then prove similar."""
         outline = F.struct("size", F.lit(0).alias("position"), "parity")
-        share_prefixes = F.forall(F.zip_with("one", "other", F.arrays_overlap), lambda shared: shared)
         similar = F.arrow_udf(_similarity_test(self.width, self.threshold), "boolean")("one", "other")
         for table, value, test in (
             (self.profiles, outline, self._within_reach()),
-            (self.profiles, F.col("other_prefixes"), share_prefixes),
+            (self.profiles, F.struct("size", "other_prefixes", "fine_parity"), self._pass_other_orders()),
             (self.texts, F.col("text"), similar),
         ):
             pairs = self.keep(pairs)
@@ -156,12 +175,38 @@ class _Join:
 def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add the ``value`` of each document of a pair, as ``one`` and ``other``, with one shuffle of ``values``."""
     ends = pairs.withColumn("doc_id", F.explode(F.array("low", "high")))
-    found = salted_join(ends, values, ["doc_id"], F.struct("low", "high"))
+    found = salted_join(ends, _by_bloom_filter(values, ends, "left_semi"), ["doc_id"], F.struct("low", "high"))
     one, other = (F.collect_set(F.when(F.col("doc_id") == F.col(end), F.col("value"))) for end in ("low", "high"))
     both = found.groupBy("low", "high").agg(one.alias("one"), other.alias("other"))
     return both.withColumn("one", F.explode("one")).withColumn("other", F.explode("other"))
 
 
+def _differing_bits(one: Column, other: Column) -> Column:
+    """The bits in which two arrays of words differ once the longer is folded onto the length of the shorter."""
+    length = F.least(F.size(one), F.size(other))
+
+    def folded(words: Column, first: Column) -> Column:
+        places = F.sequence(first, F.size(words) - 1, length)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda so_far, place: so_far.bitwiseXOR(words[place]))
+
+    def add_word(count: Column, place: Column) -> Column:
+        return count + F.bit_count(folded(one, place).bitwiseXOR(folded(other, place)))
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), add_word)
+
+
+def _by_bloom_filter(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id`` that needs no shuffle of ``rows``, but takes a few others for ``wanted``.
+
+    The broadcast never exceeds ``_FILTER_WORDS`` rows. With hundreds of millions of ids it takes all for wanted.
+    """
+    hashed = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(words), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), how)
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = rows.join(roots.toDF("doc_id", "component"), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))

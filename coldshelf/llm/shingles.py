@@ -31,7 +31,7 @@ _COUNTER_SLICES = 512
 _LEVEL_BITS = 6
 _PROFILES_PER_BATCH = 2_048
 _PROFILE = (
-    "doc_id BIGINT, size BIGINT, digest BINARY, parity ARRAY<BIGINT>, "
+    "doc_id BIGINT, size BIGINT, digest BINARY, parity ARRAY<BIGINT>, fine_parity ARRAY<BIGINT>, "
     "prefix ARRAY<BIGINT>, other_prefixes ARRAY<ARRAY<INT>>"
 )
 
@@ -47,6 +47,7 @@ def shingle_profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataF
 
     That is its ``size``, a ``digest``, its ``prefix`` in the first order and its ``other_prefixes``, and ``parity``
     bits: each shingle flips one, so two sets differ in at least as many shingles as they differ in bits.
+    ``fine_parity`` is the same with a power of two of words that grows with the set, which long texts need.
     Shingles are told apart by 64-bit hashes here.
     """
     levels = texts.sparkSession.sparkContext.broadcast(_frequency_levels(texts, width))
@@ -74,11 +75,13 @@ def _profile(text: bytes, width: int, threshold: Fraction, of_word: np.ndarray,
     )
     length = len(shingles) - math.ceil(threshold * len(shingles)) + 1
     prefix, *others = (np.sort(ranks)[:length].copy() for ranks in orders)
-    flips = np.bincount((second % (64 * PARITY_WORDS)).astype(np.intp), minlength=64 * PARITY_WORDS)
+    bits = max(64 * PARITY_WORDS, 2 << len(shingles).bit_length())
+    fine_parity = np.packbits(np.bincount(second.view(np.int64) & (bits - 1), minlength=bits) & 1).view(np.int64)
     return (
         len(shingles),
         hashlib.sha256(shingles).digest()[:16],
-        np.packbits(flips & 1).view(np.int64),
+        np.bitwise_xor.reduce(fine_parity.reshape(-1, PARITY_WORDS)),
+        fine_parity,
         prefix.view(np.int64),
         [ranks.astype(np.int32) for ranks in others],
     )
