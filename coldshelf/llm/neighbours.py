@@ -134,18 +134,23 @@ def _blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
 
 
 def _packed(rows: pa.Table) -> pa.Table:
+    """One block as one row. Its vectors travel in single precision if that loses nothing."""
     embeddings = rows["embedding"].combine_chunks()
     widths = embeddings.value_lengths().to_numpy()
     vectors = np.zeros((len(widths), widths.max()))
     vectors[np.arange(widths.max()) < widths[:, None]] = embeddings.flatten().to_numpy()
     block = quantised(rows["vec_id"].to_numpy(), vectors)
+    if np.array_equal(vectors, single := vectors.astype(np.float32)):
+        block = block._replace(vectors=single)
     return pa.table({"block": rows["block"][:1], **{name: [part.tobytes()] for name, part in block._asdict().items()}})
 
 
 def _unpacked(packed: pa.StructScalar) -> Block:
-    types = {"ids": np.int64, "codes": np.int8}
-    flat = Block(*(np.frombuffer(packed[name].as_py(), types.get(name, np.float64)) for name in Block._fields))
-    return flat._replace(vectors=flat.vectors.reshape(len(flat.ids), -1), codes=flat.codes.reshape(len(flat.ids), -1))
+    parts = packed.as_py()
+    types = {"ids": np.int64, "codes": np.int8, "vectors": f"f{len(parts['vectors']) // len(parts['codes'])}"}
+    flat = Block(*(np.frombuffer(parts[name], types.get(name, np.float64)) for name in Block._fields))
+    shape = len(flat.ids), -1
+    return flat._replace(vectors=flat.vectors.astype(np.float64).reshape(shape), codes=flat.codes.reshape(shape))
 
 
 def _each(count: int) -> Column:

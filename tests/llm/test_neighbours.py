@@ -54,13 +54,19 @@ def test_bounds_rule_out_most_pairs():
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    rows = [(1, [1.0, 0.0]), (2, [-1.0, 2.0]), (2, [-1.0, 2.0]), (3, [-1.0]), (None, [5.0, 5.0]), *enumerate(unusable, 4)]
-    vectors = embeddings(spark, rows)
+    rows = [(1, [1.0, 0.0]), (2, [-1.0, 2.0]), (2, [-1.0, 2.0]), (3, [-1.0]), (None, [5.0, 5.0])]
+    vectors = embeddings(spark, [*rows, *enumerate(unusable, start=4)])
     assert tuples(nearest_neighbours(vectors, vectors, 5, block_rows=2)) == [
         (1, 1, 2, -1.0), (1, 2, 3, -1.0), (2, 1, 3, 1.0), (2, 2, 1, -1.0), (3, 1, 2, 1.0), (3, 2, 1, -1.0),
     ]
 
 
+def test_vectors_in_double_precision_keep_it(spark):
+    rows = [(1, [1.0]), (2, [1 + 2.0**-40]), (3, [1 + 2.0**-39])]
+    vectors = summary_frame(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    assert tuples(nearest_neighbours(vectors.where("vec_id = 1"), vectors, 1)) == [(1, 1, 3, 1 + 2.0**-39)]
+
+
 def test_nothing_to_find(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert all(nearest_neighbours(*sides, 3).isEmpty() for sides in [(none, one), (one, none), (one, one)])
