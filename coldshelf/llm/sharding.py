@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldshelf.llm.frames import boxed, text_or_empty, unboxed
-from coldshelf.operators.windows import cuts_passed
+from coldshelf.operators.windows import constants, cuts_passed
 from coldshelf.session import parallelism
 from coldshelf.sources.scratch import temporary
 
@@ -62,7 +62,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Da
         keyed.withColumn("range", _keys_passed([splitter.key for splitter in splitters]))
         .repartitionById(len(rows_before), "range")
         .withColumn("shard", F.floor(F.col("range") / ranges_per_shard).cast("int"))
-        .withColumn("slot", _constants(first_slots)[F.col("range")] + F.row_number().over(in_range) - 1)
+        .withColumn("slot", constants(first_slots)[F.col("range")] + F.row_number().over(in_range) - 1)
     )
     return unboxed(placed, "size", "shard", "slot")
 
@@ -95,10 +95,10 @@ def find_splitters(sizes: DataFrame, end: Probe, ranges: int, slack: float) -> l
 def _probes_within(sizes: DataFrame, stretches: Sequence[tuple[Probe, Probe]]) -> list[Probe]:
     """Cut each stretch into bins, and return a probe at either end of the keys found in each bin."""
     stretch, key = F.col("stretch"), F.col("key")
-    shifts = _constants([_bin_bits(low.key, high.key - 1) for low, high in stretches])
+    shifts = constants([_bin_bits(low.key, high.key - 1) for low, high in stretches])
     bins = (
         sizes.withColumn("stretch", _keys_passed([low.key for low, _ in stretches]) - 1)
-        .where(key < F.get(_constants([high.key for _, high in stretches]), stretch))
+        .where(key < F.get(constants([high.key for _, high in stretches]), stretch))
         .groupBy("stretch", F.call_function("shiftright", key, shifts[stretch].cast("int")))
         .agg(F.min(key), F.max(key), F.sum("size"), F.count("*"))
     )
@@ -123,7 +123,3 @@ def _sort_key() -> Column:
 
 def _keys_passed(keys: Sequence[int]) -> Column:
     return cuts_passed(F.col("key"), [f"{key}L" for key in keys])
-
-
-def _constants(numbers: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")

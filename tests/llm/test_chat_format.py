@@ -4,8 +4,6 @@ import hashlib
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from coldshelf.llm.chat_format import format_conversations, parse_turns
 from coldshelf.llm.queries import conversation_digests
 from coldshelf.sources.scratch import summary_frame
@@ -42,7 +40,7 @@ def test_texts_are_escaped_no_more_than_the_parser_needs(spark):
 
 def test_hostile_roles_and_texts_come_back_exactly(spark):
     chance = random.Random(0)
-    parts = ["\\", "#", "###", "### ", " ", ":", ": ", "</turn>", "</turn", "<", "/", ">", "\n", "assistant", "🍜", "$1"]
+    parts = [*"\\# :</>\n🍜", "###", "### ", ": ", "</turn>", "</turn", "assistant", "$1"]
 
     def noise(longest):
         return "".join(chance.choices(parts, k=chance.randint(0, longest)))
@@ -63,8 +61,8 @@ def test_hostile_roles_and_texts_come_back_exactly(spark):
 
 def test_odd_rows(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), *[(None, 0, None, None)] * 2]
-    (example,) = format_conversations(conversations(spark, rows)).select(parse_turns(F.col("formatted")), "loss_mask").collect()
-    assert [tuple(turn) for turn in example[0]] == [("", ""), ("", ""), ("user", "a"), ("user", "b"), ("user", "last")]
+    (example,) = format_conversations(conversations(spark, rows)).withColumn("read", parse_turns("formatted")).collect()
+    assert list(map(tuple, example.read)) == [("", ""), ("", ""), ("user", "a"), ("user", "b"), ("user", "last")]
     assert example.loss_mask == []
 
 

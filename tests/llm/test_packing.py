@@ -64,7 +64,8 @@ def test_documents_are_recovered_from_the_sequences_although_tasks_fail(spark, t
             recovered += [] if start else [(doc_id, [])]
             assert recovered[-1][0] == doc_id and len(recovered[-1][1]) == start
             recovered[-1][1].extend(ids[offset : offset + length])
-    assert recovered == [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in ODD]
+    expected = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in ODD]
+    assert recovered == expected
     assert {sequence.tokens for sequence in sequences[:-1]} == {50}
 
 

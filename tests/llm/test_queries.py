@@ -6,6 +6,8 @@ from coldshelf.llm import queries, queries_sql
 from tests.support import assert_matches_sql, stated_queries
 
 
+@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize(("query", "sql", "all_columns"), stated_queries(queries, queries_sql))
-def test_query_matches_its_sql(spark, sample_dir, query, sql, all_columns):
-    assert assert_matches_sql(query(spark, sample_dir).toArrow(), sql, sample_dir, all_columns)
+def test_query_matches_its_sql(spark, request, dataset, query, sql, all_columns):
+    data_dir = request.getfixturevalue(dataset)
+    assert assert_matches_sql(query(spark, data_dir).toArrow(), sql, data_dir, all_columns)

@@ -62,7 +62,7 @@ def test_removal_is_that_of_every_window(spark, window, pieces_per_task):
 
 def test_long_texts_are_searched_to_their_end(spark):
     long = prose(random.Random(1), 4_000)
-    rows = [(1, long + long[65_500:65_600]), (2, "x" * 150_000), (3, long[-99:]), (4, long[7:] + "."), (5, None), (6, "")]
+    rows = list(enumerate([long + long[65_500:65_600], "x" * 150_000, long[-99:], long[7:] + ".", None, ""]))
     assert results(remove_repeats(documents(spark, rows))) == every_window(rows, 100)
 
 
