@@ -53,9 +53,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir``. A stage's tables go once the next has read them."""
     docs = read_table(spark, sf_dir)
-    *filters, (last_name, last_stage) = STAGES
     with ExitStack() as latest:
-        for name, stage in filters:
+        for name, stage in STAGES:
             with latest.pop_all(), scratch_scope():
                 docs = latest.enter_context(temporary(stage(spark, docs, sf_dir), name))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(docs, "pipeline")
