@@ -5,6 +5,7 @@ also works in a session that someone else built. They only make it faster.
 """
 
 import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,7 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_SETTING_LOCK = threading.RLock()
+_SETTING_LOCKS = defaultdict(threading.RLock)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,7 +42,7 @@ def parallelism(spark: SparkSession) -> int:
 @contextmanager
 def scoped_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a ``with`` block, one thread at a time."""
-    with _SETTING_LOCK:
+    with _SETTING_LOCKS[name]:
         before = spark.conf.get(name)
         spark.conf.set(name, value)
         try:
