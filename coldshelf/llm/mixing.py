@@ -6,7 +6,6 @@ targets after another until they stop moving. A weight, capped at 1, is the prob
 cell, so the sample meets all the targets in expectation and repeats nothing.
 """
 
-import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -111,11 +110,16 @@ def rake(
     with working_tables(cells.sparkSession, "raking") as keep:
         cells = keep(cells)
         budget = token_share * _scalar(cells, F.sum("tokens"))
-        wanted = {name: _wanted_tokens(cells, name, target, budget, keep) for name, target in targets.items()}
         weighted = cells.withColumn("weight", F.lit(float(token_share)))
+        for index, (name, target) in enumerate(targets.items()):
+            wanted = _wanted_tokens(cells, name, target, budget, keep).toDF("level", f"wanted_{index}")
+            weighted = _with_level_values(weighted, name, wanted)
+        weighted = keep(weighted)
         for _ in range(max_sweeps):
-            start = weighted.withColumn("before", _probability())
-            weighted = keep(functools.reduce(lambda rows, name: _fitted(rows, name, wanted[name]), wanted, start))
+            weighted = weighted.withColumn("before", _probability())
+            for index, name in enumerate(targets):
+                weighted = _fitted(weighted, name, F.col(f"wanted_{index}"))
+            weighted = keep(weighted)
             if _scalar(weighted, F.max(F.abs(_probability() - F.col("before")))) <= tolerance:
                 break
         return materialize(weighted.select("cell", _probability().alias("probability")), "mixture")
@@ -159,13 +163,16 @@ def _wanted_tokens(
     return supply.select("level", (weight * (budget / (_scalar(supply, F.sum(weight)) or 1))).alias("wanted"))
 
 
-def _fitted(weighted: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
-    """The cells rescaled so that each level of one dimension is expected to yield its wanted tokens."""
-    expected = weighted.groupBy(_level(name)).agg(F.sum(F.col("tokens") * _probability()).alias("expected"))
-    factors = expected.join(wanted, "level").select("level", F.try_divide("wanted", "expected").alias("factor"))
-    weight = F.least(F.col("weight") * F.coalesce("factor", F.lit(1.0)), F.lit(_MAX_WEIGHT))
-    rescaled = weighted.select("*", _level(name)).join(factors, "level", "left").withColumn("weight", weight)
-    return rescaled.select(*weighted.columns)
+def _fitted(weighted: DataFrame, name: str, wanted: Column) -> DataFrame:
+    """The cells rescaled so that each level of one dimension is expected to yield its ``wanted`` tokens."""
+    factor = F.try_divide(F.max(wanted), F.sum(F.col("tokens") * _probability()))
+    factors = weighted.groupBy(_level(name)).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
+    return _with_level_values(weighted, name, factors).withColumn("weight", weight).drop("factor")
+
+
+def _with_level_values(cells: DataFrame, name: str, by_level: DataFrame) -> DataFrame:
+    return cells.select("*", _level(name)).join(by_level, "level", "left").drop("level")
 
 
 def _level(name: str) -> Column:
