@@ -12,6 +12,9 @@ KEY_FIELD = "id"
 # Up to this scale Spark writes a decimal to JSON without an exponent.
 _MAX_PLAIN_SCALE = 6
 
+# A variant holds a number as a decimal unless it has an exponent or over 38 digits.
+_MAY_BE_READ_AS_DOUBLE = r"\d(?:[eE]|[\d.]{38})"
+
 
 def row_payload(schema: T.StructType) -> Column:
     """The columns of ``schema`` as one JSON object, null ones included."""
@@ -59,7 +62,9 @@ def payload_cells(payload: Column) -> Column:
 
     Going through a variant keeps up to 38 digits of a number, where ``from_json`` keeps those of a double.
     """
-    return F.transform_values(payload_values(payload), lambda _, value: value_text(value))
+    respelled = F.transform_values(payload_values(payload), lambda _, value: value_text(value))
+    as_printed = F.try_parse_json(payload).try_cast("map<string,string>")
+    return F.when(payload.rlike(_MAY_BE_READ_AS_DOUBLE), respelled).otherwise(as_printed)
 
 
 def value_text(value: Column) -> Column:

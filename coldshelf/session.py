@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 carries no statistics, so a cutoff could not skip row groups of a rewritten table.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table stored by month has about a hundred folders, which take less time to list than a job takes to start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
