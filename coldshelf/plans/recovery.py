@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from coldshelf.errors import VerificationError
 from coldshelf.functions.cells import read_value
 from coldshelf.functions.columns import column, is_true
-from coldshelf.functions.dates import instant
+from coldshelf.functions.dates import instant, iso_string
 from coldshelf.functions.names import archive_name_pieces, table_named_in
 from coldshelf.functions.payloads import KEY_FIELD, payload_cells
 from coldshelf.operators.archive_store import RECORD_AGE, keyed_records, rejects, typed_copies
@@ -108,15 +109,16 @@ def restore_table(
 ) -> DataFrame:
     """:func:`restore` a table from the archives named for it, in its destination or in a copy of that.
 
-    It is also refused if the ledger claims an archive of the table that is not there. What cannot be read of
-    uploaded files is set aside in the table ``<name>_rejects``.
+    It is also refused if the ledger claims an archive that is not there and could hold rows from ``since`` on. What
+    cannot be read of uploaded files is set aside in the table ``<name>_rejects``.
     """
     name, home = policy.table_name, warehouse.destination(policy.destination)
     destination = destination or home
-    archives = [archive for archive in archives_in(destination) if table_named_in(archive.name) == name]
-    claims = claimed_files(warehouse.ledger.read()).where(F.col("folder") == home.path)
-    of_table = claims.where(archive_name_pieces(F.col("file_id"))["table_name"] == name)
-    if lost := of_table.where(~F.col("file_id").isin([archive.name for archive in archives])).first():
+    archives = [archive for archive in archives_in(destination) if table_named_in(unquote(archive.name)) == name]
+    claimed = archive_name_pieces(F.try_url_decode("file_id"))
+    needed = (claimed["table_name"] == name) & (claimed["cutoff_month"] >= (iso_string(since) or "")[:7])
+    claims = claimed_files(warehouse.ledger.read()).where((F.col("folder") == home.path) & needed)
+    if lost := claims.where(~F.col("file_id").isin([archive.name for archive in archives])).first():
         raise VerificationError(f"{lost.file_id} is missing")
     uploads = read_store(destination, with_parts=False)
     uploads = uploads.where(archive_name_pieces(uploads.file_name)["table_name"] == name)

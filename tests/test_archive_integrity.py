@@ -15,13 +15,13 @@ from coldshelf.plans.retention_job import RetentionJob, Trigger
 from coldshelf.session import scoped_setting
 from coldshelf.sources.policies import Policy
 from tests.small_table import ALL_KEYS, KEPT_KEYS, LARGE_KEY, OLD, frame
-from tests.support import csv_parts, tuples, values
+from tests.support import at, csv_parts, tuples, values
 
 THINGS = Policy("things", "id", "created_at", "cold é+%")
 
 
-def archive_month(warehouse, month: int) -> Path:
-    result = RetentionJob(warehouse, [THINGS]).run(Trigger.scheduled(date(2025, month, 1)))
+def archive_month(warehouse, month: int, policy: Policy = THINGS) -> Path:
+    result = RetentionJob(warehouse, [policy]).run(Trigger.scheduled(date(2025, month, 1)))
     return Path(result.outcomes[0].archive)
 
 
@@ -52,6 +52,14 @@ def test_damage_is_reported_and_nothing_is_restored(spark, warehouse, damage, ve
         assert main(["recheck", "--warehouse", warehouse.root.path]) == 1
 
 
+def test_lost_archive_of_older_rows_does_not_stop_a_restore_of_newer_ones(spark, warehouse):
+    policy = Policy("our things+", "id", "created_at", "cold")
+    warehouse.table(policy.table_name).replace(frame(spark))
+    shutil.rmtree(archive_month(warehouse, 8, policy))
+    archive_month(warehouse, 10, policy)
+    assert values(restore_table(warehouse, policy, since=at("2025-03-01T00:00:00"))) == [1, 4]
+
+
 def test_later_run_wins_whatever_the_modification_times(spark, warehouse):
     archive_month(warehouse, 8)
     warehouse.table("things").append(frame(spark, [(LARGE_KEY, OLD, "revived")]))
