@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import chunk_number, total
+from coldshelf.functions.columns import chunk_number, is_true, total
 from coldshelf.llm.frames import Keep, boxed, text_bytes, unboxed, values_of, working_tables
 from coldshelf.llm.repeats import Marks, repeated_marks
 from coldshelf.llm.shingles import PARITY_WORDS, shingle_profiles, shingle_set
@@ -32,6 +32,7 @@ from coldshelf.sources.scratch import materialize
 TILE_SIDE = 512
 
 _FILTER_WORDS = 2**20
+_LOOK_BACK = 4
 
 
 def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -107,6 +108,7 @@ class _Join:
 
         At least one of the two lies outside the bucket's largest component, so only those form the rows of its tiles.
         A document that has too little left from this shingle on even for the bucket's smallest set stays out.
+        A pair counts only at its first common shingle, so it is passed over where both have just had another.
         """
         largest, members = F.max(F.struct("count", "component")), F.sum("count")
         buckets = (
@@ -123,7 +125,10 @@ class _Join:
         )
         mixed = salted_join(postings, buckets.where(F.col("rows") > 0), ["token"], F.col("doc_id"))
         hopeful = self._is_enough(F.col("size") - F.col("position"), F.col("size") + F.col("smallest"))
-        entries = self.keep(mixed.join(self.profiles.select("doc_id", "size", "parity"), "doc_id").where(hopeful))
+        outlined = mixed.join(self.profiles.select("doc_id", "size", "parity"), "doc_id").where(hopeful)
+        along_prefix = Window.partitionBy("doc_id").orderBy("position", "token")
+        earlier = F.array(*(F.lag("token", back).over(along_prefix) for back in range(1, _LOOK_BACK + 1)))
+        entries = self.keep(outlined.withColumn("earlier", F.array_remove(earlier, F.col("token"))))
 
         def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
             placed = rows.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own)))
@@ -131,7 +136,8 @@ class _Join:
 
         outsiders = tiled(entries.where(F.col("component") != F.col("main")), "rows", "columns").alias("one")
         pairs = outsiders.join(tiled(entries, "columns", "rows").alias("other"), ["token", "rows", "columns"])
-        crossing = pairs.where((F.col("one.component") != F.col("other.component")) & self._within_reach())
+        is_new = ~is_true(F.arrays_overlap("one.earlier", "other.earlier"))
+        crossing = pairs.where((F.col("one.component") != F.col("other.component")) & self._within_reach() & is_new)
         return _distinct_pairs(crossing, F.col("one.doc_id"), F.col("other.doc_id"))
 
     def _within_reach(self) -> Column:

@@ -46,6 +46,20 @@ def test_groups_are_those_of_all_pairs(spark, width, threshold):
     assert tuples(found) == all_pairs(rows, width, threshold)
 
 
+def test_long_texts_around_the_threshold(spark):
+    chance = random.Random(4)
+    texts = [words(chance, 2_100)]
+    for _ in range(60):
+        text = list(chance.choice(texts))
+        for at in chance.sample(range(len(text)), chance.randint(46, 62)):
+            text[at : at + 1] = words(chance, chance.randint(0, 1))
+        texts.append(text)
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = all_pairs(rows, 5, "0.8")
+    assert tuples(similar_groups(documents(spark, rows))) == expected
+    assert 3 < len({component for *_, component in expected}) < 58
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = words(random.Random(1), 60_000)
     rows = [
