@@ -16,7 +16,12 @@ from coldshelf.sources.scratch import temporary
 Batches = Iterator[pa.RecordBatch]
 Keep = Callable[[DataFrame], DataFrame]
 
-_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_SETTINGS = {
+    # A written table outlives any executor, so the shuffle files that led to it can be freed at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task holds several times its batch in working arrays, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -74,9 +79,8 @@ def values_of(array: pa.Array) -> Iterator:
 
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
-    """A function that writes rows to shared scratch space until the ``with`` block ends.
-
-    A written table outlives any executor, so the shuffle files that led to it are freed at once.
-    """
-    with scoped_setting(spark, _REMOVE_SHUFFLE_FILES, "true"), ExitStack() as tables:
+    """A function that writes rows to shared scratch space until the ``with`` block ends."""
+    with ExitStack() as tables:
+        for name, value in _WORKING_SETTINGS.items():
+            tables.enter_context(scoped_setting(spark, name, value))
         yield lambda rows: tables.enter_context(temporary(rows, purpose))
