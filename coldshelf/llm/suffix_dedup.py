@@ -4,8 +4,8 @@ A window is a run of ``min_bytes`` bytes of one text. It is removed if the same
 document with a smaller id, or further left in its own. Sorting every suffix would shuffle the corpus many times
 over, so only the suffixes at anchors are sorted, which loses nothing:
 
-1. A window's anchor is its minimizer (Roberts et al., 2004), so equal windows have it at the same offset. Only
-   anchors whose core, the bytes that follow them in all their windows, occurs twice go any further.
+1. Equal windows have their anchor at the same offset. Only anchors whose core, the bytes that follow them in all
+   their windows, occurs twice go any further.
 2. Each gets a piece: the bytes of the windows that start up to ``reach`` bytes before it. Pieces are shuffled by core.
 3. A core with too many pieces is split: copies of a piece are settled by an aggregate, and the others are halved
    into pieces of half the reach, whose longer cores tell them apart.
@@ -23,10 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import total
+from coldshelf.llm.anchors import listed_anchors, shared_anchors
 from coldshelf.llm.frames import Batches, Keep, map_batches, text_bytes, values_of, working_tables
-from coldshelf.llm.hashing import scrambled
-from coldshelf.llm.repeats import Marks, repeated_marks
 from coldshelf.llm.suffix_sort import sort_suffixes
 from coldshelf.operators.windows import with_group_value
 from coldshelf.session import parallelism
@@ -37,7 +35,6 @@ PIECES_PER_TASK = 100_000
 _SMALLEST_CROWD = 1_000
 _PIECES_PER_BATCH = 50_000
 _TEXTS_PER_BATCH = 1_024
-_BLOCK_BITS = 16
 _LAST_ID = 2**63 - 1
 _SPAN = "rank BIGINT, owner BIGINT, start INT, end INT"
 _PIECE = f"{_SPAN}, lead INT, bytes BINARY"
@@ -74,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, pieces_per_task: int =
 def _repeated_spans(texts: DataFrame, window: int, pieces_per_task: int, keep: Keep) -> DataFrame:
     """Spans that may overlap and together cover just the repeated windows."""
     reach = 2 ** ((2 * window // 3).bit_length() - 1) - 1
-    anchored = texts.join(_shared_anchors(texts, window, reach), "owner").select("rank", "owner", "text", "anchors")
+    anchored = texts.join(shared_anchors(texts, window, reach), "owner").select("rank", "owner", "text", "anchors")
     first_cut = keep(map_batches(anchored, functools.partial(_pieces, window=window, reach=reach), _PIECE))
     sortable, copies = _uncrowded(first_cut.where(F.col("lead").isNotNull()), window, reach, pieces_per_task, keep)
     by_core = functools.reduce(DataFrame.unionByName, sortable).repartition("core").sortWithinPartitions("core")
@@ -108,20 +105,6 @@ def _uncrowded(
         pieces = _halved(judged.where(~F.col("is_copy")), window, reach)
 
 
-def _shared_anchors(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """For each ``owner``, the ascending ``anchors`` whose core occurs again somewhere."""
-
-    def marks(batch: pa.RecordBatch) -> Marks:
-        fingerprints, positions = zip(*(_anchors(text, window, reach) for text in values_of(batch["text"])))
-        owners = np.repeat(batch["owner"].to_numpy(), [len(found) for found in positions])
-        return np.concatenate(fingerprints).view(np.int64), owners, np.concatenate(positions).astype(np.int32)
-
-    long_enough = texts.where(F.length("text") >= window).select("owner", "text")
-    expected = 2 * long_enough.agg(total(F.length("text"))).first()[0] // (reach + 2)
-    shared = repeated_marks(long_enough, marks, expected)
-    return shared.groupBy("owner").agg(F.sort_array(F.collect_set("position")).alias("anchors"))
-
-
 def _halved(pieces: DataFrame, window: int, reach: int) -> DataFrame:
     """Each piece as two of the given ``reach``: for the windows that start near its anchor, and for the others."""
     lead, size = F.col("lead"), F.length("bytes")
@@ -137,31 +120,6 @@ def _halved(pieces: DataFrame, window: int, reach: int) -> DataFrame:
     return pieces.select("rank", "owner", F.inline(F.array(near, far))).where((lead >= 0) & (size >= window))
 
 
-def _anchors(text: bytes, window: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprint of the core at each anchor of a text, and the anchors.
-
-    Of a window's first ``reach + 1`` places, its anchor is the leftmost one whose next few bytes hash lowest.
-    """
-    core, windows = window - reach, len(text) - window + 1
-    gram = min(8, core)
-    grams, unused_bits = np.ndarray(len(text), "<u8", text + bytes(7), strides=(1,)), 64 - 8 * gram
-    found, place_bits = [], _BLOCK_BITS + reach.bit_length()
-    for first in range(0, windows, 2**_BLOCK_BITS):
-        ranks = scrambled(grams[first : min(first + 2**_BLOCK_BITS, windows) + reach] << unused_bits)
-        lowest = ranks << place_bits | np.arange(len(ranks), dtype=np.uint64)
-        for power in range(reach.bit_length()):
-            lowest = np.minimum(lowest[: -(2**power)], lowest[2**power :])
-        found.append(first + (_without_runs(lowest) % 2**place_bits).astype(np.intp))
-    positions = _without_runs(np.concatenate(found))
-    offsets = np.array([*range(0, core - gram, gram), core - gram])
-    parts = (grams[positions[:, None] + offsets] << unused_bits) + offsets.astype(np.uint64)
-    return scrambled(parts).sum(axis=1), positions
-
-
-def _without_runs(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
 def _pieces(batches: Batches, window: int, reach: int):
     """The piece of each anchor. One that repeats a recent piece is settled at once, as a span without a ``lead``."""
 
@@ -170,7 +128,7 @@ def _pieces(batches: Batches, window: int, reach: int):
         rows = {place: row for row, place in enumerate(zip(values_of(batch["rank"]), values_of(batch["owner"])))}
         for place, row in sorted(rows.items()):
             text, settled = batch["text"][row].as_py(), []
-            for anchor in batch["anchors"][row].values.to_numpy().tolist():
+            for anchor in listed_anchors(text, batch["anchors"][row].values.to_numpy(), window, reach):
                 start = max(0, anchor - reach)
                 piece = anchor - start, text[start : anchor + window]
                 end = start + len(piece[1])
@@ -180,8 +138,8 @@ def _pieces(batches: Batches, window: int, reach: int):
                     recent.add(piece)
                     yield *place, start, end, *piece
                 else:
-                    settled.append((start, end))
-            yield from ((*place, start, end, None, None) for start, end in _merged(settled))
+                    _extend(settled, start, end)
+            yield from ((*place, start, end, None, None) for start, end in settled)
 
     for batch in batches:
         for chunk in itertools.batched(of_batch(batch), _PIECES_PER_BATCH):
@@ -247,7 +205,9 @@ def _cut(batches: Batches):
             sizes, removed, kept = [], [], []
             for text, found in zip(values_of(texts), spans, strict=True):
                 edges = (edge.to_numpy().tolist() for edge in found.values.flatten()) if found.is_valid else ()
-                runs = _merged(sorted(zip(*edges, strict=True)))
+                runs = []
+                for start, end in sorted(zip(*edges, strict=True)):
+                    _extend(runs, start, end)
                 gaps = itertools.batched([0, *itertools.chain.from_iterable(runs), len(text)], 2)
                 sizes.append(len(text))
                 removed.append(runs)
@@ -255,12 +215,9 @@ def _cut(batches: Batches):
             yield doc_ids, sizes, removed, kept
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Ascending spans with those that touch or overlap made one."""
-    runs = []
-    for start, end in spans:
-        if not runs or start > runs[-1][1]:
-            runs.append((start, end))
-        elif end > runs[-1][1]:
-            runs[-1] = runs[-1][0], end
-    return runs
+def _extend(runs: list[tuple[int, int]], start: int, end: int) -> None:
+    """Add a span that starts no earlier than the last run, which takes it in if they touch."""
+    if not runs or start > runs[-1][1]:
+        runs.append((start, end))
+    elif end > runs[-1][1]:
+        runs[-1] = runs[-1][0], end

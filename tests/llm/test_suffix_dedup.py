@@ -66,6 +66,13 @@ def test_long_texts_are_searched_to_their_end(spark):
     assert results(remove_repeats(documents(spark, rows))) == every_window(rows, 100)
 
 
+def test_text_between_periodic_stretches_is_still_matched_with_other_documents(spark):
+    passages = [prose(random.Random(seed), 5) for seed in range(3)]
+    mixed = "ab " * 21_800 + passages[0] + prose(random.Random(9), 1_000) + passages[1] + "xyz" * 30_000 + passages[2]
+    rows = [(1, passages[0]), (2, mixed), (3, passages[1]), (4, passages[2])]
+    assert results(remove_repeats(documents(spark, rows))) == every_window(rows, 100)
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     rows = [(None, "-abcdef"), (7, "abcdefabcd"), (7, "abcdefabcd"), (8, "xxab"), (9, "cdxx")]
     assert results(remove_repeats(documents(spark, rows), 4)) == [
