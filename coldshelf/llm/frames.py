@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldshelf.functions.columns import let
+from coldshelf.functions.columns import let, total
+from coldshelf.operators.windows import salted_join
 from coldshelf.session import scoped_setting
 from coldshelf.sources.scratch import temporary
 
 Batches = Iterator[pa.RecordBatch]
 Keep = Callable[[DataFrame], DataFrame]
 
+MAX_LOOKUP_BYTES = 16 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
 _WORKING_SETTINGS = {
     # A written table outlives any executor, so the shuffle files that led to it can be freed at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -59,6 +63,17 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
 
 
+def with_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """The left join of ``rows``, where one key may be very frequent, with a stored ``table`` of one row per key.
+
+    The table is broadcast if it measures at most ``MAX_LOOKUP_BYTES``, and the join is salted otherwise.
+    """
+    (size,) = table.agg(total(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()
+    if size <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_join(rows, table, [key], spread_by, "left")
+
+
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Iterable[Iterable]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields each output batch as its columns, in lists or arrays."""
     fields = StructType.fromDDL(schema)

@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.llm.frames import Keep, boxed, text_or_empty, unboxed, working_tables
-from coldshelf.operators.windows import salted_join
+from coldshelf.llm.frames import Keep, boxed, text_or_empty, unboxed, with_lookup, working_tables
 from coldshelf.sources.scratch import materialize
 
 # Strings that give a text's topic away. The first topic with a cue in the text is taken.
@@ -24,8 +23,6 @@ TOPIC_CUES = {
 }
 OTHER_TOPIC = "general"
 
-_MAX_BROADCAST_BYTES = 16 * 2**20
-_CELL_OVERHEAD_BYTES = 64
 _MAX_WEIGHT = 1e9
 
 
@@ -139,10 +136,7 @@ def _drawn(
     )
     cells = rows.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
     rates = rake(cells, {name: marginal.targets for name, marginal in marginals.items()}, token_share)
-    if _scalar(rates, F.sum(F.octet_length(F.to_json("cell")) + _CELL_OVERHEAD_BYTES)) <= _MAX_BROADCAST_BYTES:
-        rated = rows.join(F.broadcast(rates), "cell", "left")
-    else:
-        rated = salted_join(rows, rates, ["cell"], F.col("draw"))
+    rated = with_lookup(rows, rates, "cell", F.col("draw"))
     return rated.withColumn("selected", F.col("draw") < F.col("probability"))
 
 

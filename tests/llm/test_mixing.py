@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coldshelf.llm import mixing
+from coldshelf.llm import frames
 from coldshelf.llm.mixing import Marginal, Tempered, mixture, rake, sample_mixture, standard_marginals
 from coldshelf.sources.scratch import summary_frame
 from tests.llm.corpus import with_clashes
@@ -83,7 +83,7 @@ def test_odd_rows_are_drawn_alike_with_and_without_a_broadcast(spark, monkeypatc
     assert tuples(mixed.select("doc_id", "cell.source", "tokens"))[:4] == [
         (None, "", 2), (1, "web", 0), (2, "", 0), (3, "web", 300_000),
     ]
-    monkeypatch.setattr(mixing, "_MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", 0)
     sample = sample_mixture(docs.repartition(5), marginals)
     assert sample.columns == docs.columns
     assert tuples(sample.select("doc_id")) == tuples(mixed.where("selected").select("doc_id"))
