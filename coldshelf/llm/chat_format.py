@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import let
-from coldshelf.llm.frames import running_totals, text_or_empty
+from coldshelf.llm.frames import running_totals, text_or_empty, with_lookup
+from coldshelf.sources.scratch import materialize
 
 TURN_START = "### "
 ROLE_END = ": "
 TURN_END = "</turn>"
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 1_024
 
 _CLOSING = TURN_END + "\n"
 _TEXT_ESCAPES = {TURN_START: r"##\# ", TURN_END: r"<\/turn>"}
@@ -35,21 +37,22 @@ _ATTEMPTS = (
 )
 
 
-def format_conversations(turns: DataFrame, turns_per_part: int | None = None) -> DataFrame:
-    """One training example per conversation: ``conv_id``, ``part``, ``formatted`` and ``loss_mask``.
+def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """One training example per conversation: ``conv_id``, ``is_cut``, ``part``, ``formatted`` and ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The mask lists the
     ``start`` and exclusive ``end``, in UTF-8 bytes, of each assistant text. The whole example is parsed once more and
     compared with its source, and the job fails rather than return one that differs.
 
-    Turns are escaped where they are read, and only joined after the shuffle. An example is one row, so where
-    conversations can be endless, set ``turns_per_part``: each run of so many turn numbers then becomes an example of
-    its own, and their texts in the order of ``part`` add up to the conversation. Otherwise ``part`` is 0.
+    Turns are escaped where they are read, and only joined after the shuffle. An example is one row, so a
+    conversation of more than ``turns_per_part`` turns ``is_cut``: each run of so many turn numbers becomes an example
+    of its own, and their texts in the order of ``part`` add up to the conversation. Otherwise ``part`` is 0.
 
-    A null role or text counts as empty. Null turn numbers come last, ties are ordered by their rendered text, and
-    repeated rows are repeated turns. Rows with a null id form one conversation. No rows give no rows.
+    A null role or text counts as empty. Null turn numbers come last, as a null ``part`` if the conversation is cut.
+    Ties share a part and are ordered by their rendered text, and repeated rows are repeated turns. Rows with a null
+    id form one conversation. No rows give no rows.
     """
-    if turns_per_part is not None and turns_per_part < 1:
+    if turns_per_part < 1:
         raise ValueError("a part must hold at least one turn")
     role, text, number = text_or_empty("role"), text_or_empty(), F.col("turn")
     rendered = F.struct(
@@ -59,10 +62,10 @@ def format_conversations(turns: DataFrame, turns_per_part: int | None = None) ->
         (role == TRAINED_ROLE).alias("trained"),
         _checksum(role, text).alias("checksum"),
     )
-    part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     examples = (
-        turns.select("conv_id", part.alias("part"), rendered.alias("rendered"))
-        .groupBy("conv_id", "part")
+        _with_parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
+        .select("conv_id", "is_cut", "part", rendered.alias("rendered"))
+        .groupBy("conv_id", "is_cut", "part")
         .agg(F.sort_array(F.collect_list("rendered")).alias("turns"))
         .withColumn("joined", F.array_join("turns.text", ""))
     )
@@ -70,7 +73,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int | None = None) ->
     failure = F.raise_error(F.format_string("conversation %s does not parse back", "conv_id"))
     formatted = F.when(recovered == F.col("turns.checksum"), F.col("joined")).otherwise(failure)
     mask = _loss_mask(F.col("turns"))
-    return examples.select("conv_id", "part", formatted.alias("formatted"), mask.alias("loss_mask"))
+    return examples.select("conv_id", "is_cut", "part", formatted.alias("formatted"), mask.alias("loss_mask"))
 
 
 def render_turn(role: Column, text: Column) -> Column:
@@ -108,6 +111,17 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return let(formatted.cast("binary"), cut)
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``is_cut`` and ``part``. The long conversations are found by a count that reads only the ids."""
+    # Inside a struct, a null id joins like any other.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    long = keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part)
+    counted = with_lookup(keyed, materialize(long, "long-conversations"), "conversation", F.col("turn"))
+    is_cut = F.col("count").isNotNull()
+    part = F.when(is_cut, F.floor(F.col("turn") / turns_per_part)).otherwise(0)
+    return counted.withColumns({"is_cut": is_cut, "part": part})
+
+
 def _loss_mask(turns: Column) -> Column:
     def span(turn: Column, end: Column) -> Column:
         heading = F.octet_length(F.substring_index(turn.text, ROLE_END, 1)) + len(ROLE_END)

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldshelf.llm.chat_format import format_conversations, masked_texts, parse_turns
+from coldshelf.llm.chat_format import TURNS_PER_PART, format_conversations, masked_texts, parse_turns
 from coldshelf.llm.exact_dedup import copy_groups
 from coldshelf.llm.frames import text_bytes
 from coldshelf.llm.jaccard_join import similar_groups
@@ -97,20 +97,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(docs, train_quality_model(docs)).select("doc_id", "quality_score", "kept")
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report what a reader finds in the output: its turns and its trained text."""
-    formatted = F.col("formatted")
-    read_back = format_conversations(turns).select(
+def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format conversations, and report what a reader finds in the output: its turns and its trained text.
+
+    A long conversation is formatted and read back part by part. Only its two digests, which cannot be computed in
+    pieces, need the plain texts of all its parts in one row.
+    """
+    formatted, line_break = F.col("formatted"), F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_break, turn.text, line_break))
+    examples = format_conversations(turns, turns_per_part).withColumn("turns", parse_turns(formatted))
+    read_back = examples.select(
         "conv_id",
-        parse_turns(formatted).alias("turns"),
+        "is_cut",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("said"),
         F.array_join(masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+
+    def in_part_order(name: str) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        return F.array_join(parts[name], "").alias(name)
+
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    rejoined = read_back.where("is_cut").groupBy("conv_id").agg(*sums, *map(in_part_order, ("said", "trained")))
+    whole = read_back.where(~F.col("is_cut")).select(*rejoined.columns)
+    return whole.union(rejoined).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -4,7 +4,10 @@ import hashlib
 import random
 import re
 
-from coldshelf.llm.chat_format import format_conversations, parse_turns
+import pytest
+
+from coldshelf.llm import frames
+from coldshelf.llm.chat_format import TURNS_PER_PART, format_conversations, parse_turns
 from coldshelf.llm.queries import conversation_digests
 from coldshelf.sources.scratch import summary_frame
 from tests.llm.corpus import with_clashes
@@ -73,5 +76,24 @@ def test_parts_add_up_to_the_conversation(spark):
     assert ["".join(text for _, text in parts)] == values(format_conversations(turns), "formatted")
 
 
+def test_only_a_long_conversation_is_cut_by_default(spark):
+    rows = [(1, turn, "user", "again") for turn in range(2 * TURNS_PER_PART + 1)]
+    rows += [(2, turn * 10**6, "user", "far apart") for turn in range(TURNS_PER_PART)]
+    examples = format_conversations(conversations(spark, rows)).withColumn("read", parse_turns("formatted"))
+    assert tuples(examples.selectExpr("conv_id", "is_cut", "part", "size(read)")) == [
+        (1, True, 0, TURNS_PER_PART), (1, True, 1, TURNS_PER_PART), (1, True, 2, 1), (2, False, 0, TURNS_PER_PART),
+    ]
+
+
+@pytest.mark.parametrize("max_lookup_bytes", [frames.MAX_LOOKUP_BYTES, 0], ids=["broadcast", "salted"])
+def test_cutting_does_not_change_the_report(spark, monkeypatch, max_lookup_bytes):
+    monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", max_lookup_bytes)
+    numbers = [None, None, -3, 0, 1, 1, 2, 9, 10, 2**62]
+    rows = [(conv_id, turn, "assistant", f"### {n}") for conv_id in (None, 1) for n, turn in enumerate(numbers)]
+    turns = conversations(spark, [*rows, (2, 7, "user", "short")])
+    assert values(format_conversations(turns, 2).where("is_cut").dropDuplicates(["conv_id"]), "conv_id") == [None, 1]
+    assert tuples(conversation_digests(turns, turns_per_part=2)) == tuples(conversation_digests(turns))
+
+
 def test_no_rows(spark):
     assert conversation_digests(conversations(spark, [])).isEmpty()
