@@ -31,18 +31,19 @@ def copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     A null text counts as empty. A null id loses to every other. Repeated rows all count towards the group's size,
     and exactly one row of a group is ``kept``. Other columns are ignored, and no rows give no rows.
     """
-    digests = materialize(docs.select("doc_id", _digest()), "digests")
+    digests = materialize(docs.select("doc_id", _digest(), F.monotonically_increasing_id().alias("row")), "digests")
     marked = digests.join(F.broadcast(frequent_winners(digests, counters)), "digest", "left")
+    frequent, rare = marked.where(F.isnotnull("group_size")), marked.where(F.isnull("group_size"))
+
+    # The winning row may itself be repeated any number of times, so it is told from its repeats by an aggregate.
+    kept_rows = frequent.where(~_loses_to_winner()).groupBy("digest").agg(F.min("row").alias("kept_row"))
+    settled = frequent.join(F.broadcast(kept_rows), "digest").withColumn("kept", F.col("row") == F.col("kept_row"))
     group = Window.partitionBy("digest")
-    settled = marked.where(_loses_to_winner()).withColumn("kept", F.lit(False))
-    shuffled = marked.where(~_loses_to_winner()).withColumns(
-        {
-            "keep_id": F.max("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
-            "kept": _rank() == 1,
-        }
+    shuffled = rare.withColumns(
+        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group), "kept": _rank() == 1}
     )
-    return settled.unionByName(shuffled).select("doc_id", "keep_id", "group_size", "kept", "digest")
+    columns = "doc_id", "keep_id", "group_size", "kept", "digest"
+    return settled.select(*columns).union(shuffled.select(*columns))
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:

@@ -46,6 +46,14 @@ def test_both_paths_agree_with_a_dictionary_although_tasks_fail(spark):
     assert tuples(copy_groups(docs, counters=20).drop("digest")) == expected
 
 
+def test_repeats_of_a_winning_row_stay_in_the_tasks_that_read_them(spark):
+    docs = spark.range(0, 600, 1, 6).select(F.lit(7).alias("doc_id"), F.lit("the same row").alias("text"))
+    groups = copy_groups(docs)
+    assert tuples(groups.groupBy("keep_id", "group_size", "kept").count()) == [(7, 600, False, 599), (7, 600, True, 1)]
+    tasks = groups.select(F.spark_partition_id().alias("task"))
+    assert max(Counter(values(tasks, "task")).values()) < 600
+
+
 def test_only_frequent_digests_are_broadcast(spark):
     digests = documents(spark, SKEWED).select("doc_id", F.col("text").cast("binary").alias("digest"))
     assert tuples(frequent_winners(digests, 20)) == [(b"hot", 897, 300), (b"warm 0", 890, 60), (b"warm 1", 895, 60)]
