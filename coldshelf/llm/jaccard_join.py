@@ -1,27 +1,32 @@
-"""Groups of near-duplicate documents, by an exact Jaccard self-join on word shingles.
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard self-join on word shingles.
 
 Two similar sets share a shingle among their first few under every global order. Candidates come from the buckets of
 documents that share one under the first order, must also share one under each of the others (Rong et al., TKDE
 2013), and are then verified on their words. No filter can lose a link.
 
-A large group of copies must not turn into all its pairs, so the join works in three steps:
+A large group of copies must not turn into all its pairs, so groups are found in three steps:
 
 1. Documents with the same set are stood for by one of them.
 2. Each bucket's members are compared with one pivot only. That takes linear work and connects most groups.
 3. In buckets that still span several groups, the remaining pairs between groups are tried, in tiles of bounded size.
+
+Where the links themselves are wanted, the second step is left out, so the tiles find them all.
 """
 
 import functools
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import chunk_number, is_true, total
+from coldshelf.functions.columns import chunk_number, is_true, once, total
 from coldshelf.llm.frames import Keep, boxed, text_bytes, unboxed, values_of, working_tables
 from coldshelf.llm.repeats import Marks, repeated_marks
 from coldshelf.llm.shingles import PARITY_WORDS, shingle_profiles, shingle_set
@@ -35,6 +40,26 @@ _FILTER_WORDS = 2**20
 _LOOK_BACK = 4
 
 
+class SimilarPairs(NamedTuple):
+    """The whole result of a self-join, with copies left unexpanded.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the same set of
+    shingles. ``pairs`` has the ``similarity`` of every two classes that link, ``low`` and ``high``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The ``members``, each with ``n_links``: the other rows of its class and all rows of the linked classes."""
+        sizes = self.members.groupBy("class_id").agg(F.count("class_id").alias("rows"))
+        both_ways = self.pairs.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("class_id", "partner"))
+        linked = salted_join(both_ways, sizes, ["class_id"], F.col("partner")).select("partner", "rows")
+        counts = sizes.union(linked).groupBy("class_id").agg((F.sum("rows") - 1).alias("n_links"))
+        counted = salted_join(self.members, counts, ["class_id"], F.col("doc_id"), "left")
+        return counted.select(*self.members.columns, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_side: int = TILE_SIDE) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
 
@@ -45,16 +70,27 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile
     component is null. Rows that share an id are each returned, and have the links of all their texts. Other
     columns are ignored, and no rows give no rows.
     """
-    if width < 1 or tile_side < 1 or not 0 < threshold <= 1:
-        raise ValueError("width and tile_side must be at least 1, and the threshold above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    with working_tables(docs.sparkSession, "jaccard") as keep:
-        profiles = keep(shingle_profiles(texts, width, share))
-        linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        roots = _Join(texts, linkable, width, share, tile_side, keep).roots()
+    with _self_join(docs, width, threshold, tile_side) as (profiles, join):
         sizes = profiles.select("doc_id", F.col("size").alias("n_shingles"))
-        return materialize(_with_component(sizes, roots).withColumnRenamed("component", "component_id"), "groups")
+        groups = _with_component(sizes, join.roots()).withColumnRenamed("component", "component_id")
+        return materialize(groups, "groups")
+
+
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_side: int = TILE_SIDE) -> SimilarPairs:
+    """Every link between different sets of shingles, and the class of equal sets that each row belongs to.
+
+    Links are those of :func:`similar_groups`. A family of near copies has quadratically many, so ask for groups
+    where it only matters which documents belong together.
+
+    A row without shingles or without an id has a null class and no links. Texts that share an id are each compared,
+    and reported under that id with the highest of their similarities. Other columns are ignored, and no rows give
+    no rows.
+    """
+    with _self_join(docs, width, threshold, tile_side) as (profiles, join):
+        with_firsts = profiles.join(join.copies.distinct(), ["doc_id", "digest"], "left")
+        class_id = F.when(F.col("size") > 0, F.coalesce("first", "doc_id"))
+        members = with_firsts.select("doc_id", F.col("size").alias("n_shingles"), class_id.alias("class_id"))
+        return SimilarPairs(materialize(members, "members"), materialize(join.links(), "pairs"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -79,21 +115,30 @@ class _Join:
     tile_side: int
     keep: Keep
 
+    @functools.cached_property
+    def copies(self) -> DataFrame:
+        """``doc_id`` and ``digest`` of each row whose set a smaller id has too, and the ``first`` such id."""
+        sets = self.profiles.select("doc_id", "digest")
+        firsts = with_group_value(sets, "first", F.col("doc_id"), F.min, ["digest"], "doc_id")
+        return self.keep(firsts.where(F.col("doc_id") != F.col("first")))
+
     def roots(self) -> DataFrame:
         """The ``root`` of each ``node`` that is not the smallest of its group."""
-        doc_id = F.col("doc_id")
-        sets = self.profiles.select("doc_id", "digest")
-        firsts = with_group_value(sets, "first", doc_id, F.min, ["digest"], "doc_id")
-        copies = self.keep(firsts.where(doc_id != F.col("first")))
-        suspects, others = (_by_bloom_filter(self.profiles, copies, how) for how in ("left_semi", "left_anti"))
-        distinct = others.unionByName(suspects.join(copies, ["doc_id", "digest"], "left_anti"))
-        postings = self.keep(self._postings(distinct))
-        roots = smallest_connected(self._verified(self._pivot_pairs(postings)), self.keep)
-        late_links = self._verified(self._crossing_pairs(_with_component(postings, roots)))
-        return smallest_connected(roots.union(late_links).union(copies.select("doc_id", "first")), self.keep)
-
-    def _postings(self, distinct: DataFrame) -> DataFrame:
-        """``token``, ``doc_id`` and ``position`` for each entry of a first prefix that another prefix has too."""
+        postings = self.keep(self._postings())
+        roots = smallest_connected(self._verified(self._pivot_pairs(postings)).drop("similarity"), self.keep)
+        late_links = self._verified(self._crossing_pairs(_with_component(postings, roots))).drop("similarity")
+        return smallest_connected(roots.union(late_links).union(self.copies.select("doc_id", "first")), self.keep)
+
+    def links(self) -> DataFrame:
+        """All links between different sets, with their ``similarity``."""
+        ungrouped = self.keep(self._postings()).withColumn("component", F.col("doc_id"))
+        verified = self._verified(self._crossing_pairs(ungrouped))
+        return verified.groupBy("low", "high").agg(F.max("similarity").alias("similarity"))
+
+    def _postings(self) -> DataFrame:
+        """``token``, ``doc_id`` and ``position`` for each entry of a first prefix that another set has there too."""
+        suspects, others = (_by_bloom_filter(self.profiles, self.copies, how) for how in ("left_semi", "left_anti"))
+        distinct = others.unionByName(suspects.join(self.copies, ["doc_id", "digest"], "left_anti"))
         expected = self.profiles.agg(total(F.col("size") * float(1 - self.threshold) + 1)).first()[0]
         marks = repeated_marks(distinct.select("doc_id", "prefix"), _prefix_marks, int(expected))
         return marks.toDF("token", "doc_id", "position")
@@ -163,19 +208,35 @@ class _Join:
         return shared * (whole + part) >= sizes * part
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that pass the filters of the other orders too, and whose texts then prove similar."""
+        """The pairs that pass the filters of the other orders too and then prove similar, with their ``similarity``."""
         outline = F.struct("size", F.lit(0).alias("position"), "parity")
-        similar = F.arrow_udf(_similarity_test(self.width, self.threshold), "boolean")("one", "other")
-        for table, value, test in (
-            (self.profiles, outline, self._within_reach()),
-            (self.profiles, F.struct("size", "other_prefixes", "fine_parity"), self._pass_other_orders()),
-            (self.texts, F.col("text"), similar),
-        ):
-            pairs = self.keep(pairs)
-            if pairs.isEmpty():
-                break
-            pairs = _with_values(pairs, table.select("doc_id", value.alias("value"))).where(test).select("low", "high")
-        return pairs
+        pairs = self._passing(self.keep(pairs), outline, self._within_reach())
+        pairs = self._passing(pairs, F.struct("size", "other_prefixes", "fine_parity"), self._pass_other_orders())
+        if pairs.isEmpty():
+            return pairs.withColumn("similarity", F.lit(None).cast("double"))
+        similarity = F.arrow_udf(_similarities(self.width, self.threshold), "double")("one", "other")
+        with_texts = _with_values(pairs, self.texts.toDF("doc_id", "value"))
+        return with_texts.select("low", "high", once(similarity).alias("similarity")).where(F.isnotnull("similarity"))
+
+    def _passing(self, pairs: DataFrame, value: Column, test: Column) -> DataFrame:
+        """The stored ``pairs`` that pass a ``test`` on the ``value`` of their two profiles, stored in turn."""
+        if pairs.isEmpty():
+            return pairs
+        values = self.profiles.select("doc_id", value.alias("value"))
+        return self.keep(_with_values(pairs, values).where(test).select("low", "high"))
+
+
+@contextmanager
+def _self_join(docs: DataFrame, width: int, threshold: float, tile_side: int) -> Iterator[tuple[DataFrame, _Join]]:
+    """The profiles of all rows, and the join of those that can link. Their tables go when the ``with`` block ends."""
+    if width < 1 or tile_side < 1 or not 0 < threshold <= 1:
+        raise ValueError("width and tile_side must be at least 1, and the threshold above 0 and at most 1")
+    share = Fraction(threshold).limit_denominator(10**6)
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    with working_tables(docs.sparkSession, "jaccard") as keep:
+        profiles = keep(shingle_profiles(texts, width, share))
+        linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+        yield profiles, _Join(texts, linkable, width, share, tile_side, keep)
 
 
 def _with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -230,13 +291,16 @@ def _prefix_marks(batch: pa.RecordBatch) -> Marks:
     return batch["prefix"].flatten().to_numpy(), owners, positions.astype(np.int32)
 
 
-def _similarity_test(width: int, threshold: Fraction):
-    def is_similar(one: bytes, other: bytes) -> bool:
+def _similarities(width: int, threshold: Fraction):
+    """A function from two arrays of texts to their Jaccard similarities; null where they miss the threshold."""
+
+    def similarity(one: bytes, other: bytes) -> float | None:
         ours, theirs = shingle_set(one, width), shingle_set(other, width)
         shared = len(ours & theirs)
-        return shared > 0 and shared >= threshold * (len(ours) + len(theirs) - shared)
+        either = len(ours) + len(theirs) - shared
+        return shared / either if shared > 0 and shared >= threshold * either else None
 
-    def test(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(is_similar, values_of(ones), values_of(others)), pa.bool_())
+    def measure(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(similarity, values_of(ones), values_of(others)), pa.float64())
 
-    return test
+    return measure

@@ -8,16 +8,21 @@ from fractions import Fraction
 import pytest
 
 from coldshelf.llm import jaccard_join
-from coldshelf.llm.jaccard_join import drop_near_copies, similar_groups
+from coldshelf.llm.jaccard_join import drop_near_copies, similar_groups, similar_pairs
 from tests.llm.corpus import documents, words
 from tests.support import tuples, values
 
 
-def all_pairs(rows, width, threshold):
+def shingle_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         sets[doc_id] = {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
+    return sets
+
+
+def all_pairs(rows, width, threshold):
+    sets = shingle_sets(rows, width)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for one, other in itertools.combinations(sets, 2):
         if sets[one] and len(sets[one] & sets[other]) >= Fraction(threshold) * len(sets[one] | sets[other]):
@@ -46,6 +51,32 @@ def test_groups_are_those_of_all_pairs(spark, width, threshold):
     assert tuples(found) == all_pairs(rows, width, threshold)
 
 
+def test_pairs_and_link_counts_are_those_of_all_pairs(spark):
+    rows = drifting_families(random.Random(7))
+    sets = shingle_sets(rows, 5)
+    classes = {one: min(other for other in sets if sets[other] == sets[one]) for one in sets}
+    ratios = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]) or 1) for a in sets for b in sets}
+    links = {(a, b): float(ratio) for (a, b), ratio in ratios.items() if a != b and ratio >= Fraction("0.8")}
+    between_classes = [(a, b, ratio) for (a, b), ratio in links.items() if classes[a] == a < b == classes[b]]
+
+    found = similar_pairs(documents(spark, rows), tile_side=4)
+    assert len(between_classes) > 100
+    assert tuples(found.pairs) == sorted(between_classes)
+    assert tuples(found.link_counts()) == sorted(
+        (one, len(sets[one]), classes[one], sum((one, other) in links for other in sets)) for one in sets
+    )
+
+
+def test_link_counts_of_odd_rows(spark):
+    rows = [(1, None), (2, ""), (None, "a b c d"), (3, "a b c d"), *[(4, "A b c d")] * 2, (5, "a b c d e"), (6, "f")]
+    found = similar_pairs(documents(spark, [*rows, (2, "")]), width=1)
+    assert tuples(found.pairs) == [(3, 5, 0.8)]
+    assert tuples(found.link_counts()) == [
+        (None, 4, None, 0), (1, 0, None, 0), (2, 0, None, 0), (2, 0, None, 0), (3, 4, 3, 3), (4, 4, 3, 3),
+        (4, 4, 3, 3), (5, 5, 5, 3), (6, 1, 6, 0),
+    ]
+
+
 def test_long_texts_around_the_threshold(spark):
     chance = random.Random(4)
     texts = [words(chance, 2_100)]
@@ -97,3 +128,4 @@ def test_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatc
 
 def test_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
+    assert similar_pairs(documents(spark, [])).link_counts().isEmpty()
