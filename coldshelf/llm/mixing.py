@@ -6,6 +6,7 @@ targets after another until they stop moving. A weight, capped at 1, is the prob
 cell, so the sample meets all the targets in expectation and repeats nothing.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from coldshelf.llm.frames import Keep, boxed, text_or_empty, unboxed, with_lookup, working_tables
 from coldshelf.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Strings that give a text's topic away. The first topic with a cue in the text is taken.
 TOPIC_CUES = {
     "legal": ("Copyright", "License", "rights reserved"),
@@ -24,6 +27,7 @@ TOPIC_CUES = {
 OTHER_TOPIC = "general"
 
 _MAX_WEIGHT = 1e9
+_NOTABLE_SHORTFALL = 0.01
 
 
 @dataclass(frozen=True)
@@ -102,7 +106,7 @@ def rake(
     """Each ``cell`` with its ``probability``, given its ``tokens``; ``cell`` has a field for each key of ``targets``.
 
     Sweeps stop when no probability moves by more than ``tolerance``. The cells stay distributed, so there may be
-    millions of sources.
+    millions of sources. A warning is logged for each dimension whose targets the corpus cannot meet.
     """
     with working_tables(cells.sparkSession, "raking") as keep:
         cells = keep(cells)
@@ -119,6 +123,9 @@ def rake(
             weighted = keep(weighted)
             if _scalar(weighted, F.max(F.abs(_probability() - F.col("before")))) <= tolerance:
                 break
+        for name, missing in _shortfalls(weighted, list(targets)).collect():
+            if missing > _NOTABLE_SHORTFALL * budget:
+                log.warning("the targets of %s are missed by %.1f%% of the sample", name, 100 * missing / budget)
         return materialize(weighted.select("cell", _probability().alias("probability")), "mixture")
 
 
@@ -165,6 +172,17 @@ def _fitted(weighted: DataFrame, name: str, wanted: Column) -> DataFrame:
     return _with_level_values(weighted, name, factors).withColumn("weight", weight).drop("factor")
 
 
+def _shortfalls(weighted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each dimension, the tokens that its levels are expected to lack of those wanted."""
+    levels = (
+        F.struct(F.lit(name).alias("dimension"), _level(name), F.col(f"wanted_{index}").alias("wanted"))
+        for index, name in enumerate(names)
+    )
+    missing = F.greatest(F.max("wanted") - F.sum(F.col("tokens") * _probability()), F.lit(0.0)).alias("missing")
+    by_level = weighted.select("tokens", "weight", F.inline(F.array(*levels))).groupBy("dimension", "level")
+    return by_level.agg(missing).groupBy("dimension").sum("missing")
+
+
 def _with_level_values(cells: DataFrame, name: str, by_level: DataFrame) -> DataFrame:
     return cells.select("*", _level(name)).join(by_level, "level", "left").drop("level")
 

@@ -48,6 +48,14 @@ def test_scarce_level_is_taken_whole_and_an_unlisted_one_not_at_all(spark):
     assert found == pytest.approx({("big", ""): 0.2, ("scarce", ""): 1, ("unlisted", ""): 0})
 
 
+def test_only_targets_that_cannot_be_met_are_warned_of(spark, caplog):
+    supply = cells(spark, {("big", ""): 900, ("scarce", ""): 100})
+    rake(supply, {"a": {"big": 1, "scarce": 1}}, 0.2)
+    assert caplog.messages == []
+    rake(supply, {"a": {"big": 1, "scarce": 1}}, 0.4)
+    assert caplog.messages == ["the targets of a are missed by 25.0% of the sample"]
+
+
 def test_tempering_favours_small_levels_up_to_a_limit(spark):
     tokens = {("big", ""): 1_600, ("small", ""): 400, ("tiny", ""): 1}
     found = probabilities(rake(cells(spark, tokens), {"a": Tempered(exponent=0.5, max_boost=3)}, 0.2))
