@@ -98,9 +98,14 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
     Of rows that repeat both an id and a text, one stays.
     """
-    dropped = similar_groups(docs, width, threshold).where(F.col("doc_id") != F.col("component_id"))
-    rows = boxed(docs, "doc_id", F.sha2(text_bytes(), 256).alias("digest")).join(dropped, "doc_id", "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
+    doc_id = F.col("doc_id")
+    dropped = similar_groups(docs, width, threshold).where(doc_id != F.col("component_id"))
+    # Rows without an id are placed by their text, so that they do not all meet in one task.
+    place = F.coalesce(doc_id.cast("long"), F.xxhash64("digest"))
+    placed = boxed(docs, "doc_id", F.sha2(text_bytes(), 256).alias("digest")).withColumn("place", place)
+    is_dropped = (F.col("place") == F.col("dropped_id")) & doc_id.isNotNull()
+    rows = placed.join(dropped.select(doc_id.alias("dropped_id")), is_dropped, "left_anti")
+    repeat = F.row_number().over(Window.partitionBy("place", "doc_id", "digest").orderBy("doc_id"))
     return unboxed(rows.withColumn("repeat", repeat).where(F.col("repeat") == 1))
 
 
