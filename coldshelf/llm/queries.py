@@ -15,7 +15,7 @@ from coldshelf.llm.frames import text_bytes
 from coldshelf.llm.jaccard_join import similar_groups
 from coldshelf.llm.mixing import mixture, standard_marginals
 from coldshelf.llm.neighbours import nearest_neighbours
-from coldshelf.llm.packing import pack_pieces
+from coldshelf.llm.packing import assemble_sequences, pack_pieces
 from coldshelf.llm.quality import classify_quality, train_quality_model
 from coldshelf.llm.secret_scan import FORMATS, scan_secrets
 from coldshelf.llm.sharding import shard_by_bytes
@@ -26,6 +26,7 @@ NEIGHBOURS = 20
 QUERY_ID_STEP = 20
 SEQUENCE_LENGTH = 2_048
 END_OF_DOCUMENT_ID = 1
+PADDING_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -133,16 +134,26 @@ def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of documents in sequences of 2,048 tokens, each with a checksum in place of its ids.
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents in sequences of 2,048 tokens.
 
     The tokenizer is read from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = pack_pieces(docs, tokenizer_path, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+    return pack_pieces(docs, tokenizer_path, SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`document_pieces`, each with a checksum in place of its ids."""
+    pieces = document_pieces(docs, tokenizer_dir)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`document_pieces` put together, as padded sequences of ids with their boundaries."""
+    return assemble_sequences(document_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH, PADDING_ID)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packing manifest of all documents."""
     return packing_manifest(read_table(spark, data_dir))
