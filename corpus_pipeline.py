@@ -2,9 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is written as
 Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor never costs an earlier stage.
+
+:func:`run` returns the manifest of the sequences. Run as a program, this module writes the sequences themselves.
 """
 
-from contextlib import ExitStack
+import argparse
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +16,12 @@ from coldshelf.llm.exact_dedup import drop_copies
 from coldshelf.llm.jaccard_join import drop_near_copies
 from coldshelf.llm.mixing import sample_mixture, standard_marginals
 from coldshelf.llm.quality import drop_low_quality, train_quality_model
-from coldshelf.llm.queries import packing_manifest, read_table
+from coldshelf.llm.queries import packing_manifest, read_table, training_sequences
+from coldshelf.session import build_session
 from coldshelf.sources.scratch import materialize, scratch_scope, temporary
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on them rejects, among them null and blank texts."""
@@ -51,10 +58,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``. A stage's tables go once the next has read them."""
+    """Apply the stages to the ``documents`` table in ``sf_dir``."""
+    with _applied(STAGES, spark, sf_dir) as manifest:
+        return materialize(manifest, "pipeline")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Filter, deduplicate and mix a corpus, and write it as sequences of token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the sequences to as Parquet")
+    parser.add_argument("--tokenizer-dir", help="folder of the tokenizer's file; by default $TOKENIZER_DIR")
+    options = parser.parse_args(arguments)
+    with scratch_scope(), _applied(STAGES[:-1], build_session(), options.data_dir) as docs:
+        training_sequences(docs, options.tokenizer_dir).write.parquet(options.output)
+
+
+@contextmanager
+def _applied(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    """The stored result of the last of ``stages``. A stage's tables go once the next has read them."""
     docs = read_table(spark, sf_dir)
     with ExitStack() as latest:
-        for name, stage in STAGES:
+        for name, stage in stages:
             with latest.pop_all(), scratch_scope():
                 docs = latest.enter_context(temporary(stage(spark, docs, sf_dir), name))
-        return materialize(docs, "pipeline")
+        yield docs
+
+
+if __name__ == "__main__":
+    main()
