@@ -1,9 +1,15 @@
 """The pipeline: every stage's decisions take effect, and clean documents pass its filters."""
 
+import os
 import random
 from pathlib import Path
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from coldshelf.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_LENGTH, TOKENIZER_FILE
+from coldshelf.session import scoped_setting
 from coldshelf.sources.scratch import scratch_scope, summary_frame
 from tests.llm.corpus import prose, with_clashes
 from tests.support import values
@@ -46,6 +52,25 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
     assert set(scratch.glob("*")) == before
 
 
+def test_program_writes_the_ids_of_whole_documents(spark, tmp_path):
+    chance = random.Random(1)
+    texts = [prose(chance, 25) for _ in range(40)]
+    rows = [(n, text, "en", "web") for n, text in enumerate(texts * 2)]
+    summary_frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    with scoped_setting(spark, "spark.sql.session.timeZone", "UTC"):
+        corpus_pipeline.main(["--data-dir", str(tmp_path), "--output", str(tmp_path / "out")])
+
+    sequences = spark.read.parquet(str(tmp_path / "out")).orderBy("sequence_id").collect()
+    packed = [piece.doc_id for sequence in sequences for piece in sequence.boundaries if piece.start == 0]
+    assert 10 < len(packed) < 30 and min(packed) >= len(texts)
+    assert {sequence.tokens for sequence in sequences[:-1]} == {SEQUENCE_LENGTH}
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encoded = (tokenizer.encode(rows[doc_id][1], add_special_tokens=False).ids for doc_id in packed)
+    written = np.concatenate([np.frombuffer(sequence.ids, "<u4")[: sequence.tokens] for sequence in sequences])
+    assert written.tolist() == [token for ids in encoded for token in (*ids, END_OF_DOCUMENT_ID)]
+
+
 def test_no_documents(spark, tmp_path):
     summary_frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
