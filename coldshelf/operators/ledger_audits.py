@@ -99,8 +99,13 @@ def claimed_files(results: DataFrame) -> DataFrame:
 
 def file_findings(results: DataFrame, files: DataFrame) -> DataFrame:
     """Each file that a run claims to have written or that the store holds, and whether the two agree."""
-    claims = claimed_files(results).groupBy("file_id").agg(F.count("*").alias("claims"), total("moved").alias("moved"))
-    stored = record_counts(files).withColumn("stored", F.lit(True))
+    return count_findings(claimed_files(results), record_counts(files))
+
+
+def count_findings(claimed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Compare :func:`claimed_files` with the ``records`` of each stored ``file_id``, null where it is unreadable."""
+    claims = claimed.groupBy("file_id").agg(F.count("*").alias("claims"), total("moved").alias("moved"))
+    stored = counts.select("file_id", "records", F.lit(True).alias("stored"))
     records, moved = F.col("records"), F.col("moved")
     finding = (
         F.when(F.col("stored").isNull(), "file_missing")

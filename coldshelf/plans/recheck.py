@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.operators.integrity import verdicts
-from coldshelf.operators.ledger_audits import claimed_files
+from coldshelf.operators.ledger_audits import claimed_files, count_findings
 from coldshelf.sources.csv_archive import archives_in, checksums
 from coldshelf.sources.folders import Folder
 from coldshelf.sources.scratch import materialize
@@ -18,10 +18,22 @@ def recheck(warehouse: Warehouse, destinations: Sequence[Folder] = ()) -> DataFr
 
     Without ``destinations``, all that the ledger names are checked, of which there is about one per policy.
     """
+    claims, found = _claimed_and_found(warehouse, destinations)
+    return verdicts(claims, found, found)
+
+
+def audit_ledger(warehouse: Warehouse, destinations: Sequence[Folder] = ()) -> DataFrame:
+    """Whether each archive that :func:`recheck` covers holds as many records as its runs reported as moved.
+
+    Archives are read record by record, so their files may be of any size. An unverified one is ``unreadable``.
+    """
+    return count_findings(*_claimed_and_found(warehouse, destinations))
+
+
+def _claimed_and_found(warehouse: Warehouse, destinations: Sequence[Folder]) -> tuple[DataFrame, DataFrame]:
     claims = claimed_files(warehouse.ledger.read())
     named = [Folder(warehouse.spark, path) for (path,) in claims.select("folder").dropna().distinct().collect()]
     chosen = {folder.qualified().path: folder for folder in destinations or named}
     claims = claims.where(F.col("folder").isin([folder.path for folder in named if folder.qualified().path in chosen]))
     archives = [archive for folder in chosen.values() for archive in archives_in(folder)]
-    found = materialize(checksums(warehouse.spark, archives), "checksums")
-    return verdicts(claims, found, found)
+    return claims, materialize(checksums(warehouse.spark, archives), "checksums")

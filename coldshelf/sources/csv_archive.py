@@ -168,7 +168,7 @@ def archives_in(destination: Folder) -> list[CsvArchive]:
 
 
 def checksums(spark: SparkSession, archives: Sequence[CsvArchive]) -> DataFrame:
-    """For each archive's name, its ``stored`` checksum and the ``actual`` one; both null if it was never verified.
+    """For each archive's name: its ``stored`` checksum, the ``actual`` one and its ``records``; null if unverified.
 
     All archives are read in one job, record by record. A file that cannot be read counts as lacking its records.
     """
@@ -185,7 +185,7 @@ def checksums(spark: SparkSession, archives: Sequence[CsvArchive]) -> DataFrame:
         ]
     digest = F.sum(F.col("weight").cast("decimal(1,0)") * F.col("hash").cast("decimal(19,0)"))
     actual = F.concat_ws(":", F.sum("weight"), digest).alias("actual")
-    found = functools.reduce(DataFrame.union, terms).groupBy(ARCHIVE).agg(actual)
+    found = functools.reduce(DataFrame.union, terms).groupBy(ARCHIVE).agg(actual, F.sum("weight").alias("records"))
     return summary_frame(spark, noted, f"{ARCHIVE} STRING, stored STRING").join(found, ARCHIVE, "left")
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from coldshelf.cli import main
 from coldshelf.errors import VerificationError
-from coldshelf.plans.recheck import recheck
+from coldshelf.plans.recheck import audit_ledger, recheck
 from coldshelf.plans.recovery import restore_table
 from coldshelf.plans.retention_job import RetentionJob, Trigger
 from coldshelf.session import scoped_setting
@@ -52,6 +52,24 @@ def test_damage_is_reported_and_nothing_is_restored(spark, warehouse, damage, ve
         assert main(["recheck", "--warehouse", warehouse.root.path]) == 1
 
 
+def test_ledger_audit_follows_an_archive_as_it_decays(warehouse):
+    archive = archive_month(warehouse, 10)
+
+    def audited():
+        return tuples(audit_ledger(warehouse).select("finding", "moved", "records"))
+
+    assert audited() == [("match", 3, 3)]
+    for name, finding, records in (
+        ("added", "extra_records", 4),
+        ("part lost", "rows_lost", 1),
+        ("note lost", "unreadable", None),
+        ("all lost", "file_missing", None),
+    ):
+        damage, _ = DAMAGES[name]
+        damage(archive)
+        assert audited() == [(finding, 3, records)]
+
+
 def test_lost_archive_of_older_rows_does_not_stop_a_restore_of_newer_ones(spark, warehouse):
     policy = Policy("our things+", "id", "created_at", "cold")
     warehouse.table(policy.table_name).replace(frame(spark))
