@@ -149,9 +149,13 @@ class _Join:
         return marks.toDF("token", "doc_id", "position")
 
     def _pivot_pairs(self, postings: DataFrame) -> DataFrame:
-        """Each member of a bucket with the one that has the fewest rarer shingles, which is the most typical."""
+        """Each member of a bucket with the one that has the fewest rarer shingles, which is the most typical.
+
+        Pairs whose sizes or parity bits are too far apart are left out, as they are in the tiles.
+        """
         pivoted = with_group_value(postings, "pivot", F.struct("position", "doc_id"), F.min, ["token"], "doc_id")
-        return _distinct_pairs(pivoted, F.col("doc_id"), F.col("pivot.doc_id"))
+        pairs = self.keep(_distinct_pairs(pivoted, F.col("doc_id"), F.col("pivot.doc_id")))
+        return self._passing(pairs, F.struct("size", F.lit(0).alias("position"), "parity"), self._within_reach())
 
     def _crossing_pairs(self, postings: DataFrame) -> DataFrame:
         """The pairs that share a bucket but no ``component`` and could still be similar.
@@ -188,7 +192,7 @@ class _Join:
         pairs = outsiders.join(tiled(entries, "columns", "rows").alias("other"), ["token", "rows", "columns"])
         is_new = ~is_true(F.arrays_overlap("one.earlier", "other.earlier"))
         crossing = pairs.where((F.col("one.component") != F.col("other.component")) & self._within_reach() & is_new)
-        return _distinct_pairs(crossing, F.col("one.doc_id"), F.col("other.doc_id"))
+        return self.keep(_distinct_pairs(crossing, F.col("one.doc_id"), F.col("other.doc_id")))
 
     def _within_reach(self) -> Column:
         """Whether ``one`` and ``other`` can overlap enough, if the first shingle they share is at ``position``."""
@@ -213,9 +217,7 @@ class _Join:
         return shared * (whole + part) >= sizes * part
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that pass the filters of the other orders too and then prove similar, with their ``similarity``."""
-        outline = F.struct("size", F.lit(0).alias("position"), "parity")
-        pairs = self._passing(self.keep(pairs), outline, self._within_reach())
+        """The stored ``pairs`` that pass the other orders' filters and prove similar, with their ``similarity``."""
         pairs = self._passing(pairs, F.struct("size", "other_prefixes", "fine_parity"), self._pass_other_orders())
         if pairs.isEmpty():
             return pairs.withColumn("similarity", F.lit(None).cast("double"))

@@ -112,13 +112,14 @@ def test_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatc
     base = words(random.Random(2), 200)
     rows = [(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 :]])) for n in range(600)]
     rows += [(600, "alone"), (600, "alone"), (601, None), (602, None), (None, rows[0][1])]
-    candidates, verified = [], jaccard_join._Join._verified
+    candidates, distinct_pairs = [], jaccard_join._distinct_pairs
 
-    def counting(join, pairs):
+    def counting(*arguments):
+        pairs = distinct_pairs(*arguments)
         candidates.append(pairs.count())
-        return verified(join, pairs)
+        return pairs
 
-    monkeypatch.setattr(jaccard_join._Join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_distinct_pairs", counting)
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
