@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import let
 from coldshelf.llm.frames import running_totals, text_or_empty, with_lookup
+from coldshelf.operators.windows import with_running_total, with_slabs
+from coldshelf.session import parallelism
 from coldshelf.sources.scratch import materialize
 
 TURN_START = "### "
@@ -24,6 +26,7 @@ TURN_END = "</turn>"
 TRAINED_ROLE = "assistant"
 TURNS_PER_PART = 1_024
 
+_SLAB_KEY_CHARACTERS = 256
 _CLOSING = TURN_END + "\n"
 _TEXT_ESCAPES = {TURN_START: r"##\# ", TURN_END: r"<\/turn>"}
 _ROLE_ESCAPES = {**_TEXT_ESCAPES, ROLE_END: r":\ "}
@@ -44,35 +47,25 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     ``start`` and exclusive ``end``, in UTF-8 bytes, of each assistant text. The whole example is parsed once more and
     compared with its source, and the job fails rather than return one that differs.
 
-    Turns are escaped where they are read, and only joined after the shuffle. An example is one row, so a
-    conversation of more than ``turns_per_part`` turns ``is_cut``: each run of so many turn numbers becomes an example
-    of its own, and their texts in the order of ``part`` add up to the conversation. Otherwise ``part`` is 0.
+    An example is one row, so a conversation of more than ``turns_per_part`` turns ``is_cut`` after every so many,
+    however they are numbered. The texts of its parts, which count from 0, add up to it. Otherwise ``part`` is 0.
 
-    A null role or text counts as empty. Null turn numbers come last, as a null ``part`` if the conversation is cut.
-    Ties share a part and are ordered by their rendered text, and repeated rows are repeated turns. Rows with a null
-    id form one conversation. No rows give no rows.
+    A null role or text counts as empty. Null turn numbers come last, ties are ordered by role and then text, and
+    repeated rows are repeated turns. Rows with a null id form one conversation. No rows give no rows.
     """
     if turns_per_part < 1:
         raise ValueError("a part must hold at least one turn")
-    role, text, number = text_or_empty("role"), text_or_empty(), F.col("turn")
-    rendered = F.struct(
-        number.isNull().alias("unnumbered"),
-        number,
-        render_turn(role, text).alias("text"),
-        (role == TRAINED_ROLE).alias("trained"),
-        _checksum(role, text).alias("checksum"),
-    )
+    role, text = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    source = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
     examples = (
-        _with_parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
-        .select("conv_id", "is_cut", "part", rendered.alias("rendered"))
-        .groupBy("conv_id", "is_cut", "part")
-        .agg(F.sort_array(F.collect_list("rendered")).alias("turns"))
-        .withColumn("joined", F.array_join("turns.text", ""))
+        _parts(turns.select("conv_id", source.alias("source")), turns_per_part)
+        .withColumn("rendered", F.transform("turns", lambda turn: render_turn(turn.role, turn.text)))
+        .withColumn("joined", F.array_join("rendered", ""))
     )
-    recovered = F.transform(parse_turns(F.col("joined")), lambda turn: _checksum(turn.role, turn.text))
+    said = F.transform("turns", lambda turn: turn.dropFields("unnumbered", "turn"))
     failure = F.raise_error(F.format_string("conversation %s does not parse back", "conv_id"))
-    formatted = F.when(recovered == F.col("turns.checksum"), F.col("joined")).otherwise(failure)
-    mask = _loss_mask(F.col("turns"))
+    formatted = F.when(parse_turns(F.col("joined")) == said, F.col("joined")).otherwise(failure)
+    mask = _loss_mask(F.col("rendered"))
     return examples.select("conv_id", "is_cut", "part", formatted.alias("formatted"), mask.alias("loss_mask"))
 
 
@@ -111,25 +104,54 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     return let(formatted.cast("binary"), cut)
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``is_cut`` and ``part``. The long conversations are found by a count that reads only the ids."""
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id``, ``is_cut``, ``part`` and its ``turns`` in order. Finding long conversations reads only the ids."""
+
+    def uncut(short: DataFrame) -> DataFrame:
+        gathered = short.groupBy("conv_id").agg(F.sort_array(F.collect_list("source")).alias("turns"))
+        return gathered.withColumns({"is_cut": F.lit(False), "part": F.lit(0).cast("long")})
+
     # Inside a struct, a null id joins like any other.
     keyed = turns.withColumn("conversation", F.struct("conv_id"))
-    long = keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part)
-    counted = with_lookup(keyed, materialize(long, "long-conversations"), "conversation", F.col("turn"))
-    is_cut = F.col("count").isNotNull()
-    part = F.when(is_cut, F.floor(F.col("turn") / turns_per_part)).otherwise(0)
-    return counted.withColumns({"is_cut": is_cut, "part": part})
+    long = materialize(keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part), "long-chats")
+    if long.isEmpty():
+        return uncut(turns)
+    counted = with_lookup(keyed, long, "conversation", F.col("source"))
+    distinct = counted.where(F.isnotnull("count")).groupBy("conversation", "source").agg(F.count("*").alias("copies"))
+    cut = _cut(materialize(distinct, "long-turns"), turns_per_part).withColumn("is_cut", F.lit(True))
+    return uncut(counted.where(F.isnull("count"))).unionByName(cut)
 
 
-def _loss_mask(turns: Column) -> Column:
+def _cut(distinct: DataFrame, turns_per_part: int) -> DataFrame:
+    """The parts of long conversations, from each distinct ``source`` turn with the number of its ``copies``.
+
+    Positions are counted in slabs and copies are expanded only in their part, so no task gathers a conversation.
+    """
+    opening = F.substring("source.text", 1, _SLAB_KEY_CHARACTERS)
+    slab_key = F.struct("conversation", F.col("source").withField("text", opening).alias("source"))
+    counted = with_running_total(with_slabs(distinct, slab_key), "end", F.col("copies"), ["source"], ["conversation"])
+
+    first, end, part_start = F.col("end") - F.col("copies"), F.col("end"), F.col("part") * turns_per_part
+    parts = F.sequence(*(F.call_function("div", at, F.lit(turns_per_part)) for at in (first, end - 1)))
+    in_part = F.least(end, part_start + turns_per_part) - F.greatest(first, part_start)
+    runs = F.sort_array(F.collect_list(F.struct("source", in_part.cast("int").alias("copies"))))
+    return (
+        counted.select("conversation.conv_id", "source", "copies", "end", F.explode(parts).alias("part"))
+        .repartition(parallelism(distinct.sparkSession), "conv_id", "part")
+        .groupBy("conv_id", "part")
+        .agg(F.flatten(F.transform(runs, lambda run: F.array_repeat(run.source, run.copies))).alias("turns"))
+    )
+
+
+def _loss_mask(rendered: Column) -> Column:
+    heading = TURN_START + TRAINED_ROLE + ROLE_END
+
     def span(turn: Column, end: Column) -> Column:
-        heading = F.octet_length(F.substring_index(turn.text, ROLE_END, 1)) + len(ROLE_END)
-        start = end - F.octet_length(turn.text) + heading
-        return F.when(turn.trained, F.struct(start.alias("start"), (end - len(_CLOSING)).alias("end")))
+        start = end - F.octet_length(turn) + len(heading)
+        return F.when(turn.startswith(heading), F.struct(start.alias("start"), (end - len(_CLOSING)).alias("end")))
 
-    ends = running_totals(F.transform(turns, lambda turn: F.octet_length(turn.text)))
-    return F.array_compact(F.zip_with(turns, ends, span))
+    ends = running_totals(F.transform(rendered, lambda turn: F.octet_length(turn)))
+    return F.array_compact(F.zip_with(rendered, ends, span))
 
 
 def _replaced(text: Column, escapes: Mapping[str, str]) -> Column:
@@ -138,7 +160,3 @@ def _replaced(text: Column, escapes: Mapping[str, str]) -> Column:
 
 def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED_CHARACTER, "$1")
-
-
-def _checksum(role: Column, text: Column) -> Column:
-    return F.xxhash64(role, text)

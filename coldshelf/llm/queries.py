@@ -118,7 +118,7 @@ def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
 
     def in_part_order(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        parts = F.sort_array(F.collect_list(F.struct("part", name)))
         return F.array_join(parts[name], "").alias(name)
 
     sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))

@@ -85,6 +85,22 @@ def test_only_a_long_conversation_is_cut_by_default(spark):
     ]
 
 
+def test_parts_are_full_and_bounded_however_turns_are_numbered(spark):
+    talks = [
+        [(7, f"tied {n}") for n in range(1_000)],
+        [(None, f"unnumbered {n}") for n in range(1_000)],
+        [(n * 10**9, "far apart") for n in range(1_000)],
+        [(0, "first"), *[(1, "repeated")] * 998, (2, "last")],
+    ]
+    rows = [(conv_id, turn, "user", text) for conv_id, talk in enumerate(talks) for turn, text in talk]
+    examples = format_conversations(conversations(spark, rows[::-1]), turns_per_part=300)
+    assert tuples(examples.select("conv_id", "part", parse_turns("formatted").text)) == [
+        (conv_id, part, [text for _, text in sorted(talk)[300 * part : 300 * (part + 1)]])
+        for conv_id, talk in enumerate(talks)
+        for part in range(4)
+    ]
+
+
 @pytest.mark.parametrize("max_lookup_bytes", [frames.MAX_LOOKUP_BYTES, 0], ids=["broadcast", "salted"])
 def test_cutting_does_not_change_the_report(spark, monkeypatch, max_lookup_bytes):
     monkeypatch.setattr(frames, "MAX_LOOKUP_BYTES", max_lookup_bytes)
