@@ -2,7 +2,10 @@
 
 Both sides are packed into blocks, and each pair of blocks is a tile. A tile multiplies the codes and bounds the
 error of each product from the lengths of the rounding residuals. Only pairs whose upper bound reaches the k-th best
-lower bound are recomputed from the original vectors. The lists of a query's tiles are then merged through a heap.
+score known so far are recomputed from the original vectors, and offered to their query's heap.
+
+A task holds a band of query blocks and streams a stripe of candidate blocks past it. So a block is shuffled once per
+task, not per tile, and what one tile has found prunes the next. The heaps of a query's stripes are merged at the end.
 
 The bounds never exclude a true neighbour, so recall is 1. The work is proportional to queries times candidates.
 """
@@ -10,7 +13,7 @@ The bounds never exclude a true neighbour, so recall is 1. The work is proportio
 import heapq
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -20,14 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.llm.frames import Batches, map_batches
+from coldshelf.session import parallelism
 
 BLOCK_ROWS = 4_096
+TASK_BYTES = 128 * 2**20
 
 _LARGEST_CODE = 127
 _STRIP_ROWS = 128
+# What a task needs for a component with its code, and for an entry of a heap.
+_COMPONENT_BYTES, _ENTRY_BYTES = 9, 128
 # Added to every residual, relative to the vector's length, to cover the rounding of the bounds themselves.
 _ROUNDING_MARGIN = 1e-9
 
+# A query's best candidates as score and negated id, which puts the one to be displaced next on top.
+Heap = list[tuple[float, int]]
+
 
 class Block(NamedTuple):
     """Vectors with their codes: ``vectors[i]`` lies within ``residuals[i]`` of ``scales[i] * codes[i]``."""
@@ -40,41 +50,51 @@ class Block(NamedTuple):
     lengths: np.ndarray
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS, task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` largest inner products.
 
     Both inputs have an integer ``vec_id`` and an ``embedding``; other columns are ignored. Scores are summed in
     double precision in the order of the components. A candidate with the query's own id is skipped, ties go to the
-    smaller id, and a query with fewer than ``k`` candidates gets them all.
+    smaller id, and a query with fewer than ``k`` candidates gets them all. A task holds about ``task_bytes`` of
+    queries and heaps, and reads at most about as much of the candidates.
 
     Rows take no part if their id is null or their vector is null, empty, zero, or has a null or non-finite
     component. The shorter of two vectors counts as padded with zeros. Of rows that share an id, the one with the
     greatest vector stands for all. An empty side gives no rows.
     """
-    if k < 1 or block_rows < 1:
-        raise ValueError("k and block_rows must be at least 1")
-    query_blocks, rows = _blocks(queries, block_rows)
-    candidate_blocks, columns = _blocks(candidates, block_rows)
-    block = F.struct(*Block._fields)
-    tiles = query_blocks.select(F.col("block").alias("row"), _each(columns).alias("column"), block.alias("asked")).join(
-        candidate_blocks.select(_each(rows).alias("row"), F.col("block").alias("column"), block.alias("offered")),
-        ["row", "column"],
+    if min(k, block_rows, task_bytes) < 1:
+        raise ValueError("k, block_rows and task_bytes must be at least 1")
+    queries, candidates = _usable(queries), _usable(candidates)
+    query_blocks, bands = _layout(queries, block_rows, task_bytes, k * _ENTRY_BYTES)
+    candidate_blocks, stripes = _layout(candidates, block_rows, task_bytes)
+    stripes = max(stripes, min(candidate_blocks, math.ceil(parallelism(queries.sparkSession) / bands)))
+
+    # Of equal candidates only the k smallest ids can be chosen, or one more where the query is among them.
+    asked, offered = _blocks(queries, query_blocks), _blocks(candidates, candidate_blocks, useful_copies=k + 1)
+    held = asked.withColumns({"band": F.col("block") % bands, "streams": F.lit(False)})
+    streamed = offered.withColumns({"stripe": F.col("block") % stripes, "streams": F.lit(True)})
+    dealt = (
+        held.withColumn("stripe", _each(stripes))
+        .unionByName(streamed.withColumn("band", _each(bands)))
+        .repartitionById(bands * stripes, (F.col("band") * stripes + F.col("stripe")).cast("int"))
+        .sortWithinPartitions("streams")
+        .select("streams", F.struct(*Block._fields).alias("block"))
     )
 
     def search(batches: Batches):
-        for batch in batches:
-            for asked, offered in zip(*batch.columns, strict=True):
-                yield zip(*search_tile(_unpacked(asked), _unpacked(offered), k), strict=True)
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for chunk in itertools.batched(_searched(rows, k), block_rows):
+            yield zip(*chunk, strict=True)
 
     def merge(batches: Batches):
         lists = (found for batch in batches for found in batch.to_pylist())
         for chunk in itertools.batched(_merged(lists, k), block_rows):
             yield zip(*chunk, strict=True)
 
-    best_of_tiles = map_batches(
-        tiles.select("asked", "offered"), search, "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
-    )
-    by_query = best_of_tiles.repartition("query_id").sortWithinPartitions("query_id")
+    best_of_stripes = map_batches(dealt, search, "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>")
+    by_query = best_of_stripes.repartition("query_id").sortWithinPartitions("query_id")
     return map_batches(by_query, merge, "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
 
 
@@ -97,20 +117,45 @@ def product_bounds(asked: Block, offered: Block) -> tuple[np.ndarray, np.ndarray
     return estimates - errors, estimates + errors
 
 
-def search_tile(asked: Block, offered: Block, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each query's id with the ids and exact scores of its ``k`` best candidates in one tile."""
-    width, last = min(asked.codes.shape[1], offered.codes.shape[1]), -min(k, len(offered.ids))
-    for start in range(0, len(asked.ids), _STRIP_ROWS):
-        strip = Block(*(values[start : start + _STRIP_ROWS] for values in asked))
-        lower, upper = product_bounds(strip, offered)
-        own = strip.ids[:, None] == offered.ids
+def search_tile(asked: Block, offered: Block, heaps: Sequence[Heap], k: int) -> int:
+    """Offer a tile's candidates to the ``heaps`` of its queries. Return how many pairs had to be recomputed."""
+    floors = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
+    lower, upper = product_bounds(asked, offered)
+    own = asked.ids[:, None] == offered.ids
+    if np.isneginf(floors).any() and len(offered.ids) >= k:
         lower[own] = -np.inf
-        excluded = own | (upper < np.partition(lower, last, axis=1)[:, last, None])
-        for query_id, vector, out in zip(strip.ids, strip.vectors, excluded, strict=True):
-            survivors = np.flatnonzero(~out)
-            scores = np.cumsum(offered.vectors[survivors, :width] * vector[:width], axis=1)[:, -1]
-            best = np.lexsort((offered.ids[survivors], -scores))[:k]
-            yield query_id, offered.ids[survivors[best]], scores[best]
+        floors = np.maximum(floors, np.partition(lower, -k, axis=1)[:, -k])
+    rows, columns = np.nonzero(~(own | (upper < floors[:, None])))
+    scores = np.zeros(len(rows))
+    for of_queries, of_candidates in zip(asked.vectors.T, offered.vectors.T, strict=False):
+        scores += of_queries[rows] * of_candidates[columns]
+    hopeful = ~(scores < floors[rows])
+    found = (values[hopeful].tolist() for values in (rows, scores, offered.ids[columns]))
+    for row, score, vec_id in zip(*found, strict=True):
+        push = heapq.heappush if len(heaps[row]) < k else heapq.heappushpop
+        push(heaps[row], (score, -vec_id))
+    return len(rows)
+
+
+def _searched(rows: Iterable[tuple[pa.Scalar, pa.StructScalar]], k: int) -> Iterator[tuple[int, list, list]]:
+    """For a band of queries followed by a stripe of candidates: each query's id, its best ids and their scores."""
+    band: list[tuple[Block, list[Heap]]] = []
+    for streams, packed in rows:
+        block = _unpacked(packed)
+        if streams.as_py():
+            for strip, heaps in band:
+                search_tile(strip, block, heaps, k)
+        else:
+            band += [(strip, [[] for _ in strip.ids]) for strip in _strips(block)]
+    for strip, heaps in band:
+        for query_id, heap in zip(strip.ids, heaps, strict=True):
+            yield query_id, [-negated for _, negated in heap], [score for score, _ in heap]
+
+
+def _strips(block: Block) -> Iterator[Block]:
+    """A block in slices, so that the bounds of a tile take little memory."""
+    for start in range(0, len(block.ids), _STRIP_ROWS):
+        yield Block(*(values[start : start + _STRIP_ROWS] for values in block))
 
 
 def _merged(lists: Iterator[dict], k: int) -> Iterator[tuple[int, int, int, float]]:
@@ -120,26 +165,48 @@ def _merged(lists: Iterator[dict], k: int) -> Iterator[tuple[int, int, int, floa
             yield query_id, rank, vec_id, -distance
 
 
-def _blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors as one row per block, and the number of blocks."""
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
+def _usable(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda component: F.abs(component) < math.inf)
         & F.exists("embedding", lambda component: component != 0)
     )
-    count = max(1, math.ceil(usable.count() / block_rows))
-    distinct = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+
+def _layout(vectors: DataFrame, block_rows: int, task_bytes: int, heap_bytes: int = 0) -> tuple[int, int]:
+    """How many blocks the vectors need, and how many groups of these, each with as many, that fit a task."""
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    if not rows:
+        return 1, 1
+    groups = math.ceil(rows * (width * _COMPONENT_BYTES + heap_bytes) / task_bytes)
+    return groups * math.ceil(rows / (groups * block_rows)), groups
+
+
+def _blocks(vectors: DataFrame, count: int, useful_copies: int | None = None) -> DataFrame:
+    """The vectors dealt into ``count`` blocks of one row each."""
+    distinct = vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     blocks = distinct.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count))).groupBy("block")
-    return blocks.applyInArrow(_packed, ", ".join(["block BIGINT", *(f"{n} BINARY" for n in Block._fields)])), count
+    schema = ", ".join(["block BIGINT", *(f"{name} BINARY" for name in Block._fields)])
+    return blocks.applyInArrow(lambda rows: _packed(rows, useful_copies), schema)
+
+
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, copies: int) -> np.ndarray:
+    """The numbers of the rows that have one of the ``copies`` smallest ids of their vector."""
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, kinds))
+    return order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) < copies]
 
 
-def _packed(rows: pa.Table) -> pa.Table:
+def _packed(rows: pa.Table, useful_copies: int | None) -> pa.Table:
     """One block as one row. Its vectors travel in single precision if that loses nothing."""
-    embeddings = rows["embedding"].combine_chunks()
+    ids, embeddings = rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks()
     widths = embeddings.value_lengths().to_numpy()
     vectors = np.zeros((len(widths), widths.max()))
     vectors[np.arange(widths.max()) < widths[:, None]] = embeddings.flatten().to_numpy()
-    block = quantised(rows["vec_id"].to_numpy(), vectors)
+    if useful_copies:
+        useful = _first_copies(ids, vectors, useful_copies)
+        ids, vectors = ids[useful], vectors[useful]
+    block = quantised(ids, vectors)
     if np.array_equal(vectors, single := vectors.astype(np.float32)):
         block = block._replace(vectors=single)
     return pa.table({"block": rows["block"][:1], **{name: [part.tobytes()] for name, part in block._asdict().items()}})

@@ -7,7 +7,7 @@ import operator
 import numpy as np
 import pytest
 
-from coldshelf.llm.neighbours import nearest_neighbours, product_bounds, quantised
+from coldshelf.llm.neighbours import TASK_BYTES, nearest_neighbours, product_bounds, quantised, search_tile
 from coldshelf.sources.scratch import summary_frame
 from tests.llm.corpus import with_clashes
 from tests.support import physical_plan, tuples
@@ -27,14 +27,15 @@ def awkward_vectors(count):
     return vectors.astype(np.float32).astype(np.float64)
 
 
+@pytest.mark.parametrize("task_bytes", [30_000, TASK_BYTES])
 @pytest.mark.parametrize("block_rows", [16, 4_096])
-def test_recall_is_complete_and_scores_are_exact(spark, block_rows):
+def test_recall_is_complete_and_scores_are_exact(spark, block_rows, task_bytes):
     rows, expected = list(enumerate(awkward_vectors(400).tolist())), []
     for query_id, query in rows[::10]:
         scores = ((-functools.reduce(operator.add, map(operator.mul, query, vector)), n) for n, vector in rows)
         best = sorted(found for found in scores if found[1] != query_id)[:20]
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, start=1)]
-    found = nearest_neighbours(embeddings(spark, rows[::10]), embeddings(spark, rows), 20, block_rows)
+    found = nearest_neighbours(embeddings(spark, rows[::10]), embeddings(spark, rows), 20, block_rows, task_bytes)
     assert tuples(found) == expected
     assert "Cartesian" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
 
@@ -52,6 +53,23 @@ def test_bounds_rule_out_most_pairs():
     assert np.mean(upper >= np.sort(lower)[:, [-20]]) < 0.03
 
 
+def test_earlier_tiles_prune_later_ones():
+    chance = np.random.default_rng(2)
+    asked, *stripe = (quantised(np.arange(500) + 500 * n, chance.normal(size=(500, 64))) for n in range(21))
+    heaps = [[] for _ in asked.ids]
+    recomputed = [search_tile(asked, offered, heaps, 20) for offered in stripe]
+    assert recomputed[-1] < recomputed[0] / 10
+    products = asked.vectors @ np.vstack([offered.vectors for offered in stripe]).T
+    best = np.argsort(-products)[:, :20] + 500
+    assert [[-negated for _, negated in sorted(heap, reverse=True)] for heap in heaps] == best.tolist()
+
+
+def test_copies_of_the_query_are_found_by_smallest_id(spark):
+    vectors = embeddings(spark, [(n, [3.0, 4.0]) for n in range(50, 0, -1)])
+    found = nearest_neighbours(vectors.where("vec_id IN (1, 50)"), vectors, 2)
+    assert tuples(found) == [(1, 1, 2, 25.0), (1, 2, 3, 25.0), (50, 1, 1, 25.0), (50, 2, 2, 25.0)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (2, [-1.0, 2.0]), (2, [-1.0, 2.0]), (3, [-1.0]), (None, [5.0, 5.0])]
