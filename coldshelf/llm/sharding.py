@@ -25,6 +25,8 @@ _KEY_BITS = 62
 _ID_BITS = 22
 _PROBE_BITS = 6
 _RANGE_BYTES = 256 * 2**20
+# The tolerance of a large shard spans many ranges, so each splitter is also held to this share of one range.
+_RANGE_TOLERANCE = 0.25
 
 
 @dataclass(frozen=True, order=True)
@@ -53,7 +55,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Da
     with temporary(keyed.select("key", "size"), "shard-keys") as sizes:
         end = Probe(2**_KEY_BITS, *sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first())
         ranges_per_shard = math.ceil(max(parallelism(docs.sparkSession), end.bytes_below / _RANGE_BYTES) / shards)
-        splitters = find_splitters(sizes, end, shards * ranges_per_shard, tolerance * end.bytes_below / shards)
+        slack = min(tolerance, _RANGE_TOLERANCE / ranges_per_shard) * end.bytes_below / shards
+        splitters = find_splitters(sizes, end, shards * ranges_per_shard, slack)
 
     rows_before = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [rows - rows_before[index - index % ranges_per_shard] for index, rows in enumerate(rows_before)]

@@ -6,11 +6,12 @@ from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from coldshelf.llm.queries import document_shards
 from coldshelf.llm.sharding import shard_by_bytes, write_shards
 from tests.llm.corpus import documents, failing_once, table_rows
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, tuples, values
 
 
 def shard_sizes(sharded):
@@ -31,6 +32,11 @@ def test_shards_are_even_although_one_text_fills_a_third_and_tasks_fail(spark):
     assert all(abs(size - ideal) <= 0.002 * ideal for size in sizes.values())
 
 
+def test_a_loose_tolerance_does_not_put_a_shard_into_one_task(spark):
+    sharded = shard_by_bytes(documents(spark, [(n, f"{n:05d}") for n in range(8_000)]), shards=1, tolerance=0.5)
+    assert max(values(sharded.groupBy(F.spark_partition_id()).count(), "count")) <= 1_500
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "a"), (3, "é"), (3, "é"), (4, "x" * 500_000)]
     sharded = shard_by_bytes(documents(spark, rows), 24)
