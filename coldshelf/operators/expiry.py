@@ -122,6 +122,17 @@ def key_safety(rows: DataFrame, expiry: Expiry) -> DataFrame:
     return counts.withColumn("safe", is_true(hazards == 0))
 
 
+def unstaged_keys(rows: DataFrame, expiry: Expiry, staged: DataFrame) -> DataFrame:
+    """The distinct keys of the expired rows that ``staged`` lacks.
+
+    This is an aggregate because Spark repeats an anti join for each part of a union, such as a table and the rows
+    appended to it, and gives a small part few tasks, which then have to hold all the staged keys.
+    """
+    sides = {"staged": staged.select(SOURCE_KEY), "expired": expiry.keys(expiry.expired(rows))}
+    per_key = labelled_union(sides, "side").groupBy(SOURCE_KEY).agg(F.every(F.col("side") == "expired").alias("late"))
+    return per_key.where("late").select(SOURCE_KEY)
+
+
 def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of several tables, matched by column name, with each table's name first as ``label``.
 

@@ -1,5 +1,6 @@
 """Moving rows into staging and out of their source: the two phases of an archive, and their one-step form."""
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -15,9 +16,11 @@ from coldshelf.operators.expiry import (
     first_batch_rows,
     key_safety,
     labelled_union,
+    unstaged_keys,
     with_batches,
 )
 from coldshelf.operators.reconcile import delete_counts
+from coldshelf.operators.sieve import sift
 from coldshelf.operators.staged import SOURCE_KEY, with_source_key, without_repeats
 from coldshelf.operators.windows import in_range_of
 from coldshelf.sources.scratch import materialize, summary_frame, temporary
@@ -85,23 +88,29 @@ def delete_unchanged(
 ) -> None:
     """Delete the staged keys from the version of the source that :func:`require_unchanged` has passed.
 
-    That check has shown that no unexpired row has a staged key, so those rows bypass the join. Expired rows
-    only enter it if some of them are not staged. Usually, then, the delete is a filter on the expired months.
+    That check has shown that no unexpired row has a staged key, so those rows bypass the join. If some expired rows
+    are not staged, their keys are found first, and little more than these rows is shuffled to keep them. Usually,
+    there are none, and the delete is a filter on the expired months.
     """
 
     def without_staged_keys(rows: DataFrame) -> DataFrame:
-        kept = expiry.kept(rows)
-        return kept.union(expiry.with_keys_not_in(expiry.expired(rows), staged)) if counts.late_rows else kept
-
-    live = source.read(base)
-    source.rewrite(
-        without_staged_keys,
-        touching=expiry.expired(live),
-        by_month_of=expiry.time_col if by_month else None,
-        base=base,
-        check=expect_rows(live.count() - counts.to_delete),
-        note=note,
-    )
+        if late_keys is None:
+            return expiry.kept(rows)
+        candidates = sift(expiry.expired(rows), key, late_keys).candidates
+        late = candidates.join(late_keys.toDF("_late_key"), key == F.col("_late_key")).drop("_late_key")
+        return rows.where(~expiry.is_expired(rows) | key.isNull()).union(late)
+
+    live, key = source.read(base), expiry.key_value()
+    finding = temporary(unstaged_keys(live, expiry, staged), "late-keys") if counts.late_rows else nullcontext()
+    with finding as late_keys:
+        source.rewrite(
+            without_staged_keys,
+            touching=expiry.expired(live),
+            by_month_of=expiry.time_col if by_month else None,
+            base=base,
+            check=expect_rows(live.count() - counts.to_delete),
+            note=note,
+        )
 
 
 def finalize(source: StoredTable, staging: StagingTable, expiry: Expiry, run_id: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import csv
 import inspect
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 
 def at(text: str) -> datetime:
@@ -41,6 +44,27 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def bulky_text(seed):
+    """About 1 kB of made-up text per value of ``seed``, which a shuffle cannot compress."""
+    return F.concat(*(F.sha2(F.concat_ws("-", seed, F.lit(part)), 512) for part in range(8)))
+
+
+@contextmanager
+def measured(spark):
+    """Once the block has ended, the ``shuffled`` bytes and ``shuffled_rows`` of the jobs that it ran."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        totals.update(shuffled=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
+
+
 def stated_queries(queries, statements) -> list:
     """Test cases for each query of a module with its SQL. A ``_FIELDS`` statement leaves some columns open."""
     cases = []
