@@ -1,9 +1,12 @@
 """Change logs: whole rows with a ``change_id`` in commit order and an ``op``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.columns import column, is_true
+from coldshelf.operators.sieve import sift
 from coldshelf.operators.windows import latest_per_key
 
 LAST_CHANGE = "last_change_id"
@@ -19,11 +22,28 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     return latest_per_key(changes, [key], ["change_id"])
 
 
-def merge_changes(rows: DataFrame, changes: DataFrame, key: str, track: bool = False) -> DataFrame:
-    """The table after the changes. With ``track`` it gains ``LAST_CHANGE``, which later merges keep up."""
+def merge_changes(
+    rows: DataFrame,
+    changes: DataFrame,
+    key: str,
+    track: bool = False,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The table after the changes. With ``track`` it gains ``LAST_CHANGE``, which later merges keep up.
+
+    Nearly all unchanged rows stay in the task that read them. The other rows are shuffled, and given to ``arrange``.
+    """
     if track and LAST_CHANGE not in rows.columns:
         rows = rows.withColumn(LAST_CHANGE, F.lit(None).cast("long"))
     columns = [column(name) for name in rows.columns]
     written = latest_changes(changes, key).where(~is_delete()).withColumn(LAST_CHANGE, F.col("change_id"))
-    untouched = rows.join(changes.select(column(key)).distinct(), key, "left_anti")
-    return untouched.select(*columns).union(written.select(*columns))
+    keys = changes.select(column(key))
+    ruled_out, candidates = sift(rows, column(key), keys)
+    untouched = candidates.join(keys.distinct(), key, "left_anti")
+    return ruled_out.union(arrange(untouched.select(*columns).union(written.select(*columns))))
+
+
+def changed_rows(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows that a change replaces or removes."""
+    keys = changes.select(column(key))
+    return sift(rows, column(key), keys).candidates.join(keys.distinct(), key, "left_semi")

@@ -1,13 +1,13 @@
 """Keeping a stored table up to date with its change log."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.functions.columns import column
 from coldshelf.functions.dates import from_micros, instant, to_micros
-from coldshelf.operators.changes import LAST_CHANGE, merge_changes
+from coldshelf.operators.changes import LAST_CHANGE, changed_rows, merge_changes
 from coldshelf.sources.table import StoredTable
 
 
@@ -23,17 +23,19 @@ def merge_into(
 
     Of a table stored by month, only the months that hold a changed row are rewritten. Any other table, and one
     that gains its tracking column, is rewritten whole, and from then on stored ``by_month_of`` a column if given.
+    Without changes or a new column, no row is rewritten and only the ``note`` is published.
     """
     base = table.current()
     live = table.read(base)
-    changed = live.join(changes.select(column(key)).distinct(), key, "left_semi")
-    table.rewrite(
-        lambda rows: merge_changes(rows, changes, key, track),
-        touching=None if track and LAST_CHANGE not in live.columns else changed,
-        by_month_of=by_month_of,
-        base=base,
-        note=note,
-    )
+    merge = partial(merge_changes, changes=changes, key=key, track=track)
+    gains_column = track and LAST_CHANGE not in live.columns
+    if not gains_column and changes.isEmpty():
+        table.append(live.limit(0), base=base, note=note)
+    elif gains_column or not base.folder_of(live):
+        table.rewrite(merge, by_month_of=by_month_of, base=base, note=note)
+    else:
+        changed = changed_rows(live, changes, key)
+        table.rewrite(partial(merge, arrange=base.gather), touching=changed, gathered=True, base=base, note=note)
 
 
 def merge_due(

@@ -15,6 +15,8 @@ from coldshelf.sources.table import StoredTable
 
 _SEAL = "_SEALED"
 _SOURCE_VERSION = "_SOURCE_VERSION"
+# JSON payloads take much less room this way than under Spark's default, Snappy.
+_COMPRESSION = "zstd"
 
 
 class StagingTable:
@@ -65,7 +67,7 @@ class StagingTable:
         wrapped = envelopes(ordered, run_id, staged_at, last_id + 1)
         # In a shared folder, this write would also commit the finished tasks of one that was killed.
         target = folder / f"write=w{uuid.uuid4().hex}"
-        wrapped.drop("run_id").write.parquet(target.path)
+        wrapped.drop("run_id").write.parquet(target.path, compression=_COMPRESSION)
         return self._scan(target)
 
     def seal(self, run_id: str, rows: int, source_version: int | None = None) -> None:

@@ -54,6 +54,11 @@ class Version:
             return MONTH, month_label(as_instant(column(self.by_month_of), rows.schema[self.by_month_of].dataType))
         return self.by_hash_of and (BUCKET, F.pmod(F.xxhash64(column(self.by_hash_of)), F.lit(BUCKETS)))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out so that each folder gets few files, yet a large folder is split over several tasks."""
+        name, value = self.folder_of(rows)
+        return rows.withColumn(name, value).hint("rebalance", name).drop(name)
+
 
 class StoredTable:
     """A table under ``root``.
@@ -128,6 +133,7 @@ class StoredTable:
         change: Callable[[DataFrame], DataFrame],
         *,
         touching: DataFrame | None = None,
+        gathered: bool = False,
         by_month_of: str | None = None,
         by_hash_of: str | None = None,
         base: Version | None = None,
@@ -138,6 +144,9 @@ class StoredTable:
 
         The folders without such a row are neither rewritten nor moved. A table that has no folders yet is replaced
         as a whole, which is the occasion to store it ``by_month_of`` or ``by_hash_of`` a column, if it can be.
+
+        ``gathered`` says that the change leaves rows in the task that read them from their folder, or else passes
+        them through :meth:`Version.gather`. The touched folders are then written without another shuffle.
         """
         base = base or self.current()
         layout = touching is not None and base.folder_of(touching)
@@ -150,7 +159,7 @@ class StoredTable:
         suffixes = tuple(f"/{name}={found}" for (found,) in touching.select(value).distinct().collect())
         touched = replace(base, folders=[folder for folder in base.folders if folder.endswith(suffixes)])
         untouched = replace(base, folders=[folder for folder in base.folders if not folder.endswith(suffixes)])
-        self._publish(change(self._scan(touched)), untouched, check, note)
+        self._publish(change(self._scan(touched)), untouched, check, note, gathered)
 
     def superseded(self) -> list[str]:
         """What the table no longer needs, for its owner to retire: old versions, and writes that were killed."""
@@ -219,7 +228,9 @@ class StoredTable:
             return reader.parquet(version.seed).unionByName(reader.parquet(*version.folders))
         return reader.parquet(*version.locations)
 
-    def _publish(self, rows: DataFrame, kept: Version, check: Check | None, note: dict | None) -> Version:
+    def _publish(
+        self, rows: DataFrame, kept: Version, check: Check | None, note: dict | None, gathered: bool = False
+    ) -> Version:
         """Publish the locations of ``kept`` plus ``rows`` under the next number, and return the new part."""
         if kept.schema and rows.schema.simpleString() != StructType.fromJson(kept.schema).simpleString():
             raise ValueError(f"rows of {rows.schema.simpleString()} do not fit the table at {self.root.path}")
@@ -227,7 +238,7 @@ class StoredTable:
         target = RunFolder(self.root.qualified() / "data", f"{number:08d}-{uuid.uuid4().hex}", self._writer_id)
         target.claim()
         try:
-            folders, schema = _write(rows, target, kept), rows.schema.jsonValue()
+            folders, schema = _write(rows, target, kept, gathered), rows.schema.jsonValue()
             added = replace(kept, number=number, seed=None, folders=folders, schema=schema, note=note or {})
             version = replace(added, seed=kept.seed, folders=[*kept.folders, *folders])
             if check:
@@ -260,13 +271,13 @@ def expect_rows(expected: int) -> Check:
     return check
 
 
-def _write(rows: DataFrame, target: Folder, version: Version) -> list[str]:
+def _write(rows: DataFrame, target: Folder, version: Version, gathered: bool) -> list[str]:
     if not (layout := version.folder_of(rows)):
         rows.write.mode("append").parquet(target.path)
         return [target.path]
     name, value = layout
     if name in map(str.lower, rows.columns):
         raise ValueError(f"a table with a column {name} of its own cannot be stored by {name.removeprefix('data_')}")
-    # Rebalancing gathers each folder's rows into few files, yet splits a large folder over several tasks.
-    rows.withColumn(name, value).hint("rebalance", name).write.mode("append").partitionBy(name).parquet(target.path)
+    dealt = rows if gathered else version.gather(rows)
+    dealt.withColumn(name, value).write.mode("append").partitionBy(name).parquet(target.path)
     return [(target / entry).path for entry in target.names() if entry.startswith(f"{name}=")]

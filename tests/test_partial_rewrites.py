@@ -3,16 +3,19 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldshelf.operators.staged import STAGING_SCHEMA
 from coldshelf.plans.merges import merge_into
 from coldshelf.plans.retention_job import RetentionJob, Trigger
 from coldshelf.plans.staging_jobs import finalize, move_batch, stage_expired
+from coldshelf.session import scoped_setting
 from coldshelf.sources.policies import Policy
 from coldshelf.sources.scratch import summary_frame
 from coldshelf.sources.staging import StagingTable
+from tests.bulky_table import ROW_COUNT, TABLE_BYTES, bulky_rows
 from tests.small_table import EXPIRY, KEPT_KEYS, LARGE_KEY, OLD, RUN_TIME, SCHEMA, frame, new_run
-from tests.support import at, values
+from tests.support import at, measured, tuples, values
 
 
 @pytest.fixture
@@ -46,6 +49,24 @@ def test_merging_a_change_that_moves_a_row_to_another_month(spark, table):
     assert values(table.read_with_month().where("data_month = '2025-09'")) == [4, 5]
 
 
+def test_merge_does_not_shuffle_the_unchanged_rows_of_a_month(spark, table):
+    table.replace(bulky_rows(spark))
+    written = bulky_rows(spark, ROW_COUNT - 10, 20).withColumn("memo", F.lit("changed"))
+    changes = written.withColumn("op", F.lit("update")).union(bulky_rows(spark, 0, 5).withColumn("op", F.lit("delete")))
+    with scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), measured(spark) as work:
+        merge_into(table, changes.withColumn("change_id", F.col("id")), "id")
+    assert tuples(table.read()) == tuples(bulky_rows(spark, 5, ROW_COUNT - 15).union(written))
+    assert 0 < work["shuffled"] < TABLE_BYTES / 4
+    assert len(table.read().inputFiles()) <= 2
+
+
+def test_merge_of_no_changes_rewrites_no_row(spark, warehouse):
+    table, changes = warehouse.table("things"), summary_frame(spark, [], f"change_id BIGINT, op STRING, {SCHEMA}")
+    merge_into(table, changes, "id", by_month_of="created_at", note={"seen": 1})
+    assert tuples(table.read()) == tuples(frame(spark))
+    assert (table.stored_rows(), table.current().note) == (6, {"seen": 1})
+
+
 def test_second_monthly_run_writes_only_its_boundary_month(warehouse):
     job = RetentionJob(warehouse, [Policy("things", "id", "created_at", "cold")])
     for month in (8, 10):
