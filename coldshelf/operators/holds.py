@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.dates import instant
 from coldshelf.operators.expiry import Expiry
+from coldshelf.operators.sieve import sift
 from coldshelf.operators.staged import SOURCE_KEY
 from coldshelf.operators.windows import salted_join
 
@@ -24,11 +25,19 @@ def held_accounts(holds: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def with_holds(rows: DataFrame, holds: DataFrame, as_of: datetime, spread_by: Column) -> DataFrame:
-    """Add the ``holds`` on each row's account, 0 if none, and ``hold_id``. One account may have most of the rows."""
-    return salted_join(rows, held_accounts(holds, as_of), [ACCOUNT], spread_by, "left").fillna({"holds": 0})
+    """Add the ``holds`` on each row's account, 0 if none, and ``hold_id``. One account may have most of the rows.
+
+    Little more than the held rows is shuffled, but ``rows`` are read three times, so store those that are costly.
+    """
+    held = held_accounts(holds, as_of)
+    free, candidates = sift(rows, F.col(ACCOUNT), held.select(ACCOUNT))
+    joined = salted_join(candidates, held, [ACCOUNT], spread_by, "left")
+    return joined.unionByName(free, allowMissingColumns=True).fillna({"holds": 0})
 
 
 def keys_under_hold(rows: DataFrame, expiry: Expiry, holds: DataFrame, as_of: datetime) -> DataFrame:
     """The keys of the expired rows that a hold covers."""
     expired = expiry.expired(rows).select(expiry.key_value().alias(SOURCE_KEY), ACCOUNT)
-    return salted_join(expired, held_accounts(holds, as_of), [ACCOUNT], F.col(SOURCE_KEY)).select(SOURCE_KEY)
+    held = held_accounts(holds, as_of)
+    candidates = sift(expired, F.col(ACCOUNT), held.select(ACCOUNT)).candidates
+    return salted_join(candidates, held, [ACCOUNT], F.col(SOURCE_KEY)).select(SOURCE_KEY)

@@ -12,6 +12,7 @@ from datetime import datetime
 from enum import IntEnum
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from coldshelf.errors import ConflictError, PolicyError, RetentionError, VerificationError
 from coldshelf.functions.dates import iso_string
@@ -19,6 +20,7 @@ from coldshelf.functions.names import archive_name_of
 from coldshelf.operators import reconcile
 from coldshelf.operators.expiry import Expiry
 from coldshelf.operators.records import RECORDS_PER_FILE, in_export_order, typed_records
+from coldshelf.operators.sieve import sift
 from coldshelf.operators.staged import RECORD_HASH, SOURCE_KEY
 from coldshelf.plans.staging_jobs import (
     DELETED_BY,
@@ -30,7 +32,7 @@ from coldshelf.plans.staging_jobs import (
 from coldshelf.sources.csv_archive import CsvArchive
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.policies import PROBLEMS
-from coldshelf.sources.scratch import materialize
+from coldshelf.sources.scratch import materialize, temporary
 from coldshelf.sources.staging import StagingTable
 from coldshelf.sources.table import StoredTable
 from coldshelf.sources.warehouse import Warehouse
@@ -169,7 +171,9 @@ class ArchiveRun:
             self.abandon()
         version, live = self._source_version(), self.source.read()
         if self.held_keys is not None:
-            live = self.expiry.with_keys_not_in(live, materialize(self.held_keys.toDF(SOURCE_KEY).distinct(), "holds"))
+            held = materialize(self.held_keys.toDF(SOURCE_KEY).distinct(), "holds")
+            free, candidates = sift(live, self.expiry.key_value(), held)
+            live = free.union(self.expiry.with_keys_not_in(candidates, held))
         expired_rows = require_safe_key(live, self.expiry)
         if expired_rows:
             stage_expired(live, self.staging, self.expiry, self.run_id, self.as_of)
@@ -250,7 +254,9 @@ class ArchiveRun:
     def _has_staged_held_rows(self) -> bool:
         if self.held_keys is None:
             return False
-        return not self.staged().join(self.held_keys.toDF(SOURCE_KEY).distinct(), SOURCE_KEY, "left_semi").isEmpty()
+        with temporary(self.held_keys.toDF(SOURCE_KEY).distinct(), "holds") as held:
+            candidates = sift(self.staged(), F.col(SOURCE_KEY), held).candidates
+            return not candidates.join(held, SOURCE_KEY, "left_semi").isEmpty()
 
     def _source_version(self) -> int | None:
         return self.source.current().number

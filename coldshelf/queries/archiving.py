@@ -37,7 +37,7 @@ from coldshelf.queries.dataset import (
 )
 from coldshelf.sources.csv_archive import CsvArchive, read_destination
 from coldshelf.sources.policies import Policy
-from coldshelf.sources.scratch import summary_frame
+from coldshelf.sources.scratch import materialize, summary_frame
 from coldshelf.sources.table import MONTH, StoredTable
 
 
@@ -97,7 +97,8 @@ def legal_hold(spark: SparkSession, data_dir: str) -> DataFrame:
         held = run.expiry.expired(run.source.read()).select(*fields.names)
         places = {"archive": run.archive.read(fields).toDF(*shown), "held": held.toDF(*shown)}
         tables[run.table_name] = labelled_union(places, "place")
-    placed = with_holds(labelled_union(tables, "table_name"), holds, RUN_TIME, F.col("id"))
+    read_back = materialize(labelled_union(tables, "table_name"), "read-back")
+    placed = with_holds(read_back, holds, RUN_TIME, F.col("id"))
     return placed.select("table_name", "id", "place", *shown[1:], "holds", "hold_id")
 
 

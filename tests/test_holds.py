@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldshelf.errors import ConflictError
+from coldshelf.operators.holds import with_holds
 from coldshelf.plans.archive_run import Phase
 from coldshelf.plans.disposal import dispose
 from coldshelf.plans.retention_job import RetentionJob, Trigger
 from coldshelf.queries.dataset import ARCHIVE_FILES, LEGAL_HOLDS, SCHEMAS
+from coldshelf.session import scoped_setting
 from coldshelf.sources.policies import Policy
 from coldshelf.sources.scratch import summary_frame
+from tests.bulky_table import ROW_COUNT, TABLE_BYTES, bulky_rows
 from tests.small_table import ALL_KEYS, EXPIRY, LARGE_KEY, OLD, RUN_TIME, frame, new_run
-from tests.support import at, tuples, values
+from tests.support import at, measured, tuples, values
 
 
 @pytest.fixture
@@ -46,6 +49,22 @@ def test_job_keeps_held_rows_until_their_hold_ends(spark, warehouse, holds):
         assert values(warehouse.table("things").read()) == left
 
 
+def test_holds_cost_staging_no_second_shuffle_of_the_free_rows(spark, warehouse):
+    warehouse.table("things").replace(bulky_rows(spark))
+    run = new_run(warehouse, held_keys=spark.range(40))
+    with scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), measured(spark) as work:
+        run.stage()
+    assert values(run.staged(), "source_id") == list(range(40, ROW_COUNT))
+    assert 0 < work["shuffled"] < 1.5 * TABLE_BYTES
+
+
+def test_holds_are_looked_up_without_shuffling_the_free_rows(spark, holds):
+    with scoped_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), measured(spark) as work:
+        found = tuples(with_holds(bulky_rows(spark), holds, RUN_TIME, F.col("id")).select("id", "holds", "hold_id"))
+    assert found == [(key, 1, 1) if key % 100 == 4 else (key, 0, None) for key in range(ROW_COUNT)]
+    assert 0 < work["shuffled_rows"] < ROW_COUNT / 4
+
+
 def test_disposal_lists_files_once_and_spares_the_rest(spark, warehouse, holds):
     records = {"due": "5,2020-01-01T00:00Z", "held": "4,2020-01-01T00:00Z", "new": "5,2025-04-01T17:30Z", "odd": "5,"}
     files = [(name, "cold", name, OLD, f"account_id,at\n{record}\n") for name, record in records.items()]
