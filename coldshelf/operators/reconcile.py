@@ -11,6 +11,7 @@ from coldshelf.functions.columns import column, is_true, once, total
 from coldshelf.functions.fingerprints import row_hash
 from coldshelf.functions.payloads import export_schema, payload_cells, payload_row
 from coldshelf.operators.expiry import Expiry, labelled_union
+from coldshelf.operators.sieve import sift
 from coldshelf.operators.staged import ROW_HASH, SOURCE_KEY, run_keys
 from coldshelf.operators.windows import latest_per_key
 from coldshelf.sources.scratch import materialize
@@ -100,21 +101,37 @@ def field_drift(staged: DataFrame, live: DataFrame, key: str, names: Sequence[st
 
 
 def column_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Per column of two states of a table, the rows that differ in it. A row that either lacks differs in all."""
+    """Per column of two states of a table, the rows that differ in it. A row that either lacks differs in all.
+
+    Row hashes single out the keys in question, and little more than their rows is shuffled and compared by column.
+    """
+    suspects = materialize(_unmatched_keys(before, after, key), "suspects")
+    key_value = column(key).cast(suspects.schema[0].dataType)
+    earlier, later = (sift(rows, key_value, suspects) for rows in (before, after))
+    equal_rows = earlier.ruled_out.count()
     whole_row = F.struct(*map(column, before.columns))
     then, now = F.col("then"), F.col("now")
-    paired = before.select(column(key), whole_row.alias("then")).join(
-        after.select(column(key), whole_row.alias("now")), key, "full"
+    paired = earlier.candidates.select(column(key), whole_row.alias("then")).join(
+        later.candidates.select(column(key), whole_row.alias("now")), key, "full"
     )
 
     def tally(name: str) -> Column:
         differs = then.isNull() | now.isNull() | ~then[name].eqNullSafe(now[name])
-        return F.struct(F.lit(name), F.count("*"), F.count_if(differs))
+        return F.struct(F.lit(name), F.count("*") + equal_rows, F.count_if(differs))
 
     tallies = paired.agg(F.array(*map(tally, before.columns)).alias("tallies"))
     return tallies.select(F.inline("tallies").alias("column_name", "compared_rows", "differing_rows"))
 
 
+def _unmatched_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """All keys but those that each state has once, with the same row hash. Null never matches."""
+    hashed = (column(key).alias(SOURCE_KEY), row_hash(before.schema).alias(ROW_HASH))
+    both = before.select(*hashed, F.lit(True).alias("earlier")).union(after.select(*hashed, F.lit(False)))
+    once_each = (F.count("*") == 2) & (F.count_if("earlier") == 1)
+    per_key = both.groupBy(SOURCE_KEY).agg((once_each & (F.min(ROW_HASH) == F.max(ROW_HASH))).alias("matched"))
+    return per_key.where(~F.col("matched") | F.col(SOURCE_KEY).isNull()).select(SOURCE_KEY)
+
+
 def _cell_array(schema: StructType, value: Callable[[str], Column]) -> Column:
     return F.array(*(cell_text(value(name), schema[name].dataType) for name in sorted(schema.names)))
 

@@ -16,15 +16,17 @@ from coldshelf.functions.dates import instant, iso_string
 from coldshelf.functions.names import archive_name_pieces, table_named_in
 from coldshelf.functions.payloads import KEY_FIELD, payload_cells
 from coldshelf.operators.archive_store import RECORD_AGE, keyed_records, rejects, typed_copies
+from coldshelf.operators.expiry import labelled_union
 from coldshelf.operators.ledger_audits import claimed_files
 from coldshelf.operators.leftovers import last_copies_missing_from
+from coldshelf.operators.sieve import sift
 from coldshelf.operators.staged import SOURCE_KEY
 from coldshelf.operators.windows import latest_per_key
 from coldshelf.plans.exports import export_payloads
 from coldshelf.sources.csv_archive import CsvArchive, archives_in, checksums, read_archives
 from coldshelf.sources.folders import Folder, RunFolder
 from coldshelf.sources.policies import Policy
-from coldshelf.sources.scratch import materialize
+from coldshelf.sources.scratch import materialize, temporary
 from coldshelf.sources.store_files import read_store
 from coldshelf.sources.table import StoredTable
 from coldshelf.sources.warehouse import Warehouse
@@ -84,7 +86,8 @@ def restore(
     """Insert the archived rows that the source lacks, all or those dated from ``since`` on, and return them.
 
     The rows come from uploaded ``files`` and from the job's own ``archives``, and the newest copy of each counts.
-    If any of those archives does not match its stored checksum, nothing is inserted.
+    If any of those archives does not match its stored checksum, nothing is inserted. Keys are matched first, so that
+    the only copy of a row that is not live need not be shuffled to be chosen.
     """
     compared = checksums(source.spark, archives)
     if archives and (failed := compared.where(~is_true(F.col("stored") == F.col("actual"))).collect()):
@@ -97,11 +100,13 @@ def restore(
     own = read_archives(source.spark, archives, live.schema).withColumn("uploaded_at", run_time)
     copies = typed_copies(files, live.schema, key).unionByName(own, allowMissingColumns=True)
     keyed = copies.withColumn(SOURCE_KEY, F.col("row")[key]).where(F.col(SOURCE_KEY).isNotNull())
-    newest = latest_per_key(keyed, [SOURCE_KEY], RECORD_AGE)
-    if since:
-        newest = newest.where(F.col("row")[time_col] >= instant(since, like=live.schema[time_col].dataType))
-    missing = newest.join(live.select(column(key).alias(SOURCE_KEY)), SOURCE_KEY, "left_anti")
-    return source.append(missing.select("row.*"), base=base)
+    with temporary(_contested_keys(keyed, live.select(column(key).alias(SOURCE_KEY))), "contested") as contested:
+        sole, candidates = sift(keyed, F.col(SOURCE_KEY), contested.select(SOURCE_KEY))
+        newest = latest_per_key(candidates, [SOURCE_KEY], RECORD_AGE)
+        missing = sole.select("row").union(newest.join(contested.where("live"), SOURCE_KEY, "left_anti").select("row"))
+        if since:
+            missing = missing.where(F.col("row")[time_col] >= instant(since, like=live.schema[time_col].dataType))
+        return source.append(missing.select("row.*"), base=base)
 
 
 def restore_table(
@@ -126,6 +131,14 @@ def restore_table(
     return restore(warehouse.table(name), uploads, policy.key_col, policy.time_col, since, set_aside, archives)
 
 
+def _contested_keys(copies: DataFrame, live_keys: DataFrame) -> DataFrame:
+    """The keys of ``copies`` that have several copies or are ``live``."""
+    both = labelled_union({"copy": copies.select(SOURCE_KEY), "live": live_keys}, "side")
+    is_copy = F.col("side") == "copy"
+    per_key = both.groupBy(SOURCE_KEY).agg(F.count_if(is_copy).alias("copies"), F.bool_or(~is_copy).alias("live"))
+    return per_key.where(F.col("copies") + F.col("live").cast("int") > 1).select(SOURCE_KEY, "live")
+
+
 def _as_source_rows(
     rows: DataFrame, schema: StructType, key: str, value: Callable[[StructField], Column]
 ) -> DataFrame:
