@@ -4,12 +4,13 @@ import csv
 import inspect
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 
@@ -61,7 +62,8 @@ def measured(spark):
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    stages = {stage.stageId(): stage for job in jobs for stage in _stages_run(core.statusStore(), job)}
+    for stage in stages.values():
         totals.update(shuffled=stage.shuffleWriteBytes(), shuffled_rows=stage.shuffleWriteRecords())
 
 
@@ -94,6 +96,17 @@ def assert_matches_sql(result, sql: str, data_dir: str, all_columns: bool = True
     return expected.num_rows
 
 
+def _stages_run(store, job) -> list:
+    """A long session forgets skipped stages first, however recent. Those shuffled nothing; no other may be missing."""
+    known = []
+    for stage_id in job.stageIds:
+        with suppress(Py4JJavaError):
+            known.append(store.lastStageAttempt(stage_id))
+    ran = [stage for stage in known if stage.status().name() != "SKIPPED"]
+    assert len(ran) >= store.job(job.jobId).numCompletedStages(), f"a stage that job {job.jobId} ran is forgotten"
+    return ran
+
+
 def _arrow_rows(table):
     def normal(value):
         return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
